@@ -1,0 +1,162 @@
+"""What one task does with the places and cities of one basin, whose size Spark has checked."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from highground.functions.hexgrid import STRIDE
+
+# These functions travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A transport plan is accepted once it provably moves this share of the most that can be moved,
+# with at most this multiple of the least travel.
+MOVED_SHARE = 0.98
+TRAVEL_FACTOR = 1.04
+SCALINGS_PER_STAGE = 40
+MAX_STAGES = 2000
+
+
+class Links(NamedTuple):
+    """Pairs of a place cell and a city cell, by their positions in two sorted arrays."""
+
+    origin: np.ndarray
+    destination: np.ndarray
+    distance: np.ndarray
+
+    def only(self, keep: np.ndarray) -> Links:
+        return Links(*(column[keep] for column in self))
+
+
+def admit_in_waves(parties: pa.Table, offsets: Sequence[int]) -> pa.Table:
+    """Play all waves of applications in one basin; see :mod:`highground.operators.capacity`."""
+    parties = parties.sort_by("node_id")
+    is_city = parties["is_city"].to_numpy()
+    ids, cells, people = (parties[name].to_numpy() for name in ("node_id", "cell", "people"))
+    left, room = people[~is_city], people[is_city]
+    origins, origin_of = np.unique(cells[~is_city], return_inverse=True)
+    destinations, destination_of = np.unique(cells[is_city], return_inverse=True)
+    links = _links(origins, destinations, offsets)
+
+    admissions = []
+    waiting, none = np.arange(len(left)), np.iinfo(np.int64).max
+    while True:
+        first_open = np.full(len(destinations), none)
+        np.minimum.at(first_open, destination_of[room > 0], np.flatnonzero(room > 0))
+        links = links.only(first_open[links.destination] < none)
+        # One number that sorts by distance first and by city second.
+        choice = np.full(len(origins), none)
+        np.minimum.at(choice, links.origin, links.distance * len(room) + first_open[links.destination])
+        waiting = waiting[(left[waiting] > 0) & (choice[origin_of[waiting]] < none)]
+        if not waiting.size:
+            break
+        distance, city = np.divmod(choice[origin_of[waiting]], len(room))
+        queue = np.lexsort((waiting, distance, city))
+        place, city = waiting[queue], city[queue]
+        before = np.cumsum(left[place]) - left[place]
+        taken = np.clip(room[city] - (before - before[np.searchsorted(city, city)]), 0, left[place])
+        left[place] -= taken
+        np.subtract.at(room, city, taken)
+        admissions.append(np.stack([place, city, taken])[:, taken > 0])
+
+    stranded = np.flatnonzero(left > 0)
+    place, city, evacuees = np.hstack([*admissions, [stranded, np.full(len(stranded), -1), left[stranded]]])
+    city_ids = pa.array(ids[is_city]).take(pa.array(city, mask=city < 0))
+    return pa.table({"place_id": ids[~is_city][place], "city_id": city_ids, "evacuees": evacuees})
+
+
+def transport(cells: pa.Table, offsets: Sequence[int]) -> pa.Table:
+    """Flows from place cells to city cells that move nearly the most people with nearly the least travel."""
+    cells = cells.sort_by("cell")
+    is_city, keys, people = (cells[name].to_numpy() for name in ("is_city", "cell", "people"))
+    links = _links(keys[~is_city], keys[is_city], offsets)
+    flows = _cheap_flows(links, people[~is_city], people[is_city]) if links.origin.size else np.zeros(0)
+    return pa.table(
+        {
+            "from_cell": keys[~is_city][links.origin],
+            "to_cell": keys[is_city][links.destination],
+            "distance": links.distance.astype(np.int32),
+            "flow": flows,
+        }
+    ).filter(flows > 0)
+
+
+def _links(origins: np.ndarray, destinations: np.ndarray, offsets: Sequence[int]) -> Links:
+    """Look up the offsets around each cell of the smaller side in the larger one."""
+    swap = len(origins) > len(destinations)
+    few, many = (destinations, origins) if swap else (origins, destinations)
+    offsets = np.array(offsets)
+    dq = np.rint(offsets / STRIDE).astype(np.int64)
+    dr = offsets - dq * STRIDE
+    steps = (abs(dq) + abs(dr) + abs(dq + dr)) // 2
+    found = [np.zeros((3, 0), np.int64)]
+    for start in range(0, len(few), 256):
+        sought = few[start : start + 256, None] + offsets
+        at = np.minimum(np.searchsorted(many, sought), len(many) - 1)
+        row, offset = np.nonzero(many[at] == sought)
+        found.append(np.stack([start + row, at[row, offset], steps[offset]]))
+    one, other, distance = np.hstack(found)
+    return Links(other, one, distance) if swap else Links(one, other, distance)
+
+
+def _cheap_flows(links: Links, supply: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Sinkhorn scaling with a falling temperature, until its prices prove the flows good enough.
+
+    Every person moved earns ``reward`` less the distance. Places and cities that are overdrawn raise
+    their prices until they no longer are. A higher reward buys longer chains of displacement.
+    """
+    origin, destination, distance = links
+    most = np.minimum(supply[origin], room[destination])
+    reward = 3.0 * distance.max()
+    temperature = reward / 4
+    place_price, city_price = np.zeros(len(supply)), np.zeros(len(room))
+    for _ in range(MAX_STAGES):
+        weight = most * np.exp((reward - distance - place_price[origin] - city_price[destination]) / temperature)
+        place_cap, city_cap = (np.exp(np.minimum(price / temperature, 30)) for price in (place_price, city_price))
+        city_scale = np.ones(len(room))
+        for _ in range(SCALINGS_PER_STAGE):
+            place_scale = _fitting_scale(origin, weight * city_scale[destination], supply, place_cap)
+            city_scale = _fitting_scale(destination, weight * place_scale[origin], room, city_cap)
+        place_price -= temperature * np.log(place_scale)
+        city_price = np.maximum(city_price - temperature * np.log(city_scale), 0)
+
+        asked = weight * place_scale[origin] * city_scale[destination]
+        flows = np.where(asked > 1e-6 * most, asked, 0)
+        flows *= _fitting_scale(origin, flows, supply, 1)[origin]
+        moved, travel = flows.sum(), (flows * distance).sum()
+        enough = moved >= MOVED_SHARE * _most_movable(links, supply, room, city_price)
+        cheap = travel <= TRAVEL_FACTOR * (reward * moved - _most_earnable(links, supply, room, city_price, reward))
+        if enough and cheap:
+            return flows
+        if cheap:
+            reward, temperature = 2 * reward, reward / 2
+        elif reward * (asked.sum() - moved) <= temperature * moved / 2:
+            temperature = max(temperature / 2, 1e-3)
+    raise ArithmeticError("the transport plan did not converge")
+
+
+def _fitting_scale(owner: np.ndarray, flows: np.ndarray, limit: np.ndarray, cap: np.ndarray | float) -> np.ndarray:
+    """The factor, at most ``cap``, that brings each owner's flows to its limit."""
+    return limit / np.maximum(np.bincount(owner, flows, len(limit)), limit / cap)
+
+
+def _most_earnable(links: Links, supply: np.ndarray, room: np.ndarray, price: np.ndarray, reward: float) -> float:
+    """By duality, no plan earns more than all room at its price plus every person's best surplus."""
+    surplus = np.zeros(len(supply))
+    np.maximum.at(surplus, links.origin, reward - links.distance - price[links.destination])
+    return (room * price).sum() + (supply * surplus).sum()
+
+
+def _most_movable(links: Links, supply: np.ndarray, room: np.ndarray, price: np.ndarray) -> float:
+    """No plan moves more than the dearest cities' room plus the people who can reach any other city."""
+    cheapest_first = np.argsort(price)
+    cheapest_in_reach = np.full(len(supply), len(room))
+    np.minimum.at(cheapest_in_reach, links.origin, np.argsort(cheapest_first)[links.destination])
+    people = np.bincount(cheapest_in_reach, supply, len(room) + 1)[:-1]
+    return room.sum() + min(0, np.cumsum(people - room[cheapest_first]).min())

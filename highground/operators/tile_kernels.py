@@ -1,0 +1,122 @@
+"""What one task does with the cells of one tile. Spark cuts the tiles and reconciles their edges."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from highground.functions.hexgrid import ADJACENT_OFFSETS
+
+# These functions travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+UNREACHED = 2**62
+
+# From a tile's rows and their table of neighbours to its value columns.
+Kernel = Callable[[pa.Table, np.ndarray], list[pa.Array]]
+
+
+def label_pieces(tile: pa.Table) -> pa.Table:
+    """Add ``region``: the smallest cell that each cell is connected to within the tile."""
+    tile = tile.sort_by("cell")
+    cells = tile["cell"].to_numpy()
+    neighbours = _neighbours(cells)
+    one, side = np.nonzero(neighbours < len(cells))
+    return tile.append_column("region", pa.array(cells[_smallest_connected(len(cells), one, neighbours[one, side])]))
+
+
+def merge_pieces(seams: pa.Table) -> pa.Table:
+    """For pieces that touch in pairs, the smallest piece of each connected set, where that is another."""
+    pieces, ends = np.unique([seams["one"].to_numpy(), seams["other"].to_numpy()], return_inverse=True)
+    merged = pieces[_smallest_connected(len(pieces), *ends.reshape(2, -1))]
+    return pa.table({"piece": pieces, "merged": merged}).filter(merged != pieces)
+
+
+def solve_tile(kernel: Kernel, tile: pa.Table, known: pa.Table) -> pa.Table:
+    """Run a kernel on a tile, given what other tiles found for its fringe; keep the reported rows."""
+    tile = tile.sort_by("cell")
+    known = known.take(pc.index_in(tile["cell"], known["cell"])).drop_columns(["tile", "cell"])
+    names = tile.column_names + known.column_names
+    solved = kernel(pa.table(tile.columns + known.columns, names), _neighbours(tile["cell"].to_numpy()))
+    return pa.table(tile.columns + solved, names).filter(tile["reported"])
+
+
+def fewest_moves(tile: pa.Table, neighbours: np.ndarray) -> list[pa.Array]:
+    """``moves`` from the nearest cell with a ``start``, and as ``origin`` the smallest such start."""
+    origin = pc.coalesce(tile["start"], tile["origin"])
+    origins, order = np.unique(_numbers(origin, 0), return_inverse=True)
+    moves = np.where(_present(tile["start"]), 0, _numbers(tile["moves"], 0))
+    # One number that sorts by moves first and by origin second.
+    labels = np.where(_present(origin), moves * len(origins) + order, UNREACHED)
+    labels = _relax(labels, neighbours, lambda label, entered: label + len(origins))
+    unreached = labels == UNREACHED
+    moves, order = np.divmod(labels, len(origins))
+    return [pa.array(moves.astype(np.int32), mask=unreached), pa.array(origins[order], mask=unreached)]
+
+
+def lowest_crest(tile: pa.Table, neighbours: np.ndarray) -> list[pa.Array]:
+    """``crest``: over all paths from a ``sea`` cell, the least of the highest ``cell_floor`` on the way."""
+    floors = _numbers(tile["cell_floor"], 0)
+    labels = np.where(tile["sea"].to_numpy(), floors, _numbers(tile["crest"], UNREACHED))
+    labels = _relax(labels, neighbours, lambda label, entered: np.maximum(label, floors[entered]))
+    return [pa.array(labels.astype(np.int32), mask=labels == UNREACHED)]
+
+
+def fill_inward(tile: pa.Table, neighbours: np.ndarray) -> list[pa.Array]:
+    """``layer`` and ``height`` of cells without a ``cell_floor``: the mean of the neighbours in earlier layers."""
+    measured = _present(tile["cell_floor"])
+    layer = np.append(np.where(measured, 0, _numbers(tile["layer"], UNREACHED)), UNREACHED)
+    height = np.append(np.where(measured, _numbers(tile["cell_floor"], 0), tile["height"].fill_null(0).to_numpy()), 0)
+    voids = np.flatnonzero(layer[:-1] == UNREACHED)
+    while (edge := layer[neighbours[voids]].min(initial=UNREACHED)) < UNREACHED:
+        valued = layer[neighbours[voids]] == edge
+        fills = valued.any(axis=1)
+        filled, valued, voids = voids[fills], valued[fills], voids[~fills]
+        height[filled] = (height[neighbours[filled]] * valued).sum(axis=1) / valued.sum(axis=1)
+        layer[filled] = edge + 1
+    unfilled = layer[:-1] == UNREACHED
+    return [pa.array(layer[:-1].astype(np.int32), mask=unfilled), pa.array(height[:-1], mask=unfilled)]
+
+
+def _numbers(column: pa.ChunkedArray, missing: int) -> np.ndarray:
+    return column.cast(pa.int64()).fill_null(missing).to_numpy()
+
+
+def _present(column: pa.ChunkedArray) -> np.ndarray:
+    return column.is_valid().to_numpy()
+
+
+def _neighbours(cells: np.ndarray) -> np.ndarray:
+    """The positions of each sorted cell's six neighbours; one past the end where there is none."""
+    sought = cells[:, None] + np.array(ADJACENT_OFFSETS)
+    found = np.searchsorted(cells, sought)
+    return np.where(cells[np.minimum(found, len(cells) - 1)] == sought, found, len(cells))
+
+
+def _relax(labels: np.ndarray, neighbours: np.ndarray, step: Callable) -> np.ndarray:
+    """Let cells offer ``step(label, neighbour)`` to their neighbours until no label falls any more."""
+    frontier = np.flatnonzero(labels < UNREACHED)
+    while frontier.size:
+        rows, sides = np.nonzero(neighbours[frontier] < len(labels))
+        entered = neighbours[frontier[rows], sides]
+        offers = step(labels[frontier[rows]], entered)
+        better = offers < labels[entered]
+        np.minimum.at(labels, entered[better], offers[better])
+        frontier = np.unique(entered[better])
+    return labels
+
+
+def _smallest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The smallest vertex of each vertex's component, by hooking roots and shortening paths."""
+    root = np.arange(count)
+    while (apart := root[one] != root[other]).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
