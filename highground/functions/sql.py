@@ -14,8 +14,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def quoted(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. A bare dollar sign could start a variable, which Spark substitutes even in quotes."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def one_of(value: str, options: Iterable[str]) -> str:

@@ -1,20 +1,14 @@
-"""All queries of the library by name, and the SQL of those that have any."""
+"""The SQL of every query that has any, by the query's name."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
 
-from highground import queries
+from highground.queries.catalogue import QUERIES
 
-_MODULES = {
-    module.name: importlib.import_module(f"{queries.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(queries.__path__)
-}
 
-QUERIES, SQL = {}, {}
-for _module_name, _module in _MODULES.items():
-    for _name, _function in inspect.getmembers(_module, inspect.isfunction):
-        if list(inspect.signature(_function).parameters)[:2] == ["spark", "data_dir"] and not _name.startswith("_"):
-            QUERIES[_name] = _function
-            if _statement := getattr(_MODULES.get(f"{_module_name}_sql"), _name.upper(), None):
-                SQL[_name] = _statement
+def _statement(name: str) -> str | None:
+    beside = f"{QUERIES[name].__module__}_sql"
+    return getattr(importlib.import_module(beside), name.upper(), None) if importlib.util.find_spec(beside) else None
+
+
+SQL = {name: statement for name in QUERIES if (statement := _statement(name))}

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.catalogue import QUERIES, SQL
+from highground.queries.catalogue import QUERIES
+from tests.catalogue import SQL
 from tests.compare import assert_matches_sql
 
 
