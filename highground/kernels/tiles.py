@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
 from highground.functions.hexgrid import ADJACENT_OFFSETS
 
-# These functions travel with their tasks, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 UNREACHED = 2**62
 
 # From a tile's rows and their table of neighbours to its value columns.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
 from highground.functions.sql import named
-from highground.operators.basin_kernels import admit_in_waves
+from highground.kernels.waves import admit_in_waves
 from highground.operators.flooding import is_flooded, is_safe_city
 from highground.operators.links import links_within, with_basins
 from highground.operators.ranking import first_per_key, with_running_total
@@ -43,7 +43,6 @@ def relocate_within_capacity(parties: DataFrame, reach: int = REACH, task_rows:
     A basin that fits one task plays all its waves there. Larger ones play theirs as joins across
     the cluster. As cities fill and places empty they fall apart, and the parts are sized again.
     """
-    offsets = hexgrid.disc_offsets(reach)
     parties, outcomes = stage(parties), []
     while True:
         fits = f"{task_size('basin_places', 'basin_cities', reach)} <= {task_rows}"
@@ -52,7 +51,7 @@ def relocate_within_capacity(parties: DataFrame, reach: int = REACH, task_rows:
             basins.where(fits)
             .repartition(shuffle_partitions(basins), "basin")
             .groupBy("basin")
-            .applyInArrow(lambda basin: admit_in_waves(basin, offsets), "place_id bigint, city_id bigint, evacuees bigint")
+            .applyInArrow(lambda basin: admit_in_waves(basin, reach), "place_id bigint, city_id bigint, evacuees bigint")
         )
         if not measured["oversized"]:
             return reduce(DataFrame.unionByName, outcomes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
 from highground.functions.sql import named
-from highground.operators import tile_kernels
+from highground.kernels import tiles
 from highground.operators.flooding import FLOOR, cell_floors, points_in_cells
 from highground.operators.grids import FLAT
 from highground.operators.regions import TILE_SIDE, connected_regions
@@ -53,7 +53,7 @@ def sea_reach(places: DataFrame, points: DataFrame, rise: int, tile_side: int =
         .where(f"cell_floor <= {rise}")
         .selectExpr("cell", "places > 0 AS wanted", "IF(sea, 0L, NULL) AS start")
     )
-    return places.join(as_lookup(spread(low, tile_kernels.fewest_moves, _ROUTE, tile_side)), "cell").selectExpr(
+    return places.join(as_lookup(spread(low, tiles.fewest_moves, _ROUTE, tile_side)), "cell").selectExpr(
         "node_id AS place_id", "moves IS NOT NULL AS reached", "moves AS hops"
     )
 
@@ -66,7 +66,7 @@ def onset_rises(places: DataFrame, points: DataFrame, tile_side: int = TILE_SIDE
         .where("cell_floor IS NOT NULL")
         .selectExpr("cell", "places > 0 AS wanted", "cell_floor", "sea")
     )
-    crests = spread(ground, tile_kernels.lowest_crest, {"crest": "int"}, tile_side)
+    crests = spread(ground, tiles.lowest_crest, {"crest": "int"}, tile_side)
     return places.join(as_lookup(crests), "cell").selectExpr(
         "node_id AS place_id", "cell_floor", "IF(crest < 0, 0, crest) AS onset_rise"
     )
@@ -86,7 +86,7 @@ def overland_routes(places: DataFrame, points: DataFrame, rise: int, tile_side:
         .where("land OR wanted OR start IS NOT NULL")
         .drop("land")
     )
-    return places.join(as_lookup(spread(passable, tile_kernels.fewest_moves, _ROUTE, tile_side)), "cell").selectExpr(
+    return places.join(as_lookup(spread(passable, tiles.fewest_moves, _ROUTE, tile_side)), "cell").selectExpr(
         "node_id AS place_id", "origin AS city_id", "moves"
     )
 
@@ -98,7 +98,7 @@ def filled_voids(points: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
         .selectExpr("cell", f"nullif(cell_floor, {NO_DATA}) AS cell_floor")
         .selectExpr("*", "cell_floor IS NULL AS wanted")
     )
-    return spread(cells, tile_kernels.fill_inward, {"layer": "int", "height": "double"}, tile_side).selectExpr(
+    return spread(cells, tiles.fill_inward, {"layer": "int", "height": "double"}, tile_side).selectExpr(
         *hexgrid.coordinates("cell"), "height AS filled_elevation", "layer AS fill_round"
     )
 

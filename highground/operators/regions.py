@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from highground.functions import hexgrid
-from highground.operators import tile_kernels
+from highground.kernels.tiles import label_pieces, merge_pieces
 from highground.operators.staging import as_lookup, shuffle_partitions, stage, stage_and_measure
 
 TILE_SIDE = 256
@@ -35,7 +35,7 @@ def connected_regions(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame
     regions = stage(
         tiled.repartition(shuffle_partitions(cells), "_tile")
         .groupBy("_tile")
-        .applyInArrow(tile_kernels.label_pieces, labelled)
+        .applyInArrow(label_pieces, labelled)
     )
 
     onward = ", ".join(f"cell + {offset}" for offset in hexgrid.ADJACENT_OFFSETS if offset > 0)
@@ -53,7 +53,7 @@ def connected_regions(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame
 
     for span in sorted(measured["spans"]):
         blocks = seams.where(f"span = {span}").groupBy("block")
-        merges = as_lookup(blocks.applyInArrow(tile_kernels.merge_pieces, "piece bigint, merged bigint"))
+        merges = as_lookup(blocks.applyInArrow(merge_pieces, "piece bigint, merged bigint"))
         regions = _renamed(regions, "region", merges)
         seams = _renamed(_renamed(seams, "one", merges), "other", merges)
     return regions.drop("_tile")

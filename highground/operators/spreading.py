@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
+from highground.kernels.tiles import Kernel, solve_tile
 from highground.operators.regions import TILE_SIDE, on_tile_edge
 from highground.operators.staging import shuffle_partitions, stage, stage_and_measure
-from highground.operators.tile_kernels import Kernel, solve_tile
 
 
 def spread(cells: DataFrame, kernel: Kernel, values: dict[str, str], tile_side: int = TILE_SIDE) -> DataFrame:
@@ -20,7 +20,7 @@ def spread(cells: DataFrame, kernel: Kernel, values: dict[str, str], tile_side:
 
     Args:
         cells: distinct ``cell`` keys with the kernel's input columns and a boolean ``wanted``.
-        kernel: one of the kernels in :mod:`highground.operators.tile_kernels`.
+        kernel: one of the kernels in :mod:`highground.kernels.tiles`.
         values: the name and SQL type of each column that the kernel returns.
         tile_side: changes how the work is cut and not the result.
 
