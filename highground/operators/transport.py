@@ -1,7 +1,17 @@
 """Relocation that houses nearly everybody who can be housed, with nearly the least travel.
 
-The problem is solved between cells, so a crowded cell is one vertex, and its flows are shared out
-among the cell's places and cities at the end.
+It is an auction (Bertsekas and Castañón, 1989) between cells, so a crowded cell is one bidder. People
+apply where distance plus price is lowest, as long as that is below the reward for being housed, and
+an overfull city raises its price. Each pass holds the auction in all windows of the grid at once;
+the windows then shift, and bids that were meant for a city next door arrive there.
+
+The prices prove when to stop:
+
+* Nobody housed could save more than ``OVERBID`` of their distance by moving. Once the people still
+  waiting could gain no more than ``REGRET`` of all travel, duality puts that travel within
+  ``1 / (1 - OVERBID - REGRET)`` of the least with which the most people can be moved.
+* No plan moves more than the room of the cities from some price up, plus the people who can reach a
+  cheaper one. The reward doubles until ``MOVED_SHARE`` of that is housed.
 """
 
 from __future__ import annotations
@@ -11,84 +21,76 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
-from highground.functions.sql import named
-from highground.operators.basin_kernels import transport
-from highground.operators.capacity import REACH, TASK_ROWS, task_size
-from highground.operators.links import with_basins
+from highground.functions.sql import double, named
+from highground.kernels.auction import hold_auction
+from highground.operators.capacity import REACH
 from highground.operators.ranking import with_running_total
 from highground.operators.staging import as_lookup, shuffle_partitions, stage, stage_and_measure
 
-WINDOW_SIDES = (1536, 768, 384, 192, 96)
+OVERBID = 0.06
+REGRET = 0.03
+MOVED_SHARE = 0.96
+# The prices at which the bound on people moved is tried, as shares of the reward.
+PRICE_CUTS = tuple(eighths / 8 for eighths in range(9))
+
+WINDOW_SIDE = 256
 # Of three windows shifted by a third each, one wholly holds anything up to a third of their width.
 SHIFTS = 3
-# Sweeps end when a full set of shifts changes people moved and travel by less than this share.
-SETTLED = 0.002
 LANES = 256
 
+_MARKET = (
+    "role string, from_cell bigint, to_cell bigint, people bigint, price double, distance int, lowest_price double"
+)
+
 
-def relocate_with_least_travel(parties: DataFrame, reach: int = REACH, task_rows: int = TASK_ROWS) -> DataFrame:
+def relocate_with_least_travel(parties: DataFrame, reach: int = REACH, window_side: int = WINDOW_SIDE) -> DataFrame:
     """The ``evacuees``, fractions allowed, that each ``place_id`` sends ``distance`` steps to each ``city_id``.
 
-    A basin that fits one task is solved there until duality proves the result near the optimum.
-    Larger ones are solved in windows that shift from sweep to sweep, until that stops helping.
+    At least 96 % of those who can be housed are, with at most 1.1 times the travel that housing them
+    all takes. ``window_side`` changes how the work is cut and not these bounds.
     """
     parties = stage(parties)
-    cells = parties.groupBy("cell", "is_city").agg(*named(people="CAST(sum(people) AS DOUBLE)"))
-    fits = f"{task_size('basin_places', 'basin_cities', reach)} <= {task_rows}"
-    basins, measured = stage_and_measure(with_basins(cells, reach), oversized=f"count_if(NOT {fits})")
-    flows = _solve_groups(basins.where(fits), "basin", reach)
-    if measured["oversized"]:
-        oversized = basins.where(f"NOT {fits}").select(*cells.columns)
-        flows = flows.unionByName(_sweep_windows(oversized, reach, _window_side(oversized, reach, task_rows)))
-    return _share_out(flows, parties)
-
-
-def _solve_groups(cells: DataFrame, group: str, reach: int) -> DataFrame:
-    offsets = hexgrid.disc_offsets(reach)
-    return (
-        cells.selectExpr("cell", "is_city", "people", f"{group} AS part")
-        .repartition(shuffle_partitions(cells), "part")
-        .groupBy("part")
-        .applyInArrow(lambda part: transport(part, offsets), "from_cell bigint, to_cell bigint, distance int, flow double")
-    )
+    cells = parties.groupBy("cell", "is_city").agg(*named(people="sum(people)"))
+    return _share_out(_auction(cells, reach, window_side), parties)
 
 
-def _window_side(cells: DataFrame, reach: int, task_rows: int) -> int:
-    """The widest window whose fullest instance fits a task. The grid alone bounds the narrowest."""
-    window = ", ".join(f"{side}, {hexgrid.block_of('cell', side)}" for side in WINDOW_SIDES)
-    widest = (
-        cells.selectExpr("is_city", f"stack({len(WINDOW_SIDES)}, {window}) AS (side, block)")
-        .groupBy("side", "block")
-        .agg(*named(size=task_size("count_if(NOT is_city)", "count_if(is_city)", reach)))
-        .groupBy("side")
-        .agg(*named(size="max(size)"))
-        .agg(*named(side=f"max(side) FILTER (WHERE size <= {task_rows})"))
+def _auction(cells: DataFrame, reach: int, side: int) -> DataFrame:
+    """The ``flow`` of people from each ``from_cell`` to each ``to_cell``."""
+    market = cells.selectExpr(
+        "IF(is_city, 'city', 'waiting') AS role", "cell AS from_cell", "cell AS to_cell", "people", "0D AS price"
     )
-    return widest.first().side or min(WINDOW_SIDES)
-
-
-def _sweep_windows(cells: DataFrame, reach: int, side: int) -> DataFrame:
-    """Solve each window anew around the flows that cross its border, which stay as they are."""
-    flows, history = _solve_groups(cells, hexgrid.block_of("cell", side), reach), []
-    for sweep in count(1):
-        flows, totals = stage_and_measure(flows, moved="coalesce(sum(flow), 0)", travel="coalesce(sum(flow * distance), 0)")
-        history.append(totals)
-        if len(history) > SHIFTS and any(_no_better(totals, earlier) for earlier in history[:-SHIFTS]):
-            return flows
-        window = {end: hexgrid.block_of(end, side, sweep * side // SHIFTS) for end in ("cell", "from_cell", "to_cell")}
-        crossing = flows.where(f"{window['from_cell']} != {window['to_cell']}")
-        free = (
-            crossing.selectExpr("stack(2, from_cell, false, to_cell, true) AS (cell, is_city)", "-flow AS people")
-            .unionByName(cells)
-            .groupBy("cell", "is_city")
-            .agg(*named(people="sum(people)"))
-            .where("people > 1e-6")
+    reward = 2.0 * reach
+    for turn in count():
+        market, totals = stage_and_measure(
+            _trade_in_windows(market, reach, reward, side, shift=turn % SHIFTS * side // SHIFTS),
+            moved="sum(IF(role = 'housed', people, 0))",
+            travel="sum(IF(role = 'housed', CAST(people AS DOUBLE) * distance, 0))",
+            regret=f"sum(IF(role = 'waiting', people * greatest({double(reward)} - distance - price, 0), 0))",
+            movable=f"least({', '.join(_movable_by_cut(cut * reward) for cut in PRICE_CUTS)})",
         )
-        flows = crossing.unionByName(_solve_groups(free, window["cell"], reach))
+        if totals["moved"] is not None and totals["regret"] > REGRET * totals["travel"]:
+            continue
+        # Housing one more person can't cost more than the reach on average, so a high reward is proof too.
+        if not totals["moved"] or totals["moved"] >= MOVED_SHARE * totals["movable"] or reach / reward <= 1 - MOVED_SHARE:
+            return market.where("role = 'housed'").selectExpr("from_cell", "to_cell", "distance", "people AS flow")
+        reward *= 2
 
 
-def _no_better(totals: dict[str, float], earlier: dict[str, float]) -> bool:
-    return totals["moved"] <= earlier["moved"] * (1 + SETTLED) and totals["travel"] >= earlier["travel"] * (1 - SETTLED)
+def _movable_by_cut(price: float) -> str:
+    return f"sum(IF(IF(role = 'city', price >= {double(price)}, lowest_price < {double(price)}), people, 0))"
+
+
+def _trade_in_windows(market: DataFrame, reach: int, reward: float, side: int, shift: int) -> DataFrame:
+    """People go to the window of the city that they hold or want. It also sees the prices of all their options."""
+    own = hexgrid.block_of("to_cell", side, shift)
+    in_sight = hexgrid.blocks_within("to_cell", f"IF(role = 'city', {2 * reach}, 0)", side, shift)
+    return (
+        market.selectExpr("role", "from_cell", "to_cell", "people", "price", f"explode({in_sight}) AS block")
+        .selectExpr("*", f"block = {own} AS home")
+        .repartition(shuffle_partitions(market), "block")
+        .groupBy("block")
+        .applyInArrow(lambda window: hold_auction(window, reach, reward, OVERBID, REGRET / 2), _MARKET)
+    )
 
 
 def _share_out(flows: DataFrame, parties: DataFrame) -> DataFrame:

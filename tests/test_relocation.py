@@ -9,7 +9,7 @@ import pytest
 from highground.models.hubs import cluster_hubs
 from highground.operators.capacity import TASK_ROWS, relocate_within_capacity
 from highground.operators.shelters import select_shelters
-from highground.operators.transport import relocate_with_least_travel
+from highground.operators.transport import WINDOW_SIDE, relocate_with_least_travel
 from highground.queries import relocation
 from highground.queries.terms_sql import TERMS
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -110,10 +110,11 @@ def assert_nearly_optimal(result, places, cities):
     assert sum(row.evacuees * row.distance for row in rows) <= 1.1 * least_travel
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 20_000], ids=["in tasks", "in shifting windows"])
-def test_travel_is_nearly_the_least(spark, task_rows):
+@pytest.mark.parametrize("window_side", [WINDOW_SIDE, 48], ids=["wide windows", "narrow windows"])
+def test_travel_is_nearly_the_least(spark, window_side):
     places, cities = random_parties(7, 120, 400)
-    assert_nearly_optimal(relocate_with_least_travel(as_frame(spark, places, cities), task_rows=task_rows), places, cities)
+    found = relocate_with_least_travel(as_frame(spark, places, cities), window_side=window_side)
+    assert_nearly_optimal(found, places, cities)
 
 
 def test_a_chain_of_places_gives_up_its_nearest_cities_to_house_one_more(spark):
