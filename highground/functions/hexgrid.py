@@ -97,12 +97,3 @@ def block_of(cell: str, side: int, shift: int = 0) -> str:
 def blocks_around(block: str) -> str:
     """The array of a block and the eight that touch it."""
     return f"array({', '.join(f'{block} + {dq * STRIDE + dr}' for dq in (-1, 0, 1) for dr in (-1, 0, 1))})"
-
-
-def blocks_within(cell: str, margin: int | str, side: int, shift: int = 0) -> str:
-    """The array of the blocks that hold a cell when they are widened by ``margin`` on every side."""
-    q_blocks, r_blocks = (
-        f"sequence(floor(({axis} + {shift} - {margin}) / {side}), floor(({axis} + {shift} + {margin}) / {side}))"
-        for axis in (q_of(cell), r_of(cell))
-    )
-    return f"flatten(transform({q_blocks}, _bq -> transform({r_blocks}, _br -> {cell_key('_bq', '_br')})))"

@@ -41,7 +41,8 @@ def axial(position: complex) -> tuple[int, int]:
 
 def _vertices() -> np.ndarray:
     """The twelve corners as unit vectors: one, the five around it, and their opposites."""
-    up = np.array([math.cos(FACE_LAT) * math.cos(FACE_LON), math.cos(FACE_LAT) * math.sin(FACE_LON), math.sin(FACE_LAT)])
+    level = math.cos(FACE_LAT)
+    up = np.array([level * math.cos(FACE_LON), level * math.sin(FACE_LON), math.sin(FACE_LAT)])
     east = np.array([-math.sin(FACE_LON), math.cos(FACE_LON), 0])
     heading = math.cos(CORNER_BEARING) * np.cross(up, east) + math.sin(CORNER_BEARING) * east
     centre_to_corner, edge = math.atan(3 - math.sqrt(5)), math.atan(2)

@@ -1,4 +1,7 @@
-"""The sea-level argument, judged by the same rules on the command line and in a table."""
+"""The sea-level rise: which values are allowed, and what lies under the risen sea.
+
+A typed argument is checked by the same rules on the command line and in a table of requests.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,9 @@ from highground.functions.population import captured_number
 # Metres; nothing on Earth stands higher.
 MAX_RISE = 8848
 
+# Whole metres or, where several scenarios run together, the name of a column that holds them.
+Rise = int | str
+
 _PADDED_INTEGER = r"[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*"
 
 
@@ -20,7 +26,7 @@ class RiseRefused(ValueError):
 
 
 class Verdict(NamedTuple):
-    """How an argument was judged, and the rise with which the job runs, if it does."""
+    """What the check of an argument found, and the rise with which the job runs, if it does."""
 
     status: str
     rise: int | None
@@ -33,8 +39,22 @@ def require_rise(rise: int) -> int:
     return rise
 
 
-def judge_argument(text: str | None) -> Verdict:
-    """Judge a typed argument. Text that is no 32-bit integer runs the job at today's sea level."""
+def is_wet(rise: Rise, height: str = "cell_floor") -> str:
+    """Whether a height lies at or below the risen sea; null for a null height."""
+    return f"({height} <= {_sea_level(rise)})"
+
+
+def is_dry(rise: Rise, height: str = "cell_floor") -> str:
+    """Whether a height lies above the risen sea; null for a null height."""
+    return f"({height} > {_sea_level(rise)})"
+
+
+def _sea_level(rise: Rise) -> Rise:
+    return rise if isinstance(rise, str) and rise.isidentifier() else require_rise(rise)
+
+
+def check_argument(text: str | None) -> Verdict:
+    """Check a typed argument. Text that is no 32-bit integer runs the job at today's sea level."""
     if text is None:
         return Verdict("missing", None)
     match = re.fullmatch(_PADDED_INTEGER, text)
@@ -50,7 +70,7 @@ def judge_argument(text: str | None) -> Verdict:
 
 def parse_rise(text: str | None, strict: bool = False) -> int:
     """The rise with which a typed argument runs the job. ``strict`` also refuses text that is no integer."""
-    status, rise = judge_argument(text)
+    status, rise = check_argument(text)
     if rise is None or (strict and status != "valid"):
         raise RiseRefused(f"the rise must be a whole number from 0 to {MAX_RISE}, not {text!r} ({status})")
     if status != "valid":
@@ -58,12 +78,8 @@ def parse_rise(text: str | None, strict: bool = False) -> int:
     return rise
 
 
-def _typed_integer(text: str) -> str:
-    return captured_number(text, rf"\A{_PADDED_INTEGER}\z", "INT")
-
-
 def argument_status(text: str) -> str:
-    """The status that :func:`judge_argument` gives, as an expression."""
+    """The status that :func:`check_argument` gives, as an expression."""
     value = _typed_integer(text)
     return rf"""CASE
         WHEN {text} IS NULL THEN 'missing'
@@ -74,5 +90,9 @@ def argument_status(text: str) -> str:
 
 
 def argument_rise(text: str, status: str) -> str:
-    """The rise that :func:`judge_argument` gives, as an expression."""
+    """The rise that :func:`check_argument` gives, as an expression."""
     return f"CASE {status} WHEN 'valid' THEN {_typed_integer(text)} WHEN 'not_integer' THEN 0 END"
+
+
+def _typed_integer(text: str) -> str:
+    return captured_number(text, rf"\A{_PADDED_INTEGER}\z", "INT")

@@ -1,4 +1,4 @@
-"""The bidding for the cities of one window; the whole auction is in :mod:`highground.operators.transport`."""
+"""The bidding for the cities of one tile; the whole auction is in :mod:`highground.operators.transport`."""
 
 from __future__ import annotations
 
@@ -58,16 +58,22 @@ class Market:
         queue = np.lexsort((-bid, self.links.destination[link]))
         link, bid = link[queue], bid[queue]
         city = self.links.destination[link]
-        refused = self.flow[link] - admit(city, self.flow[link], self.room)
+        refused = self.flow[link] - admit(city, self.flow[link], self.room[city])
         self.flow[link] -= refused
         np.add.at(self.waiting, self.links.origin[link], refused)
         np.maximum.at(self.price, city[refused > 0], bid[refused > 0])
 
 
-def hold_auction(window: pa.Table, reach: int, reward: float, overbid: float, regret: float) -> pa.Table:
-    """Advance the rows of one window. Cities that aren't ``home`` there only show their price."""
-    is_city = window["role"].to_numpy() == "city"
-    cities, parties = window.filter(is_city).sort_by("to_cell"), window.filter(~is_city)
+def hold_auction(tile: pa.Table, reach: int, reward: float, overbid: float, regret: float) -> pa.Table:
+    """Advance the auction in one tile, and return its rows as they then stand.
+
+    A row's ``role`` is ``city``, for ``people`` of room at a ``price``; ``housed``, for people from
+    ``from_cell`` who hold room in ``to_cell``; or ``waiting``, for people who would go there next.
+    Cities that aren't ``home`` in this tile only show their price. People's rows also come back with
+    their ``distance`` and the ``lowest_price`` in their reach.
+    """
+    is_city = tile["role"].to_numpy() == "city"
+    cities, parties = tile.filter(is_city).sort_by("to_cell"), tile.filter(~is_city)
     destinations, room, price, home = (cities[name].to_numpy() for name in ("to_cell", "people", "price", "home"))
     origins, origin_of = np.unique(parties["from_cell"].to_numpy(), return_inverse=True)
     links = links_in_reach(origins, destinations, reach)

@@ -39,6 +39,6 @@ def links_in_reach(origins: np.ndarray, destinations: np.ndarray, reach: int) ->
 
 
 def admit(city: np.ndarray, people: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """How many of each party get in, for parties that are sorted by city and queue in that order."""
+    """How many of each party get in. Parties are sorted by city, queue in that order, and come with its room."""
     before = np.cumsum(people) - people
-    return np.clip(room[city] - (before - before[np.searchsorted(city, city)]), 0, people)
+    return np.clip(room - (before - before[np.searchsorted(city, city)]), 0, people)

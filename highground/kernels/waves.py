@@ -5,41 +5,73 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from highground.kernels.matching import admit, links_in_reach
+from highground.kernels.matching import admit, links_in_reach, spans
 
-NO_CITY = np.iinfo(np.int64).max
+
+class Queues:
+    """The parties of each cell, lined up by id, with all their people numbered through.
+
+    A cell's parties always take their turns in that order. Its whole state is therefore the number of
+    its ``next`` person, and a wave touches only the parties at the front of each queue.
+    """
+
+    def __init__(self, parties: pa.Table) -> None:
+        parties = parties.sort_by([("cell", "ascending"), ("node_id", "ascending")])
+        self.ids, cells, self.people = (parties[name].to_numpy() for name in ("node_id", "cell", "people"))
+        self.cells, first, self.queue_of = np.unique(cells, return_index=True, return_inverse=True)
+        self.ends = np.cumsum(self.people)
+        self.next = (self.ends - self.people)[first]
+        self.stop = np.append(self.next[1:], self.ends[-1:])
+
+    def party_at(self, person: np.ndarray) -> np.ndarray:
+        """The party to which each numbered person belongs."""
+        return np.searchsorted(self.ends, person, side="right")
+
+    def remaining(self, party: np.ndarray) -> np.ndarray:
+        """How many of each party's people have not had their turn."""
+        return np.clip(self.ends[party] - self.next[self.queue_of[party]], 0, self.people[party])
+
+    def advance(self, party: np.ndarray, people: np.ndarray) -> None:
+        """Let so many people of each party have their turn."""
+        np.add.at(self.next, self.queue_of[party], people)
 
 
 def admit_in_waves(parties: pa.Table, reach: int) -> pa.Table:
     """The ``evacuees`` of each ``place_id`` that each ``city_id`` admits; it is null for those left over."""
-    parties = parties.sort_by("node_id")
     is_city = parties["is_city"].to_numpy()
-    ids, cells, people = (parties[name].to_numpy() for name in ("node_id", "cell", "people"))
-    left, room = people[~is_city], people[is_city]
-    origins, origin_of = np.unique(cells[~is_city], return_inverse=True)
-    destinations, destination_of = np.unique(cells[is_city], return_inverse=True)
-    links = links_in_reach(origins, destinations, reach)
-
-    admissions, waiting = [], np.arange(len(left))
-    while True:
-        first_open = np.full(len(destinations), NO_CITY)
-        np.minimum.at(first_open, destination_of[room > 0], np.flatnonzero(room > 0))
-        links = links.only(first_open[links.destination] < NO_CITY)
-        # One number that sorts by distance first and by city second.
-        choice = np.full(len(origins), NO_CITY)
-        np.minimum.at(choice, links.origin, links.distance * len(room) + first_open[links.destination])
-        waiting = waiting[(left[waiting] > 0) & (choice[origin_of[waiting]] < NO_CITY)]
-        if not waiting.size:
-            break
-        distance, city = np.divmod(choice[origin_of[waiting]], len(room))
-        queue = np.lexsort((waiting, distance, city))
-        place, city = waiting[queue], city[queue]
-        taken = admit(city, left[place], room)
-        left[place] -= taken
-        np.subtract.at(room, city, taken)
-        admissions.append(np.stack([place, city, taken])[:, taken > 0])
-
-    stranded = np.flatnonzero(left > 0)
-    place, city, evacuees = np.hstack([*admissions, [stranded, np.full(len(stranded), -1), left[stranded]]])
-    city_ids = pa.array(ids[is_city]).take(pa.array(city, mask=city < 0))
-    return pa.table({"place_id": ids[~is_city][place], "city_id": city_ids, "evacuees": evacuees})
+    places, cities = Queues(parties.filter(~is_city)), Queues(parties.filter(is_city))
+    links = links_in_reach(places.cells, cities.cells, reach)
+    by_id = np.argsort(cities.ids)
+    id_rank = np.argsort(by_id)
+
+    admissions = [np.zeros((3, 0), np.int64)]
+    while links.origin.size:
+        # One number that sorts by distance first and by the city's id second.
+        preference = links.distance * len(by_id) + id_rank[cities.party_at(cities.next[links.destination])]
+        first_link = np.flatnonzero(np.diff(links.origin, prepend=-1))
+        distance, rank = np.divmod(np.minimum.reduceat(preference, first_link), len(by_id))
+        admissions.append(_play_wave(places, cities, links.origin[first_link], by_id[rank], distance))
+        waiting, open_for_more = places.next < places.stop, cities.next < cities.stop
+        links = links.only(waiting[links.origin] & open_for_more[links.destination])
+
+    admitted = pa.table(list(np.hstack(admissions)), ["place_id", "city_id", "evacuees"])
+    left = places.remaining(np.arange(len(places.ids)))
+    left_over = pa.table({"place_id": places.ids, "evacuees": left}).filter(left > 0)
+    return pa.concat_tables([admitted, left_over], promote_options="default")
+
+
+def _play_wave(
+    places: Queues, cities: Queues, origin: np.ndarray, city: np.ndarray, distance: np.ndarray
+) -> np.ndarray:
+    """Let the places of each ``origin`` cell apply to one ``city``; return who got in, where, and how many."""
+    last_hopeful = np.minimum(places.next[origin] + cities.remaining(city), places.stop[origin]) - 1
+    front = places.party_at(places.next[origin])
+    applicants = places.party_at(last_hopeful) - front + 1
+    place, city, distance = spans(front, applicants), np.repeat(city, applicants), np.repeat(distance, applicants)
+
+    queue = np.lexsort((places.ids[place], distance, city))
+    place, city = place[queue], city[queue]
+    taken = admit(city, places.remaining(place), cities.remaining(city))
+    places.advance(place, taken)
+    cities.advance(city, taken)
+    return np.stack([places.ids[place], cities.ids[city], taken])[:, taken > 0]

@@ -29,11 +29,13 @@ def predict_elevations(points: DataFrame) -> DataFrame:
         f"struct({offset}L, {0 if not offset else 1 if offset in hexgrid.ADJACENT_OFFSETS else 2})"
         for offset in hexgrid.disc_offsets(2)
     )
+    # Only a training cell shows its height to the cells around it.
+    shown_to = f"IF(height IS NULL OR {held_out}, array(struct(0L, 0)), array({offsets}))"
     cells = (
         points_in_cells(points)
         .groupBy("cell")
         .agg(*named(height=f"avg(nullif(elevation, {NO_DATA}))"))
-        .selectExpr("*", f"inline(IF(height IS NULL OR {held_out}, array(struct(0L, 0)), array({offsets}))) AS (offset, steps)")
+        .selectExpr("*", f"inline({shown_to}) AS (offset, steps)")
         .groupBy(*named(cell="cell + offset"))
         .agg(
             *named(

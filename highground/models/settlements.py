@@ -30,7 +30,7 @@ TREE_BINS = 256
 
 
 def _split(labelled: str) -> str:
-    return f"CASE WHEN ({labelled}) IS NOT TRUE THEN 'unknown' WHEN node_id % 5 = 0 THEN 'test' ELSE 'train' END AS split"
+    return f"IF({labelled}, IF(node_id % 5 = 0, 'test', 'train'), 'unknown') AS split"
 
 
 def _settlements(elements: DataFrame, condition: str) -> DataFrame:
@@ -75,6 +75,8 @@ def classify_kinds(elements: DataFrame) -> DataFrame:
         .groupBy(*features, *named(label=f"array_position({kinds}, kind) - 1"))
         .agg(*named(weight="count(*)"))
     )
-    tree = DecisionTreeClassifier(weightCol="weight", maxDepth=5, maxBins=TREE_BINS, minWeightFractionPerNode=0.005, seed=0)
+    tree = DecisionTreeClassifier(
+        weightCol="weight", maxDepth=5, maxBins=TREE_BINS, minWeightFractionPerNode=0.005, seed=0
+    )
     predicted = tree.fit(with_features(examples, features)).transform(with_features(settlements, features))
     return predicted.selectExpr("node_id", "kind", "split", f"{kinds}[CAST(prediction AS INT)] AS predicted_kind")

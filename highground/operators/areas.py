@@ -30,7 +30,8 @@ def within_areas(rows: DataFrame, index: DataFrame) -> DataFrame:
     The join is on the row's square, so a row is tested against the few boxes around it only.
     """
     inside = " AND ".join(
-        f"floor(CAST({axis} AS DOUBLE) / {SQUARE_DEGREES}) = {axis}_square AND {axis} >= min_{axis} AND {axis} < max_{axis}"
+        f"floor(CAST({axis} AS DOUBLE) / {SQUARE_DEGREES}) = {axis}_square "
+        f"AND {axis} >= min_{axis} AND {axis} < max_{axis}"
         for axis in ("lat", "lon")
     )
     return rows.join(index, F.expr(inside)).select(*rows.columns, "area_id")

@@ -1,4 +1,4 @@
-"""Planners' requests, judged as the job's entry point judges its argument."""
+"""Planners' requests, checked as the job's entry point checks its argument."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from highground.functions.rise import argument_rise, argument_status
 
 
-def judge_arguments(requests: DataFrame) -> DataFrame:
+def check_arguments(requests: DataFrame) -> DataFrame:
     """Add the ``status`` of each ``rise_text``, and the ``rise`` with which the job would run, if any."""
-    judged = requests.selectExpr("*", f"{argument_status('rise_text')} AS status")
-    return judged.selectExpr("*", f"{argument_rise('rise_text', 'status')} AS rise")
+    checked = requests.selectExpr("*", f"{argument_status('rise_text')} AS status")
+    return checked.selectExpr("*", f"{argument_rise('rise_text', 'status')} AS rise")

@@ -11,54 +11,73 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from highground.functions import hexgrid
+from highground.functions.rise import is_dry
 from highground.functions.sql import named
 from highground.kernels.waves import admit_in_waves
 from highground.operators.flooding import is_flooded, is_safe_city
 from highground.operators.links import links_within, with_basins
 from highground.operators.ranking import first_per_key, with_running_total
 from highground.operators.staging import as_lookup, shuffle_partitions, stage, stage_and_measure, stage_as_table
+from highground.operators.tiling import group_for_kernel
 
 REACH = 25
-# A basin fits one task while its rows, and the links that they can have at most, stay below this.
+# A basin fits one task while its rows and links together stay below this.
 TASK_ROWS = 8_000_000
+# From this many rows in a basin, it pays to thin out the queues of crowded cells first.
+CROWDED_ROWS = 50_000
 WAVES_BETWEEN_SPLITS = 2
 
+_PARTY = ("node_id", "cell", "people", "is_city")
+_OUTCOME = "place_id bigint, city_id bigint, evacuees bigint"
+_LEFT_OVER = ("node_id AS place_id", "CAST(NULL AS BIGINT) AS city_id", "people AS evacuees")
+
 
 def relocation_parties(places: DataFrame, rise: int) -> DataFrame:
     """The flooded places and safe cities that have people: ``node_id``, ``cell``, ``people`` and ``is_city``."""
     return places.where(f"people > 0 AND ({is_flooded(rise)} OR {is_safe_city(rise)})").selectExpr(
-        "node_id", "cell", "CAST(people AS BIGINT) AS people", f"cell_floor > {rise} AS is_city"
+        "node_id", "cell", "CAST(people AS BIGINT) AS people", f"{is_dry(rise)} AS is_city"
     )
 
 
-def task_size(places: str, cities: str, reach: int) -> str:
-    """An upper bound on the rows and links that so many places and cities make in one task."""
-    return f"({places} + {cities} + least({places}, {cities}) * {len(hexgrid.disc_offsets(reach))})"
-
-
-def relocate_within_capacity(parties: DataFrame, reach: int = REACH, task_rows: int = TASK_ROWS) -> DataFrame:
+def relocate_within_capacity(
+    parties: DataFrame, reach: int = REACH, task_rows: int = TASK_ROWS, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """The ``evacuees`` of each ``place_id`` admitted by each ``city_id``, which is null for those left over.
 
     A basin that fits one task plays all its waves there. Larger ones play theirs as joins across
     the cluster. As cities fill and places empty they fall apart, and the parts are sized again.
+    ``task_rows`` and ``crowded_rows`` change how the work is cut and not the result.
     """
-    parties, outcomes = stage(parties), []
+    fits = f"basin_rows + basin_links <= {task_rows}"
+    sizes = {"largest": "coalesce(max(basin_rows), 0)", "oversized": f"count_if(NOT {fits})"}
+    outcomes = []
+    basins, measured = stage_and_measure(with_basins(stage(parties), reach), **sizes)
+    if measured["largest"] > crowded_rows:
+        left_over, parties = _thin_out(basins)
+        outcomes.append(left_over)
+        basins, measured = stage_and_measure(with_basins(parties, reach), **sizes)
+
     while True:
-        fits = f"{task_size('basin_places', 'basin_cities', reach)} <= {task_rows}"
-        basins, measured = stage_and_measure(with_basins(parties, reach), oversized=f"count_if(NOT {fits})")
-        outcomes.append(
-            basins.where(fits)
-            .repartition(shuffle_partitions(basins), "basin")
-            .groupBy("basin")
-            .applyInArrow(lambda basin: admit_in_waves(basin, reach), "place_id bigint, city_id bigint, evacuees bigint")
-        )
+        small = group_for_kernel(basins.where(fits).select("basin", *_PARTY), "basin")
+        outcomes.append(small.applyInArrow(lambda basin: admit_in_waves(basin, reach), _OUTCOME))
         if not measured["oversized"]:
             return reduce(DataFrame.unionByName, outcomes)
-        parties = basins.where(f"NOT {fits}").select(*parties.columns)
+        parties = basins.where(f"NOT {fits}").select(*_PARTY)
         for _ in range(WAVES_BETWEEN_SPLITS):
             settled, parties = _play_wave(parties, reach)
             outcomes.append(settled)
+        basins, measured = stage_and_measure(with_basins(parties, reach), **sizes)
+
+
+def _thin_out(basins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places whose turn can never come, as left over, and the parties that stay in play.
+
+    The parties of one cell take their turns by id. A place is hopeless if those ahead of it would
+    fill the whole basin, and a city is idle if those ahead of it could house the whole basin.
+    """
+    queued = with_running_total(_in_id_ranges(basins), ["cell"], ["id_range"], ["node_id"], "people")
+    queued = stage_as_table(queued.selectExpr(*_PARTY, "before < IF(is_city, basin_people, basin_room) AS in_play"))
+    return queued.where("NOT in_play AND NOT is_city").selectExpr(*_LEFT_OVER), queued.where("in_play").select(*_PARTY)
 
 
 def _play_wave(parties: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
@@ -71,16 +90,11 @@ def _play_wave(parties: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     choices = first_per_key(links, ["from_cell"], ["distance", "city_id"]).selectExpr(
         "from_cell AS cell", "city_id", "room", "distance"
     )
-    # Ranges of ids cut the queue of a city that everybody applies to into even, ordered parts.
-    applications = stage(
-        places.join(as_lookup(choices), "cell", "left")
-        .repartitionByRange(shuffle_partitions(places), "node_id")
-        .selectExpr("*", "spark_partition_id() AS id_range")
-    )
+    applications = _in_id_ranges(places.join(as_lookup(choices), "cell", "left"))
     queued = with_running_total(applications, ["city_id"], ["distance", "id_range"], ["node_id"], "people")
     answered = stage(queued.selectExpr("*", "least(people, greatest(room - before, 0)) AS evacuees"))
 
-    stranded = applications.where("city_id IS NULL").selectExpr("node_id AS place_id", "city_id", "people AS evacuees")
+    stranded = applications.where("city_id IS NULL").selectExpr(*_LEFT_OVER)
     admitted = answered.where("evacuees > 0").selectExpr("node_id AS place_id", "city_id", "evacuees")
     arrivals = admitted.groupBy(*named(node_id="city_id")).agg(*named(evacuees="sum(evacuees)"))
     in_reach = as_lookup(links.selectExpr("to_cell AS cell").distinct())
@@ -89,3 +103,9 @@ def _play_wave(parties: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
         "node_id", "cell", "people - coalesce(evacuees, 0) AS people", "is_city"
     )
     return admitted.unionByName(stranded), stage_as_table(remaining.where("people > 0"))
+
+
+def _in_id_ranges(rows: DataFrame) -> DataFrame:
+    """Add ``id_range``, which rises with ``node_id`` and cuts even the longest queue into parts that fit a task."""
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), "node_id")
+    return stage(ranged.selectExpr("*", "spark_partition_id() AS id_range"))

@@ -1,4 +1,4 @@
-"""Sets of cells as bitmaps. At a bit for each cell, even the whole globe takes only about 50 MB."""
+"""Sets of cells as bitmaps. With a word of 64 bits for 64 cells, even the whole globe takes about 50 MB."""
 
 from __future__ import annotations
 
@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from highground.functions.sql import named
 from highground.operators.staging import as_lookup
 
+_WORD = "shiftright(cell, 6)"
+_BIT = "CAST(cell & 63 AS INT)"
+_IS_MEMBER = f"{_WORD} = word AND getbit(bits, {_BIT}) = 1"
+
 
 def cell_set(rows: DataFrame) -> DataFrame:
-    """The cells that occur in the rows, 64 to a word, ready for :func:`in_cell_set`."""
-    words = rows.groupBy(*named(word="shiftright(cell, 6)"))
-    return as_lookup(words.agg(*named(bits="bit_or(shiftleft(1L, CAST(cell & 63 AS INT)))")))
+    """The values of ``cell`` that occur in the rows, ready for :func:`in_cell_set` and :func:`with_membership`."""
+    return as_lookup(rows.groupBy(*named(word=_WORD)).agg(*named(bits=f"bit_or(shiftleft(1L, {_BIT}))")))
 
 
 def in_cell_set(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """The rows, batch or stream, whose ``cell`` is in the set."""
-    return rows.join(cells, F.expr("shiftright(cell, 6) = word AND getbit(bits, CAST(cell & 63 AS INT)) = 1"), "left_semi")
+    return rows.join(cells, F.expr(_IS_MEMBER), "left_semi")
+
+
+def with_membership(rows: DataFrame, cells: DataFrame, name: str) -> DataFrame:
+    """Add a boolean column ``name`` that tells whether the row's ``cell`` is in the set."""
+    return rows.join(cells, F.expr(_IS_MEMBER), "left").selectExpr(*rows.columns, f"word IS NOT NULL AS {name}")

@@ -1,18 +1,23 @@
-"""Questions that depend on which cells touch: where the sea gets, and where people can walk."""
+"""Questions that depend on which cells touch: where the sea gets, and where people can walk.
+
+``places`` are the rows of :func:`highground.operators.elements.places`, and ``points`` raw elevation points.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
+from highground.functions.rise import is_dry, is_wet
 from highground.functions.sql import named
 from highground.kernels import tiles
 from highground.operators.flooding import FLOOR, cell_floors, points_in_cells
 from highground.operators.grids import FLAT
-from highground.operators.regions import TILE_SIDE, connected_regions
+from highground.operators.regions import connected_regions
 from highground.operators.spreading import spread
 from highground.operators.staging import as_lookup, stage
 from highground.operators.terrain import NO_DATA
+from highground.operators.tiling import TILE_SIDE
 
 _HOLDS_SEA = "bool_or(surface <=> 'sea')"
 _ROUTE = {"moves": "int", "origin": "bigint"}
@@ -22,7 +27,7 @@ def low_zones(places: DataFrame, points: DataFrame, rise: int, tile_side: int =
     """The contiguous zones of cells at or below the rise, each with its size and the people in it."""
     cells = _inhabited_cells(FLAT.with_cell(places), points, evacuees="coalesce(sum(people), 0)")
     return (
-        connected_regions(cells.where(f"cell_floor <= {rise}"), tile_side)
+        connected_regions(cells.where(is_wet(rise)), tile_side)
         .groupBy(*named(zone="region"))
         .agg(*named(cells="count(*)", lowest_floor="min(cell_floor)", places="sum(places)", evacuees="sum(evacuees)"))
         .selectExpr(*hexgrid.coordinates("zone"), "* EXCEPT (zone)")
@@ -33,7 +38,7 @@ def marooned_places(places: DataFrame, points: DataFrame, rise: int, tile_side:
     """The places that stay dry on an island without a safe city."""
     places = stage(FLAT.with_cell(places))
     cells = _inhabited_cells(places, points, cities="count_if(kind = 'city')")
-    dry = connected_regions(cells.where(f"cell_floor > {rise}"), tile_side)
+    dry = connected_regions(cells.where(is_dry(rise)), tile_side)
     islands = (
         dry.groupBy("region")
         .agg(*named(island_cells="count(*)", cut_off="sum(cities) = 0 AND sum(places) > 0"))
@@ -50,7 +55,7 @@ def sea_reach(places: DataFrame, points: DataFrame, rise: int, tile_side: int =
     places = stage(FLAT.with_cell(places))
     low = (
         _inhabited_cells(places, points, sea=_HOLDS_SEA)
-        .where(f"cell_floor <= {rise}")
+        .where(is_wet(rise))
         .selectExpr("cell", "places > 0 AS wanted", "IF(sea, 0L, NULL) AS start")
     )
     return places.join(as_lookup(spread(low, tiles.fewest_moves, _ROUTE, tile_side)), "cell").selectExpr(
@@ -75,13 +80,14 @@ def onset_rises(places: DataFrame, points: DataFrame, tile_side: int = TILE_SIDE
 def overland_routes(places: DataFrame, points: DataFrame, rise: int, tile_side: int = TILE_SIDE) -> DataFrame:
     """The safe city that each flooded place reaches in the fewest ``moves`` over today's land."""
     places = stage(FLAT.with_cell(places))
+    first_city = "min(node_id) FILTER (WHERE kind = 'city')"
     passable = (
-        _inhabited_cells(places, points, land="bool_or(surface = 'land')", city="min(node_id) FILTER (WHERE kind = 'city')")
+        _inhabited_cells(places, points, land="bool_or(surface = 'land')", city=first_city)
         .selectExpr(
             "cell",
             "land",
-            f"coalesce(places > 0 AND cell_floor <= {rise}, false) AS wanted",
-            f"IF(cell_floor > {rise}, city, NULL) AS start",
+            f"coalesce(places > 0 AND {is_wet(rise)}, false) AS wanted",
+            f"IF({is_dry(rise)}, city, NULL) AS start",
         )
         .where("land OR wanted OR start IS NOT NULL")
         .drop("land")

@@ -1,4 +1,7 @@
-"""Reports on who is exposed to a rise, and what their evacuation asks of cities and harbours."""
+"""Reports on who is exposed to a rise, and what their evacuation asks of cities and harbours.
+
+``places`` and ``sites`` are the rows of ``place_floors`` and ``plan_sites`` in :mod:`highground.operators.flooding`.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.functions import hexgrid
-from highground.functions.rise import MAX_RISE
+from highground.functions.rise import MAX_RISE, is_wet, require_rise
 from highground.functions.sql import double, named
 from highground.operators.areas import area_index, within_areas
 from highground.operators.flooding import is_flooded, is_safe_city, with_cell_values
@@ -46,7 +49,7 @@ def exposure_curve(places: DataFrame) -> DataFrame:
 def area_exposure(places: DataFrame, areas: DataFrame, rise: int) -> DataFrame:
     """Places, flooded places and their people for each area and kind, and for kind ``all``."""
     counted = within_areas(places, area_index(areas)).selectExpr(
-        "area_id", "explode(array(kind, 'all')) AS kind", "node_id", f"cell_floor <= {rise} AS flooded", "people"
+        "area_id", "explode(array(kind, 'all')) AS kind", "node_id", f"{is_wet(rise)} AS flooded", "people"
     )
     return (
         counted.unionByName(areas.selectExpr("area_id", "'all' AS kind"), allowMissingColumns=True)
@@ -63,9 +66,8 @@ def area_exposure(places: DataFrame, areas: DataFrame, rise: int) -> DataFrame:
 
 def partial_exposure(places: DataFrame, points: DataFrame, rise: int) -> DataFrame:
     """Each place's affected people, in proportion to the land points of its cell that go under."""
-    return with_cell_values(
-        places, points.where(IS_LAND), land_points="count(*)", flooded_share=f"count_if(elevation <= {rise}) / count(*)"
-    ).selectExpr(
+    share = f"count_if({is_wet(rise, 'elevation')}) / count(*)"
+    return with_cell_values(places, points.where(IS_LAND), land_points="count(*)", flooded_share=share).selectExpr(
         "node_id AS place_id",
         "coalesce(land_points, 0) AS land_points",
         "flooded_share",
@@ -146,7 +148,7 @@ def harbour_loads(sites: DataFrame, rise: int, rules: Rules = STANDARD) -> DataF
 
 def destination_shifts(sites: DataFrame, lower: int, higher: int) -> DataFrame:
     """For each place flooded at the higher rise, its closest city at both, and how that changed."""
-    if lower >= higher:
+    if require_rise(lower) >= require_rise(higher):
         raise ValueError(f"the lower rise must be below the higher one, got {lower} and {higher}")
     before, after = f"city_at_{lower}", f"city_at_{higher}"
     return (

@@ -4,30 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from highground.functions.rise import Rise, is_dry, is_wet
 from highground.functions.sql import named
 from highground.operators import elements as map_elements
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.grids import FLAT, LOCATED, Grid
-from highground.operators.staging import (
-    FIELD_BYTES,
-    broadcast_if_small,
-    fits_broadcast,
-    stage,
-    stage_and_measure,
-)
+from highground.operators.staging import FIELD_BYTES, broadcast_if_small, fits_broadcast, stage, stage_and_measure
 from highground.rules import STANDARD, Rules
 
 FLOOR = "min(elevation)"
 
 
-def is_flooded(rise: int | str) -> str:
-    """Whether a row is a place under water. ``rise`` is a number or the name of a column."""
-    return f"(kind != 'harbour' AND cell_floor <= {rise})"
+def is_flooded(rise: Rise) -> str:
+    """Whether a row is a place under water."""
+    return f"(kind != 'harbour' AND {is_wet(rise)})"
 
 
-def is_safe_city(rise: int | str) -> str:
+def is_safe_city(rise: Rise) -> str:
     """Whether a row is a city above the water. Without a floor it is neither safe nor flooded."""
-    return f"(kind = 'city' AND cell_floor > {rise})"
+    return f"(kind = 'city' AND {is_dry(rise)})"
 
 
 def points_in_cells(points: DataFrame, grid: Grid = FLAT) -> DataFrame:
@@ -40,6 +35,11 @@ def cell_floors(points: DataFrame, /, **others: str) -> DataFrame:
     return points_in_cells(points).groupBy("cell").agg(*named(cell_floor=FLOOR, **others))
 
 
+def wet_cells(points: DataFrame, rise: int) -> DataFrame:
+    """The cells that go under, as a :func:`cell_set`. One low point is enough, so higher ones aren't read."""
+    return cell_set(points_in_cells(points.where(is_wet(rise, "elevation"))))
+
+
 def with_cell_values(nodes: DataFrame, points: DataFrame, grid: Grid = FLAT, **aggregates: str) -> DataFrame:
     """Give each node its ``cell`` and aggregates of that cell's points, null if it has none.
 

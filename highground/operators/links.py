@@ -7,41 +7,67 @@ import math
 from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
-from highground.functions.sql import named
+from highground.functions.sql import double, named
 from highground.operators.regions import connected_regions
-from highground.operators.staging import as_lookup
+from highground.operators.staging import as_lookup, shuffle_partitions
 
 
 def links_within(origins: DataFrame, destinations: DataFrame, reach: int) -> DataFrame:
-    """Join distinct ``from_cell`` rows to the distinct ``to_cell`` rows in reach, adding ``distance``."""
+    """Join distinct ``from_cell`` rows to the distinct ``to_cell`` rows in reach, adding ``distance``.
+
+    The join puts out far more than it reads, so it is held at the session's full width.
+    """
+    width = shuffle_partitions(origins)
     blocks = origins.selectExpr("*", f"{hexgrid.block_of('from_cell', reach)} AS _block")
     around = destinations.selectExpr("*", f"{hexgrid.block_of('to_cell', reach)} AS _own").selectExpr(
         "* EXCEPT (_own)", f"explode({hexgrid.blocks_around('_own')}) AS _block"
     )
     return (
-        blocks.join(around, "_block")
+        blocks.repartition(width, "_block")
+        .join(around, "_block")
         .selectExpr("* EXCEPT (_block)", f"{hexgrid.steps_between('from_cell', 'to_cell')} AS distance")
         .where(f"distance <= {reach}")
     )
 
 
 def with_basins(parties: DataFrame, reach: int) -> DataFrame:
-    """Split rows with ``cell`` and ``is_city`` into basins that lie more than ``reach`` steps apart.
+    """Split rows with ``cell``, ``people`` and ``is_city`` into basins that lie more than ``reach`` steps apart.
 
     Nobody moves from one basin to another, so each can be settled on its own. They are the connected
     sets of patches: hexagons whose side spans the reach, so that only adjacent ones are linked.
 
     Returns:
-        The rows with ``basin``, and its numbers of rows, ``basin_places`` and ``basin_cities``.
+        The rows with their ``basin`` and its totals: ``basin_rows``, ``basin_people`` in its places,
+        ``basin_room`` in its cities, and ``basin_links``, an upper bound on its pairs of cells in reach.
     """
     q, r = hexgrid.q_of("cell"), hexgrid.r_of("cell")
-    patch = hexgrid.cell_of(lat=f"{r} * {math.sqrt(3) / 2}D", lon=f"{q} + {r} / 2", size=reach + 1)
+    patch = hexgrid.cell_of(lat=f"{r} * {double(math.sqrt(3) / 2)}", lon=f"{q} + {r} / 2", size=reach + 1)
     parties = parties.selectExpr("*", f"{patch} AS _patch")
-    patches = parties.groupBy(*named(cell="_patch")).agg(*named(places="count_if(NOT is_city)", cities="count_if(is_city)"))
+    patches = (
+        parties.groupBy("_patch", "cell", "is_city")
+        .agg(*named(members="count(*)", people="sum(people)"))
+        .groupBy(*named(cell="_patch"))
+        .agg(
+            *named(
+                members="sum(members)",
+                people="sum(IF(is_city, 0, people))",
+                room="sum(IF(is_city, people, 0))",
+                place_cells="count_if(NOT is_city)",
+                city_cells="count_if(is_city)",
+            )
+        )
+    )
+
+    def total(column: str) -> str:
+        # The whole grid has about a hundred thousand patches, which bounds the window.
+        return f"sum({column}) OVER (PARTITION BY region)"
+
     basins = connected_regions(patches).selectExpr(
         "cell AS _patch",
         "region AS basin",
-        "sum(places) OVER (PARTITION BY region) AS basin_places",
-        "sum(cities) OVER (PARTITION BY region) AS basin_cities",
+        f"{total('members')} AS basin_rows",
+        f"{total('people')} AS basin_people",
+        f"{total('room')} AS basin_room",
+        f"least({total('place_cells')}, {total('city_cells')}) * {len(hexgrid.disc_offsets(reach))} AS basin_links",
     )
     return parties.join(as_lookup(basins), "_patch").drop("_patch")

@@ -6,6 +6,9 @@ to one real target of each as an upper bound, and lets go of the blocks whose bo
 beyond the best bound. A handful of blocks survive each level, so a source costs about the same
 whether its answer is next door or across an ocean, and however many targets crowd into one spot.
 The walk goes only as deep as the fullest block makes necessary.
+
+Working columns start with an underscore. ``_to_*`` belong to a target, ``_block_*`` name a block,
+``_parent_*`` the block under which a row is filed, and ``_held_*`` a block that a source still holds.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +24,18 @@ from pyspark.sql import functions as F
 from highground.functions.hexgrid import WORLD_STEPS
 from highground.functions.sql import double, named
 from highground.operators.ranking import top_per_key
-from highground.operators.staging import broadcast_if_small, row_bytes, shuffle_partitions, stage_and_measure
+from highground.operators.staging import (
+    FIELD_BYTES,
+    as_lookup,
+    broadcast_if_small,
+    row_bytes,
+    shuffle_partitions,
+    stage_and_measure,
+)
 
 BRANCHING = 8
 # Sources meet the targets themselves once no block holds more than this many.
-LEAF_TARGETS = 64
+LEAF_TARGETS = 128
 LEVELS_PER_PASS = 4
 
 
@@ -47,13 +58,18 @@ class Space:
     def length(self, gaps: Sequence[str]) -> str:
         """The distance made up by a non-negative gap in each measure."""
         if self.hexagonal:
-            return f"greatest({', '.join(gaps)})"
+            return f"CAST(greatest({', '.join(gaps)}) AS INT)"
         return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
     def distance_to(self, prefix: str) -> str:
         """The distance from a row's position to that in the columns starting with ``prefix``."""
         return self.length([f"abs({a} - {b})" for a, b in zip(self.measures(), self.measures(prefix))])
 
+    def distance_to_box(self) -> str:
+        """The distance to the box in which measure ``i`` runs from ``_low_<i>`` to ``_high_<i>``."""
+        gaps = [f"greatest(_low_{i} - {own}, {own} - _high_{i}, 0)" for i, own in enumerate(self.measures())]
+        return self.length(gaps)
+
 
 HEX_STEPS = Space(("q", "r"), hexagonal=True, diameter=WORLD_STEPS, grain=8)
 FLAT_DEGREES = Space(("lat", "lon"), hexagonal=False, diameter=403, grain=1e-15)
@@ -77,6 +93,7 @@ def nearest(
     Args:
         sources: rows with the space's axes, the ``by`` columns and any others.
         targets: likewise; their other columns must be named differently from the sources'.
+            They are read more than once, so stage them first if they are costly to compute.
         space: the axes and how distance is measured.
         key: the columns that, with ``by``, tell the sources apart.
         ties: sort items over the targets' other columns that settle equal distances.
@@ -93,133 +110,158 @@ def nearest(
     if k < 1 or tolerance < 0 or (tolerance and k > 1):
         raise ValueError("k must be positive, tolerance not negative, and a tolerance needs k = 1")
     reach = space.diameter if within is None else min(within, space.diameter)
-    identity, carried = [*by, *key], sources.columns
-    payload = [column for column in targets.columns if column not in (*by, *space.axes)]
-
-    # Of the targets on one position, only the first k can ever be an answer.
-    contenders = top_per_key(targets, [*by, *space.axes], ties, k).selectExpr(
-        *payload, *(f"{column} AS _to_{column}" for column in (*by, *space.axes))
-    )
-    contenders, measured = stage_and_measure(contenders, size=f"sum({row_bytes(contenders)})")
-
-    widths = _block_widths(space, reach)
-    width = widths[0] * BRANCHING
-    # Broadcast joins keep this partitioning, and then no window further down has to shuffle.
-    walk = sources.repartition(shuffle_partitions(sources), *identity).selectExpr(
-        "*",
-        f"{double(reach)} AS _bound",
-        *(f"floor({axis} / {double(width)}) AS _held_{axis}" for axis in space.axes),
-    )
-    for width, blocks, size in _levels(contenders, space, by, widths):
-        blocks = _under_parents(blocks, space, width, reach if width == widths[0] else None)
-        walk = _descend(walk, broadcast_if_small(blocks, size), space, carried, identity, by, k, tolerance)
-
-    leaves = contenders.selectExpr(
-        "*", *(f"floor(_to_{axis} / {double(width)}) AS _parent_{axis}" for axis in space.axes)
-    )
+    search = _Search(space, by, [*key, *by], sources.columns, reach, k, tolerance)
+
+    position = [*space.axes, *by]
+    payload = [column for column in targets.columns if column not in position]
+    targets = targets.selectExpr(*payload, *(f"{column} AS _to_{column}" for column in position))
+    levels = list(search.levels(targets))
+
+    walk = search.start(sources)
+    for level in levels:
+        walk = search.descend(walk, level)
+
+    lowest = levels[-1]
+    leaves = targets.selectExpr("*", *search.block_columns("_to_", lowest.width, "_parent_"))
+    if lowest.fullest > LEAF_TARGETS:
+        # Of the targets that are stacked on one position, only the first k can ever be an answer.
+        leaves = as_lookup(top_per_key(leaves, [f"_to_{column}" for column in position], ties, k).drop("rank"))
+    else:
+        leaves = broadcast_if_small(leaves, lowest.target_bytes)
     distance = space.distance_to("_to_")
-    pairs = walk.join(
-        broadcast_if_small(leaves, measured["size"]), _is_child_in_bound(space, by, distance), "left"
-    ).selectExpr(*carried, *payload, f"CAST({distance} AS {'INT' if space.hexagonal else 'DOUBLE'}) AS distance")
-    return top_per_key(pairs, identity, ["distance NULLS LAST", *ties], k).where("distance IS NOT NULL OR rank = 1")
-
-
-def _block_widths(space: Space, reach: float) -> list[float]:
-    """Block widths from about ``reach`` down to the grain. As powers of two they nest exactly."""
-    widths = [float(BRANCHING) ** math.floor(math.log(max(reach, space.grain), BRANCHING))]
-    while widths[-1] / BRANCHING >= space.grain:
-        widths.append(widths[-1] / BRANCHING)
-    return widths
-
-
-def _levels(
-    targets: DataFrame, space: Space, by: Sequence[str], widths: list[float]
-) -> Iterator[tuple[float, DataFrame, int | None]]:
-    """Width, block summaries and their size in bytes, level by level until no block is crowded."""
-    for start in range(0, len(widths), LEVELS_PER_PASS):
-        some = widths[start : start + LEVELS_PER_PASS]
-        blocks = _summaries(targets, space, by, some)
-        at_level = [f"_width = {double(width)}" for width in some]
-        size = row_bytes(blocks)
-        blocks, measured = stage_and_measure(
-            blocks,
-            **{f"fullest_{level}": f"max(IF({only}, _targets, 0))" for level, only in enumerate(at_level)},
-            **{f"size_{level}": f"sum(IF({only}, {size}, 0))" for level, only in enumerate(at_level)},
-        )
-        for level, width in enumerate(some):
-            # A top block is listed under up to three parents along each axis.
-            copies = 3 ** len(space.axes) if width == widths[0] else 1
-            yield width, blocks.where(f"_width = {double(width)}"), copies * (measured[f"size_{level}"] or 0)
-            if (measured[f"fullest_{level}"] or 0) <= LEAF_TARGETS:
-                return
-
-
-def _summaries(targets: DataFrame, space: Space, by: Sequence[str], widths: list[float]) -> DataFrame:
-    """For each occupied block: its number of targets, their bounding box and one of their positions."""
-    box = {}
-    for index, measure in enumerate(space.measures("_to_")):
-        box |= {f"_low_{index}": f"min({measure})", f"_high_{index}": f"max({measure})"}
-    position = ", ".join(f"_to_{axis} AS {axis}" for axis in space.axes)
-    return (
-        targets.selectExpr("*", f"explode(array({', '.join(map(double, widths))})) AS _width")
-        .groupBy(
-            "_width",
-            *(f"_to_{column}" for column in by),
-            *named(**{f"_block_{axis}": f"floor(_to_{axis} / _width)" for axis in space.axes}),
-        )
-        .agg(*named(_targets="count(*)", _sample=f"min(struct({position}))", **box))
-        .selectExpr("* EXCEPT (_sample)", *(f"_sample.{axis} AS _sample_{axis}" for axis in space.axes))
+    pairs = walk.join(leaves, search.is_child_in_bound(distance), "left").selectExpr(
+        *sources.columns, *payload, f"{distance} AS distance"
     )
+    ranked = top_per_key(pairs, search.identity, ["distance NULLS LAST", *ties], k)
+    return ranked.where("distance IS NOT NULL OR rank = 1")
 
 
-def _under_parents(blocks: DataFrame, space: Space, width: float, reach: float | None) -> DataFrame:
-    """File each block under the one around it or, given ``reach``, under all from which it is in reach."""
-    if reach is None:
-        return blocks.selectExpr("*", *(f"floor(_block_{axis} / {BRANCHING}) AS _parent_{axis}" for axis in space.axes))
-    for index, axis in enumerate(space.axes):
-        first = f"floor((_low_{index} - {double(reach)}) / {double(width * BRANCHING)})"
-        last = f"floor((_high_{index} + {double(reach)}) / {double(width * BRANCHING)})"
-        blocks = blocks.selectExpr("*", f"explode(sequence({first}, {last})) AS _parent_{axis}")
-    return blocks
+class _Level(NamedTuple):
+    """The occupied blocks of one width, with what was measured of them."""
 
+    width: float
+    blocks: DataFrame
+    block_bytes: int
+    target_bytes: int
+    fullest: int
 
-def _is_child_in_bound(space: Space, by: Sequence[str], distance: str) -> Column:
-    terms = [f"{column} = _to_{column}" for column in by]
-    terms += [f"_held_{axis} = _parent_{axis}" for axis in space.axes]
-    return F.expr(" AND ".join([*terms, f"{distance} <= _bound"]))
 
+@dataclass(frozen=True)
+class _Search:
+    """The settings of one call of :func:`nearest`, and the steps that depend on them."""
+
+    space: Space
+    by: Sequence[str]
+    # The columns that tell the sources apart, and all that the sources carry along.
+    identity: Sequence[str]
+    carried: Sequence[str]
+    reach: float
+    k: int
+    tolerance: float
+
+    @property
+    def widths(self) -> list[float]:
+        """Block widths from about the reach down to the grain. As powers of two they nest exactly."""
+        widths = [float(BRANCHING) ** math.floor(math.log(max(self.reach, self.space.grain), BRANCHING))]
+        while widths[-1] / BRANCHING >= self.space.grain:
+            widths.append(widths[-1] / BRANCHING)
+        return widths
+
+    def block_columns(self, prefix: str, width: float, name: str) -> list[str]:
+        """Select items ``<name><axis>``: the block of that width around the position in ``<prefix><axis>``."""
+        return [f"floor({prefix}{axis} / {double(width)}) AS {name}{axis}" for axis in self.space.axes]
+
+    def levels(self, targets: DataFrame) -> Iterator[_Level]:
+        """The levels from the widest down, until splitting the blocks further would gain nothing."""
+        spread_out = " OR ".join(f"_low_{i} < _high_{i}" for i in range(len(self.space.axes)))
+        for start in range(0, len(self.widths), LEVELS_PER_PASS):
+            widths = self.widths[start : start + LEVELS_PER_PASS]
+            blocks = self._summaries(targets, widths)
+            figures = {
+                "block_bytes": ("sum", f"{row_bytes(blocks)} + {FIELD_BYTES * len(self.space.axes)}"),
+                "target_bytes": ("sum", f"_bytes + _targets * {FIELD_BYTES * len(self.space.axes)}"),
+                "fullest": ("max", "_targets"),
+                "divisible": ("max", f"IF({spread_out}, _targets, 0)"),
+            }
+            blocks, measured = stage_and_measure(
+                blocks,
+                **{
+                    f"{name}_{index}": f"{function}(IF(_width = {double(width)}, {value}, 0))"
+                    for name, (function, value) in figures.items()
+                    for index, width in enumerate(widths)
+                },
+            )
+            for index, width in enumerate(widths):
+                *sizes, divisible = (measured[f"{name}_{index}"] or 0 for name in figures)
+                yield _Level(width, blocks.where(f"_width = {double(width)}"), *sizes)
+                if divisible <= LEAF_TARGETS:
+                    return
+
+    def start(self, sources: DataFrame) -> DataFrame:
+        """Spread the sources evenly, each holding the parent of the widest blocks around it.
+
+        Broadcast joins keep this partitioning, and then no window further down has to shuffle.
+        """
+        return sources.repartition(shuffle_partitions(sources), *self.identity).selectExpr(
+            "*", f"{double(self.reach)} AS _bound", *self.block_columns("", self.widths[0] * BRANCHING, "_held_")
+        )
 
-def _descend(
-    walk: DataFrame,
-    blocks: DataFrame,
-    space: Space,
-    carried: Sequence[str],
-    identity: Sequence[str],
-    by: Sequence[str],
-    k: int,
-    tolerance: float,
-) -> DataFrame:
-    """Swap the blocks that each source holds for those of their children that may hold its answer."""
-    to_box = space.length(
-        [f"greatest(_low_{i} - {measure}, {measure} - _high_{i}, 0)" for i, measure in enumerate(space.measures())]
-    )
-    to_sample = space.distance_to("_sample_")
-    per_source = f"PARTITION BY {', '.join(identity)}"
-    if k == 1:
-        kth_sample = f"min({to_sample}) OVER ({per_source})"
-    else:
-        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        kth_sample = f"nth_value({to_sample}, {k}) OVER ({per_source} ORDER BY {to_sample} NULLS LAST {whole})"
-    return (
-        walk.join(blocks, _is_child_in_bound(space, by, to_box), "left")
-        .selectExpr(
-            *carried,
-            *(f"_block_{axis} AS _held_{axis}" for axis in space.axes),
-            f"{to_box} AS _box_distance",
-            f"{to_sample} AS _sample_distance",
-            f"least(_bound, {kth_sample}) AS _bound",
+    def descend(self, walk: DataFrame, level: _Level) -> DataFrame:
+        """Swap the blocks that each source holds for those of their children that may hold its answer."""
+        to_box, to_sample = self.space.distance_to_box(), self.space.distance_to("_sample_")
+        per_source = f"PARTITION BY {', '.join(self.identity)}"
+        if self.k == 1:
+            kth_sample = f"min(_to_sample) OVER ({per_source})"
+        else:
+            whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+            kth_sample = f"nth_value(_to_sample, {self.k}) OVER ({per_source} ORDER BY _to_sample NULLS LAST {whole})"
+        return (
+            walk.join(self._under_parents(level), self.is_child_in_bound(to_box), "left")
+            .selectExpr(
+                *self.carried,
+                *(f"_block_{axis} AS _held_{axis}" for axis in self.space.axes),
+                "_bound",
+                f"{to_box} AS _to_box",
+                f"{to_sample} AS _to_sample",
+            )
+            .selectExpr("* EXCEPT (_bound)", f"least(_bound, {kth_sample}) AS _bound")
+            .where(f"_to_sample IS NULL OR least(_to_sample, _to_box * {double(1 + self.tolerance)}) <= _bound")
         )
-        .where(
-            f"_sample_distance IS NULL OR _sample_distance <= _bound OR _box_distance * {double(1 + tolerance)} <= _bound"
+
+    def is_child_in_bound(self, distance: str) -> Column:
+        """The join condition between a source and a row that is filed under a block which it holds."""
+        terms = [f"{column} = _to_{column}" for column in self.by]
+        terms += [f"_held_{axis} = _parent_{axis}" for axis in self.space.axes]
+        return F.expr(" AND ".join([*terms, f"{distance} <= _bound"]))
+
+    def _summaries(self, targets: DataFrame, widths: Sequence[float]) -> DataFrame:
+        """For each occupied block: its targets' number, size and bounding box, and one of their positions."""
+        axes = self.space.axes
+        summary = {"_targets": "count(*)", "_bytes": f"sum({row_bytes(targets)})"}
+        for index, measure in enumerate(self.space.measures("_to_")):
+            summary |= {f"_low_{index}": f"min({measure})", f"_high_{index}": f"max({measure})"}
+        # Picking the position by its hash needs only fixed-width state, so Spark aggregates without sorting.
+        summary |= {f"_sample_{axis}": f"max_by(_to_{axis}, _lot)" for axis in axes}
+        return (
+            targets.selectExpr("*", f"xxhash64({', '.join(f'_to_{axis}' for axis in axes)}) AS _lot")
+            .selectExpr("*", f"explode(array({', '.join(map(double, widths))})) AS _width")
+            .groupBy(
+                "_width",
+                *(f"_to_{column}" for column in self.by),
+                *named(**{f"_block_{axis}": f"floor(_to_{axis} / _width)" for axis in axes}),
+            )
+            .agg(*named(**summary))
         )
-    )
+
+    def _under_parents(self, level: _Level) -> DataFrame:
+        """File each block under the one around it. The widest go under all from which they are in reach."""
+        if level.width < self.widths[0]:
+            filed = level.blocks.selectExpr("*", *self.block_columns("_block_", BRANCHING, "_parent_"))
+            return broadcast_if_small(filed, level.block_bytes)
+        filed, reach, parent_width = level.blocks, double(self.reach), double(level.width * BRANCHING)
+        for index, axis in enumerate(self.space.axes):
+            first = f"floor((_low_{index} - {reach}) / {parent_width})"
+            last = f"floor((_high_{index} + {reach}) / {parent_width})"
+            filed = filed.selectExpr("*", f"explode(sequence({first}, {last})) AS _parent_{axis}")
+        # The reach is less than a parent's width, so along each axis a block has at most four parents.
+        return broadcast_if_small(filed, level.block_bytes * 4 ** len(self.space.axes))

@@ -27,7 +27,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], parts: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """Add ``before``, the sum of ``value`` over a key's earlier rows, and the key's ``total`` and ``members``.
+    """Add ``before``, the sum of ``value`` over a key's earlier rows.
 
     Rows are ordered by the ``parts`` columns, then by ``order``. Each part is summed on its own and
     only the parts' totals meet, so a key may hold far more rows than one task could.
@@ -36,13 +36,11 @@ def with_running_total(
     per_key, per_part = f"PARTITION BY {', '.join(keys)}", f"PARTITION BY {', '.join([*keys, *parts])}"
     offsets = (
         rows.groupBy(*keys, *parts)
-        .agg(*named(_amount=f"sum({value})", _rows="count(*)"))
+        .agg(*named(_amount=f"sum({value})"))
         .selectExpr(
             *keys,
             *parts,
             f"coalesce(sum(_amount) OVER ({per_key} ORDER BY {', '.join(parts)} {earlier}), 0) AS _offset",
-            f"sum(_amount) OVER ({per_key}) AS total",
-            f"sum(_rows) OVER ({per_key}) AS members",
         )
     )
     return rows.join(offsets, [*keys, *parts]).selectExpr(

@@ -1,4 +1,7 @@
-"""Where the people of each flooded place can go. Every search here is a nearest-neighbour join."""
+"""Where the people of each flooded place can go. Every search here is a nearest-neighbour join.
+
+``sites`` are the rows of :func:`highground.operators.flooding.plan_sites`.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from highground.functions import geodesy, hexgrid
+from highground.functions.rise import Rise, is_dry, is_wet
 from highground.functions.sql import named, quoted
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.flooding import is_flooded, is_safe_city
@@ -23,7 +27,7 @@ _EVERYWHERE = f"{2**62}L"
 
 def nearest_refuges(
     sites: DataFrame,
-    rise: int | str,
+    rise: Rise,
     kinds: Sequence[str] = (CITY, HARBOUR),
     rules: Rules = STANDARD,
     grid: Grid = FLAT,
@@ -53,9 +57,7 @@ def nearest_refuges(
     flooded = sites.where(is_flooded(rise))
     fallback = "false"
     if CITY in kinds:
-        served = "bool_and(refuge_name IS NOT NULL)" if rules.unnamed_city_widens_search else "count(*) > 0"
-        neighbourhoods = refuges.where("refuge = 'city'").groupBy(*by, *named(coarse="scope")).agg(*named(served=served))
-        flooded = flooded.join(as_lookup(neighbourhoods), [*by, "coarse"], "left")
+        flooded = flooded.join(_neighbourhoods(refuges, rules, by), [*by, "coarse"], "left")
         fallback = "(refuge = 'city' AND served IS NOT TRUE)"
     searches = flooded.selectExpr("*", f"explode(array({', '.join(map(quoted, kinds))})) AS refuge").selectExpr(
         *by,
@@ -79,9 +81,17 @@ def nearest_refuges(
     return found.drop(*grid.chart, "scope", "q", "r", "rank")
 
 
+def _neighbourhoods(refuges: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
+    """Each ``coarse`` cell with a city nearby, and whether it is ``served`` by those cities alone."""
+    served = "bool_and(refuge_name IS NOT NULL)" if rules.unnamed_city_widens_search else "count(*) > 0"
+    cells = refuges.where("refuge = 'city'").groupBy(*by, *named(coarse="scope")).agg(*named(served=served))
+    # The globe has under two thousand coarse cells. Only the number of runs is open, and needs measuring.
+    return as_lookup(cells) if by else cells.hint("broadcast")
+
+
 def closest_cities(
     sites: DataFrame,
-    rise: int | str,
+    rise: Rise,
     *,
     within: int | None = MAX_STEPS,
     k: int = 1,
@@ -189,11 +199,9 @@ def cities_by_great_circle(sites: DataFrame, rise: int) -> DataFrame:
 def high_ground(places: DataFrame, floors: DataFrame, rise: int, within: int = MAX_STEPS) -> DataFrame:
     """The dry cell fewest steps from each flooded place; of equally near ones the highest."""
     floors = stage(floors)
-    flooded = in_cell_set(FLAT.with_cell(places), cell_set(floors.where(f"cell_floor <= {rise}")))
+    flooded = in_cell_set(FLAT.with_cell(places), cell_set(floors.where(is_wet(rise))))
     flooded = FLAT.as_sources(flooded).selectExpr("node_id AS place_id", "q", "r")
-    dry = FLAT.as_sources(floors.where(f"cell_floor > {rise}")).selectExpr(
-        "cell AS dry", "cell_floor AS dry_floor", "q", "r"
-    )
+    dry = FLAT.as_sources(floors.where(is_dry(rise))).selectExpr("cell AS dry", "cell_floor AS dry_floor", "q", "r")
     found = nearest(flooded, dry, HEX_STEPS, key=["place_id"], ties=["dry_floor DESC", "dry"], within=within)
     return found.selectExpr("place_id", *hexgrid.coordinates("dry"), "dry_floor", "distance")
 
@@ -201,9 +209,7 @@ def high_ground(places: DataFrame, floors: DataFrame, rise: int, within: int = M
 def facility_replacements(facilities: DataFrame, rise: int, within: int = MAX_STEPS) -> DataFrame:
     """Each flooded facility with the nearest dry one of the same ``amenity``."""
     located = FLAT.as_sources(stage(facilities))
-    flooded = located.where(f"cell_floor <= {rise}").selectExpr(
-        "node_id AS facility_id", "amenity", "cell_floor", "q", "r"
-    )
-    dry = located.where(f"cell_floor > {rise}").selectExpr("node_id AS replacement_id", "amenity", "q", "r")
-    found = nearest(flooded, dry, HEX_STEPS, key=["facility_id"], ties=["replacement_id"], by=["amenity"], within=within)
+    wet = located.where(is_wet(rise)).selectExpr("node_id AS facility_id", "amenity", "cell_floor", "q", "r")
+    dry = located.where(is_dry(rise)).selectExpr("node_id AS replacement_id", "amenity", "q", "r")
+    found = nearest(wet, dry, HEX_STEPS, key=["facility_id"], ties=["replacement_id"], by=["amenity"], within=within)
     return found.select("facility_id", "amenity", "cell_floor", "replacement_id", "distance")

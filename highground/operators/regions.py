@@ -12,9 +12,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from highground.functions import hexgrid
 from highground.kernels.tiles import label_pieces, merge_pieces
-from highground.operators.staging import as_lookup, shuffle_partitions, stage, stage_and_measure
+from highground.operators.staging import as_lookup, stage, stage_and_measure
+from highground.operators.tiling import TILE_SIDE, group_for_kernel, on_tile_edge
 
-TILE_SIDE = 256
 # Wide enough for the whole grid, once its centre is moved off the origin.
 WORLD_SIDE = 32_768
 PARTS_PER_SIDE = 16
@@ -25,46 +25,46 @@ def connected_regions(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame
 
     ``tile_side``, a power of two, changes how the work is cut and not the result.
     """
-    shift = WORLD_SIDE // 2
-    spans = [tile_side]
-    while spans[-1] < WORLD_SIDE:
-        spans.append(spans[-1] * PARTS_PER_SIDE)
-
-    tiled = cells.selectExpr("*", f"{hexgrid.block_of('cell', tile_side, shift)} AS _tile")
+    tiled = cells.selectExpr("*", f"{_block_of('cell', tile_side)} AS _tile")
     labelled = StructType([*tiled.schema, StructField("region", LongType())])
-    regions = stage(
-        tiled.repartition(shuffle_partitions(cells), "_tile")
-        .groupBy("_tile")
-        .applyInArrow(label_pieces, labelled)
-    )
-
-    onward = ", ".join(f"cell + {offset}" for offset in hexgrid.ADJACENT_OFFSETS if offset > 0)
-    leaving = regions.selectExpr("_tile", "cell AS origin", "region AS one", f"explode(array({onward})) AS cell").where(
-        f"{hexgrid.block_of('cell', tile_side, shift)} != _tile"
-    )
-    entered = regions.where(on_tile_edge("cell", tile_side)).selectExpr("cell", "region AS other")
-    smallest_common_block = " ".join(
-        f"WHEN {hexgrid.block_of('origin', span, shift)} = {hexgrid.block_of('cell', span, shift)} "
-        f"THEN struct({span} AS span, {hexgrid.block_of('cell', span, shift)} AS block)"
-        for span in spans[1:]
-    )
-    seams = leaving.join(entered, "cell").selectExpr("one", "other", f"CASE {smallest_common_block} END AS common")
-    seams, measured = stage_and_measure(seams.select("one", "other", "common.*").distinct(), spans="collect_set(span)")
+    regions = stage(group_for_kernel(tiled, "_tile").applyInArrow(label_pieces, labelled))
+    seams, measured = stage_and_measure(_seams(regions, tile_side), sides="collect_set(side)")
 
-    for span in sorted(measured["spans"]):
-        blocks = seams.where(f"span = {span}").groupBy("block")
+    for side in sorted(measured["sides"]):
+        blocks = seams.where(f"side = {side}").groupBy("block")
         merges = as_lookup(blocks.applyInArrow(merge_pieces, "piece bigint, merged bigint"))
-        regions = _renamed(regions, "region", merges)
-        seams = _renamed(_renamed(seams, "one", merges), "other", merges)
+        regions = _relabelled(regions, "region", merges)
+        seams = _relabelled(_relabelled(seams, "one", merges), "other", merges)
     return regions.drop("_tile")
 
 
-def on_tile_edge(cell: str, side: int) -> str:
-    """Whether a cell has a neighbour in another tile."""
-    return " OR ".join(f"pmod({axis}, {side}) IN (0, {side - 1})" for axis in (hexgrid.q_of(cell), hexgrid.r_of(cell)))
+def _block_of(cell: str, side: int) -> str:
+    return hexgrid.block_of(cell, side, shift=WORLD_SIDE // 2)
+
+
+def _seams(regions: DataFrame, tile_side: int) -> DataFrame:
+    """Pieces ``one`` and ``other`` that touch across tiles, with ``block`` and ``side`` of the smallest around that."""
+    sides = [tile_side * PARTS_PER_SIDE]
+    while sides[-1] < WORLD_SIDE:
+        sides.append(sides[-1] * PARTS_PER_SIDE)
+    smallest_common_block = " ".join(
+        f"WHEN {_block_of('origin', side)} = {_block_of('cell', side)} "
+        f"THEN struct({side} AS side, {_block_of('cell', side)} AS block)"
+        for side in sides
+    )
+    onward = ", ".join(f"cell + {offset}" for offset in hexgrid.ADJACENT_OFFSETS if offset > 0)
+    edges = regions.where(on_tile_edge("cell", tile_side))
+    return (
+        edges.selectExpr("_tile", "cell AS origin", "region AS one", f"explode(array({onward})) AS cell")
+        .where(f"{_block_of('cell', tile_side)} != _tile")
+        .join(edges.selectExpr("cell", "region AS other"), "cell")
+        .selectExpr("one", "other", f"CASE {smallest_common_block} END AS common")
+        .select("one", "other", "common.*")
+        .distinct()
+    )
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return rows.join(merges.withColumnRenamed("piece", column), column, "left").selectExpr(
         f"* EXCEPT ({column}, merged)", f"coalesce(merged, {column}) AS {column}"
     )

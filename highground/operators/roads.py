@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from highground.functions.geodesy import great_circle_km
 from highground.functions.sql import named
+from highground.operators.cell_sets import with_membership
 from highground.operators.elements import located_nodes
-from highground.operators.flooding import with_floors
+from highground.operators.flooding import wet_cells
+from highground.operators.grids import FLAT
 from highground.operators.staging import as_lookup
 
 STRETCH_SEGMENTS = 1024
@@ -19,9 +21,7 @@ def road_flooding(elements: DataFrame, points: DataFrame, rise: int) -> DataFram
     A segment joins two consecutive located nodes and is flooded if either is. Nodes are looked up
     once and paired by a window over stretches of a road, which share their end nodes.
     """
-    nodes = with_floors(located_nodes(elements), points.where(f"elevation <= {rise}")).selectExpr(
-        "node_id", "lat", "lon", "cell_floor IS NOT NULL AS wet"
-    )
+    nodes = with_membership(FLAT.with_cell(located_nodes(elements)), wet_cells(points, rise), "wet").drop("cell")
     stretches = f"sequence(floor((position - 1) / {STRETCH_SEGMENTS}), floor(position / {STRETCH_SEGMENTS}))"
     return (
         elements.where("type = 'way' AND tags['highway'] IS NOT NULL")

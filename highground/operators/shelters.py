@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from highground.functions.rise import is_dry
 from highground.functions.sql import named
 from highground.operators.flooding import is_flooded
 from highground.operators.links import links_within
@@ -24,7 +25,7 @@ def select_shelters(places: DataFrame, rise: int, shelters: int = 20, reach: int
         .groupBy(*named(from_cell="cell"))
         .agg(*named(places="count(*)", people="sum(people)"))
     )
-    sites = places.where(f"cell_floor > {rise}").groupBy(*named(to_cell="cell")).agg(*named(site_id="min(node_id)"))
+    sites = places.where(is_dry(rise)).groupBy(*named(to_cell="cell")).agg(*named(site_id="min(node_id)"))
     cover = links_within(demand, sites, reach).select("site_id", "from_cell", "places", "people")
 
     picks = places.sparkSession.range(0).selectExpr("id AS site_id", "id AS new_places", "id AS new_people")

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from highground.functions.rise import is_wet
 from highground.functions.sql import double, named
 from highground.operators.areas import area_index, within_areas
 from highground.operators.flooding import points_in_cells
@@ -29,10 +30,11 @@ def area_cell_counts(points: DataFrame, areas: DataFrame, rise: int, precision_b
     def distinct(cells: str) -> str:
         return f"hll_sketch_estimate(hll_sketch_agg({cells}, {precision_bits}))"
 
+    wet_cell = f"IF({is_wet(rise, 'elevation')}, cell, NULL)"
     return (
         within_areas(points_in_cells(points.where(IS_LAND)), area_index(areas))
         .groupBy("area_id")
-        .agg(*named(land_cells=distinct("cell"), flooded_cells=distinct(f"IF(elevation <= {rise}, cell, NULL)")))
+        .agg(*named(land_cells=distinct("cell"), flooded_cells=distinct(wet_cell)))
     )
 
 

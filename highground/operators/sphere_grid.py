@@ -37,9 +37,8 @@ class SphereGrid:
 
     def with_nearby(self, rows: DataFrame) -> DataFrame:
         rings = self.coarse.neighbourhoods()
-        table = pa.table(
-            {"coarse": [_key(*cell) for cell in rings], "nearby": [[_key(*cell) for cell in ring] for ring in rings.values()]}
-        )
+        nearby = [[_key(*cell) for cell in ring] for ring in rings.values()]
+        table = pa.table({"coarse": [_key(*cell) for cell in rings], "nearby": nearby})
         # The globe has 842 coarse cells, whatever the data.
         return rows.join(rows.sparkSession.createDataFrame(table).hint("broadcast"), "coarse")
 
@@ -82,9 +81,9 @@ def _locate(located: DataFrame, lattice: Lattice, name: str) -> DataFrame:
         )
         for row in range(3)
     )
-    lie = " + ".join(
-        f"{place} * (CAST(signum({weight}) AS INT) + 1)" for place, weight in zip((9, 3, 1), _weights(lattice, "_q", "_r"))
-    )
+    # How the cell lies against the face's three edges, as a number with three digits in base three.
+    digits = zip((9, 3, 1), _weights(lattice, "_q", "_r"))
+    lie = " + ".join(f"{value} * (CAST(signum({weight}) AS INT) + 1)" for value, weight in digits)
     owners = ",".join(str(term) for face in faces for way in lattice.owners(face) for term in _key_terms(way, way.onto))
     terms = f"CAST(split('{owners}', ',') AS ARRAY<BIGINT>)"
     return (

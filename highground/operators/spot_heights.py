@@ -29,7 +29,8 @@ def with_own_elevation(places: DataFrame, points: DataFrame) -> DataFrame:
     positions = places.select("cell", "lat", "lon").distinct()
     crowding = positions.groupBy("cell").agg(*named(crowded=f"count(*) > {DIRECT_POSITIONS}")).where("crowded")
     positions = positions.join(as_lookup(crowding), "cell", "left")
-    positions, measured = stage_and_measure(positions, crowded="count(crowded)", size=f"sum(7 * ({row_bytes(positions)}))")
+    probe_bytes = f"sum({len(hexgrid.disc_offsets(1))} * ({row_bytes(positions)}))"
+    positions, measured = stage_and_measure(positions, crowded="count(crowded)", size=probe_bytes)
 
     probes = positions.where("crowded IS NULL").selectExpr(
         "lat AS place_lat", "lon AS place_lon", f"explode({hexgrid.disc('cell')}) AS cell"
@@ -48,8 +49,7 @@ def with_own_elevation(places: DataFrame, points: DataFrame) -> DataFrame:
 
 def _indexed_heights(positions: DataFrame, points: DataFrame) -> DataFrame:
     surroundings = positions.selectExpr(f"explode({hexgrid.disc('cell')}) AS cell").distinct()
-    samples = points.join(as_lookup(surroundings), "cell", "left_semi").drop("cell")
-    found = nearest(
-        positions.select("lat", "lon"), samples, FLAT_DEGREES, key=["lat", "lon"], ties=["elevation"], within=SEARCH_RADIUS
-    )
+    samples = stage(points.join(as_lookup(surroundings), "cell", "left_semi").drop("cell"))
+    spots = positions.select("lat", "lon")
+    found = nearest(spots, samples, FLAT_DEGREES, key=["lat", "lon"], ties=["elevation"], within=SEARCH_RADIUS)
     return found.select("lat", "lon", "elevation")

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from highground.functions import hexgrid
 from highground.kernels.tiles import Kernel, solve_tile
-from highground.operators.regions import TILE_SIDE, on_tile_edge
-from highground.operators.staging import shuffle_partitions, stage, stage_and_measure
+from highground.operators.staging import stage, stage_and_measure
+from highground.operators.tiling import TILE_SIDE, group_for_kernel, in_overlapping_tiles, on_tile_edge
 
 
 def spread(cells: DataFrame, kernel: Kernel, values: dict[str, str], tile_side: int = TILE_SIDE) -> DataFrame:
@@ -27,13 +26,12 @@ def spread(cells: DataFrame, kernel: Kernel, values: dict[str, str], tile_side:
     Returns:
         The wanted cells with their values, null where nothing reached them.
     """
-    tiles = stage(_overlapping_tiles(cells, tile_side))
+    tiles = stage(_tiles_with_margins(cells, tile_side))
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in [*tiles.dtypes, *values.items()])
     found = f"struct({', '.join(values)})"
-    width = shuffle_partitions(cells)
 
     def solve(todo: DataFrame, known: DataFrame) -> DataFrame:
-        groups = todo.repartition(width, "tile").groupBy("tile").cogroup(known.repartition(width, "tile").groupBy("tile"))
+        groups = group_for_kernel(todo, "tile").cogroup(group_for_kernel(known, "tile"))
         return groups.applyInArrow(lambda tile, fringe: solve_tile(kernel, tile, fringe), schema)
 
     nothing_known = cells.sparkSession.range(0).selectExpr(
@@ -51,24 +49,14 @@ def spread(cells: DataFrame, kernel: Kernel, values: dict[str, str], tile_side:
         results = compared.where(f"NOT {is_stale}").drop("agreed").unionByName(solve(tiles.where(is_stale), known))
 
 
-def _overlapping_tiles(cells: DataFrame, side: int) -> DataFrame:
+def _tiles_with_margins(cells: DataFrame, side: int) -> DataFrame:
     """Copy each cell to its ``home`` tile and to those whose margin it lies in.
 
-    The margin lets short paths from next door be found in the first pass. A tile reports its wanted
-    cells, its edge, and the fringe of cells that touch its edge.
+    The margin lets short paths from next door be found in the first pass. A tile has ``reported``
+    set for its wanted cells, its edge, and the fringe of cells that touch its edge.
     """
-    margin = max(1, side // 8)
-    tiled = cells.selectExpr("*", *hexgrid.coordinates("cell", "_"))
-    for axis in "qr":
-        reach = f"sequence(floor((_{axis} - {margin}) / {side}), floor((_{axis} + {margin}) / {side}))"
-        tiled = tiled.selectExpr("*", f"explode({reach}) AS _tile_{axis}")
-
-    def inside(slack: int) -> str:
-        return " AND ".join(f"_{axis} - _tile_{axis} * {side} BETWEEN {-slack} AND {side - 1 + slack}" for axis in "qr")
-
-    return tiled.selectExpr(
-        f"{hexgrid.cell_key('_tile_q', '_tile_r')} AS tile",
-        *cells.columns,
-        f"{inside(0)} AS home",
-        f"IF({inside(0)}, wanted OR {on_tile_edge('cell', side)}, {inside(1)}) AS reported",
+    return in_overlapping_tiles(cells, "cell", side, margin=max(1, side // 8)).selectExpr(
+        "* EXCEPT (outside)",
+        "outside = 0 AS home",
+        f"IF(outside = 0, wanted OR {on_tile_edge('cell', side)}, outside = 1) AS reported",
     )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
+from highground.functions.rise import is_dry, is_wet
 from highground.functions.sql import named
 from highground.operators.flooding import FLOOR, points_in_cells, with_cell_values
 from highground.operators.grids import FLAT, LOCATED
@@ -39,7 +40,7 @@ def heights_above_floor(points: DataFrame, rise: int) -> DataFrame:
                 total="sum(elevation)",
                 lowest="min(elevation)",
                 highest="max(elevation)",
-                dry=f"count_if(elevation > {rise})",
+                dry=f"count_if({is_dry(rise, 'elevation')})",
             )
         )
         .selectExpr("*", "CAST(min(lowest) OVER (PARTITION BY cell) AS BIGINT) AS cell_floor")
@@ -49,7 +50,7 @@ def heights_above_floor(points: DataFrame, rise: int) -> DataFrame:
                 points="sum(points)",
                 mean_height="sum(total - points * cell_floor) / sum(points)",
                 max_height="max(highest - cell_floor)",
-                dry_in_flooded_cell=f"sum(IF(cell_floor <= {rise}, dry, 0))",
+                dry_in_flooded_cell=f"sum(IF({is_wet(rise)}, dry, 0))",
             )
         )
     )
@@ -66,7 +67,11 @@ def lowest_by_name(places: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def tile_quality(points: DataFrame) -> DataFrame:
-    """Completeness and value range of each tile. The exact median is read off a histogram."""
+    """Completeness and value range of each tile.
+
+    One aggregate counts a tile's rows by height and by delivery. The exact median is read off the
+    histogram of heights, whose rows have no ``delivered_at`` and so share a window of their own.
+    """
     distinct_rows = points.groupBy(*points.columns).agg(*named(copies="count(*)"))
     histograms = (
         distinct_rows.selectExpr("*", f"nullif(elevation, {NO_DATA}) AS height")
@@ -82,8 +87,8 @@ def tile_quality(points: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(height IS NULL, 0, readings) AS measured")
         .selectExpr(
             "*",
-            "sum(measured) OVER (PARTITION BY tile ORDER BY height) AS at_or_below",
-            "sum(measured) OVER (PARTITION BY tile) AS all_measured",
+            "sum(measured) OVER (PARTITION BY tile, delivered_at ORDER BY height) AS at_or_below",
+            "sum(measured) OVER (PARTITION BY tile, delivered_at) AS all_measured",
         )
     )
     lower_middle = "min(height) FILTER (WHERE 2 * at_or_below >= all_measured)"
@@ -123,7 +128,7 @@ def pits(floors: DataFrame, places: DataFrame, rise: int, depth: int = 50, min_n
         *hexgrid.coordinates("cell"),
         "cell_floor",
         "rim",
-        f"IF(cell_floor <= {rise} AND rim > {rise}, places, 0) AS doubtful_places",
+        f"IF({is_wet(rise)} AND {is_dry(rise, 'rim')}, places, 0) AS doubtful_places",
     )
 
 
@@ -141,7 +146,7 @@ def flood_pyramid(points: DataFrame, rise: int, factors: Sequence[int] = (1, 7,
         .agg(
             *named(
                 points="count(*)",
-                flooded=f"count_if(elevation <= {rise})",
+                flooded=f"count_if({is_wet(rise, 'elevation')})",
                 lowest="min(elevation)",
                 total="sum(elevation)",
                 highest="max(elevation)",

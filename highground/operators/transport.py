@@ -2,8 +2,8 @@
 
 It is an auction (Bertsekas and Castañón, 1989) between cells, so a crowded cell is one bidder. People
 apply where distance plus price is lowest, as long as that is below the reward for being housed, and
-an overfull city raises its price. Each pass holds the auction in all windows of the grid at once;
-the windows then shift, and bids that were meant for a city next door arrive there.
+an overfull city raises its price. Each pass holds the auction in all tiles of the grid at once. The
+seams then shift, and bids that were meant for a city next door arrive there.
 
 The prices prove when to stop:
 
@@ -11,7 +11,8 @@ The prices prove when to stop:
   waiting could gain no more than ``REGRET`` of all travel, duality puts that travel within
   ``1 / (1 - OVERBID - REGRET)`` of the least with which the most people can be moved.
 * No plan moves more than the room of the cities from some price up, plus the people who can reach a
-  cheaper one. The reward doubles until ``MOVED_SHARE`` of that is housed.
+  cheaper one. The reward doubles until ``MOVED_SHARE`` of that is housed, or until it is so high that
+  the share left behind, which is at most the reach over the reward, must be small enough.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from highground.functions import hexgrid
 from highground.functions.sql import double, named
 from highground.kernels.auction import hold_auction
 from highground.operators.capacity import REACH
 from highground.operators.ranking import with_running_total
-from highground.operators.staging import as_lookup, shuffle_partitions, stage, stage_and_measure
+from highground.operators.staging import as_lookup, stage, stage_and_measure
+from highground.operators.tiling import TILE_SIDE, group_for_kernel, in_overlapping_tiles
 
 OVERBID = 0.06
 REGRET = 0.03
@@ -33,89 +34,94 @@ MOVED_SHARE = 0.96
 # The prices at which the bound on people moved is tried, as shares of the reward.
 PRICE_CUTS = tuple(eighths / 8 for eighths in range(9))
 
-WINDOW_SIDE = 256
-# Of three windows shifted by a third each, one wholly holds anything up to a third of their width.
+# Of three tilings shifted by a third each, one wholly holds anything up to a third of a tile's width.
 SHIFTS = 3
+# A crowded cell's parties are numbered in so many parts, and a large flow is shared out in convoys of so many people.
 LANES = 256
+CONVOY_PEOPLE = 1 << 20
 
 _MARKET = (
     "role string, from_cell bigint, to_cell bigint, people bigint, price double, distance int, lowest_price double"
 )
 
 
-def relocate_with_least_travel(parties: DataFrame, reach: int = REACH, window_side: int = WINDOW_SIDE) -> DataFrame:
-    """The ``evacuees``, fractions allowed, that each ``place_id`` sends ``distance`` steps to each ``city_id``.
+def relocate_with_least_travel(parties: DataFrame, reach: int = REACH, tile_side: int = TILE_SIDE) -> DataFrame:
+    """The ``evacuees`` that each ``place_id`` sends ``distance`` steps to each ``city_id``.
 
     At least 96 % of those who can be housed are, with at most 1.1 times the travel that housing them
-    all takes. ``window_side`` changes how the work is cut and not these bounds.
+    all takes. ``tile_side`` changes how the work is cut and not these bounds.
     """
     parties = stage(parties)
     cells = parties.groupBy("cell", "is_city").agg(*named(people="sum(people)"))
-    return _share_out(_auction(cells, reach, window_side), parties)
+    return _share_out(_auction(cells, reach, tile_side), parties)
 
 
 def _auction(cells: DataFrame, reach: int, side: int) -> DataFrame:
-    """The ``flow`` of people from each ``from_cell`` to each ``to_cell``."""
+    """The ``flow`` of people from each ``from_cell`` to each ``to_cell``, with its ``distance``."""
     market = cells.selectExpr(
         "IF(is_city, 'city', 'waiting') AS role", "cell AS from_cell", "cell AS to_cell", "people", "0D AS price"
     )
     reward = 2.0 * reach
     for turn in count():
         market, totals = stage_and_measure(
-            _trade_in_windows(market, reach, reward, side, shift=turn % SHIFTS * side // SHIFTS),
-            moved="sum(IF(role = 'housed', people, 0))",
-            travel="sum(IF(role = 'housed', CAST(people AS DOUBLE) * distance, 0))",
-            regret=f"sum(IF(role = 'waiting', people * greatest({double(reward)} - distance - price, 0), 0))",
-            movable=f"least({', '.join(_movable_by_cut(cut * reward) for cut in PRICE_CUTS)})",
+            _trade_in_tiles(market, reach, reward, side, shift=turn % SHIFTS * side // SHIFTS),
+            moved=_total("people", "role = 'housed'"),
+            travel=_total("CAST(people AS DOUBLE) * distance", "role = 'housed'"),
+            regret=_total(f"people * greatest({double(reward)} - distance - price, 0)", "role = 'waiting'"),
+            movable=f"least({', '.join(_most_movable(cut * reward) for cut in PRICE_CUTS)})",
         )
-        if totals["moved"] is not None and totals["regret"] > REGRET * totals["travel"]:
+        if totals["regret"] > REGRET * totals["travel"]:
             continue
-        # Housing one more person can't cost more than the reach on average, so a high reward is proof too.
-        if not totals["moved"] or totals["moved"] >= MOVED_SHARE * totals["movable"] or reach / reward <= 1 - MOVED_SHARE:
+        if totals["moved"] >= MOVED_SHARE * totals["movable"] or reach / reward <= 1 - MOVED_SHARE:
             return market.where("role = 'housed'").selectExpr("from_cell", "to_cell", "distance", "people AS flow")
         reward *= 2
 
 
-def _movable_by_cut(price: float) -> str:
-    return f"sum(IF(IF(role = 'city', price >= {double(price)}, lowest_price < {double(price)}), people, 0))"
+def _total(amount: str, condition: str) -> str:
+    return f"coalesce(sum(IF({condition}, {amount}, 0)), 0)"
 
 
-def _trade_in_windows(market: DataFrame, reach: int, reward: float, side: int, shift: int) -> DataFrame:
-    """People go to the window of the city that they hold or want. It also sees the prices of all their options."""
-    own = hexgrid.block_of("to_cell", side, shift)
-    in_sight = hexgrid.blocks_within("to_cell", f"IF(role = 'city', {2 * reach}, 0)", side, shift)
-    return (
-        market.selectExpr("role", "from_cell", "to_cell", "people", "price", f"explode({in_sight}) AS block")
-        .selectExpr("*", f"block = {own} AS home")
-        .repartition(shuffle_partitions(market), "block")
-        .groupBy("block")
-        .applyInArrow(lambda window: hold_auction(window, reach, reward, OVERBID, REGRET / 2), _MARKET)
+def _most_movable(price: float) -> str:
+    return _total("people", f"IF(role = 'city', price >= {double(price)}, lowest_price < {double(price)})")
+
+
+def _trade_in_tiles(market: DataFrame, reach: int, reward: float, side: int, shift: int) -> DataFrame:
+    """People go to the tile of the city that they hold or want. It also sees the prices of all their options."""
+    tiles = in_overlapping_tiles(market, "to_cell", side, margin=f"IF(role = 'city', {2 * reach}, 0)", shift=shift)
+    return group_for_kernel(tiles.selectExpr("*", "outside = 0 AS home"), "tile").applyInArrow(
+        lambda tile: hold_auction(tile, reach, reward, OVERBID, REGRET / 2), _MARKET
     )
 
 
 def _share_out(flows: DataFrame, parties: DataFrame) -> DataFrame:
     """Turn flows between cells into flows between their places and cities.
 
-    The members of a cell divide the interval from 0 to 1 by their people. A place and a city get
-    the part of a flow in which their intervals overlap, so ``m`` places and ``n`` cities make fewer
-    than ``m + n`` rows. They find each other by slots of that interval, one for each city.
+    The people of a cell are numbered through, party by party, and so are those of its flows. That
+    gives every party a range of seats in some flows. Along a flow, each stretch of seats then belongs
+    to one place and one city, so ``m`` places and ``n`` cities make fewer than ``m + n`` rows.
     """
     laned = parties.selectExpr("*", f"pmod(xxhash64(node_id), {LANES}) AS lane")
-    members = stage(
-        with_running_total(laned, ["cell"], ["lane"], ["node_id"], "people").selectExpr(
-            "node_id", "cell", "is_city", "members", "before / total AS low", "(before + people) / total AS high"
-        )
+    numbered = with_running_total(laned, ["cell"], ["lane"], ["node_id"], "people")
+    flow_ends = flows.selectExpr("*", "explode(array(from_cell, to_cell)) AS cell").selectExpr(
+        "*", "sum(flow) OVER (PARTITION BY cell ORDER BY from_cell, to_cell) - flow AS flow_start"
+    )
+    seats = (
+        stage(numbered)
+        .join(as_lookup(flow_ends), "cell")
+        .selectExpr("*", "greatest(before - flow_start, 0) AS low", "least(before + people - flow_start, flow) AS high")
+        .where("low < high")
+        .selectExpr("*", f"explode(sequence(low - low % {CONVOY_PEOPLE}, high - 1, {CONVOY_PEOPLE}L)) AS convoy")
+        .selectExpr("*", "greatest(low, convoy) AS first_seat", f"least(high, convoy + {CONVOY_PEOPLE}) AS end_seat")
     )
-    slots = "explode(sequence(floor(low * slots), least(floor(high * slots), slots - 1))) AS slot"
-    cities = members.where("is_city").selectExpr("node_id AS city_id", "cell AS to_cell", "members AS slots", "low", "high")
-    places = members.where("NOT is_city").selectExpr("node_id AS place_id", "cell AS from_cell", "low", "high")
-    flows = flows.join(cities.where("low = 0").select("to_cell", "slots"), "to_cell")
-    sent = places.join(as_lookup(flows), "from_cell").selectExpr("*", slots)
-    received = cities.selectExpr("city_id", "to_cell", "low AS city_low", "high AS city_high", slots)
-    # Shaved by more than floating point can add, so that no sum ever exceeds a party's people.
-    share = "(least(high, city_high) - greatest(low, city_low) - 1e-15) * (1 - 1e-12)"
+    along = "OVER (PARTITION BY from_cell, to_cell, convoy ORDER BY first_seat, is_city)"
     return (
-        sent.join(received, ["to_cell", "slot"])
-        .selectExpr("place_id", "city_id", "distance", f"flow * {share} AS evacuees")
-        .where("slot = floor(greatest(low, city_low) * slots) AND evacuees > 0")
+        seats.selectExpr(
+            f"last(IF(is_city, NULL, node_id)) IGNORE NULLS {along} AS place_id",
+            f"last(IF(is_city, node_id, NULL)) IGNORE NULLS {along} AS city_id",
+            "distance",
+            f"coalesce(lead(first_seat) {along}, end_seat) - first_seat AS evacuees",
+        )
+        .where("evacuees > 0")
+        .groupBy("place_id", "city_id", "distance")
+        .agg(*named(evacuees="CAST(sum(evacuees) AS DOUBLE)"))
     )

@@ -22,8 +22,7 @@ POINT_VERDICT = f"""CASE
     WHEN elevation IS NULL THEN 'no_elevation'
     WHEN elevation = {NO_DATA} THEN 'no_data_marker'
     ELSE 'ok' END"""
-ELEMENT_VERDICT = f"""CASE
-    WHEN type != 'node' THEN 'not_node'
+NODE_VERDICT = f"""CASE
     WHEN NOT ({LOCATED}) THEN 'no_position'
     WHEN tags['population'] IS NOT NULL AND {map_elements.TAGGED_PEOPLE} IS NULL THEN 'bad_population'
     ELSE 'ok' END"""
@@ -43,15 +42,20 @@ def screen_inputs(elements: DataFrame, points: DataFrame, output: str) -> DataFr
     schemas.require_columns(points.schema, schemas.JOB_POINT_COLUMNS, "elevation_points")
 
     verdicts = elements.where("type != 'node'").selectExpr("'map_elements' AS source_table", "'not_node' AS verdict")
-    for table, rows, verdict in (("map_elements", elements, ELEMENT_VERDICT), ("elevation_points", points, POINT_VERDICT)):
-        judged = rows.selectExpr("*", f"{verdict} AS verdict")
-        clean = write_parquet(judged.where("verdict = 'ok'").drop("verdict"), f"{output}/clean/{table}")
-        held = write_parquet(judged.where("verdict NOT IN ('ok', 'not_node')"), f"{output}/quarantine/{table}")
-        source = f"{quoted(table)} AS source_table"
-        verdicts = verdicts.unionByName(clean.selectExpr(source, "'ok' AS verdict")).unionByName(held.selectExpr(source, "verdict"))
+    verdicts = verdicts.unionByName(_screen(elements.where("type = 'node'"), NODE_VERDICT, "map_elements", output))
+    verdicts = verdicts.unionByName(_screen(points, POINT_VERDICT, "elevation_points", output))
     return verdicts.groupBy("source_table", "verdict").agg(*named(row_count="count(*)"))
 
 
+def _screen(rows: DataFrame, verdict: str, table: str, output: str) -> DataFrame:
+    """Write a table's clean and quarantined rows; return ``source_table`` and ``verdict`` of each written row."""
+    checked = rows.selectExpr("*", f"{verdict} AS verdict")
+    clean = write_parquet(checked.where("verdict = 'ok'").drop("verdict"), f"{output}/clean/{table}")
+    held = write_parquet(checked.where("verdict != 'ok'"), f"{output}/quarantine/{table}")
+    source = f"{quoted(table)} AS source_table"
+    return clean.selectExpr(source, "'ok' AS verdict").unionByName(held.selectExpr(source, "verdict"))
+
+
 def export_extracts(elements: DataFrame, areas: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` by an ORC folder ``area_id=<id>`` for each area with any nodes.
 
@@ -80,4 +84,5 @@ def store_bucketed(elements: DataFrame, points: DataFrame, output: str, buckets:
     save_bucketed(places, PLACES_TABLE, f"{output}/{PLACES_TABLE}", "cell", buckets)
     save_bucketed(cell_floors(points), FLOORS_TABLE, f"{output}/{FLOORS_TABLE}", "cell", buckets)
     spark.catalog.cacheTable(PLACES_TABLE)
-    return spark.table(PLACES_TABLE).join(spark.table(FLOORS_TABLE).where("cell_floor IS NOT NULL").hint("merge"), "cell")
+    floors = spark.table(FLOORS_TABLE).where("cell_floor IS NOT NULL")
+    return spark.table(PLACES_TABLE).join(floors.hint("merge"), "cell")

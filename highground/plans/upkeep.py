@@ -41,30 +41,30 @@ class StoredMap:
 class StoredElevations:
     """Cell elevations in which a position's latest reading replaces its earlier ones.
 
-    A new reading can raise a cell's minimum, which a stored minimum alone can't tell. The current
+    A new reading can raise a cell's minimum, which a stored minimum alone can't tell. The
     readings are therefore kept too, and the cells that a batch touches are computed anew from them.
     """
 
-    _LATEST_FIRST = ("delivered_at DESC", "elevation")
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.readings = KeyedTable(
             spark,
             f"{path}/readings",
             "cell bigint, lat double, lon double, elevation int, delivered_at timestamp_ltz",
             keys=("lat", "lon"),
-            precedence=self._LATEST_FIRST,
+            precedence=("delivered_at DESC", "elevation"),
         )
         self.cells = KeyedTable(
-            spark, f"{path}/cells", "cell bigint, lowest_elevation int, positions bigint, updated_at timestamp_ltz", keys=("cell",)
+            spark,
+            f"{path}/cells",
+            "cell bigint, lowest_elevation int, positions bigint, updated_at timestamp_ltz",
+            keys=("cell",),
         )
 
     def upsert(self, batch: str, points: DataFrame) -> None:
         """Take in a batch of points. After a stop between the two tables, giving it again completes it."""
         if self.cells.has(batch):
             return
-        measured = points_in_cells(points.where(IS_MEASURED))
-        self.readings.upsert(batch, first_per_key(measured, self.readings.keys, self._LATEST_FIRST))
+        self.readings.upsert(batch, points_in_cells(points.where(IS_MEASURED)))
         touched = cell_set(self.readings.batch(batch))
         current = self.readings.read(narrow=lambda readings: in_cell_set(readings, touched))
         summary = named(lowest_elevation="min(elevation)", positions="count(*)", updated_at="max(delivered_at)")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from highground.functions.rise import MAX_RISE, RiseRefused, require_rise
 from highground.operators import allocation
-from highground.operators.arguments import judge_arguments
+from highground.operators.arguments import check_arguments
 from highground.operators.flooding import plan_sites
 from highground.operators.grids import FLAT, Grid
 from highground.operators.refuges import nearest_refuges
@@ -123,4 +123,4 @@ def places_left_out_of_plan(spark: SparkSession, data_dir: str, rise: int = DEFA
 
 def rise_argument_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the job's entry point would judge each submitted argument, and with which rise it would run."""
-    return judge_arguments(Tables(spark, data_dir).requests).select("request_id", "status", "rise").distinct()
+    return check_arguments(Tables(spark, data_dir).requests).select("request_id", "status", "rise").distinct()

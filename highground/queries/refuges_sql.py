@@ -8,14 +8,14 @@ pairs AS (
     FROM flooded p LEFT JOIN safe c ON true)"""
 
 NEAREST_SAFE_CITY = f"""{_PAIRS},
-judged AS (
+checked AS (
     SELECT *, NOT coalesce(bool_and(city IS NOT NULL) FILTER (ring <= 1) OVER (PARTITION BY place_id), false) AS fallback
     FROM pairs)
 SELECT place_id,
        first(city_id ORDER BY distance, city_id) FILTER (if(fallback, distance <= 1000, ring <= 1)) AS city_id,
        min(distance) FILTER (if(fallback, distance <= 1000, ring <= 1)) AS city_distance,
        fallback
-FROM judged GROUP BY place_id, fallback"""
+FROM checked GROUP BY place_id, fallback"""
 
 NEAREST_HARBOUR = f"""{TERMS}
 SELECT p.id AS place_id, h.id AS harbour_id, coalesce({steps("p", "h")}, -1) AS harbour_distance

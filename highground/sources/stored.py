@@ -132,4 +132,5 @@ def quarterly_batches(rows: DataFrame, time: str) -> Iterator[tuple[str, DataFra
         return f"make_timestamp_ltz({year + quarter // 4}, {quarter % 4 * 3 + 1}, 1, 0, 0, 0, 'UTC')"
 
     for year, quarter in sorted(quarters.collect()):
-        yield f"{year}-Q{quarter}", rows.where(f"{time} >= {start(year, quarter - 1)} AND {time} < {start(year, quarter)}")
+        within = f"{time} >= {start(year, quarter - 1)} AND {time} < {start(year, quarter)}"
+        yield f"{year}-Q{quarter}", rows.where(within)

@@ -6,10 +6,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from highground.sources import schemas
 from highground.sources.readers import Tables
 from highground.sources.workspace import count_paths, scratch_folder
 
+# For files that are read once: light compression and no dictionaries.
+_QUICK_ORC = {"compression": "snappy", "orc.dictionary.key.threshold": "0"}
+
 
 def write_orc(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Replace everything under ``path`` by ORC files, with a folder for each value of ``folders_by``."""
@@ -37,11 +42,15 @@ def save_bucketed(rows: DataFrame, table: str, path: str, key: str, buckets: int
 
 @contextmanager
 def map_as_orc(tables: Tables) -> Iterator[str]:
-    """The path of the map as ORC: the folder's ``map_elements.orc``, or else a temporary copy."""
+    """The path of the map as ORC: the folder's ``map_elements.orc``, or else a temporary copy.
+
+    The copy has every element, but only the columns that the evacuation job reads.
+    """
     stored = f"{tables.folder}/map_elements.orc"
     if count_paths(tables.spark, stored):
         yield stored
         return
     with scratch_folder(tables.spark, "map") as folder:
-        tables.elements.write.orc(f"{folder}/map_elements.orc")
+        elements = tables.elements.select(*StructType.fromDDL(schemas.JOB_ELEMENT_COLUMNS).names)
+        elements.write.options(**_QUICK_ORC).orc(f"{folder}/map_elements.orc")
         yield f"{folder}/map_elements.orc"

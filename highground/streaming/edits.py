@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
 from highground.functions.sql import named
-from highground.operators.cell_sets import cell_set, in_cell_set
+from highground.operators.cell_sets import in_cell_set
 from highground.operators.elements import PLACE_COLUMNS, POSITION, TAGGED_PEOPLE, is_place
-from highground.operators.flooding import points_in_cells
+from highground.operators.flooding import wet_cells
 from highground.operators.grids import FLAT, LOCATED
 from highground.operators.ranking import first_per_key
-from highground.operators.staging import shuffle_partitions
 from highground.operators.versions import NEWEST_FIRST, feed_versions, snapshot_versions
 from highground.rules import STANDARD, Rules
 from highground.sources import schemas
 from highground.sources.stored import BatchLog, KeyedTable
-from highground.streaming.job import StreamJob
+from highground.streaming.job import FILES_PER_BATCH, StreamJob
+from highground.streaming.repeats import BATCH_TIME, first_sightings, seen_in_one_batch
 
 
 class CurrentPlacesStream(StreamJob):
@@ -49,19 +49,27 @@ class CurrentPlacesStream(StreamJob):
         return self.places.read().select("place_id", "version", "place.*")
 
     def _as_places(self, versions: DataFrame) -> DataFrame:
-        place = f"IF(NOT deleted AND {LOCATED} AND {is_place(self.rules)}, struct({', '.join(PLACE_COLUMNS + POSITION)}), NULL)"
-        nodes = versions.where("type = 'node'").selectExpr("id AS place_id", "version", "from_snapshot", f"{place} AS place")
-        return nodes.selectExpr("*", "place IS NULL AS deleted")
+        exists = f"NOT deleted AND {LOCATED} AND {is_place(self.rules)}"
+        place = f"struct({', '.join(PLACE_COLUMNS + POSITION)})"
+        return (
+            versions.where("type = 'node'")
+            .selectExpr("id AS place_id", "version", "from_snapshot", f"IF({exists}, {place}, NULL) AS place")
+            .selectExpr("*", "place IS NULL AS deleted")
+        )
 
 
 class FloodZoneEditStream(StreamJob):
-    """Counts node edits on flooded ground by coarse cell, in windows of a week that start every UTC day."""
+    """Counts node edits on flooded ground by coarse cell, in windows of a week that start every UTC day.
+
+    The stream's state drops repeated edits. Each batch's new ones are added to the stored counts of
+    their windows, of which the calendar and the coarse grid allow only so many.
+    """
 
     input_schema = schemas.ELEMENT_CHANGES
 
     def __init__(self, points: DataFrame, rise: int, folder: str) -> None:
         super().__init__(points.sparkSession, folder)
-        self.low_cells = cell_set(points_in_cells(points.where(f"elevation <= {rise}")))
+        self.wet_cells = wet_cells(points, rise)
         schema = "window_start timestamp_ltz, coarse bigint, edits bigint, place_edits bigint"
         self.windows = KeyedTable(self.spark, f"{folder}/windows", schema, keys=("window_start", "coarse"))
 
@@ -69,16 +77,23 @@ class FloodZoneEditStream(StreamJob):
         edits = rows.where(f"type = 'node' AND change_kind != 'delete' AND {LOCATED}").selectExpr(
             "id", "version", "edited_at", *POSITION, "tags['place'] IS NOT NULL AS of_place"
         )
-        return (
-            in_cell_set(FLAT.with_coarse(FLAT.with_cell(edits)), self.low_cells)
-            .dropDuplicates(["id", "version"])
-            .groupBy(*named(week="window(edited_at, '7 days', '1 day')"), "coarse")
-            .agg(*named(edits="count(*)", place_edits="count_if(of_place)"))
-            .selectExpr("week.start AS window_start", "* EXCEPT (week)")
-        )
+        flooded = in_cell_set(FLAT.with_coarse(FLAT.with_cell(edits)), self.wet_cells)
+        return first_sightings(flooded.select("id", "version", "edited_at", "coarse", "of_place"))
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        return self.windows.upsert(batch, rows)
+        added = rows.selectExpr(
+            "window(edited_at, '7 days', '1 day').start AS window_start",
+            "coarse",
+            "1L AS edits",
+            "IF(of_place, 1L, 0L) AS place_edits",
+            "true AS touched",
+        )
+        counts = (
+            added.unionByName(self.windows.read(), allowMissingColumns=True)
+            .groupBy(*self.windows.keys)
+            .agg(*named(edits="sum(edits)", place_edits="sum(place_edits)", touched="bool_or(touched)"))
+        )
+        return self.windows.upsert(batch, counts.where("touched"))
 
     def result(self) -> DataFrame:
         return self.windows.read().selectExpr("window_start", *hexgrid.coordinates("coarse"), "edits", "place_edits")
@@ -87,49 +102,66 @@ class FloodZoneEditStream(StreamJob):
 class PopulationJumpStream(StreamJob):
     """Flags each edit that changes a node's people by ``factor`` or more against the version before.
 
-    Every version is half of two comparisons: with its predecessor and with its successor. State is
-    keyed by comparison, so a much-edited node is no hot key, and a comparison is complete, and
-    reported, exactly when its second half arrives.
+    Every version is half of two comparisons: the new half against its predecessor and the old half
+    against its successor. State is keyed by comparison, so a much-edited node is no hot key, and a
+    comparison is reported in the one batch that completes it.
     """
 
     input_schema = schemas.ELEMENT_CHANGES
+    _HALVES = "stack(2, version, true, try_add(version, 1), false) AS (version, is_new)"
 
     def __init__(self, elements: DataFrame, folder: str, factor: int = 5) -> None:
         super().__init__(elements.sparkSession, folder)
         self.factor = factor
-        halves = f"stack(2, version, true, NULL, try_add(version, 1), false, {TAGGED_PEOPLE})"
-        # Laid out like the stream's state and cached while it runs, so no batch shuffles the snapshot.
         self.snapshot = (
             elements.where("type = 'node'")
-            .selectExpr("id", f"{halves} AS (version, in_snapshot, snapshot_people)")
-            .distinct()
-            .repartition(shuffle_partitions(elements), "id", "version")
-            .sortWithinPartitions("id", "version")
+            .selectExpr("id AS node_id", "version", f"{TAGGED_PEOPLE} AS people")
+            .selectExpr("node_id", "people", self._HALVES)
+            .groupBy("node_id", "version")
+            .agg(
+                *named(
+                    snapshot_has_new="bool_or(is_new)",
+                    snapshot_has_old="bool_or(NOT is_new)",
+                    snapshot_people="max(people)",
+                )
+            )
         )
         schema = "node_id bigint, version bigint, edited_at timestamp_ltz, old_people int, new_people int"
         self.alerts = BatchLog(self.spark, f"{folder}/alerts", schema)
 
-    def run(self, inbox: str, files_per_batch: int = 1000, every: str | None = None) -> None:
-        self.snapshot.persist()
+    def run(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> None:
+        # Partitioned like the stream's state and cached before the first batch, so that none shuffles it.
+        self.snapshot.persist().count()
         try:
             super().run(inbox, files_per_batch, every)
         finally:
             self.snapshot.unpersist()
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        halves = "stack(2, version, edited_at, snapshot_people, people, try_add(version, 1), NULL, people, NULL)"
-        return (
+        comparisons = (
             rows.where("type = 'node' AND change_kind != 'delete'")
-            .selectExpr("id", "version", "edited_at", f"{TAGGED_PEOPLE} AS people")
+            .selectExpr("id AS node_id", "version", "edited_at", f"{TAGGED_PEOPLE} AS people", BATCH_TIME)
             .where("people > 0")
-            .dropDuplicates(["id", "version"])
-            .join(self.snapshot, ["id", "version"], "left")
-            .where("in_snapshot IS NOT TRUE")
-            .selectExpr("id AS node_id", f"{halves} AS (version, edited_at, old_people, new_people)")
+            .selectExpr("node_id", "edited_at", "people", "batch_time", self._HALVES)
             .groupBy("node_id", "version")
-            .agg(*named(edited_at="max(edited_at)", old_people="max(old_people)", new_people="max(new_people)"))
+            .agg(
+                *named(
+                    edited_at="max(IF(is_new, edited_at, NULL))",
+                    new_people="max(IF(is_new, people, NULL))",
+                    feed_people="max(IF(is_new, NULL, people))",
+                    new_came=seen_in_one_batch("is_new"),
+                    old_came=seen_in_one_batch("NOT is_new"),
+                )
+            )
+        )
+        return (
+            comparisons.join(self.snapshot, ["node_id", "version"], "left")
+            .where("snapshot_has_new IS NOT TRUE")
+            .where("current_timestamp() IN (new_came, IF(snapshot_has_old, NULL, old_came))")
+            .selectExpr("*", "IF(snapshot_has_old, snapshot_people, feed_people) AS old_people")
             .where("old_people > 0")
             .where(f"new_people >= {self.factor}L * old_people OR old_people >= {self.factor}L * new_people")
+            .select(*self.alerts.columns)
         )
 
     def store(self, batch: str, rows: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.functions import hexgrid
+from highground.functions.rise import is_wet
 from highground.functions.sql import named
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.flooding import cell_floors, points_in_cells
@@ -42,14 +43,14 @@ class FloodAlertStream(StreamJob):
 
     def __init__(self, places: DataFrame, rise: int, folder: str) -> None:
         super().__init__(places.sparkSession, folder)
-        self.rise = rise
+        self.is_low = is_wet(rise, "elevation")
         self.places = stage(FLAT.with_cell(places).selectExpr("node_id AS place_id", "people", "cell"))
         self.inhabited = cell_set(self.places)
         schema = "place_id bigint, people int, first_seen_at timestamp_ltz, first_elevation int"
         self.alerts = KeyedTable(self.spark, f"{folder}/alerts", schema, keys=("place_id",))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        low = in_cell_set(points_in_cells(rows.where(f"elevation <= {self.rise}")), self.inhabited)
+        low = in_cell_set(points_in_cells(rows.where(self.is_low)), self.inhabited)
         first = "min(struct(delivered_at AS first_seen_at, elevation AS first_elevation))"
         return low.groupBy("cell").agg(*named(first=first)).select("cell", "first.*")
 

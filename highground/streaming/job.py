@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # No row is ever too late, so no watermark can expire state. It is kept on disk, not on the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+FILES_PER_BATCH = 1000
+# A file counts however old it is when it shows up.
+_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -36,13 +41,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def run(self, inbox: str, files_per_batch: int = 1000, every: str | None = None) -> None:
+    def run(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> None:
         """Process the Parquet files under ``inbox`` that are new, and return.
 
         With ``every``, such as ``"1 minute"``, keep looking for more until the query is stopped.
         """
         reader = self.spark.readStream.schema(self.input_schema)
-        rows = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
+        rows = reader.options(maxFilesPerTrigger=files_per_batch, **_SOURCE_OPTIONS).parquet(inbox)
         writer = (
             self.transform(rows)
             .writeStream.foreachBatch(self._sink)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from highground.functions.rise import MAX_RISE
 from highground.functions.sql import named
 from highground.operators.areas import area_index, within_areas
-from highground.operators.arguments import judge_arguments
+from highground.operators.arguments import check_arguments
 from highground.operators.exposure import FIRST_FLOODING_RISE
 from highground.operators.staging import as_lookup, stage
 from highground.sources import schemas
 from highground.sources.stored import BatchLog
 from highground.streaming.job import StreamJob
+from highground.streaming.repeats import first_sightings
 
 RISES_PER_BAND = 128
 
@@ -26,7 +27,6 @@ class RiseRequestStream(StreamJob):
     """
 
     input_schema = schemas.RISE_REQUESTS
-    output_mode = "append"
 
     def __init__(self, places: DataFrame, areas: DataFrame, folder: str) -> None:
         super().__init__(places.sparkSession, folder)
@@ -36,7 +36,7 @@ class RiseRequestStream(StreamJob):
         self.quarantine = BatchLog(self.spark, f"{folder}/quarantine", f"{schemas.RISE_REQUESTS}, reason string")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return judge_arguments(rows.dropDuplicates(["request_id"]))
+        return check_arguments(first_sightings(rows))
 
     def store(self, batch: str, rows: DataFrame) -> bool:
         on_step = (
@@ -45,8 +45,8 @@ class RiseRequestStream(StreamJob):
         )
         looked_up = self.steps.join(stage(rows), F.expr(on_step), "right")
         self.answers.add(batch, looked_up.where("band IS NOT NULL"))
-        refused = looked_up.where("band IS NULL").selectExpr("*", "IF(status = 'valid', 'unknown_area', status) AS reason")
-        self.quarantine.add(batch, refused)
+        reason = "IF(status = 'valid', 'unknown_area', status) AS reason"
+        self.quarantine.add(batch, looked_up.where("band IS NULL").selectExpr("*", reason))
         return True
 
     def result(self) -> DataFrame:

@@ -11,9 +11,9 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from highground.functions import geodesy, hexgrid, population
-from highground.functions.rise import RiseRefused, judge_argument, parse_rise, require_rise
+from highground.functions.rise import RiseRefused, check_argument, parse_rise, require_rise
 from highground.functions.sql import quoted
-from highground.operators.arguments import judge_arguments
+from highground.operators.arguments import check_arguments
 from highground.queries.mapping import population_text_repair
 from highground.rules import Rules
 from tests.worlds import World, frame, key, neighbours, steps
@@ -124,15 +124,15 @@ def test_repair_agrees_with_plain_python_on_the_sample_map(spark, medium_dir):
     ],
     ids=lambda value: repr(value)[:20],
 )
-def test_arguments_are_judged(text, verdict):
-    assert judge_argument(text) == verdict
+def test_arguments_are_checked(text, verdict):
+    assert check_argument(text) == verdict
 
 
 @hypothesis_settings(max_examples=10, deadline=None, database=None)
 @given(texts=st.lists(st.text("0189+- \n\x00\x85.e５", max_size=6) | st.integers().map(str) | st.none(), min_size=40))
-def test_a_table_of_arguments_is_judged_like_the_command_line(spark, texts):
-    judged = judge_arguments(frame(spark, "rise_text string", zip(texts))).collect()
-    assert [(row.status, row.rise) for row in judged] == list(map(judge_argument, texts))
+def test_a_table_of_arguments_is_checked_like_the_command_line(spark, texts):
+    checked = check_arguments(frame(spark, "rise_text string", zip(texts))).collect()
+    assert [(row.status, row.rise) for row in checked] == list(map(check_argument, texts))
 
 
 def test_text_that_is_no_integer_runs_at_zero_unless_strict(caplog):

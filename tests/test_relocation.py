@@ -9,7 +9,8 @@ import pytest
 from highground.models.hubs import cluster_hubs
 from highground.operators.capacity import TASK_ROWS, relocate_within_capacity
 from highground.operators.shelters import select_shelters
-from highground.operators.transport import WINDOW_SIDE, relocate_with_least_travel
+from highground.operators.tiling import TILE_SIDE
+from highground.operators.transport import relocate_with_least_travel
 from highground.queries import relocation
 from highground.queries.terms_sql import TERMS
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -110,10 +111,10 @@ def assert_nearly_optimal(result, places, cities):
     assert sum(row.evacuees * row.distance for row in rows) <= 1.1 * least_travel
 
 
-@pytest.mark.parametrize("window_side", [WINDOW_SIDE, 48], ids=["wide windows", "narrow windows"])
-def test_travel_is_nearly_the_least(spark, window_side):
+@pytest.mark.parametrize("tile_side", [TILE_SIDE, 48], ids=["wide tiles", "narrow tiles"])
+def test_travel_is_nearly_the_least(spark, tile_side):
     places, cities = random_parties(7, 120, 400)
-    found = relocate_with_least_travel(as_frame(spark, places, cities), window_side=window_side)
+    found = relocate_with_least_travel(as_frame(spark, places, cities), tile_side=tile_side)
     assert_nearly_optimal(found, places, cities)
 
 

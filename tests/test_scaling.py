@@ -66,14 +66,9 @@ def test_cell_sets_are_exact_on_both_sides_of_zero(spark):
 
 def test_running_totals_in_parts_equal_one_window(spark):
     rows = spark.range(500).selectExpr("id", "id % 2 AS team", "id % 7 AS part", "id % 13 AS amount")
-    expected = rows.selectExpr(
-        "id",
-        "sum(amount) OVER (PARTITION BY team ORDER BY part, id) - amount",
-        "sum(amount) OVER (PARTITION BY team)",
-        "count(*) OVER (PARTITION BY team)",
-    )
+    expected = rows.selectExpr("id", "sum(amount) OVER (PARTITION BY team ORDER BY part, id) - amount")
     found = with_running_total(rows, ["team"], ["part"], ["id"], "amount")
-    assert_same_rows(found.select("id", "before", "total", "members"), expected)
+    assert_same_rows(found.select("id", "before"), expected)
 
 
 @pytest.fixture(scope="module")
