@@ -1,28 +1,71 @@
-"""The evacuation job's command line."""
+"""The command line: ``plan`` runs the evacuation job, ``query`` any ready-made query, ``stream`` a live job."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from highground.functions.rise import MAX_RISE, RiseRefused, parse_rise
 from highground.operators.grids import FLAT
 from highground.operators.sphere_grid import SphereGrid
 from highground.plans.evacuation import run_evacuation
-from highground.rules import INTENDED, STANDARD
+from highground.queries.catalogue import QUERIES
+from highground.rules import DEFAULT_RISE, INTENDED, STANDARD
 from highground.session import build_session
+from highground.sources.readers import Tables
 from highground.sources.schemas import SchemaMismatch
+from highground.streaming.catalogue import STREAMS
+from highground.streaming.job import FILES_PER_BATCH
 
 RULES = {"standard": STANDARD, "intended": INTENDED}
 GRIDS = {"flat": FLAT, "sphere": SphereGrid()}
 REFUSED = 2
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="highground", description="Plan who leaves which flooded place for where.")
-    parser.add_argument("rise", help=f"sea-level rise in whole metres, 0 to {MAX_RISE}")
+def metres(text: str) -> int:
+    """A rise given as an option, where only a whole number in range will do."""
+    return parse_rise(text, strict=True)
+
+
+# How each keyword parameter of a query is given on the command line.
+QUERY_OPTIONS = {
+    "rise": {"type": metres, "help": f"sea-level rise in whole metres, 0 to {MAX_RISE}"},
+    "rises": {"type": metres, "nargs": "+", "help": "the rise of each scenario"},
+    "lower": {"type": metres, "help": "the rise to compare from"},
+    "higher": {"type": metres, "help": "the rise to compare with"},
+    "day": {"type": date.fromisoformat, "help": "a UTC day as YYYY-MM-DD"},
+    "output": {"help": "folder for the files that the query writes"},
+    "buckets": {"type": int, "help": "number of buckets; as many as shuffle partitions if omitted"},
+    "top": {"type": int, "help": "number of cities to rank"},
+    "shelters": {"type": int, "help": "number of shelters to pick"},
+    "hubs": {"type": int, "help": "number of hubs"},
+    "size": {"type": int, "help": "points to draw from each tile"},
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit status. A refused rise doesn't even start Spark."""
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    parser = argparse.ArgumentParser(prog="highground", description="Evacuation planning under a sea-level rise.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _define_plan(commands.add_parser("plan", help="plan who leaves which flooded place for where"))
+    _define_query(commands.add_parser("query", help="run a ready-made query over a data folder"))
+    _define_stream(commands.add_parser("stream", help="keep a stored table current from arriving files"))
+    options = parser.parse_args(arguments)
+    try:
+        options.run(options)
+    except (RiseRefused, SchemaMismatch) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return REFUSED
+    return 0
+
+
+def _define_plan(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("rise", help=QUERY_OPTIONS["rise"]["help"])
     parser.add_argument("--map", required=True, help="file or folder of map elements")
     parser.add_argument("--map-format", choices=("orc", "parquet"), default="orc")
     parser.add_argument("--elevation", required=True, help="Parquet file or folder of elevation points")
@@ -30,28 +73,61 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rules", choices=RULES, default="standard")
     parser.add_argument("--grid", choices=GRIDS, default="flat")
     parser.add_argument("--strict", action="store_true", help="refuse a rise that is no integer instead of using 0")
-    return parser
+    parser.set_defaults(run=_run_plan)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job and print the total of evacuees. A refused rise doesn't even start Spark."""
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    options = _parser().parse_args(arguments)
-    try:
-        rise = parse_rise(options.rise, options.strict)
-        outcome = run_evacuation(
-            build_session(f"evacuation at {rise} m"),
-            options.map,
-            options.elevation,
-            options.output,
-            rise,
-            rules=RULES[options.rules],
-            grid=GRIDS[options.grid],
-            map_format=options.map_format,
-            on_written=lambda path: print(f"wrote {path}"),
-        )
-    except (RiseRefused, SchemaMismatch) as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return REFUSED
+def _run_plan(options: argparse.Namespace) -> None:
+    rise = parse_rise(options.rise, options.strict)
+    outcome = run_evacuation(
+        build_session(f"evacuation at {rise} m"),
+        options.map,
+        options.elevation,
+        options.output,
+        rise,
+        rules=RULES[options.rules],
+        grid=GRIDS[options.grid],
+        map_format=options.map_format,
+        on_written=lambda path: print(f"wrote {path}"),
+    )
     print(f"total evacuees: {outcome.total_evacuees or 0}")
-    return 0
+
+
+def _define_query(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, dest="name", metavar="NAME")
+    for name, query in QUERIES.items():
+        about = (inspect.getdoc(query) or name).replace("``", "")
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = names.add_parser(name, help=summary, description=about, formatter_class=argparse.RawTextHelpFormatter)
+        command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--save", help="new folder for the result as Parquet; else its first rows are shown")
+        for parameter in inspect.signature(query).parameters:
+            if parameter in QUERY_OPTIONS:
+                command.add_argument(f"--{parameter}", default=argparse.SUPPRESS, **QUERY_OPTIONS[parameter])
+    parser.set_defaults(run=_run_query)
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    given = {parameter: value for parameter, value in vars(options).items() if parameter in QUERY_OPTIONS}
+    result = QUERIES[options.name](build_session(options.name), options.data, **given)
+    if options.save:
+        result.write.parquet(options.save)
+        print(f"wrote {options.save}")
+    else:
+        result.show(truncate=40)
+
+
+def _define_stream(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=STREAMS)
+    parser.add_argument("--data", required=True, help="folder of the tables that stay fixed while the job runs")
+    parser.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    parser.add_argument("--state", required=True, help="folder of the job's checkpoint and tables; reuse it to resume")
+    parser.add_argument("--rise", default=DEFAULT_RISE, **QUERY_OPTIONS["rise"])
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    parser.add_argument("--every", help="keep looking at this interval, such as '1 minute', instead of ending")
+    parser.set_defaults(run=_run_stream)
+
+
+def _run_stream(options: argparse.Namespace) -> None:
+    job = STREAMS[options.name](Tables(build_session(options.name), options.data), options.rise, options.state)
+    job.run(options.inbox, options.files_per_batch, options.every)
+    job.result().show(truncate=40)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+from highground.functions.sql import double
+
 EARTH_RADIUS_KM = 6371
 
 
@@ -19,6 +23,11 @@ def chord_km(chord: str) -> str:
     return f"({2 * EARTH_RADIUS_KM} * asin(IF({chord} > 2, 1, {chord} / 2)))"
 
 
+def square_km(square_degrees: float, lat: str = "lat") -> str:
+    """The true size of a small patch of the flat map at a latitude."""
+    return f"({double(square_degrees * math.radians(EARTH_RADIUS_KM) ** 2)} * cos(radians({lat})))"
+
+
 def great_circle_km(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
     """The great-circle distance between two positions, by the haversine formula."""
     north = f"pow(sin(radians({other_lat} - {lat}) / 2), 2)"

@@ -13,6 +13,7 @@ from highground.functions.sql import double
 
 CELL_SIZE = 0.011
 COARSE_SIZE = 3.773
+CELL_SQUARE_DEGREES = 1.5 * math.sqrt(3) * CELL_SIZE**2
 # More steps than lie between any two cells, and between any two coarse cells.
 WORLD_STEPS = 32_000
 COARSE_WORLD_STEPS = 100
@@ -53,6 +54,14 @@ def coordinates(cell: str, prefix: str | None = None) -> tuple[str, str]:
     return f"{q_of(cell)} AS {prefix}q", f"{r_of(cell)} AS {prefix}r"
 
 
+def centre(cell: str) -> tuple[str, str]:
+    """Select items ``lat`` and ``lon``: the centre of a cell of the fine grid."""
+    return (
+        f"{r_of(cell)} * {double(1.5 * CELL_SIZE)} AS lat",
+        f"({q_of(cell)} + {r_of(cell)} / 2) * {double(math.sqrt(3) * CELL_SIZE)} AS lon",
+    )
+
+
 def steps_between(one: str, other: str) -> str:
     """The number of moves between two cells."""
     offset = f"({one} - {other})"

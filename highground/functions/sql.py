@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def double(number: float) -> str:
     return f"{float(number)!r}D"
 
 
+def utc_midnight(day: date) -> str:
+    """A timestamp literal for the start of a UTC day, whatever the session's time zone."""
+    return f"TIMESTAMP_LTZ '{day.isoformat()} 00:00:00Z'"
+
+
 def utc_date(timestamp: str) -> str:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"

@@ -78,9 +78,10 @@ def population_change(moves: DataFrame) -> DataFrame:
     )
 
 
-def total_evacuees(moves: DataFrame) -> DataFrame:
-    """One row with the number of people moved, null if that is not known for any place."""
-    return moves.agg(*named(total_evacuees="sum(num_evacuees)"))
+def people_moved(sites: DataFrame, rise: int, rules: Rules = STANDARD) -> DataFrame:
+    """One row with the plan's ``total_evacuees``. Harbours only share people out, so none is looked for."""
+    leaving = departures(nearest_refuges(sites, rise, [CITY], rules), rules)
+    return leaving.agg(*named(total_evacuees="CAST(sum(people) AS DOUBLE)"))
 
 
 def left_out(sites: DataFrame, rise: int) -> DataFrame:

@@ -18,6 +18,8 @@ from highground.rules import STANDARD, Rules
 
 # The tags that an evacuation plan is made from.
 PLAN_TAGS = ("name", "place", "population", "harbour")
+# Values of the amenity tag that an evacuation depends on.
+FACILITIES = ("hospital", "clinic", "school", "shelter", "fire_station", "police")
 IS_HARBOUR = "tags['harbour'] = 'yes'"
 POSITION = ("CAST(lat AS DOUBLE) AS lat", "CAST(lon AS DOUBLE) AS lon")
 TAGGED_PEOPLE = population.people("tags['population']")
@@ -46,6 +48,11 @@ def harbours(elements: DataFrame) -> DataFrame:
     return located_nodes(elements, IS_HARBOUR)
 
 
+def facilities(elements: DataFrame, amenities: Sequence[str] = FACILITIES) -> DataFrame:
+    """The nodes with one of the given values of the ``amenity`` tag, with that as a column."""
+    return located_nodes(elements, one_of("tags['amenity']", amenities), "tags['amenity'] AS amenity")
+
+
 def places_and_harbours(elements: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Both in one scan. A harbour's ``kind`` is ``harbour``; ``population`` is the tag as a double."""
     return located_nodes(

@@ -8,13 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highground.functions import hexgrid
+from highground.functions import geodesy, hexgrid
 from highground.functions.rise import MAX_RISE, is_wet, require_rise
-from highground.functions.sql import double, named
+from highground.functions.sql import double, named, utc_date
 from highground.operators.areas import area_index, within_areas
-from highground.operators.flooding import is_flooded, is_safe_city, with_cell_values
+from highground.operators.cell_sets import with_membership
+from highground.operators.elements import TAGGED_PEOPLE, is_place
+from highground.operators.flooding import is_flooded, is_safe_city, points_in_cells, wet_cells, with_cell_values
+from highground.operators.grids import FLAT
+from highground.operators.ranking import first_per_key
 from highground.operators.refuges import closest_cities, ports_of_embarkation
-from highground.operators.terrain import IS_LAND
+from highground.operators.terrain import IS_LAND, IS_MEASURED
+from highground.operators.versions import NEWEST_FIRST, node_versions
 from highground.rules import STANDARD, Rules
 
 # The lowest allowed rise at which a place with a floor goes under; one more than the highest if none.
@@ -46,6 +51,44 @@ def exposure_curve(places: DataFrame) -> DataFrame:
     )
 
 
+def monthly_exposure(elements: DataFrame, changes: DataFrame, points: DataFrame, rise: int) -> DataFrame:
+    """Flooded places and their people at the end of each month of edits.
+
+    The map is not rebuilt for each month. Every node keeps its newest version of each month and adds
+    the difference to its state before, so all windows run over months. The snapshot's month is null.
+    """
+    versions = FLAT.with_cell(node_versions(elements, changes, is_place()))
+    flooded = f"wet AND NOT deleted AND {is_place()}"
+    states = with_membership(versions, wet_cells(points, rise), "wet").selectExpr(
+        "id",
+        "version",
+        "from_snapshot",
+        f"IF(from_snapshot, NULL, trunc({utc_date('edited_at')}, 'month')) AS month",
+        f"IF({flooded}, 1, 0) AS places",
+        f"IF({flooded}, coalesce({TAGGED_PEOPLE}, 0), 0L) AS people",
+    )
+    so_far = "OVER (PARTITION BY id ORDER BY month NULLS FIRST)"
+    return (
+        first_per_key(states, ["id", "month"], NEWEST_FIRST)
+        .selectExpr("id", "month", f"max(struct(version, from_snapshot, places, people)) {so_far} AS state")
+        .selectExpr(
+            "month",
+            f"state.places - lag(state.places, 1, 0) {so_far} AS places",
+            f"state.people - lag(state.people, 1, 0) {so_far} AS people",
+        )
+        .groupBy("month")
+        .agg(*named(added="count_if(places > 0)", removed="count_if(places < 0)", people="sum(people)"))
+        .selectExpr(
+            "month",
+            "sum(added - removed) OVER (ORDER BY month NULLS FIRST) AS flooded_places",
+            "sum(people) OVER (ORDER BY month NULLS FIRST) AS flooded_people",
+            "added",
+            "removed",
+        )
+        .where("month IS NOT NULL")
+    )
+
+
 def area_exposure(places: DataFrame, areas: DataFrame, rise: int) -> DataFrame:
     """Places, flooded places and their people for each area and kind, and for kind ``all``."""
     counted = within_areas(places, area_index(areas)).selectExpr(
@@ -64,6 +107,31 @@ def area_exposure(places: DataFrame, areas: DataFrame, rise: int) -> DataFrame:
     )
 
 
+def land_loss(points: DataFrame, areas: DataFrame, rise: int) -> DataFrame:
+    """Each area's land and flooded land in km², and the mean depth of the water. Only cells meet the areas."""
+    drowned = f"surface = 'land' AND {is_wet(rise, 'elevation')}"
+    cells = (
+        points_in_cells(points.where(IS_MEASURED))
+        .groupBy("cell")
+        .agg(
+            *named(
+                land_share="count_if(surface = 'land') / count(*)",
+                flooded_share=f"count_if({drowned}) / count(*)",
+                depth=f"avg(IF({drowned}, {rise}D - elevation, 0))",
+            )
+        )
+        .where("land_share > 0")
+        .selectExpr("*", *hexgrid.centre("cell"))
+        .selectExpr("*", f"{geodesy.square_km(hexgrid.CELL_SQUARE_DEGREES)} AS km2")
+    )
+    totals = named(
+        land_km2="sum(km2 * land_share)",
+        flooded_km2="sum(km2 * flooded_share)",
+        mean_depth="try_divide(sum(km2 * depth), sum(km2 * flooded_share))",
+    )
+    return within_areas(cells, area_index(areas)).groupBy("area_id").agg(*totals)
+
+
 def partial_exposure(places: DataFrame, points: DataFrame, rise: int) -> DataFrame:
     """Each place's affected people, in proportion to the land points of its cell that go under."""
     share = f"count_if({is_wet(rise, 'elevation')}) / count(*)"

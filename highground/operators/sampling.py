@@ -25,6 +25,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
     )
 
     def draws(before: str, count: str) -> str:
+        """How many draws fall on ``count`` rows that have ``before`` others ahead of them in the line."""
         start, wanted = f"pmod(xxhash64({seed}, {group}), group_rows)", f"least(group_rows, {size})"
         up_to = [f"(({position}) * {wanted} + {start}) DIV group_rows" for position in (before, f"{before} + {count}")]
         return f"CAST({up_to[1]} - {up_to[0]} AS INT)"
@@ -48,5 +49,6 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
         .agg(*named(_copies="count(*)"))
         .selectExpr("*", f"sum(_copies) OVER ({in_line}) - _copies AS _before")
         .join(buckets, [group, "_bucket"])
-        .selectExpr(*columns, f"explode(array_repeat(group_rows, {draws('_offset + _before', '_copies')})) AS group_rows")
+        .selectExpr("*", f"{draws('_offset + _before', '_copies')} AS _draws")
+        .selectExpr(*columns, "explode(array_repeat(group_rows, _draws)) AS group_rows")
     )

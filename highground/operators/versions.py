@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from highground.operators.elements import is_place
+from highground.functions.sql import named
 from highground.operators.ranking import first_per_key
 from highground.operators.staging import as_lookup
-from highground.rules import STANDARD, Rules
 
 # Which row of an element is its state: the highest version and, of equal ones, the snapshot's.
 NEWEST_FIRST = ("version DESC", "from_snapshot DESC")
+# The tags that a settlement's history follows, by the columns that hold them.
+HISTORY_TAGS = {"name": "name", "kind": "place", "population": "population"}
 VERSIONS_PER_SPAN = 4096
 
 
@@ -26,41 +27,54 @@ def feed_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def node_versions(elements: DataFrame, changes: DataFrame, ever: str) -> DataFrame:
-    """All rows of the nodes that meet the condition ``ever`` in some version that isn't a delete."""
+def node_versions(elements: DataFrame, changes: DataFrame, ever: str | None = None) -> DataFrame:
+    """The nodes' rows from both tables. ``ever`` keeps to the nodes that meet it in some row that isn't a delete."""
     versions = snapshot_versions(elements).unionByName(feed_versions(changes)).where("type = 'node'")
-    return versions.join(as_lookup(versions.where(f"NOT deleted AND {ever}").select("id").distinct()), "id", "left_semi")
+    return _of_nodes(versions, versions.where(f"NOT deleted AND ({ever})")) if ever else versions
 
 
-def edited_places(elements: DataFrame, changes: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The state, after all edits, of the remaining nodes that are or once were places."""
-    return first_per_key(node_versions(elements, changes, is_place(rules)), ["id"], NEWEST_FIRST).where("NOT deleted")
+def edited_nodes(elements: DataFrame, changes: DataFrame, ever: str) -> DataFrame:
+    """The state, after all edits, of the remaining nodes that meet or once met the condition ``ever``."""
+    return first_per_key(node_versions(elements, changes, ever), ["id"], NEWEST_FIRST).where("NOT deleted")
 
 
 def settlement_history(elements: DataFrame, changes: DataFrame) -> DataFrame:
     """One row for each run of versions in which a settlement kept its name, kind and population.
 
-    A node edited without end must not fill one task. Runs are therefore found within spans of
-    version numbers, and only each span's first and last run meet the node's others to be joined up.
+    A settlement is a node with a place tag in some version. A row of the feed that loses to the
+    snapshot's row of the same version doesn't make it one.
     """
-    tags = ", ".join(
-        f"IF(deleted, NULL, tags['{key}']) AS {column}"
-        for key, column in (("name", "name"), ("place", "kind"), ("population", "population"))
-    )
-    versions = node_versions(elements, changes, "tags['place'] IS NOT NULL").selectExpr(
+    tags = ", ".join(f"IF(deleted, NULL, tags['{key}']) AS {column}" for column, key in HISTORY_TAGS.items())
+    versions = node_versions(elements, changes).selectExpr(
         "id", "version", "from_snapshot", "edited_at", f"struct({tags}, deleted) AS state"
     )
-    in_span = f"(PARTITION BY id, version DIV {VERSIONS_PER_SPAN} ORDER BY version)"
-    pieces = (
-        first_per_key(versions, ["id", "version"], ["from_snapshot DESC"])
+    winners = versions.groupBy("id", "version").agg(*named(has_kind="max_by(state.kind IS NOT NULL, from_snapshot)"))
+    states = first_per_key(_of_nodes(versions, winners.where("has_kind")), ["id", "version"], ["from_snapshot DESC"])
+    return _runs_of_equal_states(states).selectExpr(
+        "id AS node_id", "start.version AS from_version", "state.*", "start.edited_at AS valid_from", "valid_to"
+    )
+
+
+def _of_nodes(versions: DataFrame, nodes: DataFrame) -> DataFrame:
+    return versions.join(as_lookup(nodes.select("id").distinct()), "id", "left_semi")
+
+
+def _runs_of_equal_states(states: DataFrame) -> DataFrame:
+    """Each run's ``state``, the version and time of its ``start``, and the next run's time as ``valid_to``.
+
+    A node edited without end must not fill one task. Runs are therefore found within spans of
+    version numbers, and only each span's first and last run meet the node's others to be joined up.
+    A run inside a span is complete, and sits alone in the second window.
+    """
+    in_span = "(PARTITION BY id, span ORDER BY version)"
+    across_spans = "(PARTITION BY id, inner_run ORDER BY version)"
+    return (
+        states.selectExpr("*", f"version DIV {VERSIONS_PER_SPAN} AS span")
         .selectExpr("*", f"lag(state) OVER {in_span} AS previous")
         .where("NOT state <=> previous")
         .selectExpr("*", f"lead(edited_at) OVER {in_span} AS ended_at")
         .selectExpr("*", "IF(previous IS NULL OR ended_at IS NULL, NULL, version) AS inner_run")
-    )
-    across_spans = "(PARTITION BY id, inner_run ORDER BY version)"
-    return (
-        pieces.selectExpr(
+        .selectExpr(
             "* EXCEPT (ended_at)",
             f"NOT state <=> lag(state) OVER {across_spans} OR previous IS NOT NULL AS starts",
             f"NOT state <=> lead(state) OVER {across_spans} OR ended_at IS NOT NULL AS ends",
@@ -68,5 +82,4 @@ def settlement_history(elements: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"max(IF(starts, struct(version, edited_at), NULL)) OVER {across_spans} AS start")
         .where("ends")
-        .selectExpr("id AS node_id", "start.version AS from_version", "state.*", "start.edited_at AS valid_from", "valid_to")
     )

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highground.functions.rise import parse_rise, require_rise
+from highground.functions.rise import Rise, parse_rise, require_rise
 from highground.operators.allocation import allocate, departures, population_change
 from highground.operators.flooding import plan_sites
 from highground.operators.grids import FLAT, Grid
@@ -31,7 +31,7 @@ class Outcome(NamedTuple):
 
 
 def moves_of(
-    sites: DataFrame, rise: int | str, rules: Rules = STANDARD, grid: Grid = FLAT, by: Sequence[str] = ()
+    sites: DataFrame, rise: Rise, rules: Rules = STANDARD, grid: Grid = FLAT, by: Sequence[str] = ()
 ) -> DataFrame:
     """Who leaves which place for where, with a separate plan for each value of the ``by`` columns."""
     refuges = nearest_refuges(sites, rise, rules=rules, grid=grid, by=by)

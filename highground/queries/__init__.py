@@ -1,5 +1,10 @@
 """Ready-made questions: functions of ``(spark, data_dir)`` that return a DataFrame.
 
+``data_dir`` is a folder of the tables in :class:`highground.sources.readers.Tables`. The README defines
+the terms that the docstrings use: cell, floor, place, people, steps, nearby, flooded and safe.
+``rise`` is in whole metres. A query that writes files replaces its ``output``; without one it
+writes to a new folder under ``spark.checkpoint.dir``.
+
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL, by brute force.
 The tests compare the two.
 """

@@ -1,4 +1,4 @@
-"""Flooding and escape as they follow the ground from cell to cell."""
+"""Flooding and escape as they follow the ground from cell to cell. Water can't cross a cell without a floor."""
 
 from __future__ import annotations
 
@@ -10,35 +10,67 @@ from highground.sources.readers import Tables
 
 
 def sea_connected_flooding(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The low places that the sea can really reach, against those in basins behind higher ground."""
+    """The low places that the sea can really reach, against those in basins behind higher ground.
+
+    Returns:
+        For each flooded ``place_id``: whether it is ``reached`` over low cells from one with a sea point,
+        and in how many ``hops``.
+    """
     tables = Tables(spark, data_dir)
     return connectivity.sea_reach(elements.places(tables.elements), tables.points, rise)
 
 
 def flood_zones(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Low ground grouped into contiguous zones, each with its size and the people in it."""
+    """Low ground, the sea included, grouped into contiguous zones.
+
+    Returns:
+        Each zone's first cell as ``zone_q`` and ``zone_r``, its number of ``cells``, its ``lowest_floor``, and
+        the ``places`` and ``evacuees`` in it.
+    """
     tables = Tables(spark, data_dir)
     return connectivity.low_zones(elements.places(tables.elements), tables.points, rise)
 
 
 def flood_onset_rise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each place, the smallest rise at which the sea reaches it over the terrain."""
+    """For each place, the smallest rise at which the sea reaches it over the terrain.
+
+    Returns:
+        For each ``place_id`` with a ``cell_floor``: ``onset_rise``, the highest floor on the lowest way from
+        the sea but at least 0, or null if there is no way.
+    """
     tables = Tables(spark, data_dir)
     return connectivity.onset_rises(elements.places(tables.elements), tables.points)
 
 
 def cut_off_places(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Places that stay dry but end up on an island without any safe city."""
+    """Places that stay dry but end up on an island without any safe city.
+
+    Returns:
+        ``place_id``, ``people``, the island's first cell as ``island_q`` and ``island_r``, and ``island_cells``.
+    """
     tables = Tables(spark, data_dir)
     return connectivity.marooned_places(elements.places(tables.elements), tables.points, rise)
 
 
 def overland_route_to_safety(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The safe city that each flooded place reaches soonest over land, going round bays and lakes."""
+    """The safe city that each flooded place reaches soonest over today's land, avoiding bays and lakes.
+
+    A route may enter any cell that holds a land point, a flooded place or a safe city.
+
+    Returns:
+        ``place_id``, ``city_id`` and the ``moves`` from cell to cell; both null if there is no route.
+    """
     tables = Tables(spark, data_dir)
     return connectivity.overland_routes(elements.places(tables.elements), tables.points, rise)
 
 
 def elevation_void_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cloud-covered cells filled from their edges inward, so that places there don't drop out."""
+    """Cloud-covered cells filled from their edges inward, so that places there don't drop out.
+
+    A void is a cell whose floor is missing or the no-data marker. Layer by layer, each takes the mean
+    of its neighbours that have a value by then.
+
+    Returns:
+        For each void: ``cell_q``, ``cell_r``, ``filled_elevation`` and its layer as ``fill_round``, from 1.
+    """
     return connectivity.filled_voids(Tables(spark, data_dir).points)

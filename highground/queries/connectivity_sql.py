@@ -4,7 +4,7 @@ from highground.queries.terms_sql import TERMS
 
 
 def _least_labels(cells: str, start: str, offer: str) -> str:
-    """``labels``: the least label of each cell, if cells begin with ``start`` and make their neighbours an ``offer``."""
+    """``labels``: each cell's least, if cells begin with ``start`` and make their neighbours an ``offer``."""
     return f"""{TERMS},
     ground AS (
         SELECT q, r, min(elevation) AS cell_floor, bool_or(surface = 'sea') AS sea, bool_or(surface = 'land') AS land
@@ -15,7 +15,8 @@ def _least_labels(cells: str, start: str, offer: str) -> str:
         SELECT q, r, {start} AS label FROM cells WHERE label IS NOT NULL
         UNION ALL
         SELECT next_q, next_r, min({offer})
-        FROM labels here JOIN moves USING (q, r) LEFT JOIN recurring.labels there ON there.q = next_q AND there.r = next_r
+        FROM labels here JOIN moves USING (q, r)
+        LEFT JOIN recurring.labels there ON there.q = next_q AND there.r = next_r
         WHERE there.label IS NULL OR {offer} < there.label GROUP BY ALL)"""
 
 
@@ -27,7 +28,9 @@ SELECT label[1] AS zone_q, label[2] AS zone_r, count(DISTINCT (q, r)) AS cells,
        count(id) AS places, coalesce(sum(people), 0)::BIGINT AS evacuees
 FROM cells JOIN labels USING (q, r) LEFT JOIN places USING (q, r) GROUP BY label"""
 
-_CRESTS = _least_labels("FROM ground WHERE cell_floor IS NOT NULL", "if(sea, cell_floor, NULL)", "greatest(here.label, cell_floor)")
+_CRESTS = _least_labels(
+    "FROM ground WHERE cell_floor IS NOT NULL", "if(sea, cell_floor, NULL)", "greatest(here.label, cell_floor)"
+)
 FLOOD_ONSET_RISE = f"""{_CRESTS}
 SELECT id AS place_id, cell_floor, if(label < 0, 0, label) AS onset_rise
 FROM places LEFT JOIN labels USING (q, r) WHERE cell_floor IS NOT NULL"""

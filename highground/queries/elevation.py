@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.functions import hexgrid
+from highground.functions.rise import is_wet
 from highground.operators import elements, terrain
 from highground.operators.flooding import cell_floors, place_floors
 from highground.operators.spot_heights import with_own_elevation
@@ -15,23 +16,42 @@ from highground.sources.workspace import new_folder
 
 
 def cell_lowest_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest elevation of each cell that holds a point."""
+    """The lowest elevation of each cell that holds a point.
+
+    Returns:
+        ``cell_q``, ``cell_r`` and ``cell_floor``, which is null if all the cell's elevations are.
+    """
     return cell_floors(Tables(spark, data_dir).points).selectExpr(*hexgrid.coordinates("cell"), "cell_floor")
 
 
 def lowest_point_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole lowest sample of each cell, so that a flood verdict can be traced to one measurement."""
+    """The whole lowest sample of each cell, so that a flood verdict can be traced to one measurement.
+
+    Of equally low samples the earliest is kept, then the southernmost, then the westernmost.
+
+    Returns:
+        ``cell_q``, ``cell_r``, ``elevation``, ``lat``, ``lon`` and ``delivered_at``.
+    """
     lowest = terrain.lowest_points(Tables(spark, data_dir).points)
     return lowest.selectExpr(*hexgrid.coordinates("cell"), "elevation", "lat", "lon", "delivered_at")
 
 
 def point_height_above_floor(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """For each tile, how much the cell minimum understates the terrain."""
+    """For each tile, how much the cell minimum understates the terrain.
+
+    Returns:
+        ``tile``, its located ``points`` with an elevation, their ``mean_height`` and ``max_height`` above
+        their cells' floors, and ``dry_in_flooded_cell``: how many stay dry although their cell goes under.
+    """
     return terrain.heights_above_floor(Tables(spark, data_dir).points, rise)
 
 
 def lowest_elevation_by_place_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest elevation in the cells of all places of one name."""
+    """The lowest elevation in the cells of all places of one name: a flood test for plans that know names only.
+
+    Returns:
+        ``name``, null for the unnamed, its ``places`` whose cell holds a point, and their ``lowest_elevation``.
+    """
     tables = Tables(spark, data_dir)
     return terrain.lowest_by_name(elements.places(tables.elements), tables.points)
 
@@ -39,34 +59,63 @@ def lowest_elevation_by_place_name(spark: SparkSession, data_dir: str) -> DataFr
 def bucketed_place_elevation(
     spark: SparkSession, data_dir: str, buckets: int | None = None, output: str | None = None
 ) -> DataFrame:
-    """Each place's floor, from catalog tables of places and floors that are bucketed by cell."""
+    """Each place's floor, from two catalog tables that are bucketed by cell and so join without a shuffle.
+
+    It replaces the tables ``places_by_cell`` and ``floors_by_cell``, and leaves the first cached.
+
+    Returns:
+        For each place with a floor: ``place_id``, ``name``, ``kind``, ``cell_q``, ``cell_r`` and ``cell_floor``.
+    """
     tables = Tables(spark, data_dir)
     joined = store_bucketed(tables.elements, tables.points, output or new_folder(spark, "bucketed"), buckets)
     return joined.selectExpr("node_id AS place_id", "name", "kind", *hexgrid.coordinates("cell"), "cell_floor")
 
 
 def tile_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completeness and value range of every tile, before it is trusted for a plan."""
+    """The completeness and value range of every tile, before it is trusted for a plan.
+
+    Returns:
+        ``tile``, ``row_count`` and ``repeated_rows``. Counting identical rows once: ``deliveries``,
+        ``unlocated`` rows, ``voids`` without a measurement, and the others' ``min_elevation``, exact
+        ``median_elevation`` and ``max_elevation``.
+    """
     return terrain.tile_quality(Tables(spark, data_dir).points)
 
 
 def elevation_pits(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Cells far lower than all their neighbours, where one bad sample may flood a place by mistake."""
+    """Cells far lower than all their neighbours, where one bad sample may flood a place by mistake.
+
+    A pit has three or more neighbours with floors and lies at least 50 metres below the lowest of them.
+
+    Returns:
+        ``cell_q``, ``cell_r``, ``cell_floor``, that lowest neighbour as ``rim``, and ``doubtful_places``:
+        those in a pit that floods behind a dry rim.
+    """
     tables = Tables(spark, data_dir)
     return terrain.pits(cell_floors(tables.points), elements.places(tables.elements), rise)
 
 
 def place_own_elevation(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Each place's nearest sample, and whether it overturns the verdict by the cell's floor."""
+    """Each place's nearest measured sample, and whether it overturns the verdict by the cell's floor.
+
+    Returns:
+        ``place_id``, ``own_elevation``, null without a sample within 0.01 degrees, ``cell_floor``, and
+        ``verdict_differs``: whether exactly one of the two heights goes under.
+    """
     tables = Tables(spark, data_dir)
     return with_own_elevation(place_floors(tables.elements, tables.points), tables.points).selectExpr(
         "node_id AS place_id",
         "own_elevation",
         "cell_floor",
-        f"(own_elevation <= {rise}) != (cell_floor <= {rise}) AS verdict_differs",
+        f"{is_wet(rise, 'own_elevation')} != {is_wet(rise)} AS verdict_differs",
     )
 
 
 def flood_map_pyramid(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """A flood map at four zoom levels, from the fine grid up to the coarse one."""
+    """A flood map of the measured land at four zoom levels, from the fine grid up to the coarse one.
+
+    Returns:
+        For each ``factor`` by which the grid is enlarged, and each occupied ``cell_q`` and ``cell_r``:
+        ``points``, ``flooded_points``, ``min_elevation``, ``mean_elevation`` and ``max_elevation``.
+    """
     return terrain.flood_pyramid(Tables(spark, data_dir).points, rise)

@@ -34,7 +34,8 @@ sunken AS (
     SELECT f.q, f.r, f.cell_floor, min(n.cell_floor) AS rim
     FROM floors f JOIN adjacency USING (q, r) JOIN floors n ON n.q = next_q AND n.r = next_r
     GROUP BY ALL HAVING count(n.cell_floor) >= 3 AND rim::BIGINT - f.cell_floor >= 50)
-SELECT q AS cell_q, r AS cell_r, s.cell_floor, rim, count(id) FILTER (s.cell_floor <= 10 AND rim > 10) AS doubtful_places
+SELECT q AS cell_q, r AS cell_r, s.cell_floor, rim,
+       count(id) FILTER (s.cell_floor <= 10 AND rim > 10) AS doubtful_places
 FROM sunken s LEFT JOIN places USING (q, r) GROUP BY ALL"""
 
 PLACE_OWN_ELEVATION = f"""{TERMS},
@@ -42,7 +43,9 @@ samples AS (
     SELECT p.id, elevation, sqrt((p.lat - s.lat) ** 2 + (p.lon - s.lon) ** 2) AS distance
     FROM (SELECT *, unnest(range(q - 2, q + 3)) AS around FROM places) p
     JOIN points s ON s.q = around AND abs(s.r - p.r) <= 2 WHERE elevation <> -9999),
-own AS (SELECT id, first(elevation ORDER BY distance, elevation) AS own_elevation FROM samples WHERE distance <= 0.01 GROUP BY id)
+own AS (
+    SELECT id, first(elevation ORDER BY distance, elevation) AS own_elevation
+    FROM samples WHERE distance <= 0.01 GROUP BY id)
 SELECT id AS place_id, own_elevation, cell_floor, (own_elevation <= 10) <> (cell_floor <= 10) AS verdict_differs
 FROM places LEFT JOIN own USING (id)"""
 

@@ -1,9 +1,14 @@
-"""Answers from sketches, samples and fitted models."""
+"""Answers from sketches, samples and fitted models.
+
+A model's ``split`` column tells the rows that it learnt from (``train``), those held out to measure its
+error (``test``) and those for which the answer isn't known (``unknown``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from highground.functions.rise import is_wet
 from highground.functions.sql import named
 from highground.models.elevation_gaps import predict_elevations
 from highground.models.settlements import classify_kinds, estimate_populations
@@ -18,46 +23,78 @@ from highground.sources.writers import write_parquet
 
 
 def approx_tile_elevation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of each tile's land heights, to see quickly which tiles a rise threatens."""
+    """Approximate quantiles of each tile's land heights, to see quickly which tiles a rise threatens.
+
+    Returns:
+        ``tile``, its exact number of measured land ``points``, and ``p05``, ``p50`` and ``p95``, whose ranks
+        are off by at most 0.2 % of the points.
+    """
     return sketches.tile_quantiles(Tables(spark, data_dir).points)
 
 
 def approx_flooded_cell_counts(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """For every area, about how many cells hold land and how many hold land that goes under."""
+    """For every area, about how many cells hold land and how many hold land that goes under.
+
+    Returns:
+        For each ``area_id`` with measured land: ``land_cells`` and ``flooded_cells``, typically within 1 %.
+    """
     tables = Tables(spark, data_dir)
     return sketches.area_cell_counts(tables.points, tables.areas, rise)
 
 
 def approx_common_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names shared by very many settlements, where a plan keyed by name loses the most places."""
+    """The names shared by very many settlements, where a plan keyed by name loses the most places.
+
+    Returns:
+        Each ``name`` on at least 0.2 % of the named settlement rows, and none on less than 0.1 %, with its
+        estimated ``occurrences``.
+    """
     return sketches.common_names(Tables(spark, data_dir).elements)
 
 
 def sampled_flooded_share(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, size: int = 500, output: str | None = None
 ) -> DataFrame:
-    """The share of each tile's land that floods, from a random sample of its points, which is written out."""
+    """The share of each tile's land that floods, from a random sample of its points.
+
+    The sample is written to ``output``. The same rows give the same sample, however they are stored.
+
+    Returns:
+        ``tile``, its measured land ``points``, the ``sample_size`` and the sample's ``flooded_share``.
+    """
     sample = stage(sample_per_group(Tables(spark, data_dir).points.where(IS_LAND), "tile", size))
     write_parquet(sample.drop("group_rows"), output or new_folder(spark, "sample"))
     return sample.groupBy("tile").agg(
         *named(
             points="max(group_rows)",
             sample_size="CAST(count(*) AS INT)",
-            flooded_share=f"count_if(elevation <= {rise}) / count(*)",
+            flooded_share=f"count_if({is_wet(rise, 'elevation')}) / count(*)",
         )
     )
 
 
 def population_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated people for settlements whose population tag is missing or unreadable."""
+    """Estimated people for settlements whose population tag is missing or unreadable, from their other tags.
+
+    Returns:
+        For each city, town, village and hamlet: ``node_id``, ``split``, ``people`` and ``estimated_people``.
+    """
     return estimate_populations(Tables(spark, data_dir).elements)
 
 
 def place_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed kind for settlements whose place tag the plan doesn't recognise."""
+    """A proposed kind for settlements whose place tag the plan doesn't recognise, from their size and tags.
+
+    Returns:
+        For each settlement with people: ``node_id``, its tagged ``kind``, ``split`` and ``predicted_kind``.
+    """
     return classify_kinds(Tables(spark, data_dir).elements)
 
 
 def elevation_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cell's typical elevation predicted from its surroundings, with held-out cells to measure the error."""
+    """A cell's typical elevation predicted from its surroundings, for cells in which no measurement succeeded.
+
+    Returns:
+        ``cell_q``, ``cell_r``, ``split``, the ``measured`` mean elevation and, outside training, the ``predicted``.
+    """
     return predict_elevations(Tables(spark, data_dir).points)

@@ -1,101 +1,152 @@
-"""The evacuation job and its variants. Without an ``output``, each writes to a new shared folder."""
+"""The evacuation job and its variants."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import suppress
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.functions.rise import MAX_RISE, RiseRefused, require_rise
+from highground.functions.sql import utc_midnight
 from highground.operators import allocation
 from highground.operators.arguments import check_arguments
+from highground.operators.elements import IS_HARBOUR, is_place
 from highground.operators.flooding import plan_sites
 from highground.operators.grids import FLAT, Grid
 from highground.operators.refuges import nearest_refuges
 from highground.operators.sphere_grid import SphereGrid
-from highground.plans.evacuation import PLAN_FOLDER, POPULATION_FOLDER, plan_moves, run_evacuation, write_plan, write_populations
+from highground.operators.versions import edited_nodes
+from highground.plans import evacuation as job
 from highground.plans.scenarios import SCENARIO_RISES, plan_regions, sweep_rises
 from highground.rules import DEFAULT_RISE, INTENDED
 from highground.sources.readers import Tables, read_elevation, read_map
 from highground.sources.workspace import new_folder
 from highground.sources.writers import map_as_orc, write_orc
 
+DEFAULT_DAY = date(2024, 7, 1)
 
-def _moves_from_files(spark: SparkSession, data_dir: str, rise: int, grid: Grid = FLAT) -> DataFrame:
-    require_rise(rise)
-    tables = Tables(spark, data_dir)
-    with map_as_orc(tables) as map_path:
-        return plan_moves(read_map(spark, map_path), read_elevation(spark, tables.path("elevation_points")), rise, grid=grid)
 
+def evacuation_plan(
+    spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None
+) -> DataFrame:
+    """Who leaves which flooded place for where: from the ORC map and the elevations to the written plan.
 
-def evacuation_plan(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None) -> DataFrame:
-    """Who leaves which flooded place for where: from the ORC map and the elevations to the written plan."""
-    return write_plan(_moves_from_files(spark, data_dir, rise), output or new_folder(spark, "evacuation"))
+    Of the flooded places that share a name, the one nearest to a safe city is planned for. If a
+    harbour is no further than that city, or none is nearby, a quarter of its people go to sea.
+
+    Returns:
+        ``place``, ``num_evacuees`` and ``destination``, as written to ``<output>/plan`` in order of place.
+    """
+    return job.write_plan(_moves_from_files(spark, data_dir, rise), output or new_folder(spark, "evacuation"))
 
 
 def destination_population_change(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None
 ) -> DataFrame:
-    """Each destination's population before and after the evacuees arrive, written as ORC."""
-    return write_populations(_moves_from_files(spark, data_dir, rise), output or new_folder(spark, "evacuation"))
+    """Each destination's population before and after the plan's evacuees arrive.
+
+    Cities of one name are one destination, whose old population is the mean over the moves that go
+    there. The sea starts empty. A city that receives nobody has no row.
+
+    Returns:
+        ``destination``, ``old_population`` and ``new_population``, as written to ``<output>/population``.
+    """
+    return job.write_populations(_moves_from_files(spark, data_dir, rise), output or new_folder(spark, "evacuation"))
 
 
 def total_evacuees(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """How many people the plan moves in all."""
+    """How many people the plan moves in all.
+
+    Returns:
+        One row with ``total_evacuees``, which is null if no planned place has a readable population.
+    """
     tables = Tables(spark, data_dir)
-    return allocation.total_evacuees(plan_moves(tables.elements, tables.points, rise))
+    return allocation.people_moved(plan_sites(tables.elements, tables.points), rise)
 
 
 def evacuation_plan_intended_rules(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None
 ) -> DataFrame:
-    """The plan as it was meant: hamlets count, namesakes stay apart, and nobody sails without a harbour."""
+    """The plan as it was meant: hamlets count, namesakes stay apart, and nobody sails without a harbour.
+
+    Returns:
+        ``place_id``, ``route`` (``city`` or ``harbour``), ``city_id``, which is null at sea, and
+        ``num_evacuees``, as written to ``output`` in ORC.
+    """
     tables = Tables(spark, data_dir)
-    moves = plan_moves(tables.elements, tables.points, rise, INTENDED)
-    return write_orc(moves.select("place_id", "route", "city_id", "num_evacuees"), output or new_folder(spark, "evacuation"))
+    moves = job.plan_moves(tables.elements, tables.points, rise, INTENDED)
+    plan = moves.select("place_id", "route", "city_id", "num_evacuees")
+    return write_orc(plan, output or new_folder(spark, "evacuation"))
 
 
 def evacuation_plan_spherical_grid(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None
 ) -> DataFrame:
-    """The plan on hexagons of the sphere, whose searches cross the date line and don't distort near the poles."""
-    return write_plan(_moves_from_files(spark, data_dir, rise, SphereGrid()), output or new_folder(spark, "evacuation"))
+    """The plan on hexagons of the sphere, whose searches cross the date line and don't distort near the poles.
 
+    Cells have resolution 7, about 5 km² each, and neighbourhoods are made of cells of resolution 1.
 
-class _Stopped(Exception):
-    """The interruption of a recovery drill."""
+    Returns:
+        ``place``, ``num_evacuees`` and ``destination``, as written to ``<output>/plan`` in order of place.
+    """
+    moves = _moves_from_files(spark, data_dir, rise, SphereGrid())
+    return job.write_plan(moves, output or new_folder(spark, "evacuation"))
 
 
-def _stop(path: str) -> None:
-    raise _Stopped(path)
+def evacuation_plan_as_of(
+    spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, day: date = DEFAULT_DAY, output: str | None = None
+) -> DataFrame:
+    """The plan on the map as it stood when a UTC day began, so that an earlier plan can be explained or redone.
+
+    That map is the snapshot with every edit made before the day, however late the feed published it.
+
+    Returns:
+        ``place``, ``num_evacuees`` and ``destination``, as written to ``<output>/plan`` in order of place.
+    """
+    tables = Tables(spark, data_dir)
+    edits = tables.changes.where(f"edited_at < {utc_midnight(day)}")
+    nodes = edited_nodes(tables.elements, edits, ever=f"{is_place()} OR {IS_HARBOUR}")
+    return job.write_plan(job.plan_moves(nodes, tables.points, rise), output or new_folder(spark, "evacuation"))
 
 
 def evacuation_job_rerun(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill on one pair of folders, which must end up as after a single run at 50 metres.
 
     The job runs at 20 metres, is stopped between its two writes at 50, is restarted, and is
-    finally given a rise that it must refuse. Returns what the two folders then hold.
+    finally given a rise that it must refuse.
+
+    Returns:
+        What the two folders then hold: ``dataset`` (``plan`` or ``population``), ``place``, ``destination``,
+        ``num_evacuees``, ``old_population`` and ``new_population``, null where a dataset lacks the column.
     """
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "evacuation")
     with map_as_orc(tables) as map_path:
-        run = partial(run_evacuation, spark, map_path, tables.path("elevation_points"), output)
+        run = partial(job.run_evacuation, spark, map_path, tables.path("elevation_points"), output)
         run("20")
         with suppress(_Stopped):
             run("50", on_written=_stop)
         run("50")
         with suppress(RiseRefused):
             run(str(MAX_RISE + 1))
-    plan = spark.read.orc(f"{output}/{PLAN_FOLDER}").selectExpr("'plan' AS dataset", "place", "destination", "num_evacuees")
-    populations = spark.read.orc(f"{output}/{POPULATION_FOLDER}").selectExpr("'population' AS dataset", "*")
-    return plan.unionByName(populations, allowMissingColumns=True)
+    plan = spark.read.orc(f"{output}/{job.PLAN_FOLDER}")
+    populations = spark.read.orc(f"{output}/{job.POPULATION_FOLDER}")
+    return plan.selectExpr("'plan' AS dataset", "place", "destination", "num_evacuees").unionByName(
+        populations.selectExpr("'population' AS dataset", "*"), allowMissingColumns=True
+    )
 
 
 def evacuation_scenario_sweep(
     spark: SparkSession, data_dir: str, rises: Iterable[int] = SCENARIO_RISES, output: str | None = None
 ) -> DataFrame:
-    """The plan for a range of rises, each written to a folder of its own."""
+    """The plan for a range of rises in one run. A destination in one scenario may be evacuated in the next.
+
+    Returns:
+        ``rise``, ``place``, ``num_evacuees`` and ``destination``, as written to ``<output>/rise=<rise>``.
+        The folders of other rises stay as they are.
+    """
     tables = Tables(spark, data_dir)
     return sweep_rises(tables.elements, tables.points, output or new_folder(spark, "scenarios"), rises)
 
@@ -103,24 +154,62 @@ def evacuation_scenario_sweep(
 def regional_evacuation_runs(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None
 ) -> DataFrame:
-    """The plan of every area, from district to planet, as if the map held nothing else."""
+    """The plan of every area, from district to planet, as if the map held nothing else.
+
+    Cities and harbours outside an area don't count for it, but all elevation points do.
+
+    Returns:
+        ``area_id``, ``place``, ``num_evacuees`` and ``destination``, as written to ``<output>/area_id=<id>``.
+    """
     tables = Tables(spark, data_dir)
     return plan_regions(tables.elements, tables.points, tables.areas, output or new_folder(spark, "regions"), rise)
 
 
 def city_and_harbour_distances(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The two distances that decide, for each place of the plan, whether some of its people go to sea."""
+    """The two distances that decide, for each place of the plan, whether some of its people go to sea.
+
+    Returns:
+        ``place``, ``place_id``, ``people``, ``city_id``, ``city_distance`` and ``harbour_distance``: the
+        fewest steps from any flooded place of that name to a nearby harbour, or -1 if one of them has none.
+    """
     tables = Tables(spark, data_dir)
-    refuges = nearest_refuges(plan_sites(tables.elements, tables.points), rise)
-    return allocation.departures(refuges).select("place", "place_id", "people", "city_id", "city_distance", "harbour_distance")
+    leaving = allocation.departures(nearest_refuges(plan_sites(tables.elements, tables.points), rise))
+    return leaving.select("place", "place_id", "people", "city_id", "city_distance", "harbour_distance")
 
 
 def places_left_out_of_plan(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The places that the plan leaves out although they flood or may flood, each with its reason."""
+    """The places that the plan leaves out although they flood or may flood.
+
+    Returns:
+        ``place_id``, ``name``, ``people`` and the first ``reason`` that applies: ``no_elevation``,
+        ``unnamed``, ``no_city`` in reach, or ``same_name`` as the place that was planned for.
+    """
     tables = Tables(spark, data_dir)
     return allocation.left_out(plan_sites(tables.elements, tables.points), rise)
 
 
 def rise_argument_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the job's entry point would judge each submitted argument, and with which rise it would run."""
+    """What the job's entry point would make of each submitted argument.
+
+    Returns:
+        ``request_id``, ``status`` and ``rise``. The job runs as asked if the status is ``valid`` and at 0
+        metres if it is ``not_integer``. For ``missing``, ``padded`` and ``out_of_range`` the rise is null.
+    """
     return check_arguments(Tables(spark, data_dir).requests).select("request_id", "status", "rise").distinct()
+
+
+def _moves_from_files(spark: SparkSession, data_dir: str, rise: int, grid: Grid = FLAT) -> DataFrame:
+    """The moves from the ORC map. They build on staged rows, so a temporary copy of the map can go at once."""
+    require_rise(rise)
+    tables = Tables(spark, data_dir)
+    points = read_elevation(spark, tables.path("elevation_points"))
+    with map_as_orc(tables) as map_path:
+        return job.plan_moves(read_map(spark, map_path), points, rise, grid=grid)
+
+
+class _Stopped(Exception):
+    """The interruption of a recovery drill."""
+
+
+def _stop(path: str) -> None:
+    raise _Stopped(path)

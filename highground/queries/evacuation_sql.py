@@ -1,15 +1,16 @@
 """The evacuation plan and its variants in DuckDB SQL."""
 
-from highground.queries.terms_sql import PEOPLE, TERMS, inside, nearby, steps
+from highground.queries.terms_sql import PEOPLE, TERMS, inside, nearby, places_after, steps
 
 
-def _plan(runs: str) -> str:
+def _plan(runs: str, terms: str = TERMS, places: str = "places", nodes: str = "nodes") -> str:
     """The terms of the standard plan for each row of ``runs``: a ``run``, its ``rise`` and its box."""
-    return f"""{TERMS},
+    return f"""{terms},
     runs AS ({runs}),
-    wet AS (SELECT run, p.* FROM runs a JOIN places p ON {inside("p", "a")} WHERE cell_floor <= rise),
-    dry AS (SELECT run, p.* FROM runs a JOIN places p ON {inside("p", "a")} WHERE cell_floor > rise AND kind = 'city'),
-    ports AS (SELECT run, h.* FROM runs a JOIN harbours h ON {inside("h", "a")}),
+    held AS (SELECT run, rise, p.* FROM runs a JOIN {places} p ON {inside("p", "a")}),
+    wet AS (FROM held WHERE cell_floor <= rise),
+    dry AS (FROM held WHERE cell_floor > rise AND kind = 'city'),
+    ports AS (SELECT run, h.* FROM runs a JOIN {nodes} h ON {inside("h", "a")} WHERE tags['harbour'] = 'yes'),
     pairs AS (
         SELECT run, p.id AS place_id, p.name AS place, p.people, c.id AS city_id, c.name AS city, c.population,
                {steps("p", "c")} AS city_distance, {nearby("p", "c")} AS near
@@ -29,7 +30,8 @@ def _plan(runs: str) -> str:
         SELECT run, place, people::DOUBLE * if(sails, 0.75, 1) AS num_evacuees, city AS destination, population
         FROM leaving
         UNION ALL
-        SELECT run, place, people::DOUBLE * 0.25, 'Waterworld', if(population IS NULL, NULL, 0) FROM leaving WHERE sails),
+        SELECT run, place, people::DOUBLE * 0.25, 'Waterworld', if(population IS NULL, NULL, 0)
+        FROM leaving WHERE sails),
     populations AS (
         SELECT destination, avg(population) AS old_population, avg(population) + sum(num_evacuees) AS new_population
         FROM moves GROUP BY destination)"""
@@ -46,6 +48,10 @@ DESTINATION_POPULATION_CHANGE = f"{_plan(_planet_at(10))} SELECT * FROM populati
 
 TOTAL_EVACUEES = f"{_plan(_planet_at(10))} SELECT sum(people)::DOUBLE AS total_evacuees FROM survivors"
 
+_BY_MIDYEAR = places_after("(FROM element_changes WHERE edited_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')")
+EVACUATION_PLAN_AS_OF = f"""{_plan(_planet_at(10), f"{TERMS}, {_BY_MIDYEAR}", "edited_places", "edited_nodes")}
+SELECT place, num_evacuees, destination FROM moves"""
+
 EVACUATION_JOB_RERUN = f"""{_plan(_planet_at(50))}
 SELECT 'plan' AS dataset, place, destination, num_evacuees FROM moves
 UNION ALL BY NAME

@@ -1,9 +1,13 @@
-"""What a rise floods, and the load that its evacuation puts on cities, harbours and roads."""
+"""What a rise floods, and the load that its evacuation puts on cities, harbours and roads.
+
+These reports count every place, named or not. Its *closest city* is the nearest safe one within 1000 steps.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from highground.functions.rise import is_wet
 from highground.operators import elements, exposure
 from highground.operators.flooding import is_flooded, is_safe_city, place_floors, plan_sites, with_floors
 from highground.operators.grids import FLAT
@@ -13,14 +17,24 @@ from highground.sources.readers import Tables
 
 
 def flooded_places(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The places that go under, with the people who must leave. Higher points can't matter and aren't read."""
+    """The places that go under, with the people who must leave.
+
+    Points above the risen sea can't change that, so they aren't read.
+
+    Returns:
+        ``place_id``, ``name``, ``num_evacuees``, which is null for an unreadable population, and ``cell_floor``.
+    """
     tables = Tables(spark, data_dir)
-    flooded = place_floors(tables.elements, tables.points.where(f"elevation <= {rise}")).where(is_flooded(rise))
+    flooded = place_floors(tables.elements, tables.points.where(is_wet(rise, "elevation"))).where(is_flooded(rise))
     return flooded.selectExpr("node_id AS place_id", "name", "people AS num_evacuees", "cell_floor")
 
 
 def safe_cities(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The cities that stay above the water and can receive evacuees."""
+    """The cities that stay above the water and can receive evacuees. A city without a floor isn't among them.
+
+    Returns:
+        ``city_id``, its name as ``destination``, ``safe_population`` with any fraction, and ``cell_floor``.
+    """
     tables = Tables(spark, data_dir)
     cities = elements.places_and_harbours(tables.elements).where("kind = 'city'")
     safe = with_floors(cities, tables.points).where(is_safe_city(rise))
@@ -28,44 +42,102 @@ def safe_cities(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) ->
 
 
 def flood_exposure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every allowed rise: the flooded places, their people and the cities left to receive them."""
+    """For every allowed rise: the flooded places, their people and the cities left to receive them.
+
+    Returns:
+        ``rise`` from 0 to 8848, ``flooded_places``, ``flooded_people`` and ``safe_cities``.
+    """
     tables = Tables(spark, data_dir)
     return exposure.exposure_curve(place_floors(tables.elements, tables.points))
 
 
+def flood_exposure_by_month(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+    """How map edits move the number of flooded places and people, to tell when a plan is due again.
+
+    Returns:
+        For each UTC ``month`` with an edit of a node that ever is a place: the ``flooded_places`` and
+        ``flooded_people`` at its end, and the places that it ``added`` to and ``removed`` from them.
+    """
+    tables = Tables(spark, data_dir)
+    return exposure.monthly_exposure(tables.elements, tables.changes, tables.points, rise)
+
+
 def area_flood_exposure(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Flooded places and people for every area, by kind of place and in total."""
+    """Flooded places and people for every area, by kind of place and in total.
+
+    Returns:
+        ``area_id``, ``kind``, ``places``, ``flooded_places`` and ``flooded_people``. Every area, even an empty
+        one, has a row of kind ``all``.
+    """
     tables = Tables(spark, data_dir)
     return exposure.area_exposure(place_floors(tables.elements, tables.points), tables.areas, rise)
 
 
+def area_land_loss(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+    """How many square kilometres of land each area loses, and how deep the water stands on them.
+
+    A cell counts with its true size, shared out by its measured points, so dense sampling adds no weight.
+    It belongs to the areas that hold its centre.
+
+    Returns:
+        For each ``area_id`` with land: ``land_km2``, ``flooded_km2`` and the latter's ``mean_depth`` in metres.
+    """
+    tables = Tables(spark, data_dir)
+    return exposure.land_loss(tables.points, tables.areas, rise)
+
+
 def partial_flood_exposure(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Affected people by the share of each place's cell that goes under, instead of all or nothing."""
+    """Affected people by the share of each place's cell that goes under, instead of all or nothing.
+
+    Returns:
+        ``place_id``, the measured ``land_points`` of its cell, their ``flooded_share``, and that share of the
+        place's people as ``affected_people``. The last two are null without land points.
+    """
     tables = Tables(spark, data_dir)
     return exposure.partial_exposure(elements.places(tables.elements), tables.points, rise)
 
 
 def neighbourhood_shelter_balance(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Each coarse cell's evacuees against the safe cities and harbours around it."""
+    """Each coarse cell's evacuees against the safe cities and harbours in its ring of seven.
+
+    Returns:
+        ``coarse_q`` and ``coarse_r``, the cell's own ``flooded_places`` and ``evacuees``, and the ring's
+        ``safe_cities``, their ``residents`` and its ``harbours``.
+    """
     tables = Tables(spark, data_dir)
     sites = FLAT.with_coarse(with_floors(elements.places_and_harbours(tables.elements), tables.points))
     return exposure.neighbourhood_balance(sites, rise)
 
 
 def most_burdened_cities(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, top: int = 100) -> DataFrame:
-    """The safe cities that would receive the most evacuees for their own size."""
+    """The safe cities that would receive the most evacuees for their own size, if all went to their closest city.
+
+    Returns:
+        The ``top`` cities by ``burden``, which is ``arrivals`` over ``residents``, with ``position`` and ``city_id``.
+    """
     tables = Tables(spark, data_dir)
     return exposure.burdened_cities(plan_sites(tables.elements, tables.points), rise, top)
 
 
 def harbour_load(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """How many evacuees would embark at each harbour."""
+    """How many evacuees would embark at each harbour.
+
+    A flooded place sends a quarter of its people to its nearest nearby harbour, unless a safe city is nearer.
+
+    Returns:
+        For every ``harbour_id``, used or not: the ``places`` that use it and their ``passengers``.
+    """
     tables = Tables(spark, data_dir)
     return exposure.harbour_loads(plan_sites(tables.elements, tables.points), rise)
 
 
 def evacuation_flows(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The evacuation as flows between coarse cells, with travel distances, for transport planning."""
+    """The way of all evacuees to their closest cities, summed between coarse cells for transport planning.
+
+    Returns:
+        ``from_q``, ``from_r``, ``to_q`` and ``to_r``, with ``places``, ``evacuees``, their ``mean_steps`` for
+        each person and the ``max_steps`` of any.
+    """
     tables = Tables(spark, data_dir)
     return exposure.coarse_flows(plan_sites(tables.elements, tables.points), rise)
 
@@ -73,12 +145,23 @@ def evacuation_flows(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RIS
 def destination_shift_between_rises(
     spark: SparkSession, data_dir: str, lower: int = DEFAULT_RISE, higher: int = 2 * DEFAULT_RISE
 ) -> DataFrame:
-    """Which places newly flood, and whose destination goes under, when the rise grows."""
+    """Which places newly flood, and whose closest city goes under, when the rise grows.
+
+    Returns:
+        For each ``place_id`` flooded at the higher rise: its closest city at each, by default ``city_at_10``
+        and ``city_at_20``, and a ``status`` of ``newly_flooded``, ``stranded``, ``same`` or ``redirected``.
+    """
     tables = Tables(spark, data_dir)
     return exposure.destination_shifts(plan_sites(tables.elements, tables.points), lower, higher)
 
 
 def flooded_roads(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """How much of each road goes under and is lost for the evacuation."""
+    """How much of each road goes under and is lost for the evacuation.
+
+    A segment joins two consecutive located nodes of a ``highway`` and floods if either does.
+
+    Returns:
+        For each ``way_id`` with one: ``segments`` and ``length_km`` in all, ``flooded_segments`` and ``flooded_km``.
+    """
     tables = Tables(spark, data_dir)
     return road_flooding(tables.elements, tables.points, rise)

@@ -1,6 +1,17 @@
 """What a rise floods, and the load of its evacuation, in DuckDB SQL."""
 
-from highground.queries.terms_sql import LAND, TERMS, closest_cities, inside, kilometres, nearby, steps
+from highground.queries.terms_sql import (
+    LAND,
+    TERMS,
+    VERSIONS,
+    closest_cities,
+    inside,
+    kilometres,
+    located,
+    nearby,
+    places_of,
+    steps,
+)
 
 FLOODED_PLACES = f"{TERMS} SELECT id AS place_id, name, people AS num_evacuees, cell_floor FROM flooded"
 
@@ -12,6 +23,37 @@ SELECT rise::INT AS rise, count(*) FILTER (cell_floor <= rise) AS flooded_places
        count(*) FILTER (kind = 'city' AND cell_floor > rise) AS safe_cities
 FROM range(8849) AS rises(rise) LEFT JOIN places ON true GROUP BY rise"""
 
+FLOOD_EXPOSURE_BY_MONTH = f"""{TERMS}, {VERSIONS},
+dated AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(edited_at)))::DATE AS made
+    FROM (FROM versions WHERE from_snapshot
+          UNION ALL BY NAME SELECT *, change_kind = 'delete' AS deleted FROM element_changes)
+    WHERE type = 'node'),
+ever AS (
+    SELECT id FROM dated WHERE NOT deleted AND tags['place'] IN ('city', 'town', 'village', 'halmet')
+      AND tags['population'] IS NOT NULL AND tags['harbour'] IS NULL),
+months AS (SELECT DISTINCT made AS month FROM dated WHERE from_snapshot IS NULL AND id IN (FROM ever)),
+maps AS (
+    SELECT * FROM (SELECT month, unnest([false, true]) AS at_end FROM months)
+    JOIN dated ON from_snapshot OR made < month OR (at_end AND made = month)
+    QUALIFY row_number() OVER (PARTITION BY month, at_end, id ORDER BY version DESC, from_snapshot NULLS LAST) = 1),
+wet AS (
+    SELECT month, id, bool_or(at_end) AS at_end, bool_or(NOT at_end) AS at_start, min(people) FILTER (at_end) AS people
+    FROM ({places_of(f"({located('maps')})")}) WHERE NOT deleted AND cell_floor <= 10 GROUP BY month, id)
+SELECT month, count(*) FILTER (at_end) AS flooded_places, coalesce(sum(people), 0)::BIGINT AS flooded_people,
+       count(*) FILTER (NOT at_start) AS added, count(*) FILTER (NOT at_end) AS removed
+FROM months LEFT JOIN wet USING (month) GROUP BY month"""
+
+AREA_LAND_LOSS = f"""{TERMS},
+patches AS (
+    SELECT surface, elevation, 0.0165::DOUBLE * r AS lat, sqrt(3) * 0.011 * (q + r / 2) AS lon,
+           radians(6371 * 0.0165) * radians(6371 * sqrt(3) * 0.011) * cos(radians(0.0165::DOUBLE * r))
+               / count(*) OVER (PARTITION BY q, r) AS km2
+    FROM points WHERE elevation <> -9999)
+SELECT area_id, sum(km2) AS land_km2, coalesce(sum(km2) FILTER (elevation <= 10), 0) AS flooded_km2,
+       sum(km2 * (10 - elevation)) FILTER (elevation <= 10) / flooded_km2 AS mean_depth
+FROM map_areas a JOIN patches p ON {inside("p", "a")} WHERE surface = 'land' GROUP BY area_id"""
+
 AREA_FLOOD_EXPOSURE = f"""{TERMS}
 SELECT area_id, if(grouping(p.kind) = 1, 'all', p.kind) AS kind, count(id) AS places,
        count(*) FILTER (cell_floor <= 10) AS flooded_places,
@@ -29,7 +71,8 @@ SELECT cq AS coarse_q, cr AS coarse_r, flooded_places, evacuees,
        (SELECT count(*) FROM safe c WHERE {nearby("f", "c")}) AS safe_cities,
        (SELECT coalesce(sum(people), 0)::BIGINT FROM safe c WHERE {nearby("f", "c")}) AS residents,
        (SELECT count(*) FROM harbours h WHERE {nearby("f", "h")}) AS harbours
-FROM (SELECT cq, cr, count(*) AS flooded_places, coalesce(sum(people), 0)::BIGINT AS evacuees FROM flooded GROUP BY ALL) f"""
+FROM (SELECT cq, cr, count(*) AS flooded_places, coalesce(sum(people), 0)::BIGINT AS evacuees
+      FROM flooded GROUP BY ALL) f"""
 
 MOST_BURDENED_CITIES = f"""{TERMS}
 SELECT row_number() OVER (ORDER BY sum(people) / residents DESC, city_id)::INT AS position,
@@ -45,7 +88,8 @@ SELECT id AS harbour_id, count(distance) AS places, coalesce(sum(people), 0)::DO
 FROM harbours LEFT JOIN embarking USING (id) GROUP BY id"""
 
 EVACUATION_FLOWS = f"""{TERMS}
-SELECT cq AS from_q, cr AS from_r, city_cq AS to_q, city_cr AS to_r, count(*) AS places, sum(people)::BIGINT AS evacuees,
+SELECT cq AS from_q, cr AS from_r, city_cq AS to_q, city_cr AS to_r,
+       count(*) AS places, sum(people)::BIGINT AS evacuees,
        sum(people::DOUBLE * distance) / sum(people) AS mean_steps, max(distance) AS max_steps
 FROM ({closest_cities()}) WHERE people > 0 AND city_id IS NOT NULL GROUP BY ALL"""
 

@@ -13,59 +13,105 @@ from highground.sources.readers import Tables, read_elevation, read_map
 from highground.sources.workspace import new_folder
 
 
-def _on_both_grids(nodes: DataFrame, id_name: str) -> DataFrame:
-    return FLAT.with_coarse(FLAT.with_cell(nodes)).selectExpr(
-        f"node_id AS {id_name}", *hexgrid.coordinates("cell"), *hexgrid.coordinates("coarse")
-    )
-
-
 def node_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every located node with its fine and its coarse cell."""
+    """Every located node on the fine and on the coarse grid.
+
+    Returns:
+        ``node_id``, ``cell_q``, ``cell_r``, ``coarse_q`` and ``coarse_r``.
+    """
     return _on_both_grids(elements.located_nodes(Tables(spark, data_dir).elements), "node_id")
 
 
 def node_tag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four tags that a plan reads, as columns, for each node that has any."""
+    """The four tags that a plan reads, as columns, for each node that has any, located or not.
+
+    Returns:
+        ``node_id``, ``lat``, ``lon`` and the unchanged texts ``name``, ``place``, ``population`` and ``harbour``.
+    """
     return elements.tag_columns(Tables(spark, data_dir).elements)
 
 
 def populated_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inhabited places, with their population as a number."""
+    """The inhabited places, with their population as a number.
+
+    Returns:
+        ``place_id``, ``name``, ``kind``, ``people``, which is null for an unreadable tag, ``lat`` and ``lon``.
+    """
     places = elements.places(Tables(spark, data_dir).elements)
     return places.selectExpr("node_id AS place_id", "name", "kind", "people", "lat", "lon")
 
 
 def harbour_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The harbours with their fine and coarse cells."""
+    """The nodes tagged ``harbour=yes``, whatever else they are, on both grids.
+
+    Returns:
+        ``harbour_id``, ``cell_q``, ``cell_r``, ``coarse_q`` and ``coarse_r``.
+    """
     return _on_both_grids(elements.harbours(Tables(spark, data_dir).elements), "harbour_id")
 
 
 def tag_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of all tags, to see which keys and values a filter would keep or miss."""
+    """A profile of all tags, to see which keys and values a filter would keep or miss.
+
+    Returns:
+        For each ``element_type`` and ``tag_key``: its ``elements`` and ``distinct_values``, and the commonest
+        value as ``top_value`` with its ``top_count``. Of equally common values the smallest is named.
+    """
     return elements.tag_usage(Tables(spark, data_dir).elements)
 
 
 def population_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Head counts recovered from free-text populations that the plan loses or misreads."""
+    """Head counts recovered from free-text populations that the plan loses or misreads.
+
+    The first figure counts, with separators between thousands understood and hedges dropped:
+    ``ca. 1 200 (2020)`` is 1200, ``12.345`` is 12345 and ``200-300`` is 200.
+
+    Returns:
+        ``place_id``, ``population_text``, ``people`` as the plan reads it, and ``repaired``.
+    """
     return elements.repaired_populations(Tables(spark, data_dir).elements)
 
 
 def duplicate_place_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settlements that were mapped twice, as opposed to distant places that share a name."""
+    """Settlements that were mapped twice, as opposed to distant places that share a name.
+
+    Twins are at most two steps apart, and their names differ in case, padding or Unicode form only.
+
+    Returns:
+        For each pair: the smaller id as ``place_id``, the larger as ``twin_id``, and their ``distance``.
+    """
     return twin_places(elements.places(Tables(spark, data_dir).elements))
 
 
 def input_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check both raw inputs, set aside the rows that a plan would lose or misread, and count them."""
+    """Check both raw inputs and set aside the rows that a plan would lose or misread.
+
+    Good rows go to ``<output>/clean``. Those without a position, a measured elevation or a readable
+    population go to ``<output>/quarantine``. An input with missing or mistyped columns is refused.
+
+    Returns:
+        The ``row_count`` of each ``source_table`` and ``verdict``; together they count every input row.
+    """
     tables = Tables(spark, data_dir)
+    map_format = tables.map_format
     return screen_inputs(
-        read_map(spark, tables.path("map_elements"), "parquet"),
+        read_map(spark, tables.path("map_elements", map_format), map_format),
         read_elevation(spark, tables.path("elevation_points")),
         output or new_folder(spark, "screened"),
     )
 
 
 def area_extract_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cut the map into an ORC extract for each area, and count what each received."""
+    """Cut the map into an ORC extract for each area: its nodes and the ways that touch them, unchanged.
+
+    Returns:
+        For every ``area_id``, the ``nodes`` and ``ways`` read back from ``<output>/area_id=<id>``.
+    """
     tables = Tables(spark, data_dir)
     return export_extracts(tables.elements, tables.areas, output or new_folder(spark, "extracts"))
+
+
+def _on_both_grids(nodes: DataFrame, id_name: str) -> DataFrame:
+    return FLAT.with_coarse(FLAT.with_cell(nodes)).selectExpr(
+        f"node_id AS {id_name}", *hexgrid.coordinates("cell"), *hexgrid.coordinates("coarse")
+    )

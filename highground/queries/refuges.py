@@ -1,72 +1,110 @@
-"""The nearest refuge of each flooded place, by several measures."""
+"""The nearest refuge of each flooded place, by several measures. Of equally near nodes the smallest id wins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highground.functions.sql import one_of
 from highground.operators import elements, refuges
 from highground.operators.allocation import NO_HARBOUR
 from highground.operators.flooding import cell_floors, plan_sites, with_floors
 from highground.rules import DEFAULT_RISE
 from highground.sources.readers import Tables
 
-# Values of the amenity tag that an evacuation depends on.
-FACILITIES = ("hospital", "clinic", "school", "shelter", "fire_station", "police")
 
+def nearest_safe_city(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+    """The city that the plan's rules pick for each flooded place.
 
-def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return plan_sites(tables.elements, tables.points)
-
+    That is the nearest nearby safe city, even if another is closer. Where none is nearby, or a nearby
+    one has no name, the search falls back on all safe cities within 1000 steps.
 
-def nearest_safe_city(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The nearest safe city in each flooded place's neighbourhood, or beyond it where that fails."""
+    Returns:
+        ``place_id``, ``city_id`` and ``city_distance``, both null without a city, and ``fallback``.
+    """
     found = refuges.nearest_refuges(_sites(spark, data_dir), rise, [refuges.CITY])
     return found.selectExpr("place_id", "refuge_id AS city_id", "distance AS city_distance", "fallback")
 
 
 def nearest_harbour(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The nearest harbour in each flooded place's neighbourhood; the distance is -1 without one."""
-    found = refuges.nearest_refuges(_sites(spark, data_dir), rise, [refuges.HARBOUR])
-    return found.selectExpr("place_id", "refuge_id AS harbour_id", f"coalesce(distance, {NO_HARBOUR}) AS harbour_distance")
+    """The nearest nearby harbour of each flooded place, whatever the harbour's own floor.
+
+    Returns:
+        ``place_id``, ``harbour_id`` and ``harbour_distance``; null and -1 if no harbour is nearby.
+    """
+    return refuges.nearest_refuges(_sites(spark, data_dir), rise, [refuges.HARBOUR]).selectExpr(
+        "place_id", "refuge_id AS harbour_id", f"coalesce(distance, {NO_HARBOUR}) AS harbour_distance"
+    )
 
 
 def nearest_city_anywhere(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The nearest of all safe cities, and the steps that keeping to the neighbourhood would add."""
+    """The nearest of all safe cities, however far, and what keeping to the neighbourhood would cost.
+
+    Returns:
+        ``place_id``, ``city_id``, ``city_distance`` and the ``extra_steps`` to the nearest nearby city, if any.
+    """
     return refuges.neighbourhood_detours(_sites(spark, data_dir), rise)
 
 
 def three_nearest_safe_cities(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """A first, second and third choice of safe city for every flooded place."""
+    """A first, second and third choice of safe city for every flooded place, as far as 1000 steps allow.
+
+    Returns:
+        ``place_id``, ``choice`` from 1, ``city_id`` and ``city_distance``.
+    """
     found = refuges.closest_cities(_sites(spark, data_dir), rise, k=3).where("city_id IS NOT NULL")
     return found.selectExpr("place_id", "rank AS choice", "city_id", "distance AS city_distance")
 
 
 def approx_nearest_safe_city(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """A safe city at most a quarter further than the nearest, for quick planet-wide what-if runs."""
+    """A safe city at most a quarter further than the nearest, for quick planet-wide what-if runs.
+
+    Returns:
+        ``place_id``, ``city_id`` and the true ``city_distance`` to that city; null only if no city is safe.
+    """
     found = refuges.closest_cities(_sites(spark, data_dir), rise, within=None, tolerance=0.25)
     return found.selectExpr("place_id", "city_id", "distance AS city_distance")
 
 
 def nearest_city_great_circle(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The nearest safe city in true kilometres, also across the date line and at high latitudes."""
+    """The nearest safe city in true kilometres, also across the date line and at high latitudes.
+
+    Returns:
+        ``place_id``, ``city_id`` and ``distance_km`` between the two nodes' own positions.
+    """
     return refuges.cities_by_great_circle(_sites(spark, data_dir), rise)
 
 
 def expanding_ring_search(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The nearest safe city in the smallest neighbourhood, ring by ring, that holds one."""
+    """The nearest safe city in the smallest neighbourhood, widened ring by ring, that holds one.
+
+    Returns:
+        ``place_id``, the neighbourhood's radius in coarse cells as ``ring``, ``city_id`` and ``city_distance``.
+    """
     return refuges.cities_by_expanding_ring(_sites(spark, data_dir), rise)
 
 
 def nearest_high_ground(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The closest dry cell of each flooded place, for escape before any relocation."""
+    """The closest dry cell of each flooded place, inhabited or not, for escape before any relocation.
+
+    Of equally near cells the highest is taken. The search ends at 1000 steps.
+
+    Returns:
+        ``place_id``, the cell as ``dry_q`` and ``dry_r``, its ``dry_floor`` and its ``distance``.
+    """
     tables = Tables(spark, data_dir)
     return refuges.high_ground(elements.places(tables.elements), cell_floors(tables.points), rise)
 
 
 def flooded_facilities(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The hospitals, schools and emergency services that go under, each with the nearest dry one of its kind."""
+    """The hospitals, schools and emergency services that go under, each with the nearest dry one of its kind.
+
+    Returns:
+        ``facility_id``, ``amenity``, ``cell_floor``, and ``replacement_id`` with its ``distance``, which are
+        null if there is none within 1000 steps.
+    """
     tables = Tables(spark, data_dir)
-    facilities = elements.located_nodes(tables.elements, one_of("tags['amenity']", FACILITIES), "tags['amenity'] AS amenity")
-    return refuges.facility_replacements(with_floors(facilities, tables.points), rise)
+    return refuges.facility_replacements(with_floors(elements.facilities(tables.elements), tables.points), rise)
+
+
+def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return plan_sites(tables.elements, tables.points)

@@ -4,12 +4,14 @@ from highground.queries.terms_sql import TERMS, kilometres, nearby, steps
 
 _PAIRS = f"""{TERMS},
 pairs AS (
-    SELECT p.id AS place_id, c.id AS city_id, c.name AS city, {steps("p", "c")} AS distance, {steps("p", "c", "c")} AS ring
+    SELECT p.id AS place_id, c.id AS city_id, c.name AS city,
+           {steps("p", "c")} AS distance, {steps("p", "c", "c")} AS ring
     FROM flooded p LEFT JOIN safe c ON true)"""
 
 NEAREST_SAFE_CITY = f"""{_PAIRS},
 checked AS (
-    SELECT *, NOT coalesce(bool_and(city IS NOT NULL) FILTER (ring <= 1) OVER (PARTITION BY place_id), false) AS fallback
+    SELECT *,
+           bool_and(city IS NOT NULL) FILTER (ring <= 1) OVER (PARTITION BY place_id) IS NOT TRUE AS fallback
     FROM pairs)
 SELECT place_id,
        first(city_id ORDER BY distance, city_id) FILTER (if(fallback, distance <= 1000, ring <= 1)) AS city_id,

@@ -1,4 +1,4 @@
-"""Relocation when room, shelters and staging hubs are limited."""
+"""Relocation when room, shelters and staging hubs are limited. Only places and cities with people take part."""
 
 from __future__ import annotations
 
@@ -13,26 +13,51 @@ from highground.rules import DEFAULT_RISE
 from highground.sources.readers import Tables
 
 
-def _places(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return place_floors(tables.elements, tables.points)
+def capacity_limited_relocation(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+    """Evacuees by city when none takes more than its own population and the overflow moves on.
 
+    In waves, places apply to the nearest city within 25 steps that has room, which admits the nearest first.
 
-def capacity_limited_relocation(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Evacuees by city when none takes more than its own population and the overflow moves on."""
+    Returns:
+        ``place_id``, ``city_id`` and ``evacuees``. Those whom no city admits have a null city.
+    """
     return relocate_within_capacity(relocation_parties(_places(spark, data_dir), rise))
 
 
 def least_travel_relocation(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Evacuees shared among cities of limited room, housing nearly all who can be with little travel."""
+    """Evacuees shared among cities of limited room, housing nearly all who can be with little travel.
+
+    Nobody goes further than 25 steps, and no city takes more than its own population. At least 96 % of
+    those who can be housed are, with at most 1.1 times the least travel that housing them all takes.
+
+    Returns:
+        For each pair that is used: ``place_id``, ``city_id``, ``distance`` and ``evacuees``.
+    """
     return relocate_with_least_travel(relocation_parties(_places(spark, data_dir), rise))
 
 
-def shelter_site_selection(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, shelters: int = 20) -> DataFrame:
-    """Dry places chosen as emergency shelters, each covering the most evacuees not yet covered."""
+def shelter_site_selection(
+    spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, shelters: int = 20
+) -> DataFrame:
+    """Dry places chosen one by one as emergency shelters, each covering the most evacuees not yet covered.
+
+    A shelter covers the flooded places within 10 steps. Picking ends early when no site adds anyone.
+
+    Returns:
+        ``pick`` from 1, ``site_id``, and the ``new_places`` and ``new_people`` that it covers.
+    """
     return select_shelters(_places(spark, data_dir), rise, shelters)
 
 
 def evacuation_hub_clusters(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, hubs: int = 20) -> DataFrame:
-    """The flooded places clustered around staging hubs, weighted by their people."""
+    """The flooded places clustered around staging hubs by k-means in flat degrees, weighted by their people.
+
+    Returns:
+        ``place_id`` with its nearest ``hub``, numbered from 1, and that hub's ``hub_lat`` and ``hub_lon``.
+    """
     return cluster_hubs(_places(spark, data_dir), rise, hubs)
+
+
+def _places(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return place_floors(tables.elements, tables.points)

@@ -1,4 +1,8 @@
-"""The streaming jobs, each fed a stored table in several batches with a stop and a restart between."""
+"""The streaming jobs, each fed a stored table in several batches with a stop and a restart between.
+
+No row is too late to count, and the results depend neither on the order of arrival nor on restarts.
+To run a job on a live folder instead, see ``highground stream``.
+"""
 
 from __future__ import annotations
 
@@ -16,41 +20,68 @@ from highground.streaming.requests import RiseRequestStream
 
 
 def stream_cell_lowest_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's lowest elevation, kept current while elevation files arrive."""
+    """Each cell's lowest elevation, kept current while elevation files arrive.
+
+    Returns:
+        ``cell_q``, ``cell_r``, ``cell_floor``, its ``points`` with repeats, and their ``last_delivered_at``.
+    """
     job = CellFloorStream(spark, new_folder(spark, "cell-floors"))
     return replay(job, Tables(spark, data_dir).points, "delivered_at")
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """One alert for each place, raised as soon as arriving points show that it floods."""
+    """One alert for each place, raised as soon as an arriving point shows that it floods.
+
+    Returns:
+        ``place_id``, ``people``, and the earliest such point's ``first_seen_at`` and ``first_elevation``.
+    """
     tables = Tables(spark, data_dir)
     job = FloodAlertStream(elements.places(tables.elements), rise, new_folder(spark, "flood-alerts"))
     return replay(job, tables.points, "delivered_at")
 
 
 def stream_current_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inhabited places, kept current from the edit feed."""
+    """The inhabited places, kept current from the edit feed. Each node's highest version wins.
+
+    Returns:
+        ``place_id``, ``version``, ``name``, ``kind``, ``people``, ``lat`` and ``lon``.
+    """
     tables = Tables(spark, data_dir)
     job = CurrentPlacesStream(tables.elements, new_folder(spark, "current-places"))
     return replay(job, tables.changes, "published_at")
 
 
 def stream_flood_zone_edits(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """Map edits on flooded ground in sliding weekly windows, to see where a plan is going stale."""
+    """Node edits on flooded ground in sliding weekly windows, to see where a plan is going stale.
+
+    Returns:
+        For each UTC midnight as ``window_start``, ``coarse_q`` and ``coarse_r``: the ``edits`` of the seven
+        days from then, and the ``place_edits`` among them that have a place tag.
+    """
     tables = Tables(spark, data_dir)
     job = FloodZoneEditStream(tables.points, rise, new_folder(spark, "flood-zone-edits"))
     return replay(job, tables.changes, "published_at")
 
 
 def stream_rise_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planners' requests answered with the places and people flooded in their area at their rise."""
+    """Planners' requests answered, each once, with what floods in their area at their rise.
+
+    Requests with an unknown area or a rise that isn't valid go to a quarantine folder instead.
+
+    Returns:
+        ``request_id``, ``area_id``, ``rise``, ``flooded_places`` and ``flooded_people``.
+    """
     tables = Tables(spark, data_dir)
     job = RiseRequestStream(place_floors(tables.elements, tables.points), tables.areas, new_folder(spark, "requests"))
     return replay(job, tables.requests, "requested_at")
 
 
 def stream_population_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits that change a population fivefold or more, flagged before they distort evacuee counts."""
+    """Edits that change a population fivefold or more, flagged once each before they distort evacuee counts.
+
+    Returns:
+        ``node_id``, ``version``, ``edited_at``, the ``old_people`` of the version before, and ``new_people``.
+    """
     tables = Tables(spark, data_dir)
     job = PopulationJumpStream(tables.elements, new_folder(spark, "population-jumps"))
     return replay(job, tables.changes, "published_at")

@@ -3,7 +3,8 @@
 from highground.queries.terms_sql import EDITED_PLACES, PEOPLE, TERMS, VERSIONS, inside, located
 
 STREAM_CELL_LOWEST_ELEVATION = f"""{TERMS}
-SELECT q AS cell_q, r AS cell_r, min(elevation) AS cell_floor, count(*) AS points, max(delivered_at) AS last_delivered_at
+SELECT q AS cell_q, r AS cell_r, min(elevation) AS cell_floor,
+       count(*) AS points, max(delivered_at) AS last_delivered_at
 FROM points GROUP BY q, r"""
 
 STREAM_FLOOD_ALERTS = f"""{TERMS}
@@ -18,8 +19,8 @@ STREAM_FLOOD_ZONE_EDITS = f"""{TERMS},
 edits AS (
     SELECT DISTINCT ON (id, version) * FROM ({located("element_changes")}) JOIN floors USING (q, r)
     WHERE type = 'node' AND change_kind <> 'delete' AND cell_floor <= 10)
-SELECT to_timestamp((floor(epoch(edited_at) / 86400) - days_back) * 86400) AS window_start, cq AS coarse_q, cr AS coarse_r,
-       count(*) AS edits, count(tags['place']) AS place_edits
+SELECT to_timestamp((floor(epoch(edited_at) / 86400) - days_back) * 86400) AS window_start,
+       cq AS coarse_q, cr AS coarse_r, count(*) AS edits, count(tags['place']) AS place_edits
 FROM (SELECT *, unnest(range(7)) AS days_back FROM edits) GROUP BY ALL"""
 
 STREAM_RISE_REQUEST_ANSWERS = f"""{TERMS},
@@ -33,7 +34,9 @@ SELECT request_id, area_id, rise, count(*) FILTER (cell_floor <= rise) AS floode
 FROM requests LEFT JOIN held USING (area_id) GROUP BY request_id, area_id, rise"""
 
 STREAM_POPULATION_JUMPS = f"""WITH {VERSIONS},
-counts AS (SELECT id, version, edited_at, from_snapshot, {PEOPLE} AS people FROM versions WHERE type = 'node' AND NOT deleted)
+counts AS (
+    SELECT id, version, edited_at, from_snapshot, {PEOPLE} AS people
+    FROM versions WHERE type = 'node' AND NOT deleted)
 SELECT b.id AS node_id, b.version, b.edited_at, a.people AS old_people, b.people AS new_people
 FROM counts a JOIN counts b ON a.id = b.id AND b.version - 1 = a.version
 WHERE NOT b.from_snapshot AND a.people > 0 AND b.people > 0

@@ -43,7 +43,8 @@ def kilometres(a: str, b: str) -> str:
 
 def inside(row: str, area: str) -> str:
     """Whether a row lies in an area's box."""
-    return " AND ".join(f"{row}.{axis} >= {area}.min_{axis} AND {row}.{axis} < {area}.max_{axis}" for axis in ("lat", "lon"))
+    return f"""{row}.lat >= {area}.min_lat AND {row}.lat < {area}.max_lat
+        AND {row}.lon >= {area}.min_lon AND {row}.lon < {area}.max_lon"""
 
 
 _POPULATION = "trim(tags['population'], ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
@@ -84,17 +85,28 @@ places AS ({places_of("nodes")}),
 harbours AS (FROM nodes WHERE tags['harbour'] = 'yes'),
 flooded AS (FROM places WHERE cell_floor <= 10),
 safe AS (FROM places WHERE kind = 'city' AND cell_floor > 10),
-adjacency AS (SELECT q, r, q + unnest([1, -1, 0, 0, 1, -1]) AS next_q, r + unnest([0, 0, 1, -1, -1, 1]) AS next_r FROM floors)"""
-
-VERSIONS = """
-versions AS (
-    SELECT DISTINCT ON (type, id, version) * FROM (
-        SELECT *, true AS from_snapshot, false AS deleted FROM map_elements
-        UNION ALL BY NAME
-        SELECT *, false AS from_snapshot, change_kind = 'delete' AS deleted FROM element_changes)
-    ORDER BY from_snapshot DESC),
-edited_map AS (FROM (SELECT DISTINCT ON (type, id) * FROM versions ORDER BY version DESC) WHERE NOT deleted)"""
-
-EDITED_PLACES = f"""{VERSIONS},
-edited_nodes AS (FROM ({located("edited_map")}) WHERE type = 'node'),
-edited_places AS ({places_of("edited_nodes")})"""
+adjacency AS (
+    SELECT q, r, q + unnest([1, -1, 0, 0, 1, -1]) AS next_q, r + unnest([0, 0, 1, -1, -1, 1]) AS next_r FROM floors)"""
+
+
+def versions_with(changes: str) -> str:
+    """``versions`` of all elements, and the ``edited_map`` that the given changes leave."""
+    return f"""
+    versions AS (
+        SELECT DISTINCT ON (type, id, version) * FROM (
+            SELECT *, true AS from_snapshot, false AS deleted FROM map_elements
+            UNION ALL BY NAME
+            SELECT *, false AS from_snapshot, change_kind = 'delete' AS deleted FROM {changes})
+        ORDER BY from_snapshot DESC),
+    edited_map AS (FROM (SELECT DISTINCT ON (type, id) * FROM versions ORDER BY version DESC) WHERE NOT deleted)"""
+
+
+def places_after(changes: str) -> str:
+    """The ``edited_nodes`` and ``edited_places`` that the given changes leave."""
+    return f"""{versions_with(changes)},
+    edited_nodes AS (FROM ({located("edited_map")}) WHERE type = 'node'),
+    edited_places AS ({places_of("edited_nodes")})"""
+
+
+VERSIONS = versions_with("element_changes")
+EDITED_PLACES = places_after("element_changes")

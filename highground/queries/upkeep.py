@@ -1,4 +1,4 @@
-"""Stored tables brought up to date by a year of edits and deliveries."""
+"""Stored tables brought up to date by edits and deliveries. Run again on the same ``output``, they carry on."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from highground.operators.flooding import with_floors
 from highground.operators.grids import FLAT
 from highground.operators.refuges import closest_cities
 from highground.operators.staging import stage
-from highground.operators.versions import edited_places, settlement_history
+from highground.operators.versions import edited_nodes, settlement_history
 from highground.plans.upkeep import StoredAssignments, StoredElevations, StoredMap
 from highground.rules import DEFAULT_RISE
 from highground.sources.readers import Tables
@@ -20,7 +20,13 @@ from highground.sources.writers import write_parquet
 
 
 def map_snapshot_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored map after the edit feed was merged into it, quarter by quarter."""
+    """The stored map after the edit feed was merged into it, quarter by quarter.
+
+    Each element's highest version wins, so a late edit can't revive what a higher version deleted.
+
+    Returns:
+        ``element_type``, ``element_id``, ``version``, ``lat``, ``lon``, ``name`` and ``tag_count``.
+    """
     tables, stored = Tables(spark, data_dir), StoredMap(spark, output or new_folder(spark, "map"))
     stored.load_snapshot(tables.elements)
     for quarter, changes in quarterly_batches(tables.changes, "published_at"):
@@ -37,13 +43,24 @@ def map_snapshot_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def place_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The history of each settlement's name, kind and population, so that a plan can be redone as of any date."""
+    """The history of each settlement, with a row for each run of versions that left it unchanged.
+
+    Returns:
+        ``node_id``, ``from_version``, ``name``, ``kind``, ``population``, ``deleted``, ``valid_from`` and
+        ``valid_to``, which is null for the present run, as written to ``output``.
+    """
     tables = Tables(spark, data_dir)
     return write_parquet(settlement_history(tables.elements, tables.changes), output or new_folder(spark, "history"))
 
 
 def cell_elevation_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored cell elevations after each quarter's deliveries replaced older measurements."""
+    """The stored cell elevations after each quarter's deliveries replaced older measurements.
+
+    Only a position's latest measurement counts, so a delivery can raise a cell as well as lower it.
+
+    Returns:
+        ``cell_q``, ``cell_r``, the ``lowest_elevation`` of its ``positions``, and ``updated_at``.
+    """
     stored = StoredElevations(spark, output or new_folder(spark, "elevations"))
     for quarter, points in quarterly_batches(Tables(spark, data_dir).points, "delivered_at"):
         stored.upsert(quarter, points)
@@ -53,10 +70,19 @@ def cell_elevation_upsert(spark: SparkSession, data_dir: str, output: str | None
 def plan_refresh_after_edits(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None
 ) -> DataFrame:
-    """What the edits change in the stored place-to-city assignments. Both maps share one scan of the points."""
+    """What the edit feed changes in the stored table of flooded places and their closest cities.
+
+    Only these differences are written. An unedited place changes too if a city near it comes or goes.
+    The maps before and after the edits share one scan of the points.
+
+    Returns:
+        ``place_id``, a ``status`` of ``added``, ``removed`` or ``changed``, ``old_people``, ``new_people``,
+        ``old_city_id`` and ``new_city_id``.
+    """
     tables = Tables(spark, data_dir)
+    edited_map = edited_nodes(tables.elements, tables.changes, ever=elements.is_place())
     before = elements.places(tables.elements).selectExpr("*", "false AS edited")
-    after = elements.places(edited_places(tables.elements, tables.changes)).selectExpr("*", "true AS edited")
+    after = elements.places(edited_map).selectExpr("*", "true AS edited")
     sites = stage(FLAT.with_coarse(with_floors(before.unionByName(after), tables.points)))
     assignments = stage(closest_cities(sites, rise, by=["edited"]))
 

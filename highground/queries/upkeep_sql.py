@@ -21,7 +21,8 @@ SELECT id AS node_id, version AS from_version, name, kind, population, deleted,
 FROM starts"""
 
 CELL_ELEVATION_UPSERT = f"""{TERMS}
-SELECT q AS cell_q, r AS cell_r, min(elevation) AS lowest_elevation, count(*) AS positions, max(delivered_at) AS updated_at
+SELECT q AS cell_q, r AS cell_r, min(elevation) AS lowest_elevation,
+       count(*) AS positions, max(delivered_at) AS updated_at
 FROM (SELECT DISTINCT ON (lat, lon) * FROM points WHERE elevation <> -9999 ORDER BY delivered_at DESC, elevation)
 GROUP BY q, r"""
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.sources import schemas
+from highground.sources.workspace import count_paths
 
 
 def read_map(spark: SparkSession, path: str, file_format: str = "orc") -> DataFrame:
@@ -25,22 +26,30 @@ def read_elevation(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The five tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+    """The five tables of a data folder, each a Parquet file or folder named ``<table>.parquet``.
+
+    The map may be ``map_elements.orc`` instead. A table needs to exist only if it is asked for.
+    """
 
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
+    def path(self, table: str, file_format: str = "parquet") -> str:
         """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{table}.{file_format}"
+
+    def _read(self, table: str, schema: str, file_format: str = "parquet") -> DataFrame:
+        return self.spark.read.load(self.path(table, file_format), file_format, schema)
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    @property
+    def map_format(self) -> str:
+        """``orc`` if the folder has the map in that format, else ``parquet``."""
+        return "orc" if count_paths(self.spark, self.path("map_elements", "orc")) else "parquet"
 
     @property
     def elements(self) -> DataFrame:
         """The map's nodes, ways and relations."""
-        return self._read("map_elements", schemas.MAP_ELEMENTS)
+        return self._read("map_elements", schemas.MAP_ELEMENTS, self.map_format)
 
     @property
     def points(self) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from highground.functions.sql import named, utc_date
+from highground.functions.sql import named, utc_date, utc_midnight
 from highground.operators.ranking import first_per_key
 from highground.sources.workspace import find_paths
 
@@ -126,11 +126,7 @@ def _since_compaction(commits: Sequence[Commit]) -> Sequence[Commit]:
 
 def quarterly_batches(rows: DataFrame, time: str) -> Iterator[tuple[str, DataFrame]]:
     """Name and rows of each UTC quarter in which ``time`` falls, cut by filters that reach the scan."""
-    quarters = rows.select(*named(year=f"year({utc_date(time)})", quarter=f"quarter({utc_date(time)})")).distinct()
-
-    def start(year: int, quarter: int) -> str:
-        return f"make_timestamp_ltz({year + quarter // 4}, {quarter % 4 * 3 + 1}, 1, 0, 0, 0, 'UTC')"
-
-    for year, quarter in sorted(quarters.collect()):
-        within = f"{time} >= {start(year, quarter - 1)} AND {time} < {start(year, quarter)}"
-        yield f"{year}-Q{quarter}", rows.where(within)
+    quarters = rows.select(*named(start=f"trunc({utc_date(time)}, 'quarter')")).distinct()
+    for start, end in sorted(quarters.selectExpr("start", "add_months(start, 3)").collect()):
+        within = f"{time} >= {utc_midnight(start)} AND {time} < {utc_midnight(end)}"
+        yield f"{start.year}-Q{start.month // 3 + 1}", rows.where(within)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from highground.sources import schemas
 from highground.sources.readers import Tables
-from highground.sources.workspace import count_paths, scratch_folder
+from highground.sources.workspace import scratch_folder
 
 # For files that are read once: light compression and no dictionaries.
 _QUICK_ORC = {"compression": "snappy", "orc.dictionary.key.threshold": "0"}
@@ -46,9 +46,8 @@ def map_as_orc(tables: Tables) -> Iterator[str]:
 
     The copy has every element, but only the columns that the evacuation job reads.
     """
-    stored = f"{tables.folder}/map_elements.orc"
-    if count_paths(tables.spark, stored):
-        yield stored
+    if tables.map_format == "orc":
+        yield tables.path("map_elements", "orc")
         return
     with scratch_folder(tables.spark, "map") as folder:
         elements = tables.elements.select(*StructType.fromDDL(schemas.JOB_ELEMENT_COLUMNS).names)

@@ -49,8 +49,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns and rows that the SQL gives."""
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    assert found.column_names == expected.column_names
+    assert_same_rows(found, expected)

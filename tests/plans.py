@@ -12,7 +12,8 @@ def executed_plan(result: DataFrame) -> str:
 
 def join_output_rows(result: DataFrame) -> int:
     """How many rows all joins of the plan put out together."""
-    return sum(node.metrics().apply("numOutputRows").value() for node in _nodes(_run(result)) if "Join" in node.nodeName())
+    joins = (node for node in _nodes(_run(result)) if "Join" in node.nodeName())
+    return sum(join.metrics().apply("numOutputRows").value() for join in joins)
 
 
 def _run(result: DataFrame):

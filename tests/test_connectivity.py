@@ -50,9 +50,9 @@ def filled_by_hand(data_dir):
     floors = {(q, r): floor for q, r, floor in rows_of(run_sql(CELL_LOWEST_ELEVATION, data_dir))}
     heights = {cell: floor for cell, floor in floors.items() if floor not in (None, -9999)}
     voids, layer = floors.keys() - heights.keys(), 1
-    while edge := {cell: around for cell in voids if (around := [heights[n] for n in neighbours(cell) if n in heights])}:
+    while edge := {cell: around for cell in voids if (around := heights.keys() & neighbours(cell))}:
         for cell, around in edge.items():
-            heights[cell] = sum(around) / len(around)
+            heights[cell] = sum(heights[neighbour] for neighbour in around) / len(around)
             yield *cell, heights[cell], layer
         voids, layer = voids - edge.keys(), layer + 1
     yield from ((*cell, None, None) for cell in voids)

@@ -49,10 +49,12 @@ def test_cell_counts_are_within_a_few_percent(spark, data_dir):
 
 
 def test_common_names_stand_out_of_more_rare_ones_than_the_sketch_tracks(spark):
-    name = """CASE WHEN id % 3 = 0 THEN '' WHEN id % 300 = 1 THEN 'Common' WHEN id % 1500 IN (2, 5, 8) THEN 'On the line'
+    name = """CASE WHEN id % 3 = 0 THEN '' WHEN id % 300 = 1 THEN 'Common'
+              WHEN id % 1500 IN (2, 5, 8) THEN 'On the line'
               WHEN id % 1200 = 4 THEN 'Rare' ELSE CAST(id AS STRING) END"""
     nodes = spark.range(120_000).selectExpr("'node' AS type", f"map('place', 'farm', 'name', {name}) AS tags")
-    assert dict(common_names(nodes).collect()) == pytest.approx({"": 40_000, "Common": 400, "On the line": 240}, abs=120)
+    found = dict(common_names(nodes).collect())
+    assert found == pytest.approx({"": 40_000, "Common": 400, "On the line": 240}, abs=120)
 
 
 def test_common_names_count_repeated_and_unlocated_nodes_only(spark, odd_dir):
@@ -150,7 +152,8 @@ def test_every_odd_cell_is_measured_split_and_predicted(spark, odd_dir):
                CASE WHEN measured IS NULL THEN 'unknown' WHEN (q + 3 * r) % 10 = 0 THEN 'test' ELSE 'train' END
         FROM points GROUP BY q, r"""
     assert_same_rows(result.select("cell_q", "cell_r", "measured", "split"), run_sql(expected, odd_dir))
-    assert all(row.predicted is None if row.split == "train" else math.isfinite(row.predicted) for row in result.collect())
+    for row in result.collect():
+        assert row.predicted is None if row.split == "train" else math.isfinite(row.predicted)
 
 
 def test_held_out_cells_affect_no_prediction_and_remote_ones_borrow_the_nearest_height(spark, tmp_path):

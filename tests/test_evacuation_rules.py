@@ -2,9 +2,9 @@
 
 import pytest
 
-from highground.operators.allocation import population_change, total_evacuees
+from highground.operators.allocation import population_change
 from highground.plans.evacuation import plan_moves
-from highground.queries.evacuation import places_left_out_of_plan
+from highground.queries.evacuation import places_left_out_of_plan, total_evacuees
 from highground.rules import INTENDED, Rules
 from highground.sources.readers import Tables
 from tests.worlds import World
@@ -172,8 +172,9 @@ def test_populations_at_sea_of_unreadable_cities_and_of_unused_ones(populations,
     assert "Second" not in populations
 
 
-def test_the_total_is_the_sum_of_the_plan(moves, plan):
-    assert total_evacuees(moves).first()[0] == sum(people or 0 for routes in plan.values() for _, people in routes)
+def test_the_total_is_the_sum_of_the_plan(spark, tables, plan):
+    planned = sum(people or 0 for routes in plan.values() for _, people in routes)
+    assert total_evacuees(spark, tables.folder).first().total_evacuees == planned
 
 
 def test_every_place_that_is_left_out_has_a_reason(spark, tables):

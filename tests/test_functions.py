@@ -32,7 +32,8 @@ def test_a_position_gets_the_cell_with_the_nearest_centre(spark, size):
     located = frame(spark, "lat double, lon double", positions).selectExpr("*", f"{hexgrid.cell_of(size=size)} AS cell")
     for lat, lon, *cell in located.selectExpr("lat", "lon", *hexgrid.coordinates("cell")).collect():
         own, *others = (
-            math.hypot(lat - 1.5 * size * r, lon - size * math.sqrt(3) * (q + r / 2)) for q, r in [cell, *neighbours(cell)]
+            math.hypot(lat - 1.5 * size * r, lon - size * math.sqrt(3) * (q + r / 2))
+            for q, r in [cell, *neighbours(cell)]
         )
         assert own <= min(others) + 1e-12
 
@@ -46,15 +47,16 @@ def test_steps_between_keys_are_hexagon_steps(spark):
     chance = random.Random(1)
     pairs = [[(chance.randint(-12200, 12200), chance.randint(-5500, 5500)) for _ in range(2)] for _ in range(500)]
     keys = frame(spark, "one bigint, other bigint", [tuple(map(key, pair)) for pair in pairs])
-    assert [row[0] for row in keys.selectExpr(hexgrid.steps_between("one", "other")).collect()] == [steps(*p) for p in pairs]
+    found = keys.selectExpr(hexgrid.steps_between("one", "other")).collect()
+    assert [row[0] for row in found] == [steps(*pair) for pair in pairs]
 
 
 @pytest.mark.parametrize("radius", [1, 2, 5])
 def test_discs_and_rings_hold_exactly_the_cells_at_their_distance(spark, radius):
     origin = (-3, 2)
     around = [(q, r) for q in range(-12, 12) for r in range(-12, 12)]
-    shapes = spark.sql(f"SELECT {key(origin)}L AS cell").selectExpr(hexgrid.disc("cell", radius), hexgrid.ring("cell", str(radius)))
-    disc, ring = shapes.first()
+    one_cell = spark.sql(f"SELECT {key(origin)}L AS cell")
+    disc, ring = one_cell.selectExpr(hexgrid.disc("cell", radius), hexgrid.ring("cell", str(radius))).first()
     assert sorted(disc) == [key(cell) for cell in around if steps(cell, origin) <= radius]
     assert sorted(ring) == [key(cell) for cell in around if steps(cell, origin) == radius]
 
@@ -71,7 +73,8 @@ def test_people_are_plain_decimals_cut_toward_zero(spark, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     readable = {"12.9": 12, " 12\n": 12, "5.": 5, ".5": 0, "-.5": 0, "-3.7": -3, "+5": 5, "0" * 60 + "7": 7}
     readable |= {"2147483647.99999999999": 2**31 - 1, "-2147483648": -(2**31)}
-    unreadable = [None, "", ".", "-", "1e3", "2147483648", "12d", "1 200", "~500", "0x10", "1.2.3", "５", "5 ", "5\xa0"]
+    unreadable = [None, "", ".", "-", "1e3", "2147483648", "12d", "1 200", "~500", "0x10", "1.2.3"]
+    unreadable += ["５", "5 ", "5\xa0"]
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, population.people("text"), expected) == list(expected.values())
 
@@ -84,7 +87,8 @@ def test_city_populations_keep_fractions_and_exponents(spark):
 
 def test_written_populations_are_repaired(spark, tmp_path):
     expected = {"12.345": 12345, "1\xa0200": 1200, "1,234.567": 1234567, "１４９３": 1493, "200-300": 200, "12.34": 12}
-    expected |= {" ca. 1 200 (2020)": 1200, "about 70;80": 70, "~5.": 5, ">9": 9, "1234.567": 1234, str(2**63 - 1): 2**63 - 1}
+    expected |= {" ca. 1 200 (2020)": 1200, "about 70;80": 70, "~5.": 5, ">9": 9, "1234.567": 1234}
+    expected[str(2**63 - 1)] = 2**63 - 1
     expected |= dict.fromkeys(["-1", "", "About 5", "~~5", "+5", "1,20", "1e3", "\t5", "5\n", ".5", str(2**63)])
     world = World()
     for node_id, text in enumerate(expected):

@@ -6,16 +6,14 @@ from types import SimpleNamespace
 import pyarrow.orc
 import pytest
 
-from highground import cli
 from highground.functions.rise import RiseRefused
 from highground.plans.evacuation import run_evacuation
 from highground.plans.intake import PLACES_TABLE, screen_inputs
-from highground.queries import elevation, elevation_sql, evacuation, evacuation_sql, mapping
+from highground.queries import elevation, elevation_sql, evacuation, exposure, mapping
 from highground.sources.readers import Tables
 from highground.sources.schemas import SchemaMismatch
 from highground.sources.workspace import scratch_folder, shared_folder
-from highground.sources.writers import map_as_orc
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.plans import executed_plan
 from tests.worlds import World
 
@@ -24,25 +22,6 @@ def files_under(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
-def test_the_command_line_writes_both_outputs_and_prints_the_total(spark, small_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    with map_as_orc(Tables(spark, small_dir)) as map_path:
-        inputs = ["--map", map_path, "--elevation", f"{small_dir}/elevation_points.parquet"]
-        assert cli.main(["10", *inputs, "--output", str(tmp_path)]) == 0
-
-    [(total,)] = rows_of(run_sql(evacuation_sql.TOTAL_EVACUEES, small_dir))
-    assert f"total evacuees: {total}" in capsys.readouterr().out
-    assert_matches_sql(spark.read.orc(f"{tmp_path}/plan"), evacuation_sql.EVACUATION_PLAN, small_dir)
-    assert_matches_sql(spark.read.orc(f"{tmp_path}/population"), evacuation_sql.DESTINATION_POPULATION_CHANGE, small_dir)
-
-
-@pytest.mark.parametrize("arguments", [["8849"], ["-1"], [" 5"], ["ten", "--strict"]])
-def test_the_command_line_refuses_a_bad_rise_without_starting_spark(arguments, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", pytest.fail)
-    assert cli.main([*arguments, "--map", "none", "--elevation", "none", "--output", str(tmp_path)]) == cli.REFUSED
-    assert "refused" in capsys.readouterr().err and not files_under(tmp_path)
-
-
 def test_a_refused_rise_stops_the_job_before_it_reads(spark, tmp_path):
     with pytest.raises(RiseRefused):
         run_evacuation(spark, "no such map", "no such points", str(tmp_path), "8849")
@@ -50,6 +29,13 @@ def test_a_refused_rise_stops_the_job_before_it_reads(spark, tmp_path):
         evacuation.evacuation_plan(spark, "no such folder", rise=-1)
 
 
+@pytest.mark.parametrize("rise", [8849, 2.5, "10 OR true"])
+def test_reports_refuse_a_bad_rise_too(spark, odd_dir, rise):
+    for query in (exposure.flooded_places, exposure.area_land_loss, elevation.flood_map_pyramid):
+        with pytest.raises(RiseRefused):
+            query(spark, odd_dir, rise)
+
+
 def test_the_plan_is_sorted_by_place_across_its_files(spark, settings, odd_dir, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     evacuation.evacuation_plan(spark, odd_dir, output=str(tmp_path))
@@ -78,11 +64,14 @@ def test_extracts_keep_whole_elements_and_replace_earlier_ones(spark, settings,
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     mapping.area_extract_export(spark, small_dir, str(tmp_path))
     counts = mapping.area_extract_export(spark, odd_dir, str(tmp_path)).collect()
-    assert {path.name for path in tmp_path.glob("area_id=*")} == {f"area_id={row.area_id}" for row in counts if row.nodes}
+    folders = {path.name for path in tmp_path.glob("area_id=*")}
+    assert folders == {f"area_id={row.area_id}" for row in counts if row.nodes}
 
     planet, elements = spark.read.orc(f"{tmp_path}/area_id=1"), Tables(spark, odd_dir).elements
     assert planet.dtypes == elements.dtypes
-    assert planet.selectExpr("to_json(struct(*))").exceptAll(elements.selectExpr("to_json(struct(*))").distinct()).isEmpty()
+    comparable = ("* EXCEPT (tags)", "array_sort(map_entries(tags))")
+    written, given = (rows.selectExpr(*comparable) for rows in (planet, elements))
+    assert written.exceptAll(given.distinct()).isEmpty()
 
 
 def test_screening_loses_and_alters_no_point(spark, odd_dir, tmp_path):

@@ -74,11 +74,20 @@ def test_two_crowds_facing_each_other_are_not_paired_one_by_one(spark):
     assert join_output_rows(search(spark, sources, targets, HEX_STEPS)) < len(sources) * len(targets) / 100
 
 
+def test_targets_stacked_on_one_position_are_met_as_one(spark):
+    sources = [(n, 0, n % 30, n // 30) for n in range(900)]
+    targets = [(n, 0, 100, 0) for n in range(5000)]
+    found = search(spark, sources, targets, HEX_STEPS, k=2)
+    assert join_output_rows(found) <= 3 * len(sources)
+    assert_same_rows(found, brute_force(sources, targets[:2], steps, None, 2))
+
+
 def test_a_tolerance_bounds_the_detour_and_saves_work(spark):
     sources = [(n, 0, 2000 + n, -n) for n in range(100)]
     targets = [(n, 0, n % 100, n // 100) for n in range(10_000)]
     rough = search(spark, sources, targets, HEX_STEPS, tolerance=0.25)
-    for (source, target, distance, _), (_, _, least, _) in zip(rows_of(rough), brute_force(sources, targets, steps, None, 1)):
+    exact = brute_force(sources, targets, steps, None, 1)
+    for (source, target, distance, _), (_, _, least, _) in zip(rows_of(rough), exact, strict=True):
         assert distance == steps(sources[source][2:], targets[target][2:]) <= 1.25 * least
     assert join_output_rows(rough) < join_output_rows(search(spark, sources, targets, HEX_STEPS))
 

@@ -1,42 +1,80 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from highground.operators.staging import BROADCAST_LIMIT_SETTING
 from highground.queries.catalogue import QUERIES
 from tests.catalogue import SQL
 from tests.compare import assert_matches_sql
 
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture(scope="module")
+def finished_runs():
+    return {}
+
+
+@pytest.fixture
+def answer(request, spark, finished_runs, name):
+    """A function that gives the result of query ``name`` over a folder.
+
+    On tables this small a query mostly waits for planning. The first case of a test therefore runs
+    all its selected cases side by side, each in a session of its own.
+    """
+
+    def run(query, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[query](session, data_dir).toArrow()
+
+    def result(data_dir, settings=None):
+        if request.function not in finished_runs:
+            cases = [item for item in request.session.items if item.function is request.function]
+            queries = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                runs = {query: pool.submit(run, query, data_dir, settings or {}) for query in queries}
+            finished_runs[request.function] = runs
+        return finished_runs[request.function][name].result()
+
+    return result
+
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
+def test_on_odd_rows(answer, odd_dir, name):
+    assert_matches_sql(answer(odd_dir), SQL[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), SQL[name], medium_dir)
+def test_on_the_sample_tables(answer, medium_dir, name):
+    assert_matches_sql(answer(medium_dir), SQL[name], medium_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_empty_tables(answer, empty_dir, name):
     if name in SQL:
-        assert_matches_sql(result, SQL[name], empty_dir)
+        assert_matches_sql(answer(empty_dir), SQL[name], empty_dir)
     else:
-        assert result.collect() == []
+        assert answer(empty_dir).num_rows == 0
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "name",
     [
+        "evacuation_plan",
         "regional_evacuation_runs",
         "three_nearest_safe_cities",
+        "nearest_high_ground",
         "place_own_elevation",
         "flooded_roads",
         "cut_off_places",
+        "flood_exposure_by_month",
         "stream_flood_zone_edits",
+        "stream_population_jumps",
     ],
 )
-def test_when_no_table_is_small_enough_to_broadcast(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
+def test_when_no_table_is_small_enough_to_broadcast(answer, odd_dir, name):
+    assert_matches_sql(answer(odd_dir, NO_BROADCASTS), SQL[name], odd_dir)

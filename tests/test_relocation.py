@@ -10,7 +10,7 @@ from highground.models.hubs import cluster_hubs
 from highground.operators.capacity import TASK_ROWS, relocate_within_capacity
 from highground.operators.shelters import select_shelters
 from highground.operators.tiling import TILE_SIDE
-from highground.operators.transport import relocate_with_least_travel
+from highground.operators.transport import CONVOY_PEOPLE, relocate_with_least_travel
 from highground.queries import relocation
 from highground.queries.terms_sql import TERMS
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -23,7 +23,9 @@ def random_parties(seed, count, length):
     ids = iter(chance.sample(range(10**10), 3 * count))
 
     def some(number, parity, most):
-        cells = [(2 * chance.randrange(-length // 4, length // 4) + parity, chance.randrange(-9, 9)) for _ in range(number)]
+        cells = [
+            (2 * chance.randrange(-length // 4, length // 4) + parity, chance.randrange(-9, 9)) for _ in range(number)
+        ]
         return {next(ids): (cell, chance.randint(1, most)) for cell in cells + [cells[0]] * (number // 3)}
 
     places, cities = some(count, 0, 300), some(count // 4, 1, 1200)
@@ -60,13 +62,23 @@ def admitted_by_hand(places, cities):
     yield from ((place, None, left[place]) for place in places if left[place])
 
 
-@pytest.mark.parametrize(("count", "task_rows"), [(600, TASK_ROWS), (100, 6000)], ids=["in tasks", "across the cluster"])
+@pytest.mark.parametrize(("count", "task_rows"), [(600, TASK_ROWS), (100, 6000)], ids=["in tasks", "as joins"])
 def test_cities_admit_in_waves(spark, count, task_rows):
     places, cities = random_parties(count, count, 200)
     found = relocate_within_capacity(as_frame(spark, places, cities), task_rows=task_rows)
     assert_same_rows(found, admitted_by_hand(places, cities))
 
 
+def test_thinning_out_crowded_cells_changes_no_admission(spark):
+    places, cities = random_parties(4, 60, 100)
+    places |= {node: ((0, 0), 500) for node in range(1, 600)}
+    # Far away, a crowd of cities for one place, which fills three of them exactly and needs one more.
+    places[-3] = ((3000, 0), 31)
+    cities |= {node: ((3001, 0), 10) for node in range(600, 900)}
+    found = relocate_within_capacity(as_frame(spark, places, cities), crowded_rows=100)
+    assert_same_rows(found, admitted_by_hand(places, cities))
+
+
 def test_waves_on_odd_rows(spark, odd_dir):
     assert_same_rows(relocation.capacity_limited_relocation(spark, odd_dir), admitted_by_hand(*parties_of(odd_dir)))
 
@@ -124,6 +136,15 @@ def test_a_chain_of_places_gives_up_its_nearest_cities_to_house_one_more(spark):
     assert_nearly_optimal(relocate_with_least_travel(as_frame(spark, places, cities)), places, cities)
 
 
+def test_large_flows_between_crowded_cells_are_shared_out_in_few_rows_of_whole_people(spark):
+    chance = random.Random(8)
+    places = {n: ((0, n % 2), chance.randint(1, 3 * CONVOY_PEOPLE)) for n in range(30)}
+    cities = {100 + n: ((5, n % 3), chance.randint(1, 3 * CONVOY_PEOPLE)) for n in range(20)}
+    found = relocate_with_least_travel(as_frame(spark, places, cities)).checkpoint()
+    assert_nearly_optimal(found, places, cities)
+    assert found.count() < len(places) + len(cities) + 6 and found.where("evacuees % 1 > 0").isEmpty()
+
+
 def test_least_travel_on_odd_rows(spark, odd_dir):
     assert_nearly_optimal(relocation.least_travel_relocation(spark, odd_dir), *parties_of(odd_dir))
 
@@ -162,7 +183,8 @@ def assert_settled_hubs(result, places, count):
     cost = saving = 0
     for hub, centre in hubs.items():
         members = [places[row.place_id] for row in rows if row.hub == hub]
-        assert all(math.dist(at, centre) <= math.dist(at, other) + 1e-12 for at, _ in members for other in hubs.values())
+        for at, _ in members:
+            assert all(math.dist(at, centre) <= math.dist(at, other) + 1e-12 for other in hubs.values())
         weight = sum(people for _, people in members)
         mean = [sum(at[axis] * people for at, people in members) / weight for axis in (0, 1)]
         cost += sum(people * math.dist(at, centre) ** 2 for at, people in members)
@@ -179,6 +201,7 @@ def test_hubs_on_odd_rows(spark, odd_dir):
 @pytest.mark.parametrize("positions", [1, 20, 22])
 def test_all_hubs_are_used_however_few_and_uneven_the_positions(spark, positions):
     places = {node: ((80 * 0.3 ** (node % positions), 1.0), 1 + node) for node in range(60)}
-    rows = frame(spark, "node_id bigint, lat double, lon double, people int", [(n, *at, k) for n, (at, k) in places.items()])
+    values = [(node, *at, people) for node, (at, people) in places.items()]
+    rows = frame(spark, "node_id bigint, lat double, lon double, people int", values)
     result = cluster_hubs(rows.selectExpr("*", "'town' AS kind", "0 AS cell_floor"), 10)
     assert_settled_hubs(result, places, min(positions, 20))

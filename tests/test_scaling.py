@@ -53,7 +53,9 @@ def test_a_cell_with_a_third_of_all_nodes_is_split_when_floors_are_too_many_to_b
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    nodes = spark.range(0, 60_000, 1, 8).selectExpr("id AS node_id", "IF(id % 3 = 0, 0D, id / 1000) AS lat", "0.001D AS lon")
+    nodes = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id AS node_id", "IF(id % 3 = 0, 0D, id / 1000) AS lat", "0.001D AS lon"
+    )
     plan = executed_plan(with_floors(nodes, nodes.selectExpr("lat", "lon", "5 AS elevation")))
     assert "skew=true" in plan
 

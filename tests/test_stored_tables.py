@@ -29,7 +29,8 @@ def test_a_batch_is_applied_once(spark, table):
 
 def test_an_unfinished_batch_is_invisible_and_can_be_given_again(spark, table, tmp_path):
     table.upsert("first", frame(spark, SCHEMA, [(1, 1, False)]))
-    unmarked = frame(spark, SCHEMA, [(1, 9, False)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    rows = frame(spark, SCHEMA, [(1, 9, False)])
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{tmp_path}/commit=1/batch=second")
     assert_same_rows(table.read(), [(1, 1)])
     assert table.upsert("second", frame(spark, SCHEMA, [(1, 2, False)]))
@@ -56,7 +57,8 @@ def test_quarters_are_cut_at_utc_midnight(spark, tmp_path):
     for day in (-1e-9, 0, 91 - 1e-9, 91, 366):
         world.point((0, 0), 1, day=day)
     batches = quarterly_batches(Tables(spark, world.write(tmp_path)).points, "delivered_at")
-    assert [(name, rows.count()) for name, rows in batches] == [("2023-Q4", 1), ("2024-Q1", 2), ("2024-Q2", 1), ("2025-Q1", 1)]
+    counts = [(name, rows.count()) for name, rows in batches]
+    assert counts == [("2023-Q4", 1), ("2024-Q1", 2), ("2024-Q2", 1), ("2025-Q1", 1)]
 
 
 def test_the_map_is_the_same_in_any_order_of_batches(spark, odd_dir, tmp_path):

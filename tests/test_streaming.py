@@ -4,42 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from highground.operators import elements
-from highground.operators.flooding import place_floors
-from highground.queries import streams_sql
 from highground.sources.readers import Tables
-from highground.streaming.edits import CurrentPlacesStream, FloodZoneEditStream, PopulationJumpStream
-from highground.streaming.elevation import CellFloorStream, FloodAlertStream
+from highground.streaming.catalogue import STREAMS
 from highground.streaming.job import STATE_SETTINGS
-from highground.streaming.requests import RiseRequestStream
+from tests.catalogue import SQL
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
-def crash_and_resume(start, table, tmp_path, monkeypatch):
-    """Deliver a table's rows, which are in no order, as three files, and crash in the second batch."""
-    rows, inbox, folder = pq.read_table(table), tmp_path / "inbox", str(tmp_path / "job")
-    inbox.mkdir()
-    for part in range(3):
-        pq.write_table(rows.take(list(range(part, len(rows), 3))), inbox / f"{part}.parquet")
-
-    job = start(folder)
-    store = job.store
-
-    def store_then_crash(batch, output):
-        stored = store(batch, output)
-        if batch == "stream-1":
-            raise InterruptedError("made-up crash")
-        return stored
-
-    monkeypatch.setattr(job, "store", store_then_crash)
-    with pytest.raises(StreamingQueryException, match="made-up crash"):
-        job.run(str(inbox), files_per_batch=1)
-
-    resumed = start(folder)
-    resumed.run(str(inbox), files_per_batch=1)
-    return resumed
-
-
 @pytest.fixture
 def tables(spark, odd_dir):
     return Tables(spark, odd_dir)
@@ -47,39 +18,61 @@ def tables(spark, odd_dir):
 
 @pytest.fixture
 def after_crash(tables, tmp_path, monkeypatch):
-    return lambda table, start: crash_and_resume(start, tables.path(table), tmp_path, monkeypatch)
+    """A function that feeds a table to a job as three files, crashes in the second batch, and resumes.
 
+    The rows are in no order, and a seventh of them are in every file, if repeats are said not to matter.
+    """
 
-def test_cell_floors(spark, tables, after_crash):
-    job = after_crash("elevation_points", lambda folder: CellFloorStream(spark, folder))
-    assert_matches_sql(job.result(), streams_sql.STREAM_CELL_LOWEST_ELEVATION, tables.folder)
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+    def run(name, table, repeats=True):
+        rows, inbox, folder = pq.read_table(tables.path(table)), tmp_path / "inbox", str(tmp_path / "job")
+        inbox.mkdir()
+        for part in range(3):
+            chosen = [row for row in range(len(rows)) if row % 3 == part or (repeats and row % 7 == 0)]
+            pq.write_table(rows.take(chosen), inbox / f"{part}.parquet")
 
+        job = STREAMS[name](tables, 10, folder)
+        store = job.store
 
-def test_flood_alerts(tables, after_crash):
-    job = after_crash("elevation_points", lambda folder: FloodAlertStream(elements.places(tables.elements), 10, folder))
-    assert_matches_sql(job.result(), streams_sql.STREAM_FLOOD_ALERTS, tables.folder)
+        def store_then_crash(batch, output):
+            stored = store(batch, output)
+            if batch == "stream-1":
+                raise InterruptedError("made-up crash")
+            return stored
 
+        monkeypatch.setattr(job, "store", store_then_crash)
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            job.run(str(inbox), files_per_batch=1)
 
-def test_current_places(tables, after_crash):
-    job = after_crash("element_changes", lambda folder: CurrentPlacesStream(tables.elements, folder))
-    assert_matches_sql(job.result(), streams_sql.STREAM_CURRENT_PLACES, tables.folder)
+        resumed = STREAMS[name](tables, 10, folder)
+        resumed.run(str(inbox), files_per_batch=1)
+        return resumed
 
+    return run
 
-def test_flood_zone_edits(tables, after_crash):
-    job = after_crash("element_changes", lambda folder: FloodZoneEditStream(tables.points, 10, folder))
-    assert_matches_sql(job.result(), streams_sql.STREAM_FLOOD_ZONE_EDITS, tables.folder)
+
+def test_every_point_is_counted_once(spark, tables, after_crash):
+    job = after_crash("cell_lowest_elevation", "elevation_points", repeats=False)
+    assert_matches_sql(job.result(), SQL["stream_cell_lowest_elevation"], tables.folder)
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_population_jumps(tables, after_crash):
-    job = after_crash("element_changes", lambda folder: PopulationJumpStream(tables.elements, folder))
-    assert_matches_sql(job.result(), streams_sql.STREAM_POPULATION_JUMPS, tables.folder)
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("flood_alerts", "elevation_points"),
+        ("current_places", "element_changes"),
+        ("flood_zone_edits", "element_changes"),
+        ("population_jumps", "element_changes"),
+    ],
+)
+def test_nothing_is_lost_or_doubled(tables, after_crash, name, table):
+    assert_matches_sql(after_crash(name, table).result(), SQL[f"stream_{name}"], tables.folder)
 
 
 def test_each_request_is_answered_or_quarantined_once(tables, after_crash):
-    places = place_floors(tables.elements, tables.points)
-    job = after_crash("rise_requests", lambda folder: RiseRequestStream(places, tables.areas, folder))
-    assert_matches_sql(job.result(), streams_sql.STREAM_RISE_REQUEST_ANSWERS, tables.folder)
+    job = after_crash("rise_request_answers", "rise_requests")
+    assert_matches_sql(job.result(), SQL["stream_rise_request_answers"], tables.folder)
     refused = job.quarantine.read()
     assert_same_rows(refused.drop("reason"), tables.requests.distinct().join(job.result(), "request_id", "left_anti"))
-    assert {row.reason for row in refused.collect()} == {"missing", "not_integer", "padded", "out_of_range", "unknown_area"}
+    reasons = {row.reason for row in refused.collect()}
+    assert reasons == {"missing", "not_integer", "padded", "out_of_range", "unknown_area"}

@@ -144,7 +144,9 @@ def _element(element_id, at, tags, element_type, refs, version, day) -> dict:
 
 
 _NAMES = [None, "", " ", "Waterworld", "Åby", "Åby", " åby ", "ÅBY", "Aby", "O'Hara\\", "名前"]
-_POPULATIONS = [None, "", "0", "-7", "12.9", ".5", "5.", ".", " 40\t", "+3", "1e3", "1 200", "~500", "2147483647", "2147483648"]
+_POPULATIONS = [None, "", "0", "-7", "12.9", ".5", "5.", ".", " 40\t", "+3", "1e3", "1 200", "~500"]
+_POPULATIONS += ["2147483647", "2147483648"]
+_ELEVATIONS = [None, -9999, -3, 0, 10, 11, 20, 60, 300, 9000]
 _KINDS = [*["city"] * 4, *["town", "village"] * 4, "halmet", "hamlet", "City", "town;village"]
 _RISES = [None, "", "0", "10", "+007", "-0", "-1", "129", "8848", "8849", " 5", "5\n", "2.5", "ten", "2147483648", "５"]
 # Where islands lie: on the origin, where tiles meet; within and beyond each other's neighbourhood
@@ -160,7 +162,9 @@ def odd_world(seed: int) -> World:
     def position(island: Cell):
         if chance.random() < 0.02:
             return None
-        return tuple(axis + chance.randint(-6, 6) + chance.choice((-0.21, 0.03, 0.17)) for axis in island)
+        q, r = (axis + chance.randint(-6, 6) + chance.choice((-0.21, 0.03, 0.17)) for axis in island)
+        # Off the diagonal, on which a position can lie exactly between two enlarged cells and belong to either.
+        return q, r + 0.004
 
     def tags(island: Cell):
         kind = chance.choice(_KINDS)
@@ -180,7 +184,7 @@ def odd_world(seed: int) -> World:
     homes = {}
     for island in _ISLANDS:
         for _ in range(420):
-            elevation = chance.choices([None, -9999, -3, 0, 10, 11, 20, 60, 300, 9000], [9, 1, 1, 2, 4, 4, 4, 9, 9, 2])[0]
+            elevation = chance.choices(_ELEVATIONS, [9, 1, 1, 2, 4, 4, 4, 9, 9, 2])[0]
             surface = chance.choices(["land", "sea", "lake", None], [12, 1, 6, 2])[0]
             world.point(position(island), elevation, surface, day(), f"tile {chance.randrange(3)} of {island}")
         nodes = [chance.randrange(-(10**3), 10**10) for _ in range(90)]
@@ -201,9 +205,10 @@ def odd_world(seed: int) -> World:
             element_type = "node" if chance.random() < 0.95 else "way"
             world.change(node, version, *chance.choice(states), kind, element_type, day(), chance.choice((0, 30)))
 
-    lat, lon = (float(f"{degrees:.7f}") for degrees in centre(0.03, 0.03))
-    boxes = [(-90, 90, -180, 180), (lat, 9, -30, 30), (-9, lat, lon, 30), (1, -1, 1, -1), (-math.inf, math.inf, 10, 1e9)]
-    for area_id, box in enumerate([*boxes, (60, 70, 0, 5)], start=1):
+    lat, lon = (float(f"{degrees:.7f}") for degrees in centre(0.03, 0.034))
+    boxes = [(-90, 90, -180, 180), (lat, 9, -30, 30), (-9, lat, lon, 30), (1, -1, 1, -1)]
+    boxes += [(-math.inf, math.inf, 10, 1e9), (60, 70, 0, 5)]
+    for area_id, box in enumerate(boxes, start=1):
         world.area(area_id, *box)
     for request_id in range(120):
         world.request(request_id, chance.choice([None, 99, *range(1, 7)]), chance.choice(_RISES), day())
