@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
+from highground.functions.spaces import HEX_STEPS
 from highground.functions.sql import named
 from highground.models.fitting import fit_linear
 from highground.operators.flooding import points_in_cells
 from highground.operators.grids import FLAT
-from highground.operators.nearest import HEX_STEPS, nearest
+from highground.operators.nearest import nearest
 from highground.operators.staging import stage_and_measure
 from highground.operators.terrain import NO_DATA
 

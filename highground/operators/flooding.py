@@ -9,7 +9,7 @@ from highground.functions.sql import named
 from highground.operators import elements as map_elements
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.grids import FLAT, LOCATED, Grid
-from highground.operators.staging import FIELD_BYTES, broadcast_if_small, fits_broadcast, stage, stage_and_measure
+from highground.operators.staging import FIELD_BYTES, as_lookup, fits_broadcast, stage, stage_and_measure
 from highground.rules import STANDARD, Rules
 
 FLOOR = "min(elevation)"
@@ -51,13 +51,11 @@ def with_cell_values(nodes: DataFrame, points: DataFrame, grid: Grid = FLAT, **a
     key_bytes = FIELD_BYTES * measured["rows"]
     points = points_in_cells(points, grid)
     if fits_broadcast(nodes, key_bytes):
-        points = points.join(broadcast_if_small(nodes.select("cell"), key_bytes), "cell", "left_semi")
+        points = points.join(as_lookup(nodes.select("cell"), at_most=key_bytes), "cell", "left_semi")
     else:
         points = in_cell_set(points, cell_set(nodes))
     cells = points.groupBy("cell").agg(*named(**aggregates))
-    cell_bytes = key_bytes * (1 + len(aggregates))
-    cells = broadcast_if_small(cells, cell_bytes) if fits_broadcast(cells, cell_bytes) else stage(cells)
-    return nodes.join(cells, "cell", "left")
+    return nodes.join(as_lookup(cells, at_most=key_bytes * (1 + len(aggregates))), "cell", "left")
 
 
 def with_floors(nodes: DataFrame, points: DataFrame, grid: Grid = FLAT) -> DataFrame:

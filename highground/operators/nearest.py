@@ -1,11 +1,10 @@
 """An exact nearest-neighbour join, made of equi-joins.
 
-Targets are summarised in nested blocks, each an eighth as wide as the one around it. Every source
-walks down those levels: it joins the children of the blocks that it still holds, takes the distance
-to one real target of each as an upper bound, and lets go of the blocks whose bounding box lies
-beyond the best bound. A handful of blocks survive each level, so a source costs about the same
-whether its answer is next door or across an ocean, and however many targets crowd into one spot.
-The walk goes only as deep as the fullest block makes necessary.
+Targets are summarised in nested blocks, and every source walks down those levels. It joins the
+children of the blocks that it still holds, takes the distance to one real target of each as an upper
+bound, and lets go of the blocks whose box lies beyond the best bound. A handful of blocks survive
+each level, so a source costs about the same whether its answer is next door or across an ocean, and
+however many targets crowd into one spot. The walk goes only as deep as the fullest block requires.
 
 Working columns start with an underscore. ``_to_*`` belong to a target, ``_block_*`` name a block,
 ``_parent_*`` the block under which a row is filed, and ``_held_*`` a block that a source still holds.
@@ -13,67 +12,17 @@ Working columns start with an underscore. ``_to_*`` belong to a target, ``_block
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highground.functions.hexgrid import WORLD_STEPS
+from highground.functions.spaces import Space
 from highground.functions.sql import double, named
+from highground.operators.blocks import BRANCHING, LEAF_TARGETS, Level, summarise
 from highground.operators.ranking import top_per_key
-from highground.operators.staging import (
-    FIELD_BYTES,
-    as_lookup,
-    broadcast_if_small,
-    row_bytes,
-    shuffle_partitions,
-    stage_and_measure,
-)
-
-BRANCHING = 8
-# Sources meet the targets themselves once no block holds more than this many.
-LEAF_TARGETS = 128
-LEVELS_PER_PASS = 4
-
-
-@dataclass(frozen=True)
-class Space:
-    """Coordinate columns, and the distance between two rows that have them."""
-
-    axes: tuple[str, ...]
-    # Hexagon steps if true, a straight line otherwise.
-    hexagonal: bool
-    # No two positions are further apart than ``diameter``; no block is narrower than ``grain``.
-    diameter: float
-    grain: float
-
-    def measures(self, prefix: str = "") -> list[str]:
-        """The quantities whose differences make up a distance."""
-        columns = [prefix + axis for axis in self.axes]
-        return [*columns, f"({' + '.join(columns)})"] if self.hexagonal else columns
-
-    def length(self, gaps: Sequence[str]) -> str:
-        """The distance made up by a non-negative gap in each measure."""
-        if self.hexagonal:
-            return f"CAST(greatest({', '.join(gaps)}) AS INT)"
-        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
-
-    def distance_to(self, prefix: str) -> str:
-        """The distance from a row's position to that in the columns starting with ``prefix``."""
-        return self.length([f"abs({a} - {b})" for a, b in zip(self.measures(), self.measures(prefix))])
-
-    def distance_to_box(self) -> str:
-        """The distance to the box in which measure ``i`` runs from ``_low_<i>`` to ``_high_<i>``."""
-        gaps = [f"greatest(_low_{i} - {own}, {own} - _high_{i}, 0)" for i, own in enumerate(self.measures())]
-        return self.length(gaps)
-
-
-HEX_STEPS = Space(("q", "r"), hexagonal=True, diameter=WORLD_STEPS, grain=8)
-FLAT_DEGREES = Space(("lat", "lon"), hexagonal=False, diameter=403, grain=1e-15)
-UNIT_SPHERE = Space(("x", "y", "z"), hexagonal=False, diameter=2.001, grain=1e-12)
+from highground.operators.staging import as_lookup, broadcast_if_small, shuffle_partitions
 
 
 def nearest(
@@ -90,10 +39,11 @@ def nearest(
 ) -> DataFrame:
     """Give every source its ``k`` nearest targets.
 
+    Both sides may be read more than once, so stage them first if they are costly to compute.
+
     Args:
         sources: rows with the space's axes, the ``by`` columns and any others.
         targets: likewise; their other columns must be named differently from the sources'.
-            They are read more than once, so stage them first if they are costly to compute.
         space: the axes and how distance is measured.
         key: the columns that, with ``by``, tell the sources apart.
         ties: sort items over the targets' other columns that settle equal distances.
@@ -101,162 +51,112 @@ def nearest(
         within: the greatest distance at which a target counts; no limit if omitted.
         k: how many targets to find for each source.
         tolerance: accept a target up to ``1 + tolerance`` times as far as the nearest, which lets
-            go of more blocks at each level. Only for ``k = 1``.
+            go of more blocks at each level. Only for ``k = 1`` and without ``within``.
 
     Returns:
         The sources' columns, the targets' other columns, ``distance`` and ``rank``, from 1.
         A source without any target keeps one row, with nulls.
     """
-    if k < 1 or tolerance < 0 or (tolerance and k > 1):
-        raise ValueError("k must be positive, tolerance not negative, and a tolerance needs k = 1")
+    if k < 1 or tolerance < 0:
+        raise ValueError(f"k must be positive and the tolerance not negative, got {k} and {tolerance}")
+    if tolerance and (k > 1 or within is not None):
+        raise ValueError("a tolerance is for a single answer at any distance")
     reach = space.diameter if within is None else min(within, space.diameter)
-    search = _Search(space, by, [*key, *by], sources.columns, reach, k, tolerance)
-
     position = [*space.axes, *by]
     payload = [column for column in targets.columns if column not in position]
     targets = targets.selectExpr(*payload, *(f"{column} AS _to_{column}" for column in position))
-    levels = list(search.levels(targets))
 
-    walk = search.start(sources)
-    for level in levels:
-        walk = search.descend(walk, level)
-
-    lowest = levels[-1]
-    leaves = targets.selectExpr("*", *search.block_columns("_to_", lowest.width, "_parent_"))
-    if lowest.fullest > LEAF_TARGETS:
-        # Of the targets that are stacked on one position, only the first k can ever be an answer.
-        leaves = as_lookup(top_per_key(leaves, [f"_to_{column}" for column in position], ties, k).drop("rank"))
-    else:
-        leaves = broadcast_if_small(leaves, lowest.target_bytes)
-    distance = space.distance_to("_to_")
-    pairs = walk.join(leaves, search.is_child_in_bound(distance), "left").selectExpr(
-        *sources.columns, *payload, f"{distance} AS distance"
+    levels = summarise(targets, space, [f"_to_{column}" for column in by], reach)
+    search = _Search(space, levels, by, ties, payload, reach, k, tolerance)
+    leaves = targets.selectExpr("*", *space.blocks("_to_", levels[-1].width, "_parent_"))
+    if levels[-1].fullest <= LEAF_TARGETS:
+        return search.run(sources, [*key, *by], broadcast_if_small(leaves, levels[-1].target_bytes))
+
+    # Rows are stacked on the same positions. Only the first k targets of a stack can ever be an
+    # answer, and the sources of a stack can share one search.
+    first_of_stacks = top_per_key(leaves, [f"_to_{column}" for column in position], ties, k).drop("rank")
+    found = search.run(sources.select(*position).distinct(), position, as_lookup(first_of_stacks))
+    return sources.join(as_lookup(found), position, "left").selectExpr(
+        *sources.columns, *payload, "distance", "coalesce(rank, 1) AS rank"
     )
-    ranked = top_per_key(pairs, search.identity, ["distance NULLS LAST", *ties], k)
-    return ranked.where("distance IS NOT NULL OR rank = 1")
-
-
-class _Level(NamedTuple):
-    """The occupied blocks of one width, with what was measured of them."""
-
-    width: float
-    blocks: DataFrame
-    block_bytes: int
-    target_bytes: int
-    fullest: int
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The settings of one call of :func:`nearest`, and the steps that depend on them."""
+    """The summarised targets and the settings of one call of :func:`nearest`."""
 
     space: Space
+    levels: Sequence[Level]
     by: Sequence[str]
-    # The columns that tell the sources apart, and all that the sources carry along.
-    identity: Sequence[str]
-    carried: Sequence[str]
+    ties: Sequence[str]
+    payload: Sequence[str]
     reach: float
     k: int
     tolerance: float
 
-    @property
-    def widths(self) -> list[float]:
-        """Block widths from about the reach down to the grain. As powers of two they nest exactly."""
-        widths = [float(BRANCHING) ** math.floor(math.log(max(self.reach, self.space.grain), BRANCHING))]
-        while widths[-1] / BRANCHING >= self.space.grain:
-            widths.append(widths[-1] / BRANCHING)
-        return widths
-
-    def block_columns(self, prefix: str, width: float, name: str) -> list[str]:
-        """Select items ``<name><axis>``: the block of that width around the position in ``<prefix><axis>``."""
-        return [f"floor({prefix}{axis} / {double(width)}) AS {name}{axis}" for axis in self.space.axes]
-
-    def levels(self, targets: DataFrame) -> Iterator[_Level]:
-        """The levels from the widest down, until splitting the blocks further would gain nothing."""
-        spread_out = " OR ".join(f"_low_{i} < _high_{i}" for i in range(len(self.space.axes)))
-        for start in range(0, len(self.widths), LEVELS_PER_PASS):
-            widths = self.widths[start : start + LEVELS_PER_PASS]
-            blocks = self._summaries(targets, widths)
-            figures = {
-                "block_bytes": ("sum", f"{row_bytes(blocks)} + {FIELD_BYTES * len(self.space.axes)}"),
-                "target_bytes": ("sum", f"_bytes + _targets * {FIELD_BYTES * len(self.space.axes)}"),
-                "fullest": ("max", "_targets"),
-                "divisible": ("max", f"IF({spread_out}, _targets, 0)"),
-            }
-            blocks, measured = stage_and_measure(
-                blocks,
-                **{
-                    f"{name}_{index}": f"{function}(IF(_width = {double(width)}, {value}, 0))"
-                    for name, (function, value) in figures.items()
-                    for index, width in enumerate(widths)
-                },
-            )
-            for index, width in enumerate(widths):
-                *sizes, divisible = (measured[f"{name}_{index}"] or 0 for name in figures)
-                yield _Level(width, blocks.where(f"_width = {double(width)}"), *sizes)
-                if divisible <= LEAF_TARGETS:
-                    return
-
-    def start(self, sources: DataFrame) -> DataFrame:
-        """Spread the sources evenly, each holding the parent of the widest blocks around it.
-
-        Broadcast joins keep this partitioning, and then no window further down has to shuffle.
-        """
-        return sources.repartition(shuffle_partitions(sources), *self.identity).selectExpr(
-            "*", f"{double(self.reach)} AS _bound", *self.block_columns("", self.widths[0] * BRANCHING, "_held_")
+    def run(self, sources: DataFrame, identity: Sequence[str], leaves: DataFrame) -> DataFrame:
+        """Walk sources that differ in ``identity`` down to the ``leaves``: targets filed under the lowest blocks."""
+        # Broadcast joins keep this partitioning, and then no window further down has to shuffle.
+        walk = self._with_first_bound(sources).repartition(shuffle_partitions(sources), *identity)
+        walk = walk.selectExpr("*", *self.space.blocks("", self.levels[0].width * BRANCHING, "_held_"))
+        for level in self.levels:
+            walk = self._descend(walk, level, identity, sources.columns)
+
+        distance = self.space.distance_to("_to_")
+        pairs = self._join_children(walk, leaves, f"{distance} <= _bound").selectExpr(
+            *sources.columns, *self.payload, f"{distance} AS distance"
+        )
+        ranked = top_per_key(pairs, identity, ["distance NULLS LAST", *self.ties], self.k)
+        return ranked.where("distance IS NOT NULL OR rank = 1")
+
+    def _with_first_bound(self, sources: DataFrame) -> DataFrame:
+        """Add ``_bound``. A deep walk starts from a target next door, if there is one, and so holds few blocks."""
+        if len(self.levels) == 1:
+            return sources.selectExpr("*", f"{double(self.reach)} AS _bound")
+        guess = f"({self.space.distance_to('_sample_')} + _slack) * {double(1 + self.tolerance)}"
+        located = sources.selectExpr("*", *self.space.blocks("", self.levels[-1].width, "_held_"))
+        return self._join_children(located, self._guesses(self.levels[-1])).selectExpr(
+            *sources.columns, f"least({double(self.reach)}, {guess}) AS _bound"
         )
 
-    def descend(self, walk: DataFrame, level: _Level) -> DataFrame:
+    def _guesses(self, level: Level) -> DataFrame:
+        """For each block, the closest sample of those around it that has ``k`` targets within ``_slack``."""
+        axes, around = self.space.axes, level.blocks.where(f"_targets >= {self.k}")
+        for axis in axes:
+            around = around.selectExpr("*", f"explode(sequence(_block_{axis} - 1, _block_{axis} + 1)) _parent_{axis}")
+        off_centre = " + ".join(f"pow(_sample_{a} / {double(level.width)} - _parent_{a} - 0.5D, 2)" for a in axes)
+        chosen = {f"_sample_{axis}": f"_sample_{axis}" for axis in axes}
+        chosen["_slack"] = f"2 * {self.space.box_diameter()}" if self.k > 1 else "0"
+        closest = f"min(struct({off_centre}, {', '.join(f'{value} AS {name}' for name, value in chosen.items())}))"
+        keys = [*(f"_parent_{axis}" for axis in axes), *(f"_to_{column}" for column in self.by)]
+        guesses = around.groupBy(*keys).agg(*named(_closest=closest)).select(*keys, "_closest.*")
+        return as_lookup(guesses, at_most=level.block_bytes * 3 ** len(axes))
+
+    def _descend(self, walk: DataFrame, level: Level, identity: Sequence[str], carried: Sequence[str]) -> DataFrame:
         """Swap the blocks that each source holds for those of their children that may hold its answer."""
-        to_box, to_sample = self.space.distance_to_box(), self.space.distance_to("_sample_")
-        per_source = f"PARTITION BY {', '.join(self.identity)}"
+        to_box, per_source = self.space.distance_to_box(), f"PARTITION BY {', '.join(identity)}"
         if self.k == 1:
-            kth_sample = f"min(_to_sample) OVER ({per_source})"
+            kth_sample = f"min(_upper) OVER ({per_source})"
         else:
             whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-            kth_sample = f"nth_value(_to_sample, {self.k}) OVER ({per_source} ORDER BY _to_sample NULLS LAST {whole})"
+            kth_sample = f"nth_value(_upper, {self.k}) OVER ({per_source} ORDER BY _upper NULLS LAST {whole})"
         return (
-            walk.join(self._under_parents(level), self.is_child_in_bound(to_box), "left")
+            self._join_children(walk, self._under_parents(level), f"{to_box} <= _bound")
             .selectExpr(
-                *self.carried,
+                *carried,
                 *(f"_block_{axis} AS _held_{axis}" for axis in self.space.axes),
                 "_bound",
-                f"{to_box} AS _to_box",
-                f"{to_sample} AS _to_sample",
+                f"{to_box} AS _lower",
+                f"{self.space.distance_to('_sample_')} AS _upper",
             )
             .selectExpr("* EXCEPT (_bound)", f"least(_bound, {kth_sample}) AS _bound")
-            .where(f"_to_sample IS NULL OR least(_to_sample, _to_box * {double(1 + self.tolerance)}) <= _bound")
-        )
-
-    def is_child_in_bound(self, distance: str) -> Column:
-        """The join condition between a source and a row that is filed under a block which it holds."""
-        terms = [f"{column} = _to_{column}" for column in self.by]
-        terms += [f"_held_{axis} = _parent_{axis}" for axis in self.space.axes]
-        return F.expr(" AND ".join([*terms, f"{distance} <= _bound"]))
-
-    def _summaries(self, targets: DataFrame, widths: Sequence[float]) -> DataFrame:
-        """For each occupied block: its targets' number, size and bounding box, and one of their positions."""
-        axes = self.space.axes
-        summary = {"_targets": "count(*)", "_bytes": f"sum({row_bytes(targets)})"}
-        for index, measure in enumerate(self.space.measures("_to_")):
-            summary |= {f"_low_{index}": f"min({measure})", f"_high_{index}": f"max({measure})"}
-        # Picking the position by its hash needs only fixed-width state, so Spark aggregates without sorting.
-        summary |= {f"_sample_{axis}": f"max_by(_to_{axis}, _lot)" for axis in axes}
-        return (
-            targets.selectExpr("*", f"xxhash64({', '.join(f'_to_{axis}' for axis in axes)}) AS _lot")
-            .selectExpr("*", f"explode(array({', '.join(map(double, widths))})) AS _width")
-            .groupBy(
-                "_width",
-                *(f"_to_{column}" for column in self.by),
-                *named(**{f"_block_{axis}": f"floor(_to_{axis} / _width)" for axis in axes}),
-            )
-            .agg(*named(**summary))
+            .where(f"_upper IS NULL OR least(_upper, _lower * {double(1 + self.tolerance)}) <= _bound")
         )
 
-    def _under_parents(self, level: _Level) -> DataFrame:
+    def _under_parents(self, level: Level) -> DataFrame:
         """File each block under the one around it. The widest go under all from which they are in reach."""
-        if level.width < self.widths[0]:
-            filed = level.blocks.selectExpr("*", *self.block_columns("_block_", BRANCHING, "_parent_"))
+        if level is not self.levels[0]:
+            filed = level.blocks.selectExpr("*", *self.space.blocks("_block_", BRANCHING, "_parent_"))
             return broadcast_if_small(filed, level.block_bytes)
         filed, reach, parent_width = level.blocks, double(self.reach), double(level.width * BRANCHING)
         for index, axis in enumerate(self.space.axes):
@@ -265,3 +165,9 @@ class _Search:
             filed = filed.selectExpr("*", f"explode(sequence({first}, {last})) AS _parent_{axis}")
         # The reach is less than a parent's width, so along each axis a block has at most four parents.
         return broadcast_if_small(filed, level.block_bytes * 4 ** len(self.space.axes))
+
+    def _join_children(self, walk: DataFrame, filed: DataFrame, *conditions: str) -> DataFrame:
+        """Left-join each source to the rows that are filed under the block which it holds."""
+        terms = [f"{column} = _to_{column}" for column in self.by]
+        terms += [f"_held_{axis} = _parent_{axis}" for axis in self.space.axes]
+        return walk.join(filed, F.expr(" AND ".join([*terms, *conditions])), "left")

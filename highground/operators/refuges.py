@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 
 from highground.functions import geodesy, hexgrid
 from highground.functions.rise import Rise, is_dry, is_wet
+from highground.functions.spaces import HEX_STEPS, UNIT_SPHERE
 from highground.functions.sql import named, quoted
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.flooding import is_flooded, is_safe_city
 from highground.operators.grids import FLAT, Grid
-from highground.operators.nearest import HEX_STEPS, UNIT_SPHERE, nearest
+from highground.operators.nearest import nearest
 from highground.operators.ranking import first_per_key
 from highground.operators.staging import as_lookup, stage
 from highground.rules import MAX_STEPS, STANDARD, Rules

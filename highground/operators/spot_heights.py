@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from highground.functions import hexgrid
+from highground.functions.spaces import FLAT_DEGREES
 from highground.functions.sql import double, named
+from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.flooding import points_in_cells
-from highground.operators.nearest import FLAT_DEGREES, nearest
-from highground.operators.staging import as_lookup, broadcast_if_small, row_bytes, stage, stage_and_measure
+from highground.operators.nearest import nearest
+from highground.operators.staging import FIELD_BYTES, as_lookup, fits_broadcast, stage, stage_and_measure
 from highground.operators.terrain import IS_MEASURED
 
 # Degrees. No more than a cell's side, so the search stays within a cell and its neighbours.
@@ -16,6 +18,8 @@ SEARCH_RADIUS = 0.01
 # The most place positions of one cell against which a point is measured directly.
 DIRECT_POSITIONS = 8
 
+_SURROUNDING_CELLS = f"explode({hexgrid.disc('cell')}) AS cell"
+
 
 def with_own_elevation(places: DataFrame, points: DataFrame) -> DataFrame:
     """Add ``own_elevation`` to places that have a ``cell``; of equally near samples the lowest counts.
@@ -29,27 +33,31 @@ def with_own_elevation(places: DataFrame, points: DataFrame) -> DataFrame:
     positions = places.select("cell", "lat", "lon").distinct()
     crowding = positions.groupBy("cell").agg(*named(crowded=f"count(*) > {DIRECT_POSITIONS}")).where("crowded")
     positions = positions.join(as_lookup(crowding), "cell", "left")
-    probe_bytes = f"sum({len(hexgrid.disc_offsets(1))} * ({row_bytes(positions)}))"
+    probe_bytes = f"count_if(crowded IS NULL) * {len(hexgrid.disc_offsets(1))} * 3 * {FIELD_BYTES}"
     positions, measured = stage_and_measure(positions, crowded="count(crowded)", size=probe_bytes)
 
-    probes = positions.where("crowded IS NULL").selectExpr(
-        "lat AS place_lat", "lon AS place_lon", f"explode({hexgrid.disc('cell')}) AS cell"
-    )
-    heights = (
-        points.join(broadcast_if_small(probes, measured["size"]), "cell")
+    heights = _direct_heights(positions.where("crowded IS NULL"), points, measured["size"])
+    if measured["crowded"]:
+        heights = heights.unionByName(_indexed_heights(positions.where("crowded"), points))
+    return places.join(as_lookup(heights.withColumnRenamed("elevation", "own_elevation")), ["lat", "lon"], "left")
+
+
+def _direct_heights(positions: DataFrame, points: DataFrame, probe_bytes: int) -> DataFrame:
+    probes = positions.selectExpr("lat AS place_lat", "lon AS place_lon", _SURROUNDING_CELLS)
+    if not fits_broadcast(probes, probe_bytes):
+        # The join will shuffle, so points far from any place are dropped first.
+        points = in_cell_set(points, cell_set(probes))
+    return (
+        points.join(as_lookup(probes, at_most=probe_bytes), "cell")
         .selectExpr("place_lat", "place_lon", "elevation", f"{FLAT_DEGREES.distance_to('place_')} AS distance")
         .where(f"distance <= {double(SEARCH_RADIUS)}")
         .groupBy(*named(lat="place_lat", lon="place_lon"))
         .agg(*named(elevation="min(struct(distance, elevation)).elevation"))
     )
-    if measured["crowded"]:
-        heights = heights.unionByName(_indexed_heights(positions.where("crowded"), points))
-    return places.join(as_lookup(heights.withColumnRenamed("elevation", "own_elevation")), ["lat", "lon"], "left")
 
 
 def _indexed_heights(positions: DataFrame, points: DataFrame) -> DataFrame:
-    surroundings = positions.selectExpr(f"explode({hexgrid.disc('cell')}) AS cell").distinct()
-    samples = stage(points.join(as_lookup(surroundings), "cell", "left_semi").drop("cell"))
+    samples = stage(in_cell_set(points, cell_set(positions.selectExpr(_SURROUNDING_CELLS))).drop("cell"))
     spots = positions.select("lat", "lon")
     found = nearest(spots, samples, FLAT_DEGREES, key=["lat", "lon"], ties=["elevation"], within=SEARCH_RADIUS)
     return found.select("lat", "lon", "elevation")

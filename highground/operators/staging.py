@@ -65,13 +65,16 @@ def broadcast_if_small(rows: DataFrame, size: int | None) -> DataFrame:
     return rows.hint("broadcast") if fits_broadcast(rows, size) else rows
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def as_lookup(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join whose other side may have hot keys.
 
     A small table is broadcast, so the other side doesn't move. A large one joins by shuffle, where
     adaptive execution splits the hot partitions. It can't do that while an aggregate shares the
-    join's stage, which the checkpoint rules out.
+    join's stage, which the checkpoint rules out. A table that is known to take ``at_most`` so many
+    bytes needs neither checkpoint nor measuring, if that is small enough.
     """
+    if at_most is not None and fits_broadcast(rows, at_most):
+        return rows.hint("broadcast")
     staged, measured = stage_and_measure(rows, size=f"sum({row_bytes(rows)})")
     return broadcast_if_small(staged, measured["size"])
 

@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from highground.operators.nearest import FLAT_DEGREES, HEX_STEPS, nearest
+from highground.functions.spaces import FLAT_DEGREES, HEX_STEPS
+from highground.operators.nearest import nearest
 from highground.queries.refuges import approx_nearest_safe_city
 from highground.queries.terms_sql import TERMS
 from highground.queries.terms_sql import steps as steps_sql
@@ -45,17 +46,21 @@ def search(spark, sources, targets, space, **options):
     return found.select("source", "target", "distance", "rank")
 
 
+@pytest.mark.parametrize("stacked", [True, False], ids=["stacked", "one to a cell"])
 @pytest.mark.parametrize(("within", "k"), [(None, 1), (1000, 3), (512, 1), (7, 2), (0, 1)])
-def test_hexagon_steps(spark, within, k):
+def test_hexagon_steps(spark, within, k, stacked):
     chance = random.Random(within)
     sources = [(n, chance.choice((0, 1, 2, None)), *cell) for n, cell in enumerate(clustered_cells(chance, 300))]
     sources += [(300, 0, -12175, 5454), (301, 0, 12175, -5454)]
     targets = [(n, chance.choice((0, 0, 0, 1)), *cell) for n, cell in enumerate(clustered_cells(chance, 2500))]
+    if not stacked:
+        targets = list({target[1:]: target for target in targets}.values())
     found = search(spark, sources, targets, HEX_STEPS, within=within, k=k)
     assert_same_rows(found, brute_force(sources, targets, steps, within, k))
 
 
-def test_straight_lines_in_clumps_of_any_tightness(spark):
+@pytest.mark.parametrize("k", [1, 3])
+def test_straight_lines_in_clumps_of_any_tightness(spark, k):
     chance = random.Random(2)
 
     def positions(count):
@@ -64,8 +69,8 @@ def test_straight_lines_in_clumps_of_any_tightness(spark):
             yield n, 0, 5 + chance.gauss(0, spread), chance.gauss(0, spread)
 
     sources, targets = list(positions(200)), list(positions(1500))
-    found = search(spark, sources, targets, FLAT_DEGREES, within=0.01)
-    assert_same_rows(found, brute_force(sources, targets, math.dist, 0.01, 1))
+    found = search(spark, sources, targets, FLAT_DEGREES, within=0.01, k=k)
+    assert_same_rows(found, brute_force(sources, targets, math.dist, 0.01, k))
 
 
 def test_two_crowds_facing_each_other_are_not_paired_one_by_one(spark):
@@ -83,7 +88,7 @@ def test_targets_stacked_on_one_position_are_met_as_one(spark):
 
 
 def test_a_tolerance_bounds_the_detour_and_saves_work(spark):
-    sources = [(n, 0, 2000 + n, -n) for n in range(100)]
+    sources = [(n, 0, 2000 + n, -n) for n in range(100)] + [(n, 0, n - 10, 50) for n in range(100, 130)]
     targets = [(n, 0, n % 100, n // 100) for n in range(10_000)]
     rough = search(spark, sources, targets, HEX_STEPS, tolerance=0.25)
     exact = brute_force(sources, targets, steps, None, 1)
@@ -101,6 +106,7 @@ def test_approximate_cities_are_safe_and_nearly_the_nearest(spark, odd_dir):
     assert all(detours[place] <= 1.25 * distance for place, _, distance in pairs)
 
 
-def test_a_tolerance_is_for_single_answers_only(spark):
+@pytest.mark.parametrize("options", [{"k": 0}, {"k": 2, "tolerance": 0.1}, {"within": 9, "tolerance": 0.1}])
+def test_senseless_options_are_refused(spark, options):
     with pytest.raises(ValueError):
-        search(spark, [], [], HEX_STEPS, k=2, tolerance=0.1)
+        search(spark, [], [], HEX_STEPS, **options)
