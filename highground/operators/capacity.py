@@ -23,8 +23,8 @@ from highground.operators.tiling import group_for_kernel
 REACH = 25
 # A basin fits one task while its rows and links together stay below this.
 TASK_ROWS = 8_000_000
-# From this many rows in a basin, it pays to thin out the queues of crowded cells first.
-CROWDED_ROWS = 50_000
+# With more parties than this in one cell, it pays to thin out the queues first.
+LONG_QUEUE = 2_000
 WAVES_BETWEEN_SPLITS = 2
 
 _PARTY = ("node_id", "cell", "people", "is_city")
@@ -33,26 +33,29 @@ _LEFT_OVER = ("node_id AS place_id", "CAST(NULL AS BIGINT) AS city_id", "people
 
 
 def relocation_parties(places: DataFrame, rise: int) -> DataFrame:
-    """The flooded places and safe cities that have people: ``node_id``, ``cell``, ``people`` and ``is_city``."""
+    """The flooded places and safe cities that have people: ``node_id``, ``cell``, ``people`` and ``is_city``.
+
+    A cell is either wet or dry, so none holds both. Both kinds of relocation rely on that.
+    """
     return places.where(f"people > 0 AND ({is_flooded(rise)} OR {is_safe_city(rise)})").selectExpr(
         "node_id", "cell", "CAST(people AS BIGINT) AS people", f"{is_dry(rise)} AS is_city"
     )
 
 
 def relocate_within_capacity(
-    parties: DataFrame, reach: int = REACH, task_rows: int = TASK_ROWS, crowded_rows: int = CROWDED_ROWS
+    parties: DataFrame, reach: int = REACH, task_rows: int = TASK_ROWS, long_queue: int = LONG_QUEUE
 ) -> DataFrame:
     """The ``evacuees`` of each ``place_id`` admitted by each ``city_id``, which is null for those left over.
 
     A basin that fits one task plays all its waves there. Larger ones play theirs as joins across
     the cluster. As cities fill and places empty they fall apart, and the parts are sized again.
-    ``task_rows`` and ``crowded_rows`` change how the work is cut and not the result.
+    ``task_rows`` and ``long_queue`` change how the work is cut and not the result.
     """
     fits = f"basin_rows + basin_links <= {task_rows}"
-    sizes = {"largest": "coalesce(max(basin_rows), 0)", "oversized": f"count_if(NOT {fits})"}
+    sizes = {"queue": "coalesce(max(basin_queue), 0)", "oversized": f"count_if(NOT {fits})"}
     outcomes = []
     basins, measured = stage_and_measure(with_basins(stage(parties), reach), **sizes)
-    if measured["largest"] > crowded_rows:
+    if measured["queue"] > long_queue:
         left_over, parties = _thin_out(basins)
         outcomes.append(left_over)
         basins, measured = stage_and_measure(with_basins(parties, reach), **sizes)

@@ -68,10 +68,14 @@ def place_floors(elements: DataFrame, points: DataFrame, rules: Rules = STANDARD
     return with_floors(map_elements.places(elements, rules), points)
 
 
-def plan_sites(elements: DataFrame, points: DataFrame, rules: Rules = STANDARD, grid: Grid = FLAT) -> DataFrame:
-    """All that a plan needs of the two inputs, at any rise, staged so that neither is read again.
+def plan_sites(
+    elements: DataFrame, points: DataFrame, rise: int, rules: Rules = STANDARD, grid: Grid = FLAT
+) -> DataFrame:
+    """All that a plan needs of the two inputs, at this rise or a lower one, staged so that neither is read again.
 
-    One row for each place and harbour: the columns of :func:`place_floors`, ``population`` and
-    ``coarse``. Other operators call this table the *sites*.
+    One row for each harbour, each city and each other place that isn't known to stay dry: the columns
+    of :func:`place_floors`, ``population`` and ``coarse``. Other operators call this table the *sites*.
     """
-    return stage(grid.with_coarse(with_floors(map_elements.places_and_harbours(elements, rules), points, grid)))
+    matters = f"kind IN ('harbour', 'city') OR {is_dry(rise)} IS NOT TRUE"
+    nodes = with_floors(map_elements.places_and_harbours(elements, rules), points, grid)
+    return stage(grid.with_coarse(nodes.where(matters)))

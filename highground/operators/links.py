@@ -37,8 +37,9 @@ def with_basins(parties: DataFrame, reach: int) -> DataFrame:
     sets of patches: hexagons whose side spans the reach, so that only adjacent ones are linked.
 
     Returns:
-        The rows with their ``basin`` and its totals: ``basin_rows``, ``basin_people`` in its places,
-        ``basin_room`` in its cities, and ``basin_links``, an upper bound on its pairs of cells in reach.
+        The rows with their ``basin`` and its totals: ``basin_rows``, the most of them in one cell as
+        ``basin_queue``, ``basin_people`` in its places, ``basin_room`` in its cities, and ``basin_links``,
+        an upper bound on its pairs of cells in reach.
     """
     q, r = hexgrid.q_of("cell"), hexgrid.r_of("cell")
     patch = hexgrid.cell_of(lat=f"{r} * {double(math.sqrt(3) / 2)}", lon=f"{q} + {r} / 2", size=reach + 1)
@@ -50,6 +51,7 @@ def with_basins(parties: DataFrame, reach: int) -> DataFrame:
         .agg(
             *named(
                 members="sum(members)",
+                queue="max(members)",
                 people="sum(IF(is_city, 0, people))",
                 room="sum(IF(is_city, people, 0))",
                 place_cells="count_if(NOT is_city)",
@@ -57,17 +59,20 @@ def with_basins(parties: DataFrame, reach: int) -> DataFrame:
             )
         )
     )
-
-    def total(column: str) -> str:
-        # The whole grid has about a hundred thousand patches, which bounds the window.
-        return f"sum({column}) OVER (PARTITION BY region)"
-
+    # The whole grid has about a hundred thousand patches, which bounds the window.
+    over = "OVER (PARTITION BY region)"
+    # A cell's links lie within its reach, and within the seven patches around it.
+    link_bounds = (
+        f"sum({one}) {over} * least(7 * max({other}) {over}, {len(hexgrid.disc_offsets(reach))})"
+        for one, other in (("place_cells", "city_cells"), ("city_cells", "place_cells"))
+    )
     basins = connected_regions(patches).selectExpr(
         "cell AS _patch",
         "region AS basin",
-        f"{total('members')} AS basin_rows",
-        f"{total('people')} AS basin_people",
-        f"{total('room')} AS basin_room",
-        f"least({total('place_cells')}, {total('city_cells')}) * {len(hexgrid.disc_offsets(reach))} AS basin_links",
+        f"sum(members) {over} AS basin_rows",
+        f"max(queue) {over} AS basin_queue",
+        f"sum(people) {over} AS basin_people",
+        f"sum(room) {over} AS basin_room",
+        f"least({', '.join(link_bounds)}) AS basin_links",
     )
     return parties.join(as_lookup(basins), "_patch").drop("_patch")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -43,7 +44,7 @@ def plan_moves(
 ) -> DataFrame:
     """The moves of one plan, from the raw inputs; see :func:`allocate` for the columns."""
     require_rise(rise)
-    return moves_of(plan_sites(elements, points, rules, grid), rise, rules, grid)
+    return moves_of(plan_sites(elements, points, rise, rules, grid), rise, rules, grid)
 
 
 def write_plan(moves: DataFrame, output: str) -> DataFrame:
@@ -83,4 +84,5 @@ def run_evacuation(
     on_written(f"{output}/{PLAN_FOLDER}")
     populations = write_populations(moves, output)
     on_written(f"{output}/{POPULATION_FOLDER}")
+    logging.getLogger(__name__).info("a rise of %d m moves %s people", rise, measured["total"])
     return Outcome(plan, populations, measured["total"])

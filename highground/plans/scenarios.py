@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from highground.functions.rise import require_rise
 from highground.operators.areas import area_index, within_areas
-from highground.operators.flooding import is_flooded, is_safe_city, plan_sites
+from highground.operators.flooding import plan_sites
 from highground.operators.staging import stage, stage_and_measure
 from highground.plans.evacuation import PLAN_COLUMNS, moves_of
 from highground.rules import STANDARD, Rules
@@ -26,7 +26,7 @@ def sweep_rises(
     if not rises:
         raise ValueError("a sweep needs at least one rise")
     listed = ", ".join(map(str, rises))
-    scenarios = plan_sites(elements, points, rules).selectExpr("*", f"explode(array({listed})) AS rise")
+    scenarios = plan_sites(elements, points, max(rises), rules).selectExpr("*", f"explode(array({listed})) AS rise")
     plans = moves_of(scenarios, "rise", rules, by=["rise"]).select(*PLAN_COLUMNS, "rise")
     plans, measured = stage_and_measure(plans, rises="collect_set(rise)")
 
@@ -44,7 +44,7 @@ def plan_regions(
 ) -> DataFrame:
     """Replace ``output`` by a folder ``area_id=<id>`` with each area's plan, made from its own nodes alone."""
     require_rise(rise)
-    sites = plan_sites(elements, points, rules).where(f"kind = 'harbour' OR {is_flooded(rise)} OR {is_safe_city(rise)}")
+    sites = plan_sites(elements, points, rise, rules)
     plans = moves_of(stage(within_areas(sites, area_index(areas))), rise, rules, by=["area_id"])
     plans = plans.select("area_id", *PLAN_COLUMNS).orderBy("area_id", "place", "destination")
     return write_orc(plans, output, ["area_id"]).select(*plans.columns)

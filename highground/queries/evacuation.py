@@ -64,7 +64,7 @@ def total_evacuees(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE)
         One row with ``total_evacuees``, which is null if no planned place has a readable population.
     """
     tables = Tables(spark, data_dir)
-    return allocation.people_moved(plan_sites(tables.elements, tables.points), rise)
+    return allocation.people_moved(plan_sites(tables.elements, tables.points, rise), rise)
 
 
 def evacuation_plan_intended_rules(
@@ -173,7 +173,7 @@ def city_and_harbour_distances(spark: SparkSession, data_dir: str, rise: int = D
         fewest steps from any flooded place of that name to a nearby harbour, or -1 if one of them has none.
     """
     tables = Tables(spark, data_dir)
-    leaving = allocation.departures(nearest_refuges(plan_sites(tables.elements, tables.points), rise))
+    leaving = allocation.departures(nearest_refuges(plan_sites(tables.elements, tables.points, rise), rise))
     return leaving.select("place", "place_id", "people", "city_id", "city_distance", "harbour_distance")
 
 
@@ -185,7 +185,7 @@ def places_left_out_of_plan(spark: SparkSession, data_dir: str, rise: int = DEFA
         ``unnamed``, ``no_city`` in reach, or ``same_name`` as the place that was planned for.
     """
     tables = Tables(spark, data_dir)
-    return allocation.left_out(plan_sites(tables.elements, tables.points), rise)
+    return allocation.left_out(plan_sites(tables.elements, tables.points, rise), rise)
 
 
 def rise_argument_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def most_burdened_cities(spark: SparkSession, data_dir: str, rise: int = DEFAULT
         The ``top`` cities by ``burden``, which is ``arrivals`` over ``residents``, with ``position`` and ``city_id``.
     """
     tables = Tables(spark, data_dir)
-    return exposure.burdened_cities(plan_sites(tables.elements, tables.points), rise, top)
+    return exposure.burdened_cities(plan_sites(tables.elements, tables.points, rise), rise, top)
 
 
 def harbour_load(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
@@ -128,7 +128,7 @@ def harbour_load(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -
         For every ``harbour_id``, used or not: the ``places`` that use it and their ``passengers``.
     """
     tables = Tables(spark, data_dir)
-    return exposure.harbour_loads(plan_sites(tables.elements, tables.points), rise)
+    return exposure.harbour_loads(plan_sites(tables.elements, tables.points, rise), rise)
 
 
 def evacuation_flows(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
@@ -139,7 +139,7 @@ def evacuation_flows(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RIS
         each person and the ``max_steps`` of any.
     """
     tables = Tables(spark, data_dir)
-    return exposure.coarse_flows(plan_sites(tables.elements, tables.points), rise)
+    return exposure.coarse_flows(plan_sites(tables.elements, tables.points, rise), rise)
 
 
 def destination_shift_between_rises(
@@ -152,7 +152,7 @@ def destination_shift_between_rises(
         and ``city_at_20``, and a ``status`` of ``newly_flooded``, ``stranded``, ``same`` or ``redirected``.
     """
     tables = Tables(spark, data_dir)
-    return exposure.destination_shifts(plan_sites(tables.elements, tables.points), lower, higher)
+    return exposure.destination_shifts(plan_sites(tables.elements, tables.points, higher), lower, higher)
 
 
 def flooded_roads(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:

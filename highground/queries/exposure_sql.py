@@ -51,7 +51,7 @@ patches AS (
                / count(*) OVER (PARTITION BY q, r) AS km2
     FROM points WHERE elevation <> -9999)
 SELECT area_id, sum(km2) AS land_km2, coalesce(sum(km2) FILTER (elevation <= 10), 0) AS flooded_km2,
-       sum(km2 * (10 - elevation)) FILTER (elevation <= 10) / flooded_km2 AS mean_depth
+       sum(km2 * (10::DOUBLE - elevation)) FILTER (elevation <= 10) / flooded_km2 AS mean_depth
 FROM map_areas a JOIN patches p ON {inside("p", "a")} WHERE surface = 'land' GROUP BY area_id"""
 
 AREA_FLOOD_EXPOSURE = f"""{TERMS}

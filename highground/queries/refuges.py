@@ -20,7 +20,7 @@ def nearest_safe_city(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RI
     Returns:
         ``place_id``, ``city_id`` and ``city_distance``, both null without a city, and ``fallback``.
     """
-    found = refuges.nearest_refuges(_sites(spark, data_dir), rise, [refuges.CITY])
+    found = refuges.nearest_refuges(_sites(spark, data_dir, rise), rise, [refuges.CITY])
     return found.selectExpr("place_id", "refuge_id AS city_id", "distance AS city_distance", "fallback")
 
 
@@ -30,7 +30,7 @@ def nearest_harbour(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE
     Returns:
         ``place_id``, ``harbour_id`` and ``harbour_distance``; null and -1 if no harbour is nearby.
     """
-    return refuges.nearest_refuges(_sites(spark, data_dir), rise, [refuges.HARBOUR]).selectExpr(
+    return refuges.nearest_refuges(_sites(spark, data_dir, rise), rise, [refuges.HARBOUR]).selectExpr(
         "place_id", "refuge_id AS harbour_id", f"coalesce(distance, {NO_HARBOUR}) AS harbour_distance"
     )
 
@@ -41,7 +41,7 @@ def nearest_city_anywhere(spark: SparkSession, data_dir: str, rise: int = DEFAUL
     Returns:
         ``place_id``, ``city_id``, ``city_distance`` and the ``extra_steps`` to the nearest nearby city, if any.
     """
-    return refuges.neighbourhood_detours(_sites(spark, data_dir), rise)
+    return refuges.neighbourhood_detours(_sites(spark, data_dir, rise), rise)
 
 
 def three_nearest_safe_cities(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
@@ -50,7 +50,7 @@ def three_nearest_safe_cities(spark: SparkSession, data_dir: str, rise: int = DE
     Returns:
         ``place_id``, ``choice`` from 1, ``city_id`` and ``city_distance``.
     """
-    found = refuges.closest_cities(_sites(spark, data_dir), rise, k=3).where("city_id IS NOT NULL")
+    found = refuges.closest_cities(_sites(spark, data_dir, rise), rise, k=3).where("city_id IS NOT NULL")
     return found.selectExpr("place_id", "rank AS choice", "city_id", "distance AS city_distance")
 
 
@@ -60,7 +60,7 @@ def approx_nearest_safe_city(spark: SparkSession, data_dir: str, rise: int = DEF
     Returns:
         ``place_id``, ``city_id`` and the true ``city_distance`` to that city; null only if no city is safe.
     """
-    found = refuges.closest_cities(_sites(spark, data_dir), rise, within=None, tolerance=0.25)
+    found = refuges.closest_cities(_sites(spark, data_dir, rise), rise, within=None, tolerance=0.25)
     return found.selectExpr("place_id", "city_id", "distance AS city_distance")
 
 
@@ -70,7 +70,7 @@ def nearest_city_great_circle(spark: SparkSession, data_dir: str, rise: int = DE
     Returns:
         ``place_id``, ``city_id`` and ``distance_km`` between the two nodes' own positions.
     """
-    return refuges.cities_by_great_circle(_sites(spark, data_dir), rise)
+    return refuges.cities_by_great_circle(_sites(spark, data_dir, rise), rise)
 
 
 def expanding_ring_search(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
@@ -79,7 +79,7 @@ def expanding_ring_search(spark: SparkSession, data_dir: str, rise: int = DEFAUL
     Returns:
         ``place_id``, the neighbourhood's radius in coarse cells as ``ring``, ``city_id`` and ``city_distance``.
     """
-    return refuges.cities_by_expanding_ring(_sites(spark, data_dir), rise)
+    return refuges.cities_by_expanding_ring(_sites(spark, data_dir, rise), rise)
 
 
 def nearest_high_ground(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
@@ -105,6 +105,6 @@ def flooded_facilities(spark: SparkSession, data_dir: str, rise: int = DEFAULT_R
     return refuges.facility_replacements(with_floors(elements.facilities(tables.elements), tables.points), rise)
 
 
-def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sites(spark: SparkSession, data_dir: str, rise: int) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return plan_sites(tables.elements, tables.points)
+    return plan_sites(tables.elements, tables.points, rise)

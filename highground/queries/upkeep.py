@@ -88,4 +88,4 @@ def plan_refresh_after_edits(
 
     stored = StoredAssignments(spark, output or new_folder(spark, "assignments"))
     stored.refresh("snapshot", assignments.where("NOT edited"))
-    return stored.refresh("edits", assignments.where("edited"))
+    return stored.refresh(f"edits-{tables.changes.count()}", assignments.where("edited"))

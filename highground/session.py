@@ -13,6 +13,8 @@ SETTINGS = {
     # Split a hot join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A few megabytes of compressed points are a million rows, so let even small files be split over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Iterative jobs run the same few dozen stages again and again; keep their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -125,8 +125,11 @@ def _since_compaction(commits: Sequence[Commit]) -> Sequence[Commit]:
 
 
 def quarterly_batches(rows: DataFrame, time: str) -> Iterator[tuple[str, DataFrame]]:
-    """Name and rows of each UTC quarter in which ``time`` falls, cut by filters that reach the scan."""
-    quarters = rows.select(*named(start=f"trunc({utc_date(time)}, 'quarter')")).distinct()
-    for start, end in sorted(quarters.selectExpr("start", "add_months(start, 3)").collect()):
+    """Name and rows of each UTC quarter in which ``time`` falls, cut by filters that reach the scan.
+
+    The name ends in the number of rows, so a quarter that has grown since it was applied is a new batch.
+    """
+    quarters = rows.groupBy(*named(start=f"trunc({utc_date(time)}, 'quarter')")).count()
+    for start, end, size in sorted(quarters.selectExpr("start", "add_months(start, 3)", "count").collect()):
         within = f"{time} >= {utc_midnight(start)} AND {time} < {utc_midnight(end)}"
-        yield f"{start.year}-Q{start.month // 3 + 1}", rows.where(within)
+        yield f"{start.year}-Q{start.month // 3 + 1}-{size}", rows.where(within)

@@ -8,7 +8,7 @@ import pytest
 
 from highground.operators.staging import BROADCAST_LIMIT_SETTING
 from highground.session import build_session
-from tests.worlds import World, odd_world
+from tests.worlds import World, extreme_world, odd_world
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +69,11 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_world(seed=1).write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return extreme_world(seed=2).write(tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return World().write(tmp_path_factory.mktemp("empty"))

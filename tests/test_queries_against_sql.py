@@ -48,6 +48,11 @@ def test_on_odd_rows(answer, odd_dir, name):
     assert_matches_sql(answer(odd_dir), SQL[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", SQL)
+def test_on_extreme_values(answer, extreme_dir, name):
+    assert_matches_sql(answer(extreme_dir), SQL[name], extreme_dir)
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_on_the_sample_tables(answer, medium_dir, name):
     assert_matches_sql(answer(medium_dir), SQL[name], medium_dir)

@@ -75,7 +75,7 @@ def test_thinning_out_crowded_cells_changes_no_admission(spark):
     # Far away, a crowd of cities for one place, which fills three of them exactly and needs one more.
     places[-3] = ((3000, 0), 31)
     cities |= {node: ((3001, 0), 10) for node in range(600, 900)}
-    found = relocate_within_capacity(as_frame(spark, places, cities), crowded_rows=100)
+    found = relocate_within_capacity(as_frame(spark, places, cities), long_queue=100)
     assert_same_rows(found, admitted_by_hand(places, cities))
 
 

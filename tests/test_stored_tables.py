@@ -6,7 +6,7 @@ from highground.functions import hexgrid
 from highground.plans.upkeep import StoredAssignments, StoredElevations, StoredMap
 from highground.queries import upkeep_sql
 from highground.queries.terms_sql import EDITED_PLACES, TERMS, closest_cities
-from highground.queries.upkeep import plan_refresh_after_edits
+from highground.queries.upkeep import cell_elevation_upsert, plan_refresh_after_edits
 from highground.sources.readers import Tables
 from highground.sources.stored import KeyedTable, quarterly_batches
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -58,7 +58,15 @@ def test_quarters_are_cut_at_utc_midnight(spark, tmp_path):
         world.point((0, 0), 1, day=day)
     batches = quarterly_batches(Tables(spark, world.write(tmp_path)).points, "delivered_at")
     counts = [(name, rows.count()) for name, rows in batches]
-    assert counts == [("2023-Q4", 1), ("2024-Q1", 2), ("2024-Q2", 1), ("2025-Q1", 1)]
+    assert counts == [("2023-Q4-1", 1), ("2024-Q1-2", 2), ("2024-Q2-1", 1), ("2025-Q1-1", 1)]
+
+
+def test_a_quarter_that_has_grown_is_applied_again_and_can_raise_a_cell(spark, tmp_path):
+    world = World()
+    for day, elevation in ((1, 5), (2, 40)):
+        world.point((0, 0), elevation, day=day)
+        cells = cell_elevation_upsert(spark, world.write(tmp_path / str(day)), output=str(tmp_path / "stored"))
+        assert_same_rows(cells.select("lowest_elevation", "positions"), [(elevation, 1)])
 
 
 def test_the_map_is_the_same_in_any_order_of_batches(spark, odd_dir, tmp_path):

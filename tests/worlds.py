@@ -218,3 +218,48 @@ def odd_world(seed: int) -> World:
             rows += chance.choices(rows, k=len(rows) // 10)
         chance.shuffle(rows)
     return world
+
+
+_CORNERS = [(90, 180), (-90, -180), (-90, 180), (89.99, -179.999), (0, 0)]
+_EXTREME_ELEVATIONS = [2**31 - 1, -(2**31), 8848, 8849, -10_000]
+_EXTREME_VERSIONS = {3: 0, 4: -1, 9000: 2**63 - 2, 20000: 2**63 - 1}
+_EXTREME_TAGS = {
+    "name": ["x" * 50_000, "x" * 50_000 + "y", "\0", "a\0b", "\U0001f30a", "\uffff", "a\n"],
+    "population": ["1" + " 000" * 20_000, "0" * 30_000 + "5", "2147483647.9", "-2147483648", "9" * 30, "\x1f7"],
+}
+
+
+def extreme_world(seed: int) -> World:
+    """The odd world with values at the limits: poles and date line, the ends of the integers, very long texts."""
+    world = odd_world(seed)
+
+    def far_id(element_id):
+        ids = [element_id, 2**63 - 1 - abs(element_id), -(2**63) + abs(element_id)]
+        return ids[element_id % 3]
+
+    # Each row's fate follows from its values, so that copies stay copies.
+    def point(row):
+        chance = random.Random(repr(row))
+        lat, lon = map(float, chance.choice(_CORNERS))
+        changes = [{"elevation": chance.choice(_EXTREME_ELEVATIONS)}, {"lat": lat, "lon": lon}, {"lon": None}]
+        changes += [{"lat": -0.0, "lon": -0.0}, {"tile": ""}, {"delivered_at": NEW_YEAR - timedelta(20_000)}]
+        return row | chance.choice(changes) if chance.random() < 0.1 else row
+
+    def element(row):
+        chance = random.Random(repr(row))
+        lat, lon = (Decimal(f"{degrees:.7f}") for degrees in chance.choice(_CORNERS))
+        changes = [{"lat": lat, "lon": lon}, {"lat": None}, {"edited_at": NEW_YEAR - timedelta(20_000)}]
+        for tag, values in _EXTREME_TAGS.items():
+            changes += [{"tags": list((dict(row["tags"] or []) | {tag: chance.choice(values)}).items())}] * 3
+        row = row | {
+            "id": far_id(row["id"]),
+            "version": _EXTREME_VERSIONS.get(row["version"], row["version"]),
+            "nds": row["nds"] and [entry["ref"] and {"ref": far_id(entry["ref"])} for entry in row["nds"]],
+        }
+        return row | chance.choice(changes) if chance.random() < 0.3 else row
+
+    for table, change in (("elevation_points", point), ("map_elements", element), ("element_changes", element)):
+        world.rows[table] = list(map(change, world.rows[table]))
+    world.request(5000, 1, "0" * 50_000 + "7")
+    world.area(-(2**63), -90, 91, -180, 181)
+    return world
