@@ -55,11 +55,10 @@ def coordinates(cell: str, prefix: str | None = None) -> tuple[str, str]:
 
 
 def centre(cell: str) -> tuple[str, str]:
-    """Select items ``lat`` and ``lon``: the centre of a cell of the fine grid."""
-    return (
-        f"{r_of(cell)} * {double(1.5 * CELL_SIZE)} AS lat",
-        f"({q_of(cell)} + {r_of(cell)} / 2) * {double(math.sqrt(3) * CELL_SIZE)} AS lon",
-    )
+    """Select items ``lat`` and ``lon``: the centre of a fine cell or, if that is off the map, its edge."""
+    lat = f"{r_of(cell)} * {double(1.5 * CELL_SIZE)}"
+    lon = f"({q_of(cell)} + {r_of(cell)} / 2) * {double(math.sqrt(3) * CELL_SIZE)}"
+    return f"greatest(least({lat}, 90), -90) AS lat", f"greatest(least({lon}, 180), -180) AS lon"
 
 
 def steps_between(one: str, other: str) -> str:
@@ -88,16 +87,6 @@ def adjacent(cell: str) -> str:
     return f"array({', '.join(f'{cell} + {offset}' for offset in ADJACENT_OFFSETS)})"
 
 
-def ring(cell: str, radius: str) -> str:
-    """The array of cells exactly ``radius`` steps from a cell; the radius may vary by row, from 1."""
-    corners = [STRIDE, 1, 1 - STRIDE, -STRIDE, -1, STRIDE - 1]
-    sides = ", ".join(
-        f"{cell} + ({radius} - along) * {start}L + along * {end}L"
-        for start, end in zip(corners, corners[1:] + corners[:1])
-    )
-    return f"flatten(transform(sequence(1, {radius}), along -> array({sides})))"
-
-
 def block_of(cell: str, side: int, shift: int = 0) -> str:
     """The key of the block of ``side`` × ``side`` cells that holds a cell."""
     return cell_key(f"floor(({q_of(cell)} + {shift}) / {side})", f"floor(({r_of(cell)} + {shift}) / {side})")

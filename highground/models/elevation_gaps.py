@@ -13,6 +13,7 @@ from highground.operators.grids import FLAT
 from highground.operators.nearest import nearest
 from highground.operators.staging import stage_and_measure
 from highground.operators.terrain import NO_DATA
+from highground.operators.tiling import with_neighbours_together
 
 # Means of the training cells one and two steps away. Together they show how the ground curves.
 RINGS = ("coalesce(ring_1, ring_2)", "coalesce(ring_2, ring_1)")
@@ -32,10 +33,9 @@ def predict_elevations(points: DataFrame) -> DataFrame:
     )
     # Only a training cell shows its height to the cells around it.
     shown_to = f"IF(height IS NULL OR {held_out}, array(struct(0L, 0)), array({offsets}))"
+    heights = points_in_cells(points).groupBy("cell").agg(*named(height=f"avg(nullif(elevation, {NO_DATA}))"))
     cells = (
-        points_in_cells(points)
-        .groupBy("cell")
-        .agg(*named(height=f"avg(nullif(elevation, {NO_DATA}))"))
+        with_neighbours_together(heights)
         .selectExpr("*", f"inline({shown_to}) AS (offset, steps)")
         .groupBy(*named(cell="cell + offset"))
         .agg(

@@ -27,6 +27,7 @@ class Level(NamedTuple):
 
     width: float
     blocks: DataFrame
+    occupied: int
     block_bytes: int
     target_bytes: int
     fullest: int
@@ -43,9 +44,11 @@ def summarise(targets: DataFrame, space: Space, groups: Sequence[str], reach: fl
         blocks = _blocks(targets, space, groups, widths)
         key_bytes = FIELD_BYTES * len(space.axes)
         figures = {
+            "occupied": ("sum", "1"),
             "block_bytes": ("sum", f"{row_bytes(blocks)} + {key_bytes}"),
             "target_bytes": ("sum", f"_bytes + _targets * {key_bytes}"),
             "fullest": ("max", "_targets"),
+            # Targets that all share one position can't be split.
             "divisible": ("max", f"IF({space.box_diameter()} > 0, _targets, 0)"),
         }
         by_level = {
@@ -54,8 +57,9 @@ def summarise(targets: DataFrame, space: Space, groups: Sequence[str], reach: fl
         }
         blocks, measured = stage_and_measure(blocks, **by_level)
         for index, width in enumerate(widths):
-            block_bytes, target_bytes, fullest, divisible = (measured[name][index] or 0 for name in figures)
-            levels.append(Level(width, blocks.where(f"_width = {double(width)}"), block_bytes, target_bytes, fullest))
+            found = {name: values[index] or 0 for name, values in measured.items()}
+            divisible = found.pop("divisible")
+            levels.append(Level(width, blocks.where(f"_width = {double(width)}"), **found))
             if divisible <= LEAF_TARGETS:
                 return levels
     return levels

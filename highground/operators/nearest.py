@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,23 @@ from highground.operators.blocks import BRANCHING, LEAF_TARGETS, Level, summaris
 from highground.operators.ranking import top_per_key
 from highground.operators.staging import as_lookup, broadcast_if_small, shuffle_partitions
 
+# With no more blocks than this at the lowest level, a first guess would save less than it costs.
+FEW_BLOCKS = 500
+
+
+class Zones(NamedTuple):
+    """Limits each source to the targets in some zones, such as the coarse cells around it."""
+
+    # The columns, on both sides, that name a row's zone.
+    columns: Sequence[str] = ()
+    # Whether a source sees the zone in ``_to_<column>``. It must see its own.
+    visible: str = "true"
+    # The sources' other columns that ``visible`` reads.
+    inputs: Sequence[str] = ()
+
+
+EVERYWHERE = Zones()
+
 
 def nearest(
     sources: DataFrame,
@@ -33,6 +51,7 @@ def nearest(
     key: Sequence[str],
     ties: Sequence[str],
     by: Sequence[str] = (),
+    zones: Zones = EVERYWHERE,
     within: float | None = None,
     k: int = 1,
     tolerance: float = 0.0,
@@ -42,12 +61,13 @@ def nearest(
     Both sides may be read more than once, so stage them first if they are costly to compute.
 
     Args:
-        sources: rows with the space's axes, the ``by`` columns and any others.
+        sources: rows with the space's axes, the ``by`` and zone columns, and any others.
         targets: likewise; their other columns must be named differently from the sources'.
         space: the axes and how distance is measured.
         key: the columns that, with ``by``, tell the sources apart.
         ties: sort items over the targets' other columns that settle equal distances.
         by: columns in which source and target must agree; null agrees with nothing.
+        zones: which targets a source may take. Its columns and inputs must not be null.
         within: the greatest distance at which a target counts; no limit if omitted.
         k: how many targets to find for each source.
         tolerance: accept a target up to ``1 + tolerance`` times as far as the nearest, which lets
@@ -62,25 +82,30 @@ def nearest(
     if tolerance and (k > 1 or within is not None):
         raise ValueError("a tolerance is for a single answer at any distance")
     reach = space.diameter if within is None else min(within, space.diameter)
-    position = [*space.axes, *by]
+    position = [*space.axes, *by, *zones.columns]
     payload = [column for column in targets.columns if column not in position]
     targets = targets.selectExpr(*payload, *(f"{column} AS _to_{column}" for column in position))
 
-    levels = summarise(targets, space, [f"_to_{column}" for column in by], reach)
-    search = _Search(space, levels, by, ties, payload, reach, k, tolerance)
+    levels = summarise(targets, space, _of_target([*by, *zones.columns]), reach)
+    search = _Search(space, levels, by, zones, ties, payload, reach, k, tolerance)
     leaves = targets.selectExpr("*", *space.blocks("_to_", levels[-1].width, "_parent_"))
     if levels[-1].fullest <= LEAF_TARGETS:
         return search.run(sources, [*key, *by], broadcast_if_small(leaves, levels[-1].target_bytes))
 
     # Rows are stacked on the same positions. Only the first k targets of a stack can ever be an
     # answer, and the sources of a stack can share one search.
-    first_of_stacks = top_per_key(leaves, [f"_to_{column}" for column in position], ties, k).drop("rank")
-    found = search.run(sources.select(*position).distinct(), position, as_lookup(first_of_stacks))
-    return sources.join(as_lookup(found), position, "left").selectExpr(
+    first_of_stacks = as_lookup(top_per_key(leaves, _of_target(position), ties, k).drop("rank"))
+    question = [*position, *zones.inputs]
+    answers = search.run(sources.select(*question).distinct(), question, first_of_stacks)
+    return sources.join(as_lookup(answers), question, "left").selectExpr(
         *sources.columns, *payload, "distance", "coalesce(rank, 1) AS rank"
     )
 
 
+def _of_target(columns: Sequence[str]) -> list[str]:
+    return [f"_to_{column}" for column in columns]
+
+
 @dataclass(frozen=True)
 class _Search:
     """The summarised targets and the settings of one call of :func:`nearest`."""
@@ -88,6 +113,7 @@ class _Search:
     space: Space
     levels: Sequence[Level]
     by: Sequence[str]
+    zones: Zones
     ties: Sequence[str]
     payload: Sequence[str]
     reach: float
@@ -96,57 +122,47 @@ class _Search:
 
     def run(self, sources: DataFrame, identity: Sequence[str], leaves: DataFrame) -> DataFrame:
         """Walk sources that differ in ``identity`` down to the ``leaves``: targets filed under the lowest blocks."""
+        top, *lower = self.levels
+        box_in_bound = f"{self.space.distance_to_box()} <= _bound"
+        in_held_zone = [f"_held_{column} = _to_{column}" for column in self.zones.columns]
+
         # Broadcast joins keep this partitioning, and then no window further down has to shuffle.
         walk = self._with_first_bound(sources).repartition(shuffle_partitions(sources), *identity)
-        walk = walk.selectExpr("*", *self.space.blocks("", self.levels[0].width * BRANCHING, "_held_"))
-        for level in self.levels:
-            walk = self._descend(walk, level, identity, sources.columns)
+        walk = walk.selectExpr("*", *self.space.blocks("", top.width * BRANCHING, "_held_"))
+        walk = self._join_children(walk, self._under_all_in_reach(top), self.zones.visible, box_in_bound)
+        walk = self._keep_promising(walk, identity, sources.columns)
+        for level in lower:
+            walk = self._join_children(walk, self._under_parents(level), *in_held_zone, box_in_bound)
+            walk = self._keep_promising(walk, identity, sources.columns)
 
         distance = self.space.distance_to("_to_")
-        pairs = self._join_children(walk, leaves, f"{distance} <= _bound").selectExpr(
+        pairs = self._join_children(walk, leaves, *in_held_zone, f"{distance} <= _bound").selectExpr(
             *sources.columns, *self.payload, f"{distance} AS distance"
         )
         ranked = top_per_key(pairs, identity, ["distance NULLS LAST", *self.ties], self.k)
         return ranked.where("distance IS NOT NULL OR rank = 1")
 
-    def _with_first_bound(self, sources: DataFrame) -> DataFrame:
-        """Add ``_bound``. A deep walk starts from a target next door, if there is one, and so holds few blocks."""
-        if len(self.levels) == 1:
-            return sources.selectExpr("*", f"{double(self.reach)} AS _bound")
-        guess = f"({self.space.distance_to('_sample_')} + _slack) * {double(1 + self.tolerance)}"
-        located = sources.selectExpr("*", *self.space.blocks("", self.levels[-1].width, "_held_"))
-        return self._join_children(located, self._guesses(self.levels[-1])).selectExpr(
-            *sources.columns, f"least({double(self.reach)}, {guess}) AS _bound"
-        )
-
-    def _guesses(self, level: Level) -> DataFrame:
-        """For each block, the closest sample of those around it that has ``k`` targets within ``_slack``."""
-        axes, around = self.space.axes, level.blocks.where(f"_targets >= {self.k}")
-        for axis in axes:
-            around = around.selectExpr("*", f"explode(sequence(_block_{axis} - 1, _block_{axis} + 1)) _parent_{axis}")
-        off_centre = " + ".join(f"pow(_sample_{a} / {double(level.width)} - _parent_{a} - 0.5D, 2)" for a in axes)
-        chosen = {f"_sample_{axis}": f"_sample_{axis}" for axis in axes}
-        chosen["_slack"] = f"2 * {self.space.box_diameter()}" if self.k > 1 else "0"
-        closest = f"min(struct({off_centre}, {', '.join(f'{value} AS {name}' for name, value in chosen.items())}))"
-        keys = [*(f"_parent_{axis}" for axis in axes), *(f"_to_{column}" for column in self.by)]
-        guesses = around.groupBy(*keys).agg(*named(_closest=closest)).select(*keys, "_closest.*")
-        return as_lookup(guesses, at_most=level.block_bytes * 3 ** len(axes))
+    def _join_children(self, walk: DataFrame, filed: DataFrame, *conditions: str) -> DataFrame:
+        """Left-join each source to the rows that are filed under the block which it holds."""
+        terms = [f"{column} = _to_{column}" for column in self.by]
+        terms += [f"_held_{axis} = _parent_{axis}" for axis in self.space.axes]
+        return walk.join(filed, F.expr(" AND ".join(f"({term})" for term in [*terms, *conditions])), "left")
 
-    def _descend(self, walk: DataFrame, level: Level, identity: Sequence[str], carried: Sequence[str]) -> DataFrame:
-        """Swap the blocks that each source holds for those of their children that may hold its answer."""
-        to_box, per_source = self.space.distance_to_box(), f"PARTITION BY {', '.join(identity)}"
+    def _keep_promising(self, joined: DataFrame, identity: Sequence[str], carried: Sequence[str]) -> DataFrame:
+        """Tighten each source's bound by the blocks that it has joined, and hold those that may have its answer."""
+        per_source = f"PARTITION BY {', '.join(identity)}"
         if self.k == 1:
             kth_sample = f"min(_upper) OVER ({per_source})"
         else:
             whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
             kth_sample = f"nth_value(_upper, {self.k}) OVER ({per_source} ORDER BY _upper NULLS LAST {whole})"
         return (
-            self._join_children(walk, self._under_parents(level), f"{to_box} <= _bound")
-            .selectExpr(
+            joined.selectExpr(
                 *carried,
                 *(f"_block_{axis} AS _held_{axis}" for axis in self.space.axes),
+                *(f"_to_{column} AS _held_{column}" for column in self.zones.columns),
                 "_bound",
-                f"{to_box} AS _lower",
+                f"{self.space.distance_to_box()} AS _lower",
                 f"{self.space.distance_to('_sample_')} AS _upper",
             )
             .selectExpr("* EXCEPT (_bound)", f"least(_bound, {kth_sample}) AS _bound")
@@ -154,10 +170,12 @@ class _Search:
         )
 
     def _under_parents(self, level: Level) -> DataFrame:
-        """File each block under the one around it. The widest go under all from which they are in reach."""
-        if level is not self.levels[0]:
-            filed = level.blocks.selectExpr("*", *self.space.blocks("_block_", BRANCHING, "_parent_"))
-            return broadcast_if_small(filed, level.block_bytes)
+        """File each block under the one around it."""
+        filed = level.blocks.selectExpr("*", *self.space.blocks("_block_", BRANCHING, "_parent_"))
+        return broadcast_if_small(filed, level.block_bytes)
+
+    def _under_all_in_reach(self, level: Level) -> DataFrame:
+        """File each of the widest blocks under every parent from which it is in reach."""
         filed, reach, parent_width = level.blocks, double(self.reach), double(level.width * BRANCHING)
         for index, axis in enumerate(self.space.axes):
             first = f"floor((_low_{index} - {reach}) / {parent_width})"
@@ -166,8 +184,29 @@ class _Search:
         # The reach is less than a parent's width, so along each axis a block has at most four parents.
         return broadcast_if_small(filed, level.block_bytes * 4 ** len(self.space.axes))
 
-    def _join_children(self, walk: DataFrame, filed: DataFrame, *conditions: str) -> DataFrame:
-        """Left-join each source to the rows that are filed under the block which it holds."""
-        terms = [f"{column} = _to_{column}" for column in self.by]
-        terms += [f"_held_{axis} = _parent_{axis}" for axis in self.space.axes]
-        return walk.join(filed, F.expr(" AND ".join([*terms, *conditions])), "left")
+    def _with_first_bound(self, sources: DataFrame) -> DataFrame:
+        """Add ``_bound``. A source with a target next door starts from that, and so holds few blocks throughout."""
+        lowest = self.levels[-1]
+        if lowest.occupied <= FEW_BLOCKS:
+            return sources.selectExpr("*", f"{double(self.reach)} AS _bound")
+        located = sources.selectExpr("*", *self.space.blocks("", lowest.width, "_held_"))
+        in_own_zone = [f"{column} = _to_{column}" for column in self.zones.columns]
+        guess = f"({self.space.distance_to('_sample_')} + _slack) * {double(1 + self.tolerance)}"
+        return self._join_children(located, self._guesses(lowest), *in_own_zone).selectExpr(
+            *sources.columns, f"least({double(self.reach)}, {guess}) AS _bound"
+        )
+
+    def _guesses(self, level: Level) -> DataFrame:
+        """For each block, the closest sample of those around it that has ``k`` targets within ``_slack``."""
+        axes = self.space.axes
+        slack = f"2 * {self.space.box_diameter()}" if self.k > 1 else "0"
+        around = level.blocks.where(f"_targets >= {self.k}")
+        for axis in axes:
+            beside = f"sequence(_block_{axis} - 1, _block_{axis} + 1)"
+            around = around.selectExpr("*", f"explode({beside}) AS _parent_{axis}")
+        gaps = (f"pow(_sample_{axis} / {double(level.width)} - _parent_{axis} - 0.5D, 2)" for axis in axes)
+        sample = ", ".join(f"_sample_{axis}" for axis in axes)
+        keys = [*(f"_parent_{axis}" for axis in axes), *_of_target([*self.by, *self.zones.columns])]
+        closest = f"min(struct({' + '.join(gaps)}, {sample}, {slack} AS _slack))"
+        guesses = around.groupBy(*keys).agg(*named(_closest=closest)).select(*keys, "_closest.*")
+        return as_lookup(guesses, at_most=level.block_bytes * 3 ** len(axes))

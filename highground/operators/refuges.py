@@ -16,14 +16,13 @@ from highground.functions.sql import named, quoted
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.flooding import is_flooded, is_safe_city
 from highground.operators.grids import FLAT, Grid
-from highground.operators.nearest import nearest
-from highground.operators.ranking import first_per_key
+from highground.operators.nearest import Zones, nearest
 from highground.operators.staging import as_lookup, stage
 from highground.rules import MAX_STEPS, STANDARD, Rules
 
 CITY, HARBOUR = "city", "harbour"
-# The scope of a search that isn't tied to a neighbourhood; no coarse cell has this key.
-_EVERYWHERE = f"{2**62}L"
+# A search keeps to the ``nearby`` coarse cells unless it has ``anywhere`` set.
+NEIGHBOURHOOD = Zones(["coarse"], "anywhere OR array_contains(nearby, _to_coarse)", inputs=["anywhere", "nearby"])
 
 
 def nearest_refuges(
@@ -37,38 +36,31 @@ def nearest_refuges(
     """The nearest refuge of each kind for every flooded place.
 
     A place looks in its own coarse cell and the adjacent ones. Where that holds no safe city, it
-    falls back on all cities within reach; there is no such fallback for harbours. A refuge is
-    listed once for each scope that can see it, which turns all those searches into one join.
-    Sites that differ in the ``by`` columns belong to separate runs.
+    falls back on all cities within reach; there is no such fallback for harbours. That is settled
+    for each coarse cell beforehand, so all the searches are one join. Sites that differ in the
+    ``by`` columns belong to separate runs.
 
     Returns:
         For each flooded place and ``refuge`` kind: ``place_id``, ``name``, ``people``, ``fallback``,
         and ``refuge_id``, ``refuge_name``, ``refuge_population`` and ``distance``, null without one.
     """
     is_refuge = {CITY: is_safe_city(rise), HARBOUR: "kind = 'harbour'"}
-    refuges = grid.with_nearby(sites.where(" OR ".join(is_refuge[kind] for kind in kinds))).selectExpr(
+    refuges = sites.where(" OR ".join(is_refuge[kind] for kind in kinds)).selectExpr(
         *by,
         "cell",
+        "coarse",
         "kind AS refuge",
         "node_id AS refuge_id",
         "name AS refuge_name",
         "population AS refuge_population",
-        f"explode(IF(kind = 'city', array_append(nearby, {_EVERYWHERE}), nearby)) AS scope",
     )
-    flooded = sites.where(is_flooded(rise))
-    fallback = "false"
+    flooded, fallback = grid.with_nearby(sites.where(is_flooded(rise))), "false"
     if CITY in kinds:
-        flooded = flooded.join(_neighbourhoods(refuges, rules, by), [*by, "coarse"], "left")
-        fallback = "(refuge = 'city' AND served IS NOT TRUE)"
+        cities = grid.with_nearby(sites.where(is_safe_city(rise)))
+        flooded = flooded.join(_neighbourhoods(cities, rules, by), [*by, "coarse"], "left")
+        fallback = "refuge = 'city' AND served IS NOT TRUE"
     searches = flooded.selectExpr("*", f"explode(array({', '.join(map(quoted, kinds))})) AS refuge").selectExpr(
-        *by,
-        "cell",
-        "refuge",
-        "node_id AS place_id",
-        "name",
-        "people",
-        f"{fallback} AS fallback",
-        f"IF({fallback}, {_EVERYWHERE}, coarse) AS scope",
+        *by, "cell", "coarse", "nearby", "refuge", "node_id AS place_id", "name", "people", f"{fallback} AS anywhere"
     )
     found = nearest(
         grid.as_sources(searches).drop("cell"),
@@ -76,16 +68,19 @@ def nearest_refuges(
         HEX_STEPS,
         key=["place_id"],
         ties=["refuge_id"],
-        by=[*by, *grid.chart, "refuge", "scope"],
+        by=[*by, *grid.chart, "refuge"],
+        zones=NEIGHBOURHOOD,
         within=rules.max_steps,
     )
-    return found.drop(*grid.chart, "scope", "q", "r", "rank")
+    place = ("place_id", "name", "people", "anywhere AS fallback")
+    return found.selectExpr(*by, "refuge", *place, "refuge_id", "refuge_name", "refuge_population", "distance")
 
 
-def _neighbourhoods(refuges: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
+def _neighbourhoods(cities: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
     """Each ``coarse`` cell with a city nearby, and whether it is ``served`` by those cities alone."""
-    served = "bool_and(refuge_name IS NOT NULL)" if rules.unnamed_city_widens_search else "count(*) > 0"
-    cells = refuges.where("refuge = 'city'").groupBy(*by, *named(coarse="scope")).agg(*named(served=served))
+    served = "bool_and(name IS NOT NULL)" if rules.unnamed_city_widens_search else "count(*) > 0"
+    seen_from = cities.selectExpr(*by, "name", "explode(nearby) AS coarse")
+    cells = seen_from.groupBy(*by, "coarse").agg(*named(served=served))
     # The globe has under two thousand coarse cells. Only the number of runs is open, and needs measuring.
     return as_lookup(cells) if by else cells.hint("broadcast")
 
@@ -119,69 +114,70 @@ def neighbourhood_detours(sites: DataFrame, rise: int) -> DataFrame:
     """Each flooded place's nearest city anywhere, and how much further the nearest nearby one is."""
     located = FLAT.with_nearby(FLAT.as_sources(sites))
     flooded = located.where(is_flooded(rise)).selectExpr(
-        "q", "r", "node_id AS place_id", f"explode(array(coarse, {_EVERYWHERE})) AS scope"
-    )
-    cities = located.where(is_safe_city(rise)).selectExpr(
-        "q", "r", "node_id AS city_id", f"explode(array_append(nearby, {_EVERYWHERE})) AS scope"
+        "q", "r", "coarse", "nearby", "node_id AS place_id", "explode(array(true, false)) AS anywhere"
     )
+    cities = located.where(is_safe_city(rise)).selectExpr("q", "r", "coarse", "node_id AS city_id")
     return (
-        nearest(flooded, cities, HEX_STEPS, key=["place_id"], ties=["city_id"], by=["scope"])
+        nearest(flooded, cities, HEX_STEPS, key=["place_id", "anywhere"], ties=["city_id"], zones=NEIGHBOURHOOD)
         .groupBy("place_id")
         .agg(
             *named(
-                city_id=f"min(city_id) FILTER (WHERE scope = {_EVERYWHERE})",
+                city_id="min(city_id) FILTER (WHERE anywhere)",
                 city_distance="min(distance)",
-                extra_steps=f"min(distance) FILTER (WHERE scope != {_EVERYWHERE}) - min(distance)",
+                extra_steps="min(distance) FILTER (WHERE NOT anywhere) - min(distance)",
             )
         )
     )
 
 
 def ports_of_embarkation(sites: DataFrame, rise: int) -> DataFrame:
-    """The flooded places that have a nearby harbour no further than any safe city, with that harbour."""
+    """The flooded places that have a nearby harbour no further than any safe city, with that ``harbour_id``.
+
+    Nearby cells are never ``MAX_STEPS`` apart, so a city beyond that can't matter.
+    """
     located = FLAT.with_nearby(FLAT.as_sources(sites))
+    searches = "stack(2, 'city', true, 'harbour', false) AS (kind, anywhere)"
     flooded = located.where(is_flooded(rise)).selectExpr(
-        "q", "r", "node_id AS place_id", "people", f"explode(array(coarse, {_EVERYWHERE})) AS scope"
+        "q", "r", "coarse", "nearby", "node_id AS place_id", "people", searches
     )
-    refuges = located.where(f"kind = 'harbour' OR {is_safe_city(rise)}").selectExpr(
-        "q", "r", "node_id AS refuge_id", f"explode(IF(kind = 'city', array({_EVERYWHERE}), nearby)) AS scope"
+    refuges = located.where(f"kind = 'harbour' OR {is_safe_city(rise)}").select("q", "r", "coarse", "kind", "node_id")
+    found = nearest(
+        flooded,
+        refuges,
+        HEX_STEPS,
+        key=["place_id"],
+        ties=["node_id"],
+        by=["kind"],
+        zones=NEIGHBOURHOOD,
+        within=MAX_STEPS,
     )
-    return (
-        nearest(flooded, refuges, HEX_STEPS, key=["place_id"], ties=["refuge_id"], by=["scope"], within=MAX_STEPS)
-        .groupBy("place_id", "people")
-        .agg(
-            *named(
-                harbour_id=f"min(refuge_id) FILTER (WHERE scope != {_EVERYWHERE})",
-                sails=f"min(distance) FILTER (WHERE scope != {_EVERYWHERE}) = min(distance)",
-            )
-        )
-        .where("sails")
-        .drop("sails")
+    verdict = named(
+        harbour_id="min(node_id) FILTER (WHERE kind = 'harbour')",
+        sails="min(distance) FILTER (WHERE kind = 'harbour') = min(distance)",
     )
+    return found.groupBy("place_id", "people").agg(*verdict).where("sails").drop("sails")
 
 
 def cities_by_expanding_ring(sites: DataFrame, rise: int) -> DataFrame:
     """The nearest city in the smallest ring of coarse cells around each flooded place that has one.
 
     The ring is not grown pass by pass. Its size is the distance to the nearest coarse cell with a
-    city, and a second search then looks in those of its cells that have any.
+    city, and a second search then keeps within it.
     """
     located = FLAT.as_sources(sites)
-    flooded = located.where(is_flooded(rise)).selectExpr("q", "r", "node_id AS place_id", "coarse")
-    cities = located.where(is_safe_city(rise)).selectExpr("q", "r", "node_id AS city_id", "coarse AS scope")
+    flooded = located.where(is_flooded(rise)).selectExpr("q", "r", "coarse", "node_id AS place_id")
+    cities = located.where(is_safe_city(rise)).selectExpr("q", "r", "coarse", "node_id AS city_id")
+
     origins = flooded.selectExpr("coarse", *hexgrid.coordinates("coarse", prefix="")).distinct()
-    occupied = cities.selectExpr("scope", *hexgrid.coordinates("scope", prefix="")).distinct()
-    scopes = (
-        nearest(origins, occupied, HEX_STEPS, key=["coarse"], ties=["scope"], within=hexgrid.COARSE_WORLD_STEPS)
-        .where("distance IS NOT NULL")
-        .selectExpr("coarse", "greatest(distance, 1) AS ring")
-        .selectExpr("*", f"explode(array_append({hexgrid.ring('coarse', 'ring')}, coarse)) AS scope")
-        .join(occupied, "scope", "left_semi")
+    occupied = cities.selectExpr("coarse AS occupied", *hexgrid.coordinates("coarse", prefix="")).distinct()
+    closest = nearest(
+        origins, occupied, HEX_STEPS, key=["coarse"], ties=["occupied"], within=hexgrid.COARSE_WORLD_STEPS
     )
-    searches = flooded.join(as_lookup(scopes), "coarse", "left")
-    found = nearest(searches, cities, HEX_STEPS, key=["place_id"], ties=["city_id"], by=["scope"])
-    return first_per_key(found.drop("rank"), ["place_id"], ["distance", "city_id"]).selectExpr(
-        "place_id", "ring", "city_id", "distance AS city_distance"
+    searches = flooded.join(as_lookup(closest.selectExpr("coarse", "greatest(distance, 1) AS ring")), "coarse")
+
+    in_ring = Zones(["coarse"], f"{hexgrid.steps_between('coarse', '_to_coarse')} <= ring", inputs=["ring"])
+    return nearest(searches, cities, HEX_STEPS, key=["place_id"], ties=["city_id"], zones=in_ring).selectExpr(
+        "place_id", "IF(city_id IS NULL, NULL, ring) AS ring", "city_id", "distance AS city_distance"
     )
 
 

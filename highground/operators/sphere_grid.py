@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,12 +36,15 @@ class SphereGrid:
     def with_coarse(self, located: DataFrame) -> DataFrame:
         return _locate(located, self.coarse, "coarse")
 
-    def with_nearby(self, rows: DataFrame) -> DataFrame:
+    @cached_property
+    def _neighbourhoods(self) -> pa.Table:
         rings = self.coarse.neighbourhoods()
-        nearby = [[_key(*cell) for cell in ring] for ring in rings.values()]
-        table = pa.table({"coarse": [_key(*cell) for cell in rings], "nearby": nearby})
+        nearby = [[_key(*cell) for cell in sorted(ring)] for ring in rings.values()]
+        return pa.table({"coarse": [_key(*cell) for cell in rings], "nearby": nearby})
+
+    def with_nearby(self, rows: DataFrame) -> DataFrame:
         # The globe has 842 coarse cells, whatever the data.
-        return rows.join(rows.sparkSession.createDataFrame(table).hint("broadcast"), "coarse")
+        return rows.join(rows.sparkSession.createDataFrame(self._neighbourhoods).hint("broadcast"), "coarse")
 
     def as_sources(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{_FACE} AS face").selectExpr(

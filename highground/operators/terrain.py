@@ -16,6 +16,7 @@ from highground.functions.sql import named
 from highground.operators.flooding import FLOOR, points_in_cells, with_cell_values
 from highground.operators.grids import FLAT, LOCATED
 from highground.operators.ranking import first_per_key
+from highground.operators.tiling import with_neighbours_together
 
 # The marker that stands for a missing measurement.
 NO_DATA = -9999
@@ -109,7 +110,7 @@ def tile_quality(points: DataFrame) -> DataFrame:
 
 def pits(floors: DataFrame, places: DataFrame, rise: int, depth: int = 50, min_neighbours: int = 3) -> DataFrame:
     """Cells at least ``depth`` below all their neighbours, with the places that only they flood."""
-    floors = floors.where("cell_floor IS NOT NULL")
+    floors = with_neighbours_together(floors.where("cell_floor IS NOT NULL"))
     sunken = (
         floors.selectExpr("cell AS origin", "cell_floor AS height", f"explode({hexgrid.disc('cell')}) AS cell")
         .unionByName(FLAT.with_cell(places).select("cell", "node_id"), allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from highground.functions import hexgrid
 from highground.operators.staging import shuffle_partitions
@@ -36,6 +37,11 @@ def in_overlapping_tiles(rows: DataFrame, cell: str, side: int, margin: int | st
     )
 
 
+def with_neighbours_together(cells: DataFrame, side: int = TILE_SIDE // 4) -> DataFrame:
+    """Partition distinct cells by tile, so that what they send their neighbours is combined before the next shuffle."""
+    return cells.repartition(F.expr(hexgrid.block_of("cell", side)))
+
+
 def on_tile_edge(cell: str, side: int) -> str:
     """Whether a cell has a neighbour in another tile."""
     axes = (hexgrid.q_of(cell), hexgrid.r_of(cell))

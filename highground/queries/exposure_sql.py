@@ -46,10 +46,11 @@ FROM months LEFT JOIN wet USING (month) GROUP BY month"""
 
 AREA_LAND_LOSS = f"""{TERMS},
 patches AS (
-    SELECT surface, elevation, 0.0165::DOUBLE * r AS lat, sqrt(3) * 0.011 * (q + r / 2) AS lon,
-           radians(6371 * 0.0165) * radians(6371 * sqrt(3) * 0.011) * cos(radians(0.0165::DOUBLE * r))
-               / count(*) OVER (PARTITION BY q, r) AS km2
-    FROM points WHERE elevation <> -9999)
+    SELECT *, radians(6371 * 0.0165) * radians(6371 * sqrt(3) * 0.011) * cos(radians(lat))
+                  / count(*) OVER (PARTITION BY q, r) AS km2
+    FROM (SELECT q, r, surface, elevation, least(greatest(0.0165::DOUBLE * r, -90), 90) AS lat,
+                 least(greatest(sqrt(3) * 0.011 * (q + r / 2), -180), 180) AS lon
+          FROM points WHERE elevation <> -9999))
 SELECT area_id, sum(km2) AS land_km2, coalesce(sum(km2) FILTER (elevation <= 10), 0) AS flooded_km2,
        sum(km2 * (10::DOUBLE - elevation)) FILTER (elevation <= 10) / flooded_km2 AS mean_depth
 FROM map_areas a JOIN patches p ON {inside("p", "a")} WHERE surface = 'land' GROUP BY area_id"""

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a stored table in several batches with a stop and a restart between.
+"""The streaming jobs, each fed a whole stored table in several batches.
 
 No row is too late to count, and the results depend neither on the order of arrival nor on restarts.
 To run a job on a live folder instead, see ``highground stream``.
@@ -26,7 +26,7 @@ def stream_cell_lowest_elevation(spark: SparkSession, data_dir: str) -> DataFram
         ``cell_q``, ``cell_r``, ``cell_floor``, its ``points`` with repeats, and their ``last_delivered_at``.
     """
     job = CellFloorStream(spark, new_folder(spark, "cell-floors"))
-    return replay(job, Tables(spark, data_dir).points, "delivered_at")
+    return replay(job, Tables(spark, data_dir).path("elevation_points"), "delivered_at")
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str, rise: int = DEFAULT_
     """
     tables = Tables(spark, data_dir)
     job = FloodAlertStream(elements.places(tables.elements), rise, new_folder(spark, "flood-alerts"))
-    return replay(job, tables.points, "delivered_at")
+    return replay(job, tables.path("elevation_points"), "delivered_at")
 
 
 def stream_current_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_current_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     job = CurrentPlacesStream(tables.elements, new_folder(spark, "current-places"))
-    return replay(job, tables.changes, "published_at")
+    return replay(job, tables.path("element_changes"), "published_at")
 
 
 def stream_flood_zone_edits(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_flood_zone_edits(spark: SparkSession, data_dir: str, rise: int = DEFA
     """
     tables = Tables(spark, data_dir)
     job = FloodZoneEditStream(tables.points, rise, new_folder(spark, "flood-zone-edits"))
-    return replay(job, tables.changes, "published_at")
+    return replay(job, tables.path("element_changes"), "published_at")
 
 
 def stream_rise_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_rise_request_answers(spark: SparkSession, data_dir: str) -> DataFrame
     """
     tables = Tables(spark, data_dir)
     job = RiseRequestStream(place_floors(tables.elements, tables.points), tables.areas, new_folder(spark, "requests"))
-    return replay(job, tables.requests, "requested_at")
+    return replay(job, tables.path("rise_requests"), "requested_at")
 
 
 def stream_population_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +84,4 @@ def stream_population_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     job = PopulationJumpStream(tables.elements, new_folder(spark, "population-jumps"))
-    return replay(job, tables.changes, "published_at")
+    return replay(job, tables.path("element_changes"), "published_at")

@@ -58,15 +58,6 @@ def count_paths(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(path) or [])
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path that doesn't exist yet."""
-    file_system, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,4 +1,4 @@
-"""Backfill: a stored table sent through a streaming job as if its rows were arriving."""
+"""Backfill: a stored table sent through a streaming job in several batches."""
 
 from __future__ import annotations
 
@@ -7,26 +7,30 @@ import math
 from pyspark.sql import DataFrame
 
 from highground.functions.sql import utc_date
-from highground.sources.workspace import count_paths, find_paths, move, scratch_folder
-from highground.streaming.job import StreamJob
+from highground.sources.workspace import count_paths, scratch_folder
+from highground.streaming.job import FILES_PER_BATCH, StreamJob
 
-MONTHS_PER_DELIVERY = 4
+DELIVERIES = 3
 
 
-def replay(job: StreamJob, rows: DataFrame, time: str) -> DataFrame:
-    """Deliver all the rows, unchanged, in parts by the month of ``time``, and return the job's result.
+def replay(job: StreamJob, table: str, time: str) -> DataFrame:
+    """Send all rows of the Parquet file or folder at ``table`` through a job, unchanged, and return its result.
 
-    The job stops after the first delivery and resumes from its checkpoint for the others, as it
-    does between two scheduled runs.
+    A folder of several files is streamed where it lies. A single file can't be, so it is cut into
+    deliveries by the month of ``time``. The job then stops after the first and resumes from its
+    checkpoint for the others, as it does between two scheduled runs.
     """
     spark = job.spark
-    with scratch_folder(spark, "replay") as folder:
-        dated = rows.selectExpr("*", f"(month({utc_date(time)}) - 1) DIV {MONTHS_PER_DELIVERY} AS delivery")
-        dated.write.parquet(f"{folder}/pending", partitionBy="delivery")
-        deliveries = find_paths(spark, f"{folder}/pending/delivery=*")
-        for due in filter(None, (deliveries[:1], deliveries[1:])):
-            files = sum(count_paths(spark, f"{delivery}/*.parquet") for delivery in due)
-            for delivery in due:
-                move(spark, delivery, f"{folder}/inbox/{deliveries.index(delivery)}")
-            job.run(f"{folder}/inbox", files_per_batch=math.ceil(files / len(due)))
+    files = count_paths(spark, f"{table}/*.parquet")
+    if files >= DELIVERIES:
+        job.run(table, files_per_batch=min(math.ceil(files / DELIVERIES), FILES_PER_BATCH))
+        return job.result()
+
+    rows = spark.read.schema(job.input_schema).parquet(table)
+    delivery = f"(month({utc_date(time)}) - 1) * {DELIVERIES} DIV 12"
+    with scratch_folder(spark, "replay") as inbox:
+        for run, due in enumerate((range(1), range(1, DELIVERIES))):
+            for number in due:
+                rows.where(f"{delivery} = {number}").write.parquet(f"{inbox}/{run}/{number}")
+            job.run(inbox, files_per_batch=math.ceil(count_paths(spark, f"{inbox}/{run}/*/*.parquet") / len(due)))
     return job.result()

@@ -52,13 +52,12 @@ def test_steps_between_keys_are_hexagon_steps(spark):
 
 
 @pytest.mark.parametrize("radius", [1, 2, 5])
-def test_discs_and_rings_hold_exactly_the_cells_at_their_distance(spark, radius):
+def test_a_disc_holds_exactly_the_cells_within_its_radius(spark, radius):
     origin = (-3, 2)
     around = [(q, r) for q in range(-12, 12) for r in range(-12, 12)]
     one_cell = spark.sql(f"SELECT {key(origin)}L AS cell")
-    disc, ring = one_cell.selectExpr(hexgrid.disc("cell", radius), hexgrid.ring("cell", str(radius))).first()
+    [disc] = one_cell.selectExpr(hexgrid.disc("cell", radius)).first()
     assert sorted(disc) == [key(cell) for cell in around if steps(cell, origin) <= radius]
-    assert sorted(ring) == [key(cell) for cell in around if steps(cell, origin) == radius]
 
 
 def test_great_circles_cross_the_date_line_and_reach_the_antipode(spark):

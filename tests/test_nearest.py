@@ -6,7 +6,7 @@ import random
 import pytest
 
 from highground.functions.spaces import FLAT_DEGREES, HEX_STEPS
-from highground.operators.nearest import nearest
+from highground.operators.nearest import FEW_BLOCKS, Zones, nearest
 from highground.queries.refuges import approx_nearest_safe_city
 from highground.queries.terms_sql import TERMS
 from highground.queries.terms_sql import steps as steps_sql
@@ -73,6 +73,32 @@ def test_straight_lines_in_clumps_of_any_tightness(spark, k):
     assert_same_rows(found, brute_force(sources, targets, math.dist, 0.01, k))
 
 
+@pytest.mark.parametrize(("k", "stack"), [(1, 0), (3, 0), (2, 200)])
+def test_sources_keep_to_the_zones_that_they_see(spark, k, stack):
+    """Enough blocks for first guesses, in zones that cut across them. Each source sees so many zones to its west."""
+    chance = random.Random(k)
+
+    def rows(count):
+        cells = [(chance.randint(-200, 200), chance.randint(-200, 200)) for _ in range(count)]
+        return [(n, (q + r) // 37, q, r) for n, (q, r) in enumerate(cells + [(5, 5)] * stack)]
+
+    targets, sources = rows(20 * FEW_BLOCKS), [(*row, chance.choice((0, 1, 99))) for row in rows(150)]
+    found = nearest(
+        frame(spark, "source bigint, zone bigint, q bigint, r bigint, sight bigint", sources),
+        frame(spark, "target bigint, zone bigint, q bigint, r bigint", targets),
+        HEX_STEPS,
+        key=["source"],
+        ties=["target"],
+        zones=Zones(["zone"], "zone - _to_zone BETWEEN 0 AND sight", inputs=["sight"]),
+        k=k,
+    )
+    expected = []
+    for source, zone, q, r, sight in sources:
+        seen = [(target, 0, *cell) for target, among, *cell in targets if 0 <= zone - among <= sight]
+        expected += brute_force([(source, 0, q, r)], seen, steps, None, k)
+    assert_same_rows(found.select("source", "target", "distance", "rank"), expected)
+
+
 def test_two_crowds_facing_each_other_are_not_paired_one_by_one(spark):
     sources = [(n, 0, 300 + n % 50, n // 50) for n in range(2000)]
     targets = [(n, 0, n % 200, n // 200) for n in range(40_000)]
@@ -90,6 +116,8 @@ def test_targets_stacked_on_one_position_are_met_as_one(spark):
 def test_a_tolerance_bounds_the_detour_and_saves_work(spark):
     sources = [(n, 0, 2000 + n, -n) for n in range(100)] + [(n, 0, n - 10, 50) for n in range(100, 130)]
     targets = [(n, 0, n % 100, n // 100) for n in range(10_000)]
+    # Scattered far away, these make enough blocks for first guesses.
+    targets += [(-n, 0, -3000 - 8 * n, 0) for n in range(1, FEW_BLOCKS)]
     rough = search(spark, sources, targets, HEX_STEPS, tolerance=0.25)
     exact = brute_force(sources, targets, steps, None, 1)
     for (source, target, distance, _), (_, _, least, _) in zip(rows_of(rough), exact, strict=True):

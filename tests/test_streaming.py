@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from highground.sources.readers import Tables
 from highground.streaming.catalogue import STREAMS
 from highground.streaming.job import STATE_SETTINGS
+from highground.streaming.replay import DELIVERIES, replay
 from tests.catalogue import SQL
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -69,6 +70,14 @@ def test_nothing_is_lost_or_doubled(tables, after_crash, name, table):
     assert_matches_sql(after_crash(name, table).result(), SQL[f"stream_{name}"], tables.folder)
 
 
+def test_a_table_of_several_files_is_streamed_in_batches_where_it_lies(tables, tmp_path):
+    tables.points.repartition(2 * DELIVERIES).write.parquet(f"{tmp_path}/points")
+    job = STREAMS["cell_lowest_elevation"](tables, 10, f"{tmp_path}/job")
+    result = replay(job, f"{tmp_path}/points", "delivered_at")
+    assert job.cells.has(f"stream-{DELIVERIES - 1}")
+    assert_matches_sql(result, SQL["stream_cell_lowest_elevation"], tables.folder)
+
+
 def test_each_request_is_answered_or_quarantined_once(tables, after_crash):
     job = after_crash("rise_request_answers", "rise_requests")
     assert_matches_sql(job.result(), SQL["stream_rise_request_answers"], tables.folder)
