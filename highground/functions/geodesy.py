@@ -10,11 +10,11 @@ EARTH_RADIUS_KM = 6371
 
 
 def unit_vector(lat: str = "lat", lon: str = "lon") -> tuple[str, str, str]:
-    """Select items ``x``, ``y`` and ``z``: a position on the sphere of radius one."""
+    """The three coordinates of a position on the sphere of radius one."""
     return (
-        f"cos(radians({lat})) * cos(radians({lon})) AS x",
-        f"cos(radians({lat})) * sin(radians({lon})) AS y",
-        f"sin(radians({lat})) AS z",
+        f"cos(radians({lat})) * cos(radians({lon}))",
+        f"cos(radians({lat})) * sin(radians({lon}))",
+        f"sin(radians({lat}))",
     )
 
 

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.functions.sql import named
-from highground.operators.staging import as_lookup
+from highground.operators.staging import FIELD_BYTES, as_lookup
 
 _WORD = "shiftright(cell, 6)"
 _BIT = "CAST(cell & 63 AS INT)"
 _IS_MEMBER = f"{_WORD} = word AND getbit(bits, {_BIT}) = 1"
 
 
-def cell_set(rows: DataFrame) -> DataFrame:
-    """The values of ``cell`` that occur in the rows, ready for :func:`in_cell_set` and :func:`with_membership`."""
-    return as_lookup(rows.groupBy(*named(word=_WORD)).agg(*named(bits=f"bit_or(shiftleft(1L, {_BIT}))")))
+def cell_set(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The values of ``cell`` that occur in the rows, ready for :func:`in_cell_set` and :func:`with_membership`.
+
+    If the rows are known to be ``at_most`` so many, a small set needn't be staged to be measured.
+    """
+    words = rows.groupBy(*named(word=_WORD)).agg(*named(bits=f"bit_or(shiftleft(1L, {_BIT}))"))
+    return as_lookup(words, at_most=None if at_most is None else at_most * 2 * FIELD_BYTES)
 
 
 def in_cell_set(rows: DataFrame, cells: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from highground.functions.sql import named
 from highground.operators import elements as map_elements
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.grids import FLAT, LOCATED, Grid
-from highground.operators.staging import FIELD_BYTES, as_lookup, fits_broadcast, stage, stage_and_measure
+from highground.operators.staging import FIELD_BYTES, as_lookup, stage, stage_and_measure
 from highground.rules import STANDARD, Rules
 
 FLOOR = "min(elevation)"
@@ -44,18 +44,14 @@ def with_cell_values(nodes: DataFrame, points: DataFrame, grid: Grid = FLAT, **a
     """Give each node its ``cell`` and aggregates of that cell's points, null if it has none.
 
     Points outnumber everything else and most lie in cells without a node. Those are dropped in the
-    scan, against the nodes' cell keys or, if these are many, a bitmap of them. The rest are combined
-    before the shuffle, and never joined to nodes one by one.
+    scan, against a bitmap of the nodes' cells. The rest are combined before the shuffle, and never
+    joined to nodes one by one. The aggregates must be numbers.
     """
     nodes, measured = stage_and_measure(grid.with_cell(nodes), rows="count(*)")
-    key_bytes = FIELD_BYTES * measured["rows"]
-    points = points_in_cells(points, grid)
-    if fits_broadcast(nodes, key_bytes):
-        points = points.join(as_lookup(nodes.select("cell"), at_most=key_bytes), "cell", "left_semi")
-    else:
-        points = in_cell_set(points, cell_set(nodes))
-    cells = points.groupBy("cell").agg(*named(**aggregates))
-    return nodes.join(as_lookup(cells, at_most=key_bytes * (1 + len(aggregates))), "cell", "left")
+    inhabited = cell_set(nodes, at_most=measured["rows"])
+    cells = in_cell_set(points_in_cells(points, grid), inhabited).groupBy("cell").agg(*named(**aggregates))
+    cell_bytes = measured["rows"] * FIELD_BYTES * len(cells.columns)
+    return nodes.join(as_lookup(cells, at_most=cell_bytes), "cell", "left")
 
 
 def with_floors(nodes: DataFrame, points: DataFrame, grid: Grid = FLAT) -> DataFrame:

@@ -186,8 +186,9 @@ def cities_by_great_circle(sites: DataFrame, rise: int) -> DataFrame:
 
     The straight line through the Earth ranks cities as the arc does, and knows no poles or date line.
     """
-    flooded = sites.where(is_flooded(rise)).selectExpr("node_id AS place_id", *geodesy.unit_vector())
-    cities = sites.where(is_safe_city(rise)).selectExpr("node_id AS city_id", *geodesy.unit_vector())
+    position = [f"{value} AS {axis}" for axis, value in zip(UNIT_SPHERE.axes, geodesy.unit_vector())]
+    flooded = sites.where(is_flooded(rise)).selectExpr("node_id AS place_id", *position)
+    cities = sites.where(is_safe_city(rise)).selectExpr("node_id AS city_id", *position)
     return nearest(flooded, cities, UNIT_SPHERE, key=["place_id"], ties=["city_id"]).selectExpr(
         "place_id", "city_id", f"{geodesy.chord_km('distance')} AS distance_km"
     )

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,8 @@ from highground.functions.sql import double
 # A cell's key is its face times this, plus its key in that face's chart.
 FACE_STRIDE = 1_000_000_000_039
 _FACE = f"CAST(floor((cell + {FACE_STRIDE // 2}) / {FACE_STRIDE}) AS INT)"
+# The ways in which a cell can lie against three edges; the last is inside them all.
+_LIES = 3**3
 
 
 class SphereGrid:
@@ -72,38 +75,54 @@ class SphereGrid:
 
 def _locate(located: DataFrame, lattice: Lattice, name: str) -> DataFrame:
     """Project each position onto its nearest face, find the hexagon there, and name it by its owner."""
-    faces = range(len(FACES))
-    closeness = _array(
-        " + ".join(f"{double(part)} * {axis}" for part, axis in zip(VERTICES[list(corners)].sum(axis=0), "xyz"))
-        for corners in FACES
-    )
-    matrices = [lattice.projection(face) for face in faces]
-    across, up, depth = (
-        " + ".join(
-            f"{_array(double(matrix[row, column]) for matrix in matrices)}[_face] * {axis}"
-            for column, axis in enumerate("xyz")
-        )
-        for row in range(3)
-    )
-    # How the cell lies against the face's three edges, as a number with three digits in base three.
+    steps = [
+        dict(zip("xyz", geodesy.unit_vector())),
+        {"_face": _nearest_face()},
+        dict(zip(("_across", "_up", "_depth"), _projection(lattice))),
+        {"_hexagon": hexgrid.cell_of(lat="_up / _depth", lon="_across / _depth", size=1 / math.sqrt(3))},
+        {"_q": hexgrid.q_of("_hexagon"), "_r": hexgrid.r_of("_hexagon")},
+        {"_lie": _lie(lattice)},
+    ]
+    rows = located
+    for columns in steps:
+        # No value can be null. Saying so keeps the generated code small enough for the JVM to compile.
+        rows = rows.selectExpr("*", *(f"coalesce({value}, 0) AS {column}" for column, value in columns.items()))
+    # As a generator's output the key is computed once: Spark would otherwise copy this whole
+    # chain into each condition that it derives from a later join.
+    return rows.selectExpr(*located.columns, f"explode(array({_owned_key(lattice)})) AS {name}")
+
+
+def _nearest_face() -> str:
+    """The face whose centre is closest to ``(x, y, z)``. Its number rides in the five low bits of that closeness."""
+    centres = (VERTICES[list(corners)].sum(axis=0) for corners in FACES)
+    closeness = (_dot(double(part * 1e15) for part in centre) for centre in centres)
+    ranked = ", ".join(f"shiftleft(floor({close}), 5) | {face}" for face, close in enumerate(closeness))
+    return f"CAST(greatest({ranked}) & 31 AS INT)"
+
+
+def _projection(lattice: Lattice) -> list[str]:
+    """The three components of ``(x, y, z)`` times the projection matrix of ``_face``."""
+    matrices = np.stack([lattice.projection(face) for face in range(len(FACES))], axis=-1)
+    return [_dot(f"{_array(map(double, by_face))}[_face]" for by_face in row) for row in matrices]
+
+
+def _lie(lattice: Lattice) -> str:
+    """Whether cell ``(_q, _r)`` is beyond, on or inside each of its face's edges, as three digits in base three."""
     digits = zip((9, 3, 1), _weights(lattice, "_q", "_r"))
-    lie = " + ".join(f"{value} * (CAST(signum({weight}) AS INT) + 1)" for value, weight in digits)
-    owners = ",".join(str(term) for face in faces for way in lattice.owners(face) for term in _key_terms(way, way.onto))
-    terms = f"CAST(split('{owners}', ',') AS ARRAY<BIGINT>)"
-    return (
-        located.selectExpr("*", *geodesy.unit_vector())
-        .selectExpr("*", f"{closeness} AS _closeness")
-        .selectExpr("*", "CAST(array_position(_closeness, array_max(_closeness)) - 1 AS INT) AS _face")
-        .selectExpr("*", f"{across} AS _across", f"{up} AS _up", f"{depth} AS _depth")
-        .selectExpr("*", f"{hexgrid.cell_of('_up / _depth', '_across / _depth', 1 / math.sqrt(3))} AS _flat")
-        .selectExpr("*", *hexgrid.coordinates("_flat", prefix="_"))
-        .selectExpr("*", f"3 * (27 * _face + {lie}) AS _at")
-        # As a generator's output the key is computed once: Spark would otherwise copy this whole
-        # chain into each null check that it derives from a later join.
-        .selectExpr(
-            *located.columns, f"explode(array({terms}[_at] + {terms}[_at + 1] * _q + {terms}[_at + 2] * _r)) AS {name}"
-        )
-    )
+    return " + ".join(f"{value} * (greatest(least({weight}, 1), -1) + 1)" for value, weight in digits)
+
+
+def _owned_key(lattice: Lattice) -> str:
+    """The key of cell ``(_q, _r)`` of ``_face``. One on or beyond the face's edge is named in its owner's chart."""
+    owners = [_key_terms(way, way.onto) for face in range(len(FACES)) for way in lattice.owners(face)]
+    # One text is far cheaper for Spark to parse than hundreds of literals, and folds to the same constant.
+    tables = (",".join(map(str, terms)) for terms in zip(*owners))
+    a, b, c = (f"CAST(split('{table}', ',') AS ARRAY<BIGINT>)[{_LIES} * _face + _lie]" for table in tables)
+    return f"IF(_lie = {_LIES - 1}, _face * {FACE_STRIDE} + _hexagon, {a} + {b} * _q + {c} * _r)"
+
+
+def _dot(coefficients: Iterable[str]) -> str:
+    return " + ".join(f"{coefficient} * {axis}" for coefficient, axis in zip(coefficients, "xyz"))
 
 
 def _array(items: Iterable[str]) -> str:

@@ -1,14 +1,20 @@
 """The properties of plans and operators that large, skewed inputs depend on."""
 
+import re
+
 import pytest
 
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.duplicates import PACK_SIZE
+from highground.operators.elements import places
 from highground.operators.flooding import with_floors
+from highground.operators.grids import FLAT
 from highground.operators.ranking import with_running_total
 from highground.operators.roads import STRETCH_SEGMENTS
+from highground.operators.sphere_grid import SphereGrid
 from highground.operators.staging import BROADCAST_LIMIT_SETTING, as_lookup
 from highground.queries import elevation, elevation_sql, evacuation, exposure, exposure_sql, mapping, mapping_sql
+from highground.sources.readers import Tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.plans import executed_plan
 from tests.worlds import World
@@ -20,6 +26,16 @@ def test_the_floor_scan_reads_three_columns_and_shuffles_once(spark, small_dir):
     assert "partial_min" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("grid", [FLAT, SphereGrid()], ids=["flat", "sphere"])
+def test_the_code_for_each_point_is_small_enough_for_the_jvm_to_compile(spark, settings, small_dir, capsys, grid, ansi):
+    """HotSpot only interprets methods of more than 8000 bytes, which slows the scan many times over."""
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": ansi})
+    tables = Tables(spark, small_dir)
+    with_floors(places(tables.elements), tables.points, grid).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_filters_reach_the_scans(spark, settings, small_dir):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert "EqualTo(type,node)" in executed_plan(mapping.populated_places(spark, small_dir))
