@@ -34,6 +34,7 @@ class Market:
         origin, destination, distance = self.links
         held, hopeful = np.flatnonzero(self.flow), self.degree > 0
         while True:
+            # Prices only rise, so an origin for which nothing is worth the reward needn't look again.
             bidders = np.flatnonzero(hopeful & (self.waiting > 0))
             link, cost, _ = self.options(bidders)
             hopeful[bidders] = cost < self.reward
@@ -41,10 +42,13 @@ class Market:
             bidders, link = bidders[bids], link[bids]
             if self.waiting[bidders] @ (self.reward - cost[bids]) <= regret * (self.flow[held] @ distance[held]):
                 return
+
+            # All who wait move into their cheapest city, whether or not it has room.
             held = np.concatenate([held, link[self.flow[link] == 0]])
             self.flow[link] += self.waiting[bidders]
             self.waiting[bidders] = 0
 
+            # In an overfull city, each party bids a little over the price at which it would as soon go elsewhere.
             asked = np.zeros_like(self.room)
             np.add.at(asked, destination[held], self.flow[held])
             contested = held[(asked > self.room)[destination[held]]]

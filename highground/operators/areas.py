@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from highground.functions.sql import named
 from highground.operators.grids import LOCATED
 from highground.operators.ranking import first_per_key
-from highground.operators.staging import as_lookup
+from highground.operators.staging import as_lookup, shuffle_partitions
 
 SQUARE_DEGREES = 5
 
@@ -18,7 +18,7 @@ def area_index(areas: DataFrame) -> DataFrame:
 
     def squares(axis: str, limit: int) -> str:
         low, high = (f"greatest(least({end}_{axis}, {limit}), -{limit})" for end in ("min", "max"))
-        return f"explode(sequence(floor({low} / {SQUARE_DEGREES}), floor({high} / {SQUARE_DEGREES}))) AS {axis}_square"
+        return f"explode(sequence({_square(low)}, {_square(high)})) AS {axis}_square"
 
     boxes = areas.selectExpr("area_id", "min_lat", "max_lat", "min_lon", "max_lon", squares("lat", 90))
     return as_lookup(boxes.selectExpr("*", squares("lon", 180)))
@@ -30,9 +30,7 @@ def within_areas(rows: DataFrame, index: DataFrame) -> DataFrame:
     The join is on the row's square, so a row is tested against the few boxes around it only.
     """
     inside = " AND ".join(
-        f"floor(CAST({axis} AS DOUBLE) / {SQUARE_DEGREES}) = {axis}_square "
-        f"AND {axis} >= min_{axis} AND {axis} < max_{axis}"
-        for axis in ("lat", "lon")
+        f"{_square(axis)} = {axis}_square AND {axis} >= min_{axis} AND {axis} < max_{axis}" for axis in ("lat", "lon")
     )
     return rows.join(index, F.expr(inside)).select(*rows.columns, "area_id")
 
@@ -40,18 +38,25 @@ def within_areas(rows: DataFrame, index: DataFrame) -> DataFrame:
 def area_extracts(elements: DataFrame, areas: DataFrame) -> DataFrame:
     """Each area's nodes, and the ways that touch them: unchanged, once, and with ``area_id``.
 
-    Ways find their areas as bare ids, so that their tags and lists are shuffled a single time.
+    Ways find their areas as bare ids. Elements are then laid out in even ranges by where they lie,
+    and only after that shuffle copied into their areas. A small area so ends up in few partitions,
+    while the planet is spread over all.
     """
-    index = area_index(areas)
+    index, width = area_index(areas), shuffle_partitions(elements)
     nodes, ways = elements.where(f"type = 'node' AND {LOCATED}"), elements.where("type = 'way'")
-    node_areas = within_areas(nodes.selectExpr("id AS ref", "lat", "lon").distinct(), index).select("ref", "area_id")
-    way_areas = (
-        ways.selectExpr("id", "explode(array_distinct(nds.ref)) AS ref")
-        .join(as_lookup(node_areas), "ref")
-        .groupBy("id")
-        .agg(*named(area_ids="collect_set(area_id)"))
+    positions = nodes.selectExpr("id AS ref", "lat", "lon").distinct()
+    stops = ways.selectExpr("id", "explode(array_distinct(nds.ref)) AS ref").join(as_lookup(positions), "ref")
+    way_areas = within_areas(stops, index).groupBy("id").agg(*named(area_ids="sort_array(collect_set(area_id))"))
+
+    whole_nodes = first_per_key(nodes, ["id"], ["version"]).repartitionByRange(
+        width, F.expr(_square("lat")), F.expr(_square("lon")), "id"
     )
     whole_ways = first_per_key(ways, ["id"], ["version"]).join(way_areas, "id")
-    return within_areas(first_per_key(nodes, ["id"], ["version"]), index).unionByName(
-        whole_ways.selectExpr(*elements.columns, "explode(area_ids) AS area_id")
+    way_copies = whole_ways.repartitionByRange(width, "area_ids", "id").selectExpr(
+        *elements.columns, "explode(area_ids) AS area_id"
     )
+    return within_areas(whole_nodes, index).unionByName(way_copies)
+
+
+def _square(degrees: str) -> str:
+    return f"floor(CAST({degrees} AS DOUBLE) / {SQUARE_DEGREES})"

@@ -1,32 +1,49 @@
-"""Sets of cells as bitmaps. With a word of 64 bits for 64 cells, even the whole globe takes about 50 MB."""
+"""Sets of cells as bitmaps. With a word of 64 bits for 64 cells, even the whole globe takes about 50 MB.
+
+Any other bigint ``key`` can stand in for the column ``cell``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highground.functions.sql import named
 from highground.operators.staging import FIELD_BYTES, as_lookup
 
-_WORD = "shiftright(cell, 6)"
-_BIT = "CAST(cell & 63 AS INT)"
-_IS_MEMBER = f"{_WORD} = word AND getbit(bits, {_BIT}) = 1"
-
 
-def cell_set(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """The values of ``cell`` that occur in the rows, ready for :func:`in_cell_set` and :func:`with_membership`.
+def cell_set(rows: DataFrame, key: str = "cell", at_most: int | None = None) -> DataFrame:
+    """The cells that occur in the rows, ready for the other functions here.
 
     If the rows are known to be ``at_most`` so many, a small set needn't be staged to be measured.
     """
-    words = rows.groupBy(*named(word=_WORD)).agg(*named(bits=f"bit_or(shiftleft(1L, {_BIT}))"))
+    words = rows.groupBy(*named(word=_word(key))).agg(*named(bits=f"bit_or(shiftleft(1L, {_bit(key)}))"))
     return as_lookup(words, at_most=None if at_most is None else at_most * 2 * FIELD_BYTES)
 
 
-def in_cell_set(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """The rows, batch or stream, whose ``cell`` is in the set."""
-    return rows.join(cells, F.expr(_IS_MEMBER), "left_semi")
+def in_cell_set(rows: DataFrame, cells: DataFrame, key: str = "cell") -> DataFrame:
+    """The rows, batch or stream, whose cell is in the set."""
+    return rows.join(cells, _is_member(key), "left_semi")
 
 
 def with_membership(rows: DataFrame, cells: DataFrame, name: str) -> DataFrame:
     """Add a boolean column ``name`` that tells whether the row's ``cell`` is in the set."""
-    return rows.join(cells, F.expr(_IS_MEMBER), "left").selectExpr(*rows.columns, f"word IS NOT NULL AS {name}")
+    return rows.join(cells, _is_member("cell"), "left").selectExpr(*rows.columns, f"word IS NOT NULL AS {name}")
+
+
+def in_span_of(cells: DataFrame) -> str:
+    """Whether ``cell`` lies between the set's first and last word. Unlike a join, this lets a scan skip files."""
+    first, last = cells.agg(F.min("word"), F.max("word")).first()
+    return "false" if first is None else f"cell BETWEEN {first * 64}L AND {last * 64 + 63}L"
+
+
+def _word(key: str) -> str:
+    return f"shiftright({key}, 6)"
+
+
+def _bit(key: str) -> str:
+    return f"CAST(({key}) & 63 AS INT)"
+
+
+def _is_member(key: str) -> Column:
+    return F.expr(f"{_word(key)} = word AND getbit(bits, {_bit(key)}) = 1")

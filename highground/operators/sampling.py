@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from highground.functions.sql import named
-from highground.operators.staging import FIELD_BYTES, broadcast_if_small, stage_and_measure
+from highground.operators.cell_sets import cell_set, in_cell_set
+from highground.operators.staging import stage_and_measure
 
 # So many buckets for each row drawn; the second scan keeps about one row in as many.
 BUCKETS_PER_DRAW = 32
+# That scan knows the drawn buckets by their low bits only, so its bitmap stays within 32 MiB for any
+# number of groups. The few other rows that get through find no bucket afterwards.
+_FOLDED_BUCKET = f"_bucket & {2**27 - 1}"
 
 
 def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> DataFrame:
@@ -19,6 +23,8 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
     built: one scan counts rows by hash bucket, which shows in which buckets the draws fall, and a
     second orders the rows of those buckets only.
     """
+    if size < 1:
+        raise ValueError(f"the size of a sample must be positive, not {size}")
     columns = rows.columns
     hashed = rows.selectExpr("*", f"xxhash64({seed}, {', '.join(columns)}) AS _hash").selectExpr(
         "*", f"xxhash64({group}, pmod(_hash, {size * BUCKETS_PER_DRAW})) AS _bucket"
@@ -41,14 +47,14 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
         .where(f"{draws('_offset', '_rows')} > 0")
     )
     buckets, measured = stage_and_measure(buckets, buckets="count(*)")
-    bucket_keys = broadcast_if_small(buckets.select("_bucket"), FIELD_BYTES * measured["buckets"])
-    in_line = f"PARTITION BY {group}, _bucket ORDER BY _hash, {', '.join(columns)}"
+    drawn = cell_set(buckets, _FOLDED_BUCKET, at_most=measured["buckets"])
+    in_line = f"PARTITION BY _bucket, {group} ORDER BY _hash, {', '.join(columns)}"
     return (
-        hashed.join(bucket_keys, "_bucket", "left_semi")
+        in_cell_set(hashed, drawn, _FOLDED_BUCKET)
         .groupBy(*hashed.columns)
         .agg(*named(_copies="count(*)"))
         .selectExpr("*", f"sum(_copies) OVER ({in_line}) - _copies AS _before")
-        .join(buckets, [group, "_bucket"])
+        .join(buckets, ["_bucket", group])
         .selectExpr("*", f"{draws('_offset + _before', '_copies')} AS _draws")
         .selectExpr(*columns, "explode(array_repeat(group_rows, _draws)) AS group_rows")
     )

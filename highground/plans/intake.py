@@ -62,8 +62,7 @@ def export_extracts(elements: DataFrame, areas: DataFrame, output: str) -> DataF
     Returns:
         The ``nodes`` and ``ways`` of every area, counted in what was written.
     """
-    # Rebalancing gives a small area one file and still spreads the planet over many tasks.
-    written = write_orc(area_extracts(elements, areas).hint("rebalance", "area_id"), output, ["area_id"])
+    written = write_orc(area_extracts(elements, areas), output, ["area_id"])
     return (
         written.select("area_id", "type")
         .unionByName(areas.select("area_id"), allowMissingColumns=True)

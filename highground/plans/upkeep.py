@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.functions.sql import named
-from highground.operators.cell_sets import cell_set, in_cell_set
+from highground.operators.cell_sets import cell_set, in_cell_set, in_span_of
 from highground.operators.flooding import points_in_cells
 from highground.operators.ranking import first_per_key
 from highground.operators.terrain import IS_MEASURED
@@ -66,7 +66,8 @@ class StoredElevations:
             return
         self.readings.upsert(batch, points_in_cells(points.where(IS_MEASURED)))
         touched = cell_set(self.readings.batch(batch))
-        current = self.readings.read(narrow=lambda readings: in_cell_set(readings, touched))
+        span = in_span_of(touched)
+        current = self.readings.read(narrow=lambda readings: in_cell_set(readings.where(span), touched))
         summary = named(lowest_elevation="min(elevation)", positions="count(*)", updated_at="max(delivered_at)")
         self.cells.upsert(batch, current.groupBy("cell").agg(*summary))
 

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Iterative jobs run the same few dozen stages again and again; keep their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Measurements of staged tables arrive as events, which a job of many tasks must not crowd out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

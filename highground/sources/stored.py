@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from highground.functions.sql import named, utc_date, utc_midnight
 from highground.operators.ranking import first_per_key
+from highground.operators.staging import as_lookup
 from highground.sources.workspace import find_paths
 
 _COMPACTED = "compacted"
@@ -76,7 +77,7 @@ class BatchLog:
 
 
 class KeyedTable(BatchLog):
-    """A table with one current row for each key, to which batches are upserts.
+    """A table with one current row for each key, to which batches are upserts. Keys must not be null.
 
     Of a key's rows, the first by ``precedence`` is current and, where that ties, the latest stored.
     A row with ``deleted`` set, if the schema has that column, hides its key from readers. It stays
@@ -114,10 +115,20 @@ class KeyedTable(BatchLog):
         return current.where("NOT deleted").drop("deleted") if "deleted" in self.columns else current
 
     def _current(self, commits: Sequence[Commit], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = narrow(self._load(_since_compaction(commits)))
-        if commits and commits[-1].batch != _COMPACTED:
-            rows = first_per_key(rows, self.keys, [*self.precedence, "commit DESC"])
-        return rows.drop("commit")
+        live = _since_compaction(commits)
+        rows = narrow(self._load(live))
+        if not live or live[-1].batch == _COMPACTED:
+            return rows.drop("commit")
+        if live[0].batch != _COMPACTED:
+            return self._merged(rows)
+        # Compacted rows whose keys no later batch touches are current already, and need no shuffle.
+        keys = list(self.keys)
+        touched = as_lookup(rows.where(f"commit > {live[0].number}").select(*keys).distinct())
+        untouched = rows.join(touched, keys, "left_anti").select(*self.columns)
+        return untouched.unionByName(self._merged(rows.join(touched, keys, "left_semi")))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [*self.precedence, "commit DESC"]).drop("commit")
 
 
 def _since_compaction(commits: Sequence[Commit]) -> Sequence[Commit]:

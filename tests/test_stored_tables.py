@@ -46,6 +46,15 @@ def test_compaction_remembers_deletions_and_applied_batches(spark, table):
     assert_same_rows(table.read(), [(2, 1)])
 
 
+def test_a_batch_after_compaction_updates_inserts_and_leaves_the_rest(spark, table):
+    table.upsert("first", frame(spark, SCHEMA, [(1, 1, False), (2, 1, False), (3, 1, False)]))
+    table.compact()
+    table.upsert("second", frame(spark, SCHEMA, [(2, 2, False), (3, 2, True), (4, 1, False), (4, 1, False)]))
+    for _ in range(2):
+        assert_same_rows(table.read(), [(1, 1), (2, 2), (4, 1)])
+        table.compact()
+
+
 @pytest.mark.parametrize("name", ["compacted", "../elsewhere", ""])
 def test_a_batch_name_cannot_escape_or_confuse_the_table(spark, table, name):
     with pytest.raises(ValueError):
