@@ -25,5 +25,12 @@ SETTINGS = {
 
 
 def build_session(name: str = "highground", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``.
+
+    A local session that names no number of shuffle partitions gets one for each core.
+    """
+    spark = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

@@ -34,9 +34,10 @@ def _replace(rows: DataFrame, path: str, file_format: str, folders_by: Sequence[
 def save_bucketed(rows: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
     """Save a Parquet catalog table, bucketed and ordered by ``key``, so that joins need no shuffle.
 
-    Partitioning first gives one file for each bucket instead of one for each task and bucket.
+    Rebalancing first gives a bucket one file instead of one from each task, and still lets several
+    tasks write a bucket that holds a hot key.
     """
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
 
 
