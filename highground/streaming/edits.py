@@ -36,7 +36,9 @@ class CurrentPlacesStream(StreamJob):
             "place_id bigint, version bigint, from_snapshot boolean, deleted boolean, "
             "place struct<name:string,kind:string,people:int,lat:double,lon:double>"
         )
-        self.places = KeyedTable(self.spark, f"{folder}/places", schema, keys=("place_id",), precedence=NEWEST_FIRST)
+        self.places = KeyedTable(
+            self.spark, f"{self.folder}/places", schema, keys=("place_id",), precedence=NEWEST_FIRST
+        )
         self.places.upsert("snapshot", self._as_places(snapshot_versions(elements)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -68,10 +70,10 @@ class FloodZoneEditStream(StreamJob):
     input_schema = schemas.ELEMENT_CHANGES
 
     def __init__(self, points: DataFrame, rise: int, folder: str) -> None:
-        super().__init__(points.sparkSession, folder)
+        super().__init__(points.sparkSession, folder, rise)
         self.wet_cells = wet_cells(points, rise)
         schema = "window_start timestamp_ltz, coarse bigint, edits bigint, place_edits bigint"
-        self.windows = KeyedTable(self.spark, f"{folder}/windows", schema, keys=("window_start", "coarse"))
+        self.windows = KeyedTable(self.spark, f"{self.folder}/windows", schema, keys=("window_start", "coarse"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         edits = rows.where(f"type = 'node' AND change_kind != 'delete' AND {LOCATED}").selectExpr(
@@ -127,7 +129,7 @@ class PopulationJumpStream(StreamJob):
             )
         )
         schema = "node_id bigint, version bigint, edited_at timestamp_ltz, old_people int, new_people int"
-        self.alerts = BatchLog(self.spark, f"{folder}/alerts", schema)
+        self.alerts = BatchLog(self.spark, f"{self.folder}/alerts", schema)
 
     def run(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> None:
         # Partitioned like the stream's state and cached before the first batch, so that none shuffles it.

@@ -24,7 +24,7 @@ class CellFloorStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "cell bigint, cell_floor int, points bigint, last_delivered_at timestamp_ltz"
-        self.cells = KeyedTable(spark, f"{folder}/cells", schema, keys=("cell",))
+        self.cells = KeyedTable(spark, f"{self.folder}/cells", schema, keys=("cell",))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return cell_floors(rows, points="count(*)", last_delivered_at="max(delivered_at)")
@@ -42,12 +42,12 @@ class FloodAlertStream(StreamJob):
     input_schema = schemas.ELEVATION_POINTS
 
     def __init__(self, places: DataFrame, rise: int, folder: str) -> None:
-        super().__init__(places.sparkSession, folder)
+        super().__init__(places.sparkSession, folder, rise)
         self.is_low = is_wet(rise, "elevation")
         self.places = stage(FLAT.with_cell(places).selectExpr("node_id AS place_id", "people", "cell"))
         self.inhabited = cell_set(self.places)
         schema = "place_id bigint, people int, first_seen_at timestamp_ltz, first_elevation int"
-        self.alerts = KeyedTable(self.spark, f"{folder}/alerts", schema, keys=("place_id",))
+        self.alerts = KeyedTable(self.spark, f"{self.folder}/alerts", schema, keys=("place_id",))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         low = in_cell_set(points_in_cells(rows.where(self.is_low)), self.inhabited)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from highground.functions.rise import require_rise
+
 # No row is ever too late, so no watermark can expire state. It is kept on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,13 +23,17 @@ _SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables live together in ``folder``; a new run on it resumes the last."""
+    """A job whose checkpoint and tables live together in ``folder``; a new run on it resumes the last.
+
+    A job that depends on a ``rise`` keeps them in a subfolder for that rise, so that scenarios can't mix.
+    """
 
     input_schema: str
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, rise: int | None = None) -> None:
+        self.spark = spark
+        self.folder = folder if rise is None else f"{folder}/rise-{require_rise(rise)}"
 
     @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:

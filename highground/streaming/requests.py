@@ -32,8 +32,8 @@ class RiseRequestStream(StreamJob):
         super().__init__(places.sparkSession, folder)
         self.steps = as_lookup(_exposure_steps(places, areas))
         schema = "request_id bigint, area_id bigint, rise int, flooded_places bigint, flooded_people bigint"
-        self.answers = BatchLog(self.spark, f"{folder}/answers", schema)
-        self.quarantine = BatchLog(self.spark, f"{folder}/quarantine", f"{schemas.RISE_REQUESTS}, reason string")
+        self.answers = BatchLog(self.spark, f"{self.folder}/answers", schema)
+        self.quarantine = BatchLog(self.spark, f"{self.folder}/quarantine", f"{schemas.RISE_REQUESTS}, reason string")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return check_arguments(first_sightings(rows))

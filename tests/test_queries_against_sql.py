@@ -1,13 +1,16 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 import pytest
 
+from highground.operators.blocks import LEAF_TARGETS
 from highground.operators.staging import BROADCAST_LIMIT_SETTING
 from highground.queries.catalogue import QUERIES
 from tests.catalogue import SQL
 from tests.compare import assert_matches_sql
+from tests.worlds import odd_world
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -83,3 +86,34 @@ def test_on_empty_tables(answer, empty_dir, name):
 )
 def test_when_no_table_is_small_enough_to_broadcast(answer, odd_dir, name):
     assert_matches_sql(answer(odd_dir, NO_BROADCASTS), SQL[name], odd_dir)
+
+
+@pytest.fixture(scope="module")
+def stacked_dir(tmp_path_factory):
+    """The odd world with imports that piled up more cities, harbours and villages on a spot than a block may hold."""
+    world, ids = odd_world(seed=3), count(10**11)
+    for copy in range(LEAF_TARGETS + 1):
+        world.city(next(ids), (500, 20), f"Copy {copy % 3}")
+        world.harbour(next(ids), (740, 20))
+        world.place(next(ids), (620, 20), f"Import {copy % 50}", 0, population=str(copy))
+    return world.write(tmp_path_factory.mktemp("stacked"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "evacuation_plan",
+        "evacuation_plan_intended_rules",
+        "evacuation_scenario_sweep",
+        "regional_evacuation_runs",
+        "nearest_safe_city",
+        "nearest_harbour",
+        "nearest_city_anywhere",
+        "nearest_city_great_circle",
+        "three_nearest_safe_cities",
+        "expanding_ring_search",
+        "harbour_load",
+    ],
+)
+def test_where_rows_are_stacked_on_one_position(answer, stacked_dir, name):
+    assert_matches_sql(answer(stacked_dir), SQL[name], stacked_dir)

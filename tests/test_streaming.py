@@ -1,9 +1,13 @@
-"""Streaming jobs that crash at the worst moment: after storing a batch, before Spark has noted that."""
+"""Streaming jobs across restarts, compactions and a crash between storing a batch and noting that."""
+
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from highground.queries.exposure import flooded_places
 from highground.sources.readers import Tables
 from highground.streaming.catalogue import STREAMS
 from highground.streaming.job import STATE_SETTINGS
@@ -78,6 +82,43 @@ def test_a_table_of_several_files_is_streamed_in_batches_where_it_lies(tables, t
     assert_matches_sql(result, SQL["stream_cell_lowest_elevation"], tables.folder)
 
 
+def test_counts_carry_on_across_compactions(tables, tmp_path):
+    tables.changes.repartition(4).write.parquet(f"{tmp_path}/inbox")
+    job = STREAMS["flood_zone_edits"](tables, 10, f"{tmp_path}/job")
+    job.windows.compact_after = 2
+    job.run(f"{tmp_path}/inbox", files_per_batch=1)
+    tables.changes.write.parquet(f"{tmp_path}/inbox/again")
+    job.run(f"{tmp_path}/inbox")
+    assert_matches_sql(job.result(), SQL["stream_flood_zone_edits"], tables.folder)
+
+
+def test_another_rise_in_the_same_folder_starts_afresh(spark, tables, tmp_path):
+    tables.points.write.parquet(f"{tmp_path}/inbox")
+    for rise in (60, 0):
+        job = STREAMS["flood_alerts"](tables, rise, f"{tmp_path}/job")
+        job.run(f"{tmp_path}/inbox")
+        assert_same_rows(job.result().select("place_id"), flooded_places(spark, tables.folder, rise).select("place_id"))
+
+
+def test_a_job_that_keeps_looking_takes_in_later_files_until_it_is_stopped(spark, tables, tmp_path):
+    rows, inbox = pq.read_table(tables.path("element_changes")), tmp_path / "inbox"
+    inbox.mkdir()
+    job = STREAMS["current_places"](tables, 10, f"{tmp_path}/job")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(job.run, str(inbox), every="200 milliseconds")
+        deadline = time.monotonic() + 120
+        for number, part in enumerate((rows[:300], rows[300:])):
+            pq.write_table(part, tmp_path / "arriving")
+            (tmp_path / "arriving").rename(inbox / f"{number}.parquet")
+            while not (job.places.has(f"stream-{number}") or running.done() or time.monotonic() > deadline):
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        running.result()
+    assert_matches_sql(job.result(), SQL["stream_current_places"], tables.folder)
+
+
 def test_each_request_is_answered_or_quarantined_once(tables, after_crash):
     job = after_crash("rise_request_answers", "rise_requests")
     assert_matches_sql(job.result(), SQL["stream_rise_request_answers"], tables.folder)
