@@ -45,7 +45,7 @@ def exposure_curve(places: DataFrame) -> DataFrame:
             "rise",
             "sum(places) OVER (ORDER BY rise) AS flooded_places",
             "sum(people) OVER (ORDER BY rise) AS flooded_people",
-            "sum(cities) OVER (ORDER BY rise DESC) - cities AS safe_cities",
+            "sum(cities) OVER () - sum(cities) OVER (ORDER BY rise) AS safe_cities",
         )
         .where(f"rise <= {MAX_RISE}")
     )

@@ -182,7 +182,7 @@ class _Search:
             last = f"floor((_high_{index} + {reach}) / {parent_width})"
             filed = filed.selectExpr("*", f"explode(sequence({first}, {last})) AS _parent_{axis}")
         # The reach is less than a parent's width, so along each axis a block has at most four parents.
-        return broadcast_if_small(filed, level.block_bytes * 4 ** len(self.space.axes))
+        return as_lookup(filed, at_most=level.block_bytes * 4 ** len(self.space.axes))
 
     def _with_first_bound(self, sources: DataFrame) -> DataFrame:
         """Add ``_bound``. A source with a target next door starts from that, and so holds few blocks throughout."""
