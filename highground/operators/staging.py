@@ -6,13 +6,14 @@ is written costs no further pass, and no table is marked for broadcast without b
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from highground.functions.sql import named
-from highground.sources.workspace import new_folder, shared_folder
+from highground.sources.workspace import new_folder, scratch_folder, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.highground.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -38,19 +39,56 @@ def stage_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the optimiser's size estimate, which every such join squares, until mere
     planning takes minutes. Files have a real size.
     """
-    folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    return _through_files(rows, new_folder(rows.sparkSession, "stage"))
+
+
+class Scratch(AbstractContextManager):
+    """Staged tables that last no longer than a ``with`` block. Whatever outlives the block must not read them."""
+
+    def __init__(self) -> None:
+        self._tables: dict[str, ExitStack] = {}
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :func:`stage_as_table`. The earlier table of this name, which ``rows`` may read, is then removed."""
+        with ExitStack() as unfinished:
+            folder = unfinished.enter_context(scratch_folder(rows.sparkSession, name))
+            staged = _through_files(rows, f"{folder}/rows")
+            earlier, self._tables[name] = self._tables.get(name), unfinished.pop_all()
+        if earlier:
+            earlier.close()
+        return staged
+
+    def stage_and_measure(self, name: str, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`stage`, and also give the value of each aggregate over all the rows."""
+        observation = Observation()
+        return self.stage(name, rows.observe(observation, *named(**aggregates))), observation.get
+
+    def __exit__(self, *error: object) -> None:
+        while self._tables:
+            self._tables.popitem()[1].close()
+
+
+def _through_files(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def row_bytes(rows: DataFrame) -> str:
-    """An expression for the size of a row of numbers, texts and arrays of numbers."""
-    terms = [f"{FIELD_BYTES * len(rows.columns)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"{FIELD_BYTES}L * coalesce(array_size(`{field.name}`), 0)")
+    """An expression for the size of a row of numbers, texts, bytes, and arrays and structs of those."""
+    return " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    terms = [f"{FIELD_BYTES}L"]
+    if isinstance(kind, (StringType, BinaryType)):
+        terms.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(kind, StructType):
+        terms += [_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        terms.append(f"{FIELD_BYTES}L * coalesce(array_size({value}), 0)")
+    elif isinstance(kind, ArrayType):
+        item = _value_bytes("item", kind.elementType)
+        terms.append(f"coalesce(aggregate({value}, 0L, (so_far, item) -> so_far + {item}), 0)")
     return " + ".join(terms)
 
 

@@ -58,6 +58,12 @@ def count_paths(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(path) or [])
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and directory that Spark would assume, so that it means the same everywhere."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
