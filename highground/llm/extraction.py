@@ -20,18 +20,24 @@ from highground.llm.page_tree import PARAGRAPH_TAGS, Block, Element, parse_page
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 SURROUNDING_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies dialog discussion disqus "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
+    "ad adbox ads adsbygoogle adslot alert alertdialog aside complementary contentinfo dialog discussion disqus gdpr "
+    "masthead modal pager pagination replies reply respond share sharing signup toolbar".split()
+)
+# These also count inside a longer word, such as "cookiebar" or "topnav".
+SURROUNDING_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|menu|^nav(?!y|al)|nav$|newsletter|notice|popup|"
+    "promo|related|sidebar|social|sponsor|subscribe(?!r)"
 )
 # Words that do so only outside an article, and words that mark the article itself.
 FRAME_NAMES = frozenset("foot head header side topbar widget".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+PROSE_TAGS = PARAGRAPH_TAGS | {"blockquote", "dl", "figure", "ol", "ul"}
 
 COMMAS = re.compile("[,،、，]")
-ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+ANCESTOR_SHARES = (1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
+# How many times more points count where the markup speaks for an article.
+CONTENT_FACTOR, HEADLINE_FACTOR, TITLED_ARTICLE_FACTOR = 2, 4, 16
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -81,19 +87,27 @@ def _surroundings(elements: list[Element]) -> Iterator[Element]:
     """The elements that their tag, their names or their many links show to be no part of an article."""
     page = elements[0]
     for element in elements[1:]:
-        if element.tag == "header":
-            is_marked = not (element.article and element.has_heading)
-        else:
-            is_marked = element.tag in SURROUNDING_TAGS
-        is_named = element.names & SURROUNDING_NAMES or (
-            element.names & FRAME_NAMES and not element.article and not element.names & CONTENT_NAMES
-        )
         is_menu = element.links >= 3 and element.link_density > 0.7 and element.tag != "p" and not element.has_prose
-        # Some sites put the whole page into a form, or name its wrapper after the sidebar that it includes.
-        holds_most = 2 * (element.chars - element.link_chars) > page.chars - page.link_chars
-        is_wrapper = element.has_main or (element.has_title and holds_most and element.tag in ("div", "form", "article"))
-        if (is_marked or is_named or is_menu) and not is_wrapper:
-            yield element
+        if is_menu or _has_surrounding_tag(element) or _has_surrounding_name(element):
+            # Some sites put the whole page into a form, or name its wrapper after the sidebar that it includes.
+            holds_most = 2 * (element.chars - element.link_chars) > page.chars - page.link_chars
+            may_wrap = element.tag in ("article", "div", "form", "section")
+            if not (element.has_main or (may_wrap and element.has_title and holds_most)):
+                yield element
+
+
+def _has_surrounding_tag(element: Element) -> bool:
+    if element.tag == "header":
+        return not (element.article and element.has_heading)
+    if element.tag == "article":
+        # An article inside the one with the headline is a comment on it.
+        return bool(element.parent.article and element.parent.article.has_title and not element.has_title)
+    return element.tag in SURROUNDING_TAGS
+
+
+def _has_surrounding_name(element: Element) -> bool:
+    is_frame = element.names & FRAME_NAMES and not element.article and not element.names & CONTENT_NAMES
+    return bool(is_frame or element.names & SURROUNDING_NAMES) or any(map(SURROUNDING_STEMS.search, element.names))
 
 
 def _with_descendants(elements: list[Element], chosen: set[Element]) -> set[Element]:
@@ -107,18 +121,29 @@ def _pass_points(block: Block) -> None:
     length = len(block.text)
     points = min(length / 25, 1) + len(COMMAS.findall(block.text)) + length / 100
     container = block.owner.parent if block.owner.tag in PARAGRAPH_TAGS else block.owner
+    container.own_points += points
+    container.has_headline |= block.owner.tag == "h1"
     for share in ANCESTOR_SHARES:
+        container = container.parent
         if container is None:
             break
-        container.points += share * points
-        container = container.parent
+        container.passed_points += share * points
+
+
+def _score(element: Element, with_passed: bool = True) -> float:
+    points = element.own_points * (HEADLINE_FACTOR if element.has_headline else 1) + with_passed * element.passed_points
+    if element.article and element.article.has_title:
+        points *= TITLED_ARTICLE_FACTOR
+    elif element.article or element.tag == "main" or element.names & CONTENT_NAMES:
+        points *= CONTENT_FACTOR
+    return points * (1 - element.link_density)
 
 
-def _score(element: Element) -> float:
-    """The discounted points, which count the more the plainer the markup says that this is the article."""
-    in_titled_article = element.article is not None and element.article.has_title
-    is_content = element.article is not None or element.tag == "main" or element.names & CONTENT_NAMES
-    return element.points * (1 - element.link_density) * (16 if in_titled_article else 2 if is_content else 1)
+def _with_wrappers(element: Element) -> Element:
+    """The outermost element, up to an article, that holds this one's text and no other."""
+    while element.tag != "article" and element.parent and element.parent.chars == element.chars:
+        element = element.parent
+    return element
 
 
 def _article(elements: list[Element]) -> set[Element]:
@@ -127,15 +152,25 @@ def _article(elements: list[Element]) -> set[Element]:
     enough = SIBLING_SHARE * _score(best)
     if not enough:
         return set()
-    best = best.article or best
-    while best.tag != "article" and best.parent and best.parent.chars == best.chars:
-        best = best.parent
-
-    def continues(sibling: Element) -> bool:
-        if best.tag in ("article", "main"):
-            return sibling.tag == "h1" and not best.has_title or sibling.tag == best.tag and _score(sibling) >= enough
-        is_alike = sibling.tag == best.tag and sibling.names == best.names and bool(best.names or best.tag == "section")
-        is_prose = sibling.tag in PARAGRAPH_TAGS or sibling.tag in ("blockquote", "dl", "figure", "ol", "ul")
-        return _score(sibling) >= enough or (is_alike or is_prose) and sibling.link_density < 0.5
-
-    return {best} | {element for element in elements if element.parent is best.parent and continues(element)}
+    # An article that starts with its own headline and has more to say needs little from around it.
+    is_whole = best.article is not None or (best.has_headline and best.has_prose)
+    best = _with_wrappers(best.article or best)
+    siblings = [element for element in elements if element.parent is best.parent]
+    # Only paragraphs that stand together count for a sibling. Comments and teasers each sit in a box of their own.
+    strong = {_with_wrappers(element) for element in elements if _score(element, with_passed=False) >= enough}
+
+    def continues(sibling: Element, is_before: bool) -> bool:
+        if sibling.link_density >= 0.5:
+            return False
+        if is_before and (best.has_title or sibling.has_title):
+            return not best.has_title
+        is_alike = sibling.tag == best.tag and sibling.names == best.names
+        is_part = best.names & CONTENT_NAMES or (best.tag == "section" and not is_whole)
+        if is_alike and is_part and best.tag != "article":
+            return True
+        if is_whole:
+            return is_alike and sibling in strong
+        return sibling in strong or sibling.tag in PROSE_TAGS
+
+    place = siblings.index(best)
+    return {best} | {sibling for at, sibling in enumerate(siblings) if continues(sibling, at < place)}

@@ -32,7 +32,7 @@ ENDED_BY = {
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" and "tag-cookies" don't say what the element is.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 
 @dataclass(eq=False)
@@ -43,9 +43,10 @@ class Element:
         names: The words of its class, id and role, in lower case.
         article: The nearest ``article`` element at or above it.
         has_main, has_title, has_heading: Whether it is or holds a ``main``, an ``h1``, any heading.
+        has_headline: Whether an ``h1`` is among its own paragraphs.
         has_prose: Whether it holds a paragraph that is not mostly links.
         links, chars, link_chars: The links, characters and characters in links below it.
-        points: What the blocks below it have passed up.
+        own_points, passed_points: What its own paragraphs have earned, and what deeper ones have passed up.
     """
 
     tag: str
@@ -55,11 +56,13 @@ class Element:
     has_main: bool = False
     has_title: bool = False
     has_heading: bool = False
+    has_headline: bool = False
     has_prose: bool = False
     links: int = 0
     chars: int = 0
     link_chars: int = 0
-    points: float = 0.0
+    own_points: float = 0.0
+    passed_points: float = 0.0
 
     @property
     def link_density(self) -> float:
