@@ -43,13 +43,12 @@ def scan_licenses(
         "struct(* EXCEPT (text)) AS file",
         "path",
         "text",
-        f"IF(text RLIKE {quoted(cue)}, md5(text), NULL) AS text_key",
+        "md5(text) AS text_key",
         f"coalesce(path RLIKE {LICENSE_FILE}, false) AS is_license_file",
         f"named_struct('repo', repo, 'path', {_directory_of('path')}) AS directory",
     )
-    matches = best_matches(rows.where("text_key IS NOT NULL"), templates, min_cosine, cue)
-    rows = rows.withColumn("text_key", F.md5("text")).drop("text")
-    rows = stage(rows.join(as_lookup(matches), "text_key", "left").drop("text_key"))
+    matches = best_matches(rows.where(F.col("text").rlike(cue)), templates, min_cosine, cue)
+    rows = stage(rows.drop("text").join(as_lookup(matches), "text_key", "left").drop("text_key"))
     states_own = "(is_license_file OR license IS NOT NULL)"
     verdicts = rows.join(as_lookup(_inherited(rows)), "directory", "left").selectExpr(
         "file",
@@ -88,11 +87,12 @@ def template_cosines(passages: DataFrame, templates: Sequence[Template]) -> Data
     """The TF-IDF ``cosine`` of each distinct ``passage_key`` and ``passage`` to each template that shares a term.
 
     Terms are lower-case words and pairs of neighbouring words. A term weighs ``1 + ln(count)`` times
-    ``1 + ln((1 + licences) / (1 + licences that use it))``. Only the templates set these weights, so a file's
-    verdict doesn't depend on the files that are scanned with it.
+    ``1 + ln((1 + licences) / (1 + licences that use it))``. A term that no licence uses tells them apart no more
+    than one that all use, and weighs as little. Only the templates set these weights, so a file's verdict doesn't
+    depend on the files that are scanned with it.
     """
     n_licenses = len({template.license for template in templates})
-    rarity = f"(1 + ln({double(1 + n_licenses)} / (1 + coalesce(n_using, 0))))"
+    rarity = f"(1 + ln({double(1 + n_licenses)} / (1 + coalesce(n_using, {n_licenses}))))"
     usage, postings = _template_index(passages.sparkSession, templates, rarity)
     vectors = _unit_vectors(_term_counts(passages, ["passage_key"]), "passage_key", usage, rarity)
     return (
