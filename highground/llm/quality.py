@@ -35,19 +35,24 @@ class QualityRules:
         max_repeat_percent: So does one with more of its words in repeated windows of five.
         max_class_distance, max_word_distance: The distances, from 0 to 1, that a very long text may have.
         class_slack, word_slack: What a squared distance may add to that, divided by the characters or the words.
+        max_joint: How much of the two squared limits a text may use in all, so that it can't scrape past both.
         min_class_chars, min_common_words: The characters and the words below which a histogram isn't tested.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_class_distance: float = 0.17
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.2
     class_slack: float = 12.0
-    word_slack: float = 6.0
+    word_slack: float = 3.5
+    max_joint: float = 1.5
     min_class_chars: int = 60
     min_common_words: int = 50
 
 
+STANDARD = QualityRules()
+
+
 @dataclass(frozen=True)
 class References:
     """What prose looks like.
@@ -65,45 +70,51 @@ class References:
 def fit_references(documents: DataFrame, common_words: int = 12, min_documents: int = 10) -> References:
     """Learn each language's histograms from the ``lang`` and whole ``text`` of all documents.
 
-    Junk barely moves them: a class's share is its median over the documents, and the common words are those that
-    most documents have, with ties by the word. A language needs ``min_documents`` texts that aren't empty.
+    Junk barely moves them, however long it is. A class's share is its median over the documents. The common words
+    are those that most documents have, with ties by the word, and a word's share is its mean over the documents.
+    A language needs ``min_documents`` texts that have words.
     """
-    texts = documents.selectExpr("CAST(lang AS STRING)", "CAST(text AS STRING)").where("text != ''")
+    texts = documents.selectExpr("CAST(lang AS STRING)", "CAST(text AS STRING)").where(f"text RLIKE {WORD}")
     # Rounding leaves 1001 values, which bounds the state of an exact median.
     shares = let("transform(counts, n -> round(n / chars, 3))", counts=_class_counts("text"), chars=total("counts"))
-    medians = ", ".join(f"median(shares[{index}]) + 1e-6" for index in range(len(RARER_CLASSES) + 3))
-    classes = (
+    medians = ", ".join(f"median(shares[{index}])" for index in range(len(RARER_CLASSES) + 3))
+    classes = as_lookup(
         texts.selectExpr("lang", f"explode(array({shares})) AS shares")
         .rollup("lang")
         .agg(*named(class_shares=f"array({medians})", n_documents="count(*)", is_corpus="grouping(lang) = 1"))
         .where(f"n_documents >= {min_documents}")
     )
-    classes = as_lookup(classes)
 
-    # A text's distinct words come first, so one pass counts both the documents and the uses of a word.
-    listed = let("struct(size(once) AS n_distinct, concat(once, words) AS words)", words=words_of("text"), once="array_distinct(words)")
+    # A text's distinct words come first, so one pass finds both the documents that have a word and its share of them.
+    listed = let(
+        "struct(size(once) AS n_distinct, size(words) AS n_words, concat(once, words) AS words)",
+        words=words_of("text"),
+        once="array_distinct(words)",
+    )
     counts = (
         texts.where("lang IS NOT NULL")
         .selectExpr("lang", f"inline(array({listed}))")
-        .selectExpr("lang", "n_distinct", "posexplode(words) AS (place, word)")
+        .selectExpr("lang", "n_distinct", "n_words", "posexplode(words) AS (place, word)")
         .groupBy("lang", "word")
-        .agg(*named(documents="count_if(place < n_distinct)", uses="count_if(place >= n_distinct)"))
+        .agg(*named(documents="count_if(place < n_distinct)", share="sum(IF(place < n_distinct, 0, 1 / n_words))"))
     )
-    # Asking for both sums keeps this aggregate's input equal to the other's, so Spark reuses the shuffle.
-    totals = counts.groupBy("lang").agg(*named(n_words="sum(IF(documents > 0, uses, 0))"))
-    common = (
+    languages = (
         top_per_key(counts, ["lang"], ["documents DESC", "word"], common_words)
-        .groupBy("lang")
-        .agg(*named(common="sort_array(collect_list(struct(rank, word, uses)))"))
+        .join(classes, "lang")
+        .groupBy("lang", "class_shares")
+        .agg(*named(common="sort_array(collect_list(struct(rank, word, round(share / n_documents, 6) AS share)))"))
+        .selectExpr(
+            "lang",
+            "class_shares",
+            "common.word AS common_words",
+            f"array_append(common.share, greatest(1 - {total('common.share', '0D')}, 0)) AS word_shares",
+        )
     )
-    languages = common.join(totals, "lang").join(classes, "lang")
-    word_shares = f"transform(array_append(common.uses, n_words - {total('common.uses')}), uses -> uses / n_words)"
-    languages = languages.selectExpr("lang", "class_shares", "common.word AS common_words", f"{word_shares} AS word_shares")
     corpus = classes.where("is_corpus").first()
     return References(as_lookup(languages), corpus.class_shares if corpus else [])
 
 
-def assess(documents: DataFrame, references: References | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
+def assess(documents: DataFrame, references: References | None = None, rules: QualityRules = STANDARD) -> DataFrame:
     """Add the measures of each whole ``text`` and the verdict on it. By default, references are fitted first.
 
     A null text is empty, and fails the base rules. A document whose ``lang`` is null or has no reference is compared
@@ -137,17 +148,19 @@ def assess(documents: DataFrame, references: References | None = None, rules: Qu
     # As a generator's output, the measures are taken once however many later expressions and filters read them.
     measured = rows.join(references.languages, "lang", "left").selectExpr("document", f"inline(array({measures}))")
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    odd_classes = _strays("class_distance", rules.max_class_distance, rules.class_slack, "n_chars", rules.min_class_chars)
-    odd_words = _strays("word_distance", rules.max_word_distance, rules.word_slack, "n_words", rules.min_common_words)
-    judged = measured.selectExpr(
-        "* EXCEPT (n_chars)", f"{base_failed} AS base_failed", f"NOT ({base_failed} OR {odd_classes} OR {odd_words}) AS kept"
+    limits = (
+        ("class_distance", rules.max_class_distance, rules.class_slack, "n_chars", rules.min_class_chars),
+        ("word_distance", rules.max_word_distance, rules.word_slack, "n_words", rules.min_common_words),
     )
+    by_class, by_word = (_allowance_used(*limit) for limit in limits)
+    rejected = f"{base_failed} OR {by_class} > 1 OR {by_word} > 1 OR {by_class} + {by_word} > {double(rules.max_joint)}"
+    judged = measured.selectExpr("* EXCEPT (n_chars)", f"{base_failed} AS base_failed", f"NOT ({rejected}) AS kept")
     added = judged.columns[1:]
     passed = [name for name in documents.columns if name.lower() not in added]
     return judged.select(*(F.col("document")[name].alias(name) for name in passed), *added)
 
 
-def keep_good(documents: DataFrame, references: References | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_good(documents: DataFrame, references: References | None = None, rules: QualityRules = STANDARD) -> DataFrame:
     """The rows that :func:`assess` keeps, with all their columns unchanged."""
     wrapped = documents.selectExpr("struct(*) AS original", "lang", "text")
     return assess(wrapped, references, rules).where("kept").select("original.*")
@@ -166,9 +179,10 @@ def distance(histogram: str, other: str) -> str:
     )
 
 
-def _strays(found: str, limit: float, slack: float, length: str, min_length: int) -> str:
-    allowed = f"sqrt({double(limit**2)} + try_divide({double(slack)}, {length}))"
-    return f"coalesce({length} >= {min_length} AND {found} > {allowed}, false)"
+def _allowance_used(found: str, limit: float, slack: float, length: str, min_length: int) -> str:
+    """A squared distance as a share of what a text of this length may have; 0 if it isn't tested."""
+    allowed = f"({double(limit**2)} + try_divide({double(slack)}, {length}))"
+    return f"coalesce(IF({length} >= {min_length}, try_divide({found} * {found}, {allowed}), NULL), 0)"
 
 
 def _occurrences(text: str, characters: str) -> str:
@@ -180,8 +194,9 @@ def _occurrences(text: str, characters: str) -> str:
 def _class_counts(text: str) -> str:
     """Letters, white space, the rarer classes and the rest. The patterns see only what the first two leave."""
     rarer = ", ".join(f"length(regexp_replace(residue, {quoted(f'[^{members}]+')}, ''))" for members in RARER_CLASSES)
+    letters, rest = f"length({text}) - blanks - length(residue)", f"length(residue) - {total('rarer')}"
     return let(
-        f"concat(array(length({text}) - blanks - length(residue), blanks), rarer, array(length(residue) - {total('rarer')}))",
+        f"concat(array({letters}, blanks), rarer, array({rest}))",
         residue=f"regexp_replace({text}, {quoted(f'[{LETTERS}{WHITE_SPACE}]+')}, '')",
         blanks=_occurrences(text, WHITE_SPACE),
         rarer=f"CAST(array({rarer}) AS ARRAY<BIGINT>)",
