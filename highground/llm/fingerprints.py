@@ -24,7 +24,8 @@ def tree_of(text: str) -> str:
     return let(
         f"named_struct('root', {_parent('document', 'sections')}, 'sections', sections, 'paragraphs', leaves)",
         lines=f"split(coalesce({text}, ''), '\\n')",
-        leaves="transform(lines, line -> struct(sha2(concat('paragraph:', line), 256) AS hash, length(line) AS n_chars))",
+        leaves="""transform(lines,
+            line -> struct(sha2(concat('paragraph:', line), 256) AS hash, length(line) AS n_chars))""",
         ends=f"""filter(sequence(1, size(lines)),
             n -> n = size(lines) OR leaves[n - 1].hash < '2' OR NOT lines[n - 1] RLIKE {WORD})""",
         sections=f"""zip_with(slice(array_prepend(ends, 0), 1, size(ends)), ends, (low, high) -> named_struct(
@@ -89,8 +90,9 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         ``paragraph`` from 0 in that version, ``n_chars``, and ``edited``: whether the other version's changed
         sections lack this paragraph.
     """
-    versions = [rows.selectExpr("doc_id", f"'{name}' AS version", "tree") for name, rows in (("old", old), ("new", new))]
-    roots = versions[0].unionByName(versions[1]).selectExpr("*", "tree.root AS hash")
+    old = old.selectExpr("doc_id", "'old' AS version", "tree")
+    new = new.selectExpr("doc_id", "'new' AS version", "tree")
+    roots = old.unionByName(new).selectExpr("*", "tree.root AS hash")
     sections = (
         _with_edited(roots.dropDuplicates(["doc_id", "version", "hash"]), "hash")
         .where("edited")

@@ -61,7 +61,8 @@ def cut_into_runs(rows: DataFrame, value: Column, at_most: int, weight: str = "1
     """
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     width = shuffle_partitions(rows)
-    weighed = rows.select(value.alias("value"), *named(weight=weight)).groupBy("value").agg(*named(weight="sum(weight)"))
+    weighed = rows.select(value.alias("value"), *named(weight=weight))
+    weighed = weighed.groupBy("value").agg(*named(weight="sum(weight)"))
     with Scratch() as scratch:
         ranged = weighed.repartitionByRange("value").withColumn("part", F.spark_partition_id())
         ranged = scratch.stage("values", ranged)
