@@ -29,7 +29,7 @@ from highground.llm.arrays import in_slices, list_rows, offsets_of
 from highground.llm.components import connected_components
 from highground.llm.shingles import band_keys, shingle_sets, similar_groups, sketch
 from highground.operators.ranking import first_per_key
-from highground.operators.staging import Scratch, as_lookup, shuffle_partitions, stage_as_table
+from highground.operators.staging import Scratch, as_lookup, shuffle_partitions, stage, stage_as_table
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -84,13 +84,14 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
         candidates = texts.join(as_lookup(crowds.select("doc_id").distinct()), "doc_id", "semi")
         sets = scratch.stage("sets", _sets(candidates, likeness))
 
-        with_leader = F.expr("explode(IF(doc_id = leader, sequence(0, blocks - 1), array(block)))")
-        links = _links_within(crowds.select("leader", "doc_id", with_leader.alias("tile")), sets, likeness)
-        components = connected_components(links.unionByName(copy_links))
+        with_leader = "explode(IF(doc_id = leader, sequence(0, blocks - 1), array(block))) AS tile"
+        tiles = crowds.selectExpr("leader", "doc_id", "doc_id AS component_id", with_leader)
+        components = connected_components(_links_within(tiles, sets, likeness).unionByName(copy_links))
         if (found["most_blocks"] or 0) > 1:
             tiles = _open_tiles(crowds.where("blocks > 1"), components, sets, likeness, scratch)
-            known = components.withColumnRenamed("component_id", "other_id")
-            components = connected_components(_links_within(tiles, sets, likeness).unionByName(known))
+            more = stage(_links_within(tiles, sets, likeness))
+            if not more.isEmpty():
+                components = connected_components(more.union(components))
 
         grouped = _with_component(signed.select("doc_id", "n_shingles"), as_lookup(components))
         return stage_as_table(grouped.withColumn("kept", F.expr("doc_id <=> component_id")))
@@ -169,16 +170,16 @@ def _in_blocks(members: DataFrame, keys: list[str], likeness: Likeness) -> DataF
 
 
 def _links_within(tiles: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links that connect the similar documents of each ``leader`` and ``tile``."""
+    """Links that join the ``component_id`` of similar documents of each ``leader`` and ``tile``."""
     threshold = likeness.ratio
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids = tile["doc_id"].to_numpy()
+        tile = tile.sort_by("component_id")
+        ids = tile["component_id"].to_numpy()
         firsts = ids[similar_groups([shingles.values.to_numpy() for shingles in tile["shingles"]], threshold)]
         return pa.table({"doc_id": ids[firsts != ids], "other_id": firsts[firsts != ids]})
 
-    filled = tiles.join(sets, "doc_id").repartition(shuffle_partitions(sets), "leader", "tile")
+    filled = sets.join(as_lookup(tiles), "doc_id").repartition(shuffle_partitions(sets), "leader", "tile")
     return filled.groupBy("leader", "tile").applyInArrow(link, "doc_id bigint, other_id bigint")
 
 
@@ -201,11 +202,12 @@ def _open_tiles(
     numbered = members.join(as_lookup(counts.where("n_outer > 0")), "leader").selectExpr(
         "leader",
         "doc_id",
+        "component_id",
         "block + IF(inside, n_outer, 0) AS own",
         "explode(sequence(0, n_outer + IF(inside, 0, n_inner) - 1)) AS other",
     )
     tile = "shiftleft(CAST(least(own, other) AS BIGINT), 32) + greatest(own, other)"
-    return numbered.selectExpr("leader", "doc_id", f"{tile} AS tile")
+    return numbered.selectExpr("leader", "doc_id", "component_id", f"{tile} AS tile")
 
 
 def _sharing_enough(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -213,7 +215,8 @@ def _sharing_enough(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
 
     No other member can have a link out of its component. This removes documents that merely share a passage.
     """
-    held = members.join(sets, "doc_id").selectExpr("leader", "doc_id", "component_id", "explode(shingles) AS shingle")
+    held = sets.join(as_lookup(members), "doc_id")
+    held = held.selectExpr("leader", "doc_id", "component_id", "explode(shingles) AS shingle")
     spread = held.groupBy("leader", "shingle").agg(*named(spread="min(component_id) < max(component_id)"))
     shared = held.join(as_lookup(spread.where("spread").drop("spread")), ["leader", "shingle"], "semi")
     counted = members.join(shared.groupBy("leader", "doc_id").count(), ["leader", "doc_id"])
