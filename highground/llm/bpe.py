@@ -10,15 +10,14 @@ for the rare words that the join leaves open, most of which occur only once in t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from highground.functions.sql import named
@@ -30,6 +29,7 @@ from highground.operators.staging import Scratch, fits_broadcast, shuffle_partit
 Batches = Iterator[pa.RecordBatch]
 
 ROWS_AT_ONCE = 200_000
+KEPT = "kept_"
 # No word has more ids than bytes, but for the few characters that normalising lengthens.
 ENTRY_BYTES = "48L + 5 * octet_length(word)"
 SPACING_PROBE = " One  two,\tthree's\n\n4\r\x0b\x0cé "
@@ -79,8 +79,8 @@ def encode(documents: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("do
 
     words = _by_position(documents, keep, F.expr(words_of("text")), "word")
     joined = words.join(word_table(documents, tokenizer).hint("broadcast"), "word", "left")
-    joined = joined.selectExpr("kept", "position", "ids", "IF(ids IS NULL, word, NULL) AS rare_word")
-    return _reassembled(joined, assemble, "ids", ArrayType(IntegerType()))
+    joined = joined.selectExpr("* EXCEPT (word)", "IF(ids IS NULL, word, NULL) AS rare_word")
+    return _reassembled(joined, assemble, keep, StructField("ids", ArrayType(IntegerType())))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -103,10 +103,10 @@ def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_
                 yield _beside_kept(tokens, offsets, pa.array(map(decoder.decode, pieces.to_pylist()), pa.string()))
 
     # The tokenizer's file bounds this table.
-    vocabulary = pd.DataFrame(tokenizer.get_vocab().items(), columns=["piece", "id"]).astype({"id": "int32"})
-    pieces = spark.createDataFrame(pa.Table.from_pandas(vocabulary))
+    vocabulary = tokenizer.get_vocab()
+    pieces = spark.createDataFrame(pa.table({"piece": [*vocabulary], "id": pa.array(vocabulary.values(), pa.int32())}))
     joined = _by_position(encoded, keep, F.col("ids"), "id").join(pieces.hint("broadcast"), "id", "left")
-    return _reassembled(joined.select("kept", "position", "piece"), assemble, "text", StringType())
+    return _reassembled(joined.drop("id"), assemble, keep, StructField("text", StringType()))
 
 
 def round_trip_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -116,7 +116,9 @@ def round_trip_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         ``doc_id``, ``n_tokens``, ``ids_sha256`` of the decimal ids joined by spaces, and ``decoded_sha256``.
     """
     encoded = encode(documents, tokenizer_path).selectExpr(
-        "*", "CAST(size(ids) AS BIGINT) AS n_tokens", "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256"
+        "*",
+        "CAST(size(ids) AS BIGINT) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
     )
     decoded = decode(encoded, tokenizer_path, keep=("doc_id", "n_tokens", "ids_sha256"))
     return decoded.selectExpr("* EXCEPT (text)", "sha2(text, 256) AS decoded_sha256")
@@ -138,10 +140,14 @@ def _ids_of(words: pa.Array, tokenizer: SharedTokenizer) -> pa.Array:
 
 
 def _by_position(rows: DataFrame, keep: Sequence[str], items: Column, name: str) -> DataFrame:
-    """A row for each item, or one with a null item if there is none. Only position 0 carries the ``kept`` columns."""
-    whole = rows.select(F.struct(*keep).alias("kept"), items.alias("items"))
-    exploded = whole.select("kept", F.posexplode_outer("items").alias("position", name))
-    return exploded.selectExpr("IF(position > 0, NULL, kept) AS kept", "coalesce(position, 0) AS position", name)
+    """A row for each item, or one with a null item if there is none. Only position 0 carries the kept columns.
+
+    They travel as plain numbered columns, which Spark hands to Arrow several times faster than a struct.
+    """
+    kept = [f"{KEPT}{number}" for number in range(len(keep))]
+    exploded = rows.select(*keep, F.posexplode_outer(items)).toDF(*kept, "position", name)
+    once = (f"IF(position > 0, NULL, {column}) AS {column}" for column in kept)
+    return exploded.selectExpr(*once, "coalesce(position, 0) AS position", name)
 
 
 def _whole_documents(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -168,10 +174,12 @@ def _with_offsets(batches: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.nda
 
 
 def _beside_kept(rows: pa.RecordBatch, offsets: np.ndarray, values: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"kept": rows["kept"].take(offsets[:-1]), "value": values})
+    kept = rows.select([name for name in rows.column_names if name.startswith(KEPT)])
+    return kept.take(offsets[:-1]).append_column("value", values)
 
 
-def _reassembled(rows: DataFrame, assemble, name: str, kind: DataType) -> DataFrame:
-    schema = StructType([rows.schema["kept"], StructField("value", kind)])
-    kept = (F.col("kept")[field].alias(field) for field in schema["kept"].dataType.names if field.lower() != name)
-    return rows.mapInArrow(assemble, schema).select(*kept, F.col("value").alias(name))
+def _reassembled(
+    rows: DataFrame, assemble: Callable[[Batches], Batches], keep: Sequence[str], made: StructField
+) -> DataFrame:
+    kept = [field for field in rows.schema if field.name.startswith(KEPT)]
+    return rows.mapInArrow(assemble, StructType([*kept, StructField("value", made.dataType)])).toDF(*keep, made.name)
