@@ -2,15 +2,21 @@
 
 A join for every move would take as many passes as the longest path has cells. Here a pass lets each
 tile settle completely, and tiles then compare notes on the cells along their edges. Only those that
-disagree with a neighbour run again, so passes grow with the tiles that a path crosses.
+disagree with a neighbour run again, so passes grow with the tiles that a path crosses. A later pass reads,
+shuffles and writes nothing but those tiles and the edges of the tiles around them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from highground.functions.hexgrid import STRIDE
+from highground.functions.sql import named
 from highground.kernels.tiles import Kernel, solve_tile
-from highground.operators.staging import stage, stage_and_measure
+from highground.operators.staging import Scratch, stage_as_table
 from highground.operators.tiling import TILE_SIDE, group_for_kernel, in_overlapping_tiles, on_tile_edge
 
 
@@ -26,27 +32,65 @@ def spread(cells: DataFrame, kernel: Kernel, values: dict[str, str], tile_side:
     Returns:
         The wanted cells with their values, null where nothing reached them.
     """
-    tiles = stage(_tiles_with_margins(cells, tile_side))
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in [*tiles.dtypes, *values.items()])
-    found = f"struct({', '.join(values)})"
+    with Scratch() as scratch:
+        # In order of tile, so that a pass over a few tiles skips the files and pages of the others.
+        tiles = _tiles_with_margins(cells, tile_side).sortWithinPartitions("tile")
+        # The grid has a few thousand tiles, which bounds every set of them here.
+        tiles, measured = scratch.stage_and_measure("tiles", tiles, all="collect_set(tile)")
+        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in [*tiles.dtypes, *values.items()])
+        nothing = tiles.limit(0).selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in values.items()))
+
+        solutions, stale = _Solutions(scratch, nothing), set(measured["all"])
+        is_edge = f"home AND ({on_tile_edge('cell', tile_side)})"
+        while stale:
+            edges = solutions.of(_around(stale)).where(is_edge).select("cell", *values)
+            known = in_overlapping_tiles(edges, "cell", tile_side, margin=1).where(f"outside = 1 AND {_among(stale)}")
+            groups = group_for_kernel(tiles.where(_among(stale)), "tile").cogroup(
+                group_for_kernel(known.select("tile", "cell", *values), "tile")
+            )
+            solutions.replace(stale, groups.applyInArrow(lambda tile, fringe: solve_tile(kernel, tile, fringe), schema))
+            stale = _disagreeing(solutions.of(_around(stale)).where(f"NOT home OR {is_edge}"), values)
+        return stage_as_table(solutions.of(measured["all"]).where("home AND wanted").select(*cells.columns, *values))
+
+
+class _Solutions:
+    """The latest rows of every tile. A pass's table is removed once all its tiles have run again."""
+
+    def __init__(self, scratch: Scratch, nothing: DataFrame) -> None:
+        self.scratch, self.nothing = scratch, nothing
+        self.passes: dict[int, tuple[set[int], DataFrame]] = {}
+
+    def replace(self, tiles: set[int], rows: DataFrame) -> None:
+        number = max(self.passes, default=0) + 1
+        staged = self.scratch.stage(f"pass-{number}", rows)
+        for earlier, (current, _) in list(self.passes.items()):
+            current -= tiles
+            if not current:
+                del self.passes[earlier]
+                self.scratch.drop(f"pass-{earlier}")
+        self.passes[number] = set(tiles), staged
 
-    def solve(todo: DataFrame, known: DataFrame) -> DataFrame:
-        groups = group_for_kernel(todo, "tile").cogroup(group_for_kernel(known, "tile"))
-        return groups.applyInArrow(lambda tile, fringe: solve_tile(kernel, tile, fringe), schema)
+    def of(self, tiles: Iterable[int]) -> DataFrame:
+        wanted = set(tiles)
+        parts = [rows.where(_among(current & wanted)) for current, rows in self.passes.values() if current & wanted]
+        return reduce(DataFrame.unionByName, parts or [self.nothing])
 
-    nothing_known = cells.sparkSession.range(0).selectExpr(
-        "id AS tile", "id AS cell", *(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in values.items())
+
+def _disagreeing(seams: DataFrame, values: Iterable[str]) -> set[int]:
+    """The tiles whose value for a cell of their fringe isn't that of the cell's home tile, which has the last word."""
+    compared = seams.selectExpr("tile", "cell", "home", f"struct({', '.join(values)}) AS found").selectExpr(
+        "tile", "found", "max(IF(home, found, NULL)) OVER (PARTITION BY cell) AS agreed"
     )
-    results = solve(tiles, nothing_known)
-    while True:
-        # A cell's home tile has the last word. The grid has a few thousand tiles, which bounds the list.
-        compared = results.selectExpr("*", f"max(IF(home, {found}, NULL)) OVER (PARTITION BY cell) AS agreed")
-        compared, measured = stage_and_measure(compared, stale=f"collect_set(IF({found} <=> agreed, NULL, tile))")
-        if not measured["stale"]:
-            return compared.where("home AND wanted").select(*cells.columns, *values)
-        is_stale = f"tile IN ({', '.join(map(str, measured['stale']))})"
-        known = compared.where(f"{is_stale} AND NOT home").select("tile", "cell", "agreed.*")
-        results = compared.where(f"NOT {is_stale}").drop("agreed").unionByName(solve(tiles.where(is_stale), known))
+    differing = compared.where("agreed IS NOT NULL AND NOT found <=> agreed")
+    return set(differing.agg(*named(tiles="collect_set(tile)")).first().tiles)
+
+
+def _around(tiles: set[int]) -> set[int]:
+    return {tile + dq * STRIDE + dr for tile in tiles for dq in (-1, 0, 1) for dr in (-1, 0, 1)}
+
+
+def _among(tiles: set[int]) -> str:
+    return f"tile IN ({', '.join(f'{tile}L' for tile in sorted(tiles))})"
 
 
 def _tiles_with_margins(cells: DataFrame, side: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from contextlib import AbstractContextManager, ExitStack
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from highground.functions.sql import named
@@ -34,10 +34,10 @@ def stage_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame,
 
 
 def stage_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`stage`, through Parquet files, for the state of a loop that joins it to itself.
+    """Like :func:`stage`, through Parquet files, whose readers can skip columns and rows.
 
-    A checkpoint inherits the optimiser's size estimate, which every such join squares, until mere
-    planning takes minutes. Files have a real size.
+    A checkpoint also inherits the optimiser's size estimate, which each self-join of a loop squares, until
+    mere planning takes minutes. Files have a real size.
     """
     return _through_files(rows, new_folder(rows.sparkSession, "stage"))
 
@@ -53,9 +53,8 @@ class Scratch(AbstractContextManager):
         with ExitStack() as unfinished:
             folder = unfinished.enter_context(scratch_folder(rows.sparkSession, name))
             staged = _through_files(rows, f"{folder}/rows")
-            earlier, self._tables[name] = self._tables.get(name), unfinished.pop_all()
-        if earlier:
-            earlier.close()
+            self.drop(name)
+            self._tables[name] = unfinished.pop_all()
         return staged
 
     def stage_and_measure(self, name: str, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -63,9 +62,29 @@ class Scratch(AbstractContextManager):
         observation = Observation()
         return self.stage(name, rows.observe(observation, *named(**aggregates))), observation.get
 
+    def drop(self, name: str) -> None:
+        """Remove the table of this name, if there is one."""
+        if name in self._tables:
+            self._tables.pop(name).close()
+
     def __exit__(self, *error: object) -> None:
-        while self._tables:
-            self._tables.popitem()[1].close()
+        for name in list(self._tables):
+            self.drop(name)
+
+
+class Collector:
+    """The rows that the passes of a loop give, gathered in one folder instead of an ever longer union."""
+
+    def __init__(self, spark: SparkSession, schema: str) -> None:
+        self._spark, self._schema, self._folder = spark, StructType.fromDDL(schema), new_folder(spark, "stage")
+
+    def add(self, rows: DataFrame) -> None:
+        """Compute the rows now, and keep the schema's columns of them."""
+        rows.select(self._schema.names).write.parquet(self._folder, mode="append")
+
+    def read(self) -> DataFrame:
+        """All that was added, which must have happened at least once."""
+        return self._spark.read.schema(self._schema).parquet(self._folder)
 
 
 def _through_files(rows: DataFrame, folder: str) -> DataFrame:

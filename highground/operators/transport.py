@@ -25,7 +25,7 @@ from highground.functions.sql import double, named
 from highground.kernels.auction import hold_auction
 from highground.operators.capacity import REACH
 from highground.operators.ranking import with_running_total
-from highground.operators.staging import as_lookup, stage, stage_and_measure
+from highground.operators.staging import Scratch, as_lookup, stage
 from highground.operators.tiling import TILE_SIDE, group_for_kernel, in_overlapping_tiles
 
 OVERBID = 0.06
@@ -53,17 +53,20 @@ def relocate_with_least_travel(parties: DataFrame, reach: int = REACH, tile_side
     """
     parties = stage(parties)
     cells = parties.groupBy("cell", "is_city").agg(*named(people="sum(people)"))
-    return _share_out(_auction(cells, reach, tile_side), parties)
+    with Scratch() as scratch:
+        flows = stage(_auction(cells, reach, tile_side, scratch))
+    return _share_out(flows, parties)
 
 
-def _auction(cells: DataFrame, reach: int, side: int) -> DataFrame:
+def _auction(cells: DataFrame, reach: int, side: int, scratch: Scratch) -> DataFrame:
     """The ``flow`` of people from each ``from_cell`` to each ``to_cell``, with its ``distance``."""
     market = cells.selectExpr(
         "IF(is_city, 'city', 'waiting') AS role", "cell AS from_cell", "cell AS to_cell", "people", "0D AS price"
     )
     reward = 2.0 * reach
     for turn in count():
-        market, totals = stage_and_measure(
+        market, totals = scratch.stage_and_measure(
+            "market",
             _trade_in_tiles(market, reach, reward, side, shift=turn % SHIFTS * side // SHIFTS),
             moved=_total("people", "role = 'housed'"),
             travel=_total("CAST(people AS DOUBLE) * distance", "role = 'housed'"),

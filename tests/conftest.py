@@ -55,13 +55,20 @@ def without_broadcasts(settings):
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(sample_data) -> str:
+    return f"{sample_data}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_data) -> str:
+    return f"{sample_data}/sf0.01"
 
 
 @pytest.fixture(scope="session")

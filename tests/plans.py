@@ -2,7 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass
+class Work:
+    jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """What Spark does during a ``with`` block, filled in afterwards from an event log in a new folder."""
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Work()
+    folder.mkdir(parents=True)
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        work.jobs += event["Event"] == "SparkListenerJobStart"
+        if metrics := event.get("Task Metrics"):
+            work.rows_read += metrics["Input Metrics"]["Records Read"]
+            work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def executed_plan(result: DataFrame) -> str:

@@ -1,16 +1,21 @@
 """Tiled labelling and spreading, with tiles so small that every path crosses many."""
 
 import random
+from pathlib import Path
 
 import pytest
 
+from highground.kernels.tiles import fewest_moves
 from highground.operators import connectivity, elements
 from highground.operators.regions import connected_regions
+from highground.operators.spreading import spread
 from highground.queries import connectivity_sql
 from highground.queries.connectivity import elevation_void_fill
 from highground.queries.elevation_sql import CELL_LOWEST_ELEVATION
 from highground.sources.readers import Tables
+from highground.sources.workspace import shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.plans import measured_work
 from tests.worlds import World, frame, key, neighbours
 
 
@@ -74,3 +79,16 @@ def test_a_region_that_spans_the_globe_gets_one_label(spark):
     cells = frame(spark, "cell bigint", [(key(cell),) for cell in hairpin + apart])
     regions = connected_regions(cells).groupBy("region").count()
     assert_same_rows(regions, [(key((-9000, 1)), len(hairpin)), (key((-300, 5)), len(apart))])
+
+
+def test_later_passes_leave_settled_tiles_alone_and_no_tables_behind(spark, tmp_path):
+    def folders():
+        return set(Path(shared_folder(spark)).glob("*/*"))
+
+    road = [(key((q, 3)), q == 47, 1 if q == 0 else None) for q in range(48)]
+    settled = [(key((q, r)), False, 2) for q in range(100, 180) for r in range(80)]
+    cells, before = frame(spark, "cell bigint, wanted boolean, start bigint", road + settled), folders()
+    with measured_work(spark, tmp_path / "log") as work:
+        found = spread(cells, fewest_moves, {"moves": "int", "origin": "bigint"}, tile_side=8)
+    assert_same_rows(found.select("moves", "origin"), [(47, 1)])
+    assert work.rows_shuffled < 3 * len(settled) and len(folders() - before) == 1
