@@ -31,12 +31,6 @@ def with_membership(rows: DataFrame, cells: DataFrame, name: str) -> DataFrame:
     return rows.join(cells, _is_member("cell"), "left").selectExpr(*rows.columns, f"word IS NOT NULL AS {name}")
 
 
-def in_span_of(cells: DataFrame) -> str:
-    """Whether ``cell`` lies between the set's first and last word. Unlike a join, this lets a scan skip files."""
-    first, last = cells.agg(F.min("word"), F.max("word")).first()
-    return "false" if first is None else f"cell BETWEEN {first * 64}L AND {last * 64 + 63}L"
-
-
 def _word(key: str) -> str:
     return f"shiftright({key}, 6)"
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from highground.functions.rise import require_rise
 from highground.functions.sql import named
-from highground.operators.cell_sets import cell_set, in_cell_set, in_span_of
+from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.flooding import points_in_cells
 from highground.operators.ranking import first_per_key
+from highground.operators.staging import Scratch
 from highground.operators.terrain import IS_MEASURED
 from highground.operators.versions import NEWEST_FIRST, feed_versions, snapshot_versions
 from highground.sources import schemas
-from highground.sources.stored import KeyedTable
+from highground.sources.stored import KeyedTable, in_ranges_of
 
 
 class StoredMap:
@@ -22,8 +26,8 @@ class StoredMap:
         self.table = KeyedTable(spark, path, schema, keys=("type", "id"), precedence=NEWEST_FIRST)
 
     def load_snapshot(self, elements: DataFrame) -> None:
-        """Store the snapshot that the edits start from."""
-        self.table.upsert("snapshot", snapshot_versions(elements))
+        """Store the snapshot that the edits start from. A table that has another one refuses it."""
+        self.table.start_from(snapshot_versions(elements))
 
     def merge(self, batch: str, changes: DataFrame) -> None:
         """Insert, update and delete by a batch of the edit feed."""
@@ -43,6 +47,7 @@ class StoredElevations:
 
     A new reading can raise a cell's minimum, which a stored minimum alone can't tell. The
     readings are therefore kept too, and the cells that a batch touches are computed anew from them.
+    They are stored in order of cell, so that a batch reads only the history of its own region.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -52,6 +57,7 @@ class StoredElevations:
             "cell bigint, lat double, lon double, elevation int, delivered_at timestamp_ltz",
             keys=("lat", "lon"),
             precedence=("delivered_at DESC", "elevation"),
+            clustered_by="cell",
         )
         self.cells = KeyedTable(
             spark,
@@ -65,9 +71,9 @@ class StoredElevations:
         if self.cells.has(batch):
             return
         self.readings.upsert(batch, points_in_cells(points.where(IS_MEASURED)))
-        touched = cell_set(self.readings.batch(batch))
-        span = in_span_of(touched)
-        current = self.readings.read(narrow=lambda readings: in_cell_set(readings.where(span), touched))
+        new = self.readings.batch(batch)
+        touched, region = cell_set(new), in_ranges_of(new, "cell")
+        current = self.readings.read(narrow=lambda readings: in_cell_set(readings.where(region), touched))
         summary = named(lowest_elevation="min(elevation)", positions="count(*)", updated_at="max(delivered_at)")
         self.cells.upsert(batch, current.groupBy("cell").agg(*summary))
 
@@ -77,37 +83,41 @@ class StoredElevations:
 
 
 class StoredAssignments:
-    """Each flooded place's people and closest city. Only what differs is written on a refresh."""
+    """Each flooded place's people and closest city at one rise, in a subfolder for that rise."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = (
-            "place_id bigint, status string, old_people int, new_people int, "
-            "old_city_id bigint, new_city_id bigint, deleted boolean"
-        )
-        self.table = KeyedTable(spark, path, schema, keys=("place_id",))
+    def __init__(self, spark: SparkSession, path: str, rise: int) -> None:
+        schema = "place_id bigint, people int, city_id bigint, deleted boolean"
+        self.table = KeyedTable(spark, f"{path}/rise-{require_rise(rise)}", schema, keys=("place_id",))
 
-    def refresh(self, batch: str, assignments: DataFrame) -> DataFrame:
-        """Make the table equal the given assignments, and return the ``added``, ``removed`` and ``changed`` ones."""
-        old, new = (
-            rows.selectExpr("place_id", f"struct(people, city_id) AS {side}")
-            for side, rows in (("old", self.read()), ("new", assignments))
+    def refresh(self, assignments: DataFrame) -> None:
+        """Make the table equal the given assignments. Only what differs is written, so a repeat writes nothing."""
+        changes = assignment_differences(self.read(), assignments).selectExpr(
+            "place_id", "new_people AS people", "new_city_id AS city_id", "status = 'removed' AS deleted"
         )
-        differences = (
-            old.join(new, "place_id", "full")
-            .where("NOT old <=> new")
-            .selectExpr(
-                "place_id",
-                "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS status",
-                "old.people AS old_people",
-                "new.people AS new_people",
-                "old.city_id AS old_city_id",
-                "new.city_id AS new_city_id",
-                "new IS NULL AS deleted",
-            )
-        )
-        self.table.upsert(batch, differences)
-        return self.table.batch(batch).drop("deleted")
+        with Scratch() as scratch:
+            changes, measured = scratch.stage_and_measure("changes", changes, rows="count(*)")
+            if measured["rows"]:
+                self.table.upsert(uuid.uuid4().hex, changes)
 
     def read(self) -> DataFrame:
         """The current assignments: ``place_id``, ``people`` and ``city_id``."""
-        return self.table.read().selectExpr("place_id", "new_people AS people", "new_city_id AS city_id")
+        return self.table.read()
+
+
+def assignment_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The assignments that were ``added``, ``removed`` or ``changed``, with their people and city on both sides."""
+    old, new = (
+        rows.selectExpr("place_id", f"struct(people, city_id) AS {side}") for side, rows in (("old", old), ("new", new))
+    )
+    return (
+        old.join(new, "place_id", "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            "place_id",
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS status",
+            "old.people AS old_people",
+            "new.people AS new_people",
+            "old.city_id AS old_city_id",
+            "new.city_id AS new_city_id",
+        )
+    )

@@ -1,4 +1,7 @@
-"""Stored tables brought up to date by edits and deliveries. Run again on the same ``output``, they carry on."""
+"""Stored tables brought up to date by edits and deliveries.
+
+Run again on the same ``output``, they carry on: a batch is skipped only if the very same rows are in already.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,10 @@ from highground.operators.grids import FLAT
 from highground.operators.refuges import closest_cities
 from highground.operators.staging import stage
 from highground.operators.versions import edited_nodes, settlement_history
-from highground.plans.upkeep import StoredAssignments, StoredElevations, StoredMap
+from highground.plans.upkeep import StoredAssignments, StoredElevations, StoredMap, assignment_differences
 from highground.rules import DEFAULT_RISE
+from highground.sources.batches import quarterly_batches
 from highground.sources.readers import Tables
-from highground.sources.stored import quarterly_batches
 from highground.sources.workspace import new_folder
 from highground.sources.writers import write_parquet
 
@@ -23,14 +26,16 @@ def map_snapshot_merge(spark: SparkSession, data_dir: str, output: str | None =
     """The stored map after the edit feed was merged into it, quarter by quarter.
 
     Each element's highest version wins, so a late edit can't revive what a higher version deleted.
+    An ``output`` that was started from another snapshot is refused.
 
     Returns:
         ``element_type``, ``element_id``, ``version``, ``lat``, ``lon``, ``name`` and ``tag_count``.
     """
     tables, stored = Tables(spark, data_dir), StoredMap(spark, output or new_folder(spark, "map"))
     stored.load_snapshot(tables.elements)
-    for quarter, changes in quarterly_batches(tables.changes, "published_at"):
-        stored.merge(quarter, changes)
+    with quarterly_batches(tables.changes, "published_at") as quarters:
+        for quarter, changes in quarters:
+            stored.merge(quarter, changes)
     stored.compact()
     return stored.read().selectExpr(
         "type AS element_type",
@@ -62,8 +67,10 @@ def cell_elevation_upsert(spark: SparkSession, data_dir: str, output: str | None
         ``cell_q``, ``cell_r``, the ``lowest_elevation`` of its ``positions``, and ``updated_at``.
     """
     stored = StoredElevations(spark, output or new_folder(spark, "elevations"))
-    for quarter, points in quarterly_batches(Tables(spark, data_dir).points, "delivered_at"):
-        stored.upsert(quarter, points)
+    readings = Tables(spark, data_dir).points.select("lat", "lon", "elevation", "delivered_at")
+    with quarterly_batches(readings, "delivered_at") as quarters:
+        for quarter, points in quarters:
+            stored.upsert(quarter, points)
     return stored.read().selectExpr(*hexgrid.coordinates("cell"), "* EXCEPT (cell)")
 
 
@@ -73,7 +80,8 @@ def plan_refresh_after_edits(
     """What the edit feed changes in the stored table of flooded places and their closest cities.
 
     Only these differences are written. An unedited place changes too if a city near it comes or goes.
-    The maps before and after the edits share one scan of the points.
+    The maps before and after the edits share one scan of the points. Each rise has a table of its own under
+    ``output``, which ends up equal to a fresh run on the edited map whatever it held before.
 
     Returns:
         ``place_id``, a ``status`` of ``added``, ``removed`` or ``changed``, ``old_people``, ``new_people``,
@@ -86,6 +94,9 @@ def plan_refresh_after_edits(
     sites = stage(FLAT.with_coarse(with_floors(before.unionByName(after), tables.points)))
     assignments = stage(closest_cities(sites, rise, by=["edited"]))
 
-    stored = StoredAssignments(spark, output or new_folder(spark, "assignments"))
-    stored.refresh("snapshot", assignments.where("NOT edited"))
-    return stored.refresh(f"edits-{tables.changes.count()}", assignments.where("edited"))
+    old, new = assignments.where("NOT edited"), assignments.where("edited")
+    stored = StoredAssignments(spark, output or new_folder(spark, "assignments"), rise)
+    if stored.table.is_new():
+        stored.refresh(old)
+    stored.refresh(new)
+    return assignment_differences(old, new)

@@ -8,22 +8,30 @@ a batch costs what it holds, however large the table has grown.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from highground.functions.sql import named, utc_date, utc_midnight
+from highground.functions.sql import named
 from highground.operators.ranking import first_per_key
 from highground.operators.staging import as_lookup
+from highground.sources.batches import content_name
 from highground.sources.workspace import find_paths
 
+MOST_RANGES = 128
+
 _COMPACTED = "compacted"
+_SNAPSHOT = "snapshot"
 _MARKER = re.compile(r"(?P<folder>.*/commit=(?P<number>\d+)/batch=(?P<batch>[^/]+))/_SUCCESS")
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class StateMismatch(ValueError):
+    """A folder holds what was built from other input, which the given input can't be added to."""
+
+
 class Commit(NamedTuple):
     """A completely written batch."""
 
@@ -33,10 +41,14 @@ class Commit(NamedTuple):
 
 
 class BatchLog:
-    """A table that only grows. It expects one writer at a time."""
+    """A table that only grows. It expects one writer at a time.
+
+    Its files are ordered by the bigint column ``clustered_by``, if there is one. A reader that filters by
+    :func:`in_ranges_of` then skips the files and pages that hold other values.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, clustered_by: str | None = None) -> None:
+        self.spark, self.path, self.schema, self.clustered_by = spark, path, schema, clustered_by
         self.columns = StructType.fromDDL(schema).names
 
     def add(self, batch: str, rows: DataFrame) -> bool:
@@ -49,10 +61,23 @@ class BatchLog:
         self._write(commits, batch, rows)
         return True
 
+    def start_from(self, snapshot: DataFrame) -> None:
+        """Store the rows that the other batches are changes to. They may be given again, but no others."""
+        batch, commits = f"{_SNAPSHOT}-{content_name(snapshot)}", self._commits()
+        stored = {commit.batch for commit in commits if commit.batch.startswith(_SNAPSHOT)}
+        if stored - {batch}:
+            raise StateMismatch(f"{self.path} was started from another snapshot; use a new folder")
+        if not stored:
+            self._write(commits, batch, self._in_ranges(snapshot))
+
     def has(self, batch: str) -> bool:
         """Whether a batch of that name is in."""
         return any(commit.batch == batch for commit in self._commits())
 
+    def is_new(self) -> bool:
+        """Whether no batch is in yet."""
+        return not self._commits()
+
     def batch(self, batch: str) -> DataFrame:
         """The rows that one batch brought."""
         return self._load([commit for commit in self._commits() if commit.batch == batch]).drop("commit")
@@ -67,7 +92,14 @@ class BatchLog:
 
     def _write(self, commits: Sequence[Commit], batch: str, rows: DataFrame) -> None:
         folder = f"{self.path}/commit={commits[-1].number + 1 if commits else 0}/batch={batch}"
-        rows.selectExpr(*self.columns).write.options(**_WRITE_MARKER).parquet(folder, mode="overwrite")
+        rows = rows.selectExpr(*self.columns)
+        if self.clustered_by:
+            rows = rows.sortWithinPartitions(self.clustered_by)
+        rows.write.options(**_WRITE_MARKER).parquet(folder, mode="overwrite")
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """A whole table is worth one shuffle, after which no two of its files overlap."""
+        return rows.repartitionByRange(self.clustered_by) if self.clustered_by else rows
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, commit int, batch string")
@@ -92,8 +124,9 @@ class KeyedTable(BatchLog):
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         compact_after: int = 16,
+        clustered_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, clustered_by)
         self.keys, self.precedence, self.compact_after = keys, precedence, compact_after
 
     def upsert(self, batch: str, rows: DataFrame) -> bool:
@@ -107,7 +140,7 @@ class KeyedTable(BatchLog):
         """Write the current rows as one batch, from which readers then start."""
         commits = self._commits()
         if commits and commits[-1].batch != _COMPACTED:
-            self._write(commits, _COMPACTED, self._current(commits, lambda rows: rows))
+            self._write(commits, _COMPACTED, self._in_ranges(self._current(commits, lambda rows: rows)))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may drop whole keys before they are merged."""
@@ -135,12 +168,17 @@ def _since_compaction(commits: Sequence[Commit]) -> Sequence[Commit]:
     return commits[max((at for at, commit in enumerate(commits) if commit.batch == _COMPACTED), default=0) :]
 
 
-def quarterly_batches(rows: DataFrame, time: str) -> Iterator[tuple[str, DataFrame]]:
-    """Name and rows of each UTC quarter in which ``time`` falls, cut by filters that reach the scan.
+def in_ranges_of(rows: DataFrame, column: str) -> str:
+    """A condition on a bigint column that all the rows meet. Unlike a join, it lets a scan skip files and pages."""
+    low, high = rows.agg(*named(low=f"min({column})", high=f"max({column})")).first()
+    if low is None:
+        return "false"
+    slices = rows.groupBy(*named(slice=f"{column} DIV {(high - low) // MOST_RANGES + 1}L"))
+    ranges = slices.agg(*named(low=f"min({column})", high=f"max({column})")).collect()
+    return " OR ".join(f"({column} >= {low}L AND {column} <= {high}L)" for _, low, high in sorted(ranges))
 
-    The name ends in the number of rows, so a quarter that has grown since it was applied is a new batch.
-    """
-    quarters = rows.groupBy(*named(start=f"trunc({utc_date(time)}, 'quarter')")).count()
-    for start, end, size in sorted(quarters.selectExpr("start", "add_months(start, 3)", "count").collect()):
-        within = f"{time} >= {utc_midnight(start)} AND {time} < {utc_midnight(end)}"
-        yield f"{start.year}-Q{start.month // 3 + 1}-{size}", rows.where(within)
+
+def sharing_keys_with(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table, clustered by ``column``, to the values that a staged batch has there."""
+    in_ranges, keys = in_ranges_of(batch, column), as_lookup(batch.select(column))
+    return lambda rows: rows.where(in_ranges).join(keys, column, "left_semi")

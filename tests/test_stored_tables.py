@@ -6,10 +6,12 @@ from highground.functions import hexgrid
 from highground.plans.upkeep import StoredAssignments, StoredElevations, StoredMap
 from highground.queries import upkeep_sql
 from highground.queries.terms_sql import EDITED_PLACES, TERMS, closest_cities
-from highground.queries.upkeep import cell_elevation_upsert, plan_refresh_after_edits
+from highground.queries.upkeep import cell_elevation_upsert, map_snapshot_merge, plan_refresh_after_edits
+from highground.sources.batches import content_name, quarterly_batches
 from highground.sources.readers import Tables
-from highground.sources.stored import KeyedTable, quarterly_batches
+from highground.sources.stored import KeyedTable, StateMismatch, in_ranges_of
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.plans import measured_work
 from tests.worlds import World, frame
 
 SCHEMA = "id bigint, version bigint, deleted boolean"
@@ -65,9 +67,63 @@ def test_quarters_are_cut_at_utc_midnight(spark, tmp_path):
     world = World()
     for day in (-1e-9, 0, 91 - 1e-9, 91, 366):
         world.point((0, 0), 1, day=day)
-    batches = quarterly_batches(Tables(spark, world.write(tmp_path)).points, "delivered_at")
-    counts = [(name, rows.count()) for name, rows in batches]
-    assert counts == [("2023-Q4-1", 1), ("2024-Q1-2", 2), ("2024-Q2-1", 1), ("2025-Q1-1", 1)]
+    with quarterly_batches(Tables(spark, world.write(tmp_path)).points, "delivered_at") as batches:
+        counts = [(name[:7], rows.count()) for name, rows in batches]
+    assert counts == [("2023-Q4", 1), ("2024-Q1", 2), ("2024-Q2", 1), ("2025-Q1", 1)]
+
+
+def test_a_name_follows_the_rows_and_their_repeats_but_not_their_order(spark):
+    def name(*rows):
+        return content_name(frame(spark, "a bigint, b bigint", rows))
+
+    assert name((1, 2), (3, 4)) == name((3, 4), (1, 2))
+    tables = [[], [(1, 2)], [(1, 2)] * 2, [(3, 4)] * 2, [(1, None)], [(None, 1)]]
+    assert len({name(*rows) for rows in tables}) == len(tables)
+
+
+def test_ranges_cover_their_rows_up_to_the_ends_of_the_type(spark):
+    rows = frame(spark, "id bigint", [(-(2**63),), (-5,), (7,), (2**63 - 1,)])
+    assert_same_rows(rows.union(spark.range(8, 99)).where(in_ranges_of(rows, "id")), rows)
+
+
+def test_an_equally_large_delivery_is_applied_and_an_identical_one_is_not(spark, tmp_path):
+    def deliver(day, elevation):
+        world = World()
+        world.point((0, 0), elevation, day=day)
+        cells = cell_elevation_upsert(spark, world.write(tmp_path / str(day)), output=str(tmp_path / "stored"))
+        return cells.first().lowest_elevation, set((tmp_path / "stored").rglob("*"))
+
+    first, second, again = deliver(1, 40), deliver(2, 5), deliver(2, 5)
+    assert (first[0], second[0]) == (40, 5) and again == second
+
+
+def test_an_equally_large_feed_is_merged_and_another_snapshot_refused(spark, tmp_path):
+    def merge(snapshot_name, edited_id):
+        world = World()
+        world.element(1, (0, 0), {"name": snapshot_name})
+        world.change(edited_id, 1, (0, 0), {})
+        return map_snapshot_merge(spark, world.write(tmp_path / f"{edited_id}"), str(tmp_path / "stored"))
+
+    merge("Old", 2)
+    assert_same_rows(merge("Old", 3).select("element_id"), [(1,), (2,), (3,)])
+    with pytest.raises(StateMismatch, match="another snapshot"):
+        merge("New", 4)
+
+
+def test_a_small_delivery_costs_no_more_against_ten_times_the_history(spark, tmp_path):
+    def survey(count):
+        return spark.range(count, numPartitions=2).selectExpr(
+            "id % 100 / 200 AS lat", "id DIV 100 / 200 AS lon", "7 AS elevation", "timestamp(id) AS delivered_at"
+        )
+
+    costs = []
+    for count in (50_000, 500_000):
+        stored = StoredElevations(spark, f"{tmp_path}/{count}")
+        stored.upsert("history", survey(count))
+        with measured_work(spark, tmp_path / f"log-{count}") as work:
+            stored.upsert("small", survey(100))
+        costs.append(work)
+    assert costs[1].rows_read < 2 * costs[0].rows_read and costs[1].rows_shuffled < 2 * costs[0].rows_shuffled
 
 
 def test_a_quarter_that_has_grown_is_applied_again_and_can_raise_a_cell(spark, tmp_path):
@@ -80,9 +136,9 @@ def test_a_quarter_that_has_grown_is_applied_again_and_can_raise_a_cell(spark, t
 
 def test_the_map_is_the_same_in_any_order_of_batches(spark, odd_dir, tmp_path):
     tables, stored = Tables(spark, odd_dir), StoredMap(spark, str(tmp_path))
-    batches = list(quarterly_batches(tables.changes, "published_at"))
-    for name, changes in [*batches[::-1], batches[1], ("again", batches[0][1])]:
-        stored.merge(name, changes)
+    with quarterly_batches(tables.changes, "published_at") as batches:
+        for name, changes in [*batches[::-1], batches[1], ("again", batches[0][1])]:
+            stored.merge(name, changes)
     stored.load_snapshot(tables.elements)
     assert stored.read().dtypes == tables.elements.dtypes
     expected = run_sql(upkeep_sql.MAP_SNAPSHOT_MERGE, odd_dir).select(["element_type", "element_id", "version", "name"])
@@ -93,15 +149,13 @@ def test_elevations_survive_reordering_and_a_stop_between_their_two_tables(spark
     def stop(batch, rows):
         raise InterruptedError
 
-    batches = list(quarterly_batches(Tables(spark, odd_dir).points, "delivered_at"))
-    stopped = StoredElevations(spark, str(tmp_path))
+    stopped, stored = StoredElevations(spark, str(tmp_path)), StoredElevations(spark, str(tmp_path))
     monkeypatch.setattr(stopped.cells, "upsert", stop)
-    with pytest.raises(InterruptedError):
-        stopped.upsert(*batches[2])
-
-    stored = StoredElevations(spark, str(tmp_path))
-    for batch in [*batches[::-1], batches[-1]]:
-        stored.upsert(*batch)
+    with quarterly_batches(Tables(spark, odd_dir).points, "delivered_at") as batches:
+        with pytest.raises(InterruptedError):
+            stopped.upsert(*batches[2])
+        for batch in [*batches[::-1], batches[-1]]:
+            stored.upsert(*batch)
     cells = stored.read().selectExpr(*hexgrid.coordinates("cell"), "* EXCEPT (cell)")
     assert_matches_sql(cells, upkeep_sql.CELL_ELEVATION_UPSERT, odd_dir)
 
@@ -109,4 +163,24 @@ def test_elevations_survive_reordering_and_a_stop_between_their_two_tables(spark
 def test_refreshed_assignments_equal_a_fresh_run_on_the_edited_map(spark, odd_dir, tmp_path):
     plan_refresh_after_edits(spark, odd_dir, output=str(tmp_path))
     fresh = f"{TERMS}, {EDITED_PLACES} SELECT place_id, people, city_id FROM ({closest_cities('edited_places')})"
-    assert_matches_sql(StoredAssignments(spark, str(tmp_path)).read(), fresh, odd_dir)
+    assert_matches_sql(StoredAssignments(spark, str(tmp_path), 10).read(), fresh, odd_dir)
+
+
+def test_assignments_follow_every_change_of_feed_and_keep_each_rise_apart(spark, tmp_path):
+    output = tmp_path / "stored"
+
+    def refresh(population, rise=10):
+        world = World()
+        world.place(1, (0, 0), "Low", 0)
+        world.place(2, (1, 0), "Higher", 30)
+        world.change(1, 2, (0, 0), {"place": "village", "population": population})
+        changes = plan_refresh_after_edits(spark, world.write(tmp_path / population), rise, str(output))
+        assert_same_rows(changes, [(1, "changed", 100, int(population), None, None)])
+        return StoredAssignments(spark, str(output), rise).read()
+
+    for population in ("7", "8", "7"):
+        assert_same_rows(refresh(population), [(1, int(population), None)])
+    files = set(output.rglob("*"))
+    refresh("7")
+    assert set(output.rglob("*")) == files
+    assert_same_rows(refresh("7", rise=50), [(1, 7, None), (2, 100, None)])
