@@ -1,6 +1,7 @@
 """The streaming jobs, each fed a whole stored table in several batches.
 
 No row is too late to count, and the results depend neither on the order of arrival nor on restarts.
+A job keeps its state in ``output``; run again on it, it takes in only the files that are new.
 To run a job on a live folder instead, see ``highground stream``.
 """
 
@@ -19,39 +20,43 @@ from highground.streaming.replay import replay
 from highground.streaming.requests import RiseRequestStream
 
 
-def stream_cell_lowest_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cell_lowest_elevation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each cell's lowest elevation, kept current while elevation files arrive.
 
     Returns:
         ``cell_q``, ``cell_r``, ``cell_floor``, its ``points`` with repeats, and their ``last_delivered_at``.
     """
-    job = CellFloorStream(spark, new_folder(spark, "cell-floors"))
+    job = CellFloorStream(spark, output or new_folder(spark, "cell-floors"))
     return replay(job, Tables(spark, data_dir).path("elevation_points"), "delivered_at")
 
 
-def stream_flood_alerts(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+def stream_flood_alerts(
+    spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None
+) -> DataFrame:
     """One alert for each place, raised as soon as an arriving point shows that it floods.
 
     Returns:
         ``place_id``, ``people``, and the earliest such point's ``first_seen_at`` and ``first_elevation``.
     """
     tables = Tables(spark, data_dir)
-    job = FloodAlertStream(elements.places(tables.elements), rise, new_folder(spark, "flood-alerts"))
+    job = FloodAlertStream(elements.places(tables.elements), rise, output or new_folder(spark, "flood-alerts"))
     return replay(job, tables.path("elevation_points"), "delivered_at")
 
 
-def stream_current_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The inhabited places, kept current from the edit feed. Each node's highest version wins.
 
     Returns:
         ``place_id``, ``version``, ``name``, ``kind``, ``people``, ``lat`` and ``lon``.
     """
     tables = Tables(spark, data_dir)
-    job = CurrentPlacesStream(tables.elements, new_folder(spark, "current-places"))
+    job = CurrentPlacesStream(tables.elements, output or new_folder(spark, "current-places"))
     return replay(job, tables.path("element_changes"), "published_at")
 
 
-def stream_flood_zone_edits(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+def stream_flood_zone_edits(
+    spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, output: str | None = None
+) -> DataFrame:
     """Node edits on flooded ground in sliding weekly windows, to see where a plan is going stale.
 
     Returns:
@@ -59,11 +64,11 @@ def stream_flood_zone_edits(spark: SparkSession, data_dir: str, rise: int = DEFA
         days from then, and the ``place_edits`` among them that have a place tag.
     """
     tables = Tables(spark, data_dir)
-    job = FloodZoneEditStream(tables.points, rise, new_folder(spark, "flood-zone-edits"))
+    job = FloodZoneEditStream(tables.points, rise, output or new_folder(spark, "flood-zone-edits"))
     return replay(job, tables.path("element_changes"), "published_at")
 
 
-def stream_rise_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rise_request_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Planners' requests answered, each once, with what floods in their area at their rise.
 
     Requests with an unknown area or a rise that isn't valid go to a quarantine folder instead.
@@ -71,17 +76,17 @@ def stream_rise_request_answers(spark: SparkSession, data_dir: str) -> DataFrame
     Returns:
         ``request_id``, ``area_id``, ``rise``, ``flooded_places`` and ``flooded_people``.
     """
-    tables = Tables(spark, data_dir)
-    job = RiseRequestStream(place_floors(tables.elements, tables.points), tables.areas, new_folder(spark, "requests"))
+    tables, folder = Tables(spark, data_dir), output or new_folder(spark, "requests")
+    job = RiseRequestStream(place_floors(tables.elements, tables.points), tables.areas, folder)
     return replay(job, tables.path("rise_requests"), "requested_at")
 
 
-def stream_population_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_population_jumps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Edits that change a population fivefold or more, flagged once each before they distort evacuee counts.
 
     Returns:
         ``node_id``, ``version``, ``edited_at``, the ``old_people`` of the version before, and ``new_people``.
     """
     tables = Tables(spark, data_dir)
-    job = PopulationJumpStream(tables.elements, new_folder(spark, "population-jumps"))
+    job = PopulationJumpStream(tables.elements, output or new_folder(spark, "population-jumps"))
     return replay(job, tables.path("element_changes"), "published_at")

@@ -11,19 +11,20 @@ from highground.operators.elements import PLACE_COLUMNS, POSITION, TAGGED_PEOPLE
 from highground.operators.flooding import wet_cells
 from highground.operators.grids import FLAT, LOCATED
 from highground.operators.ranking import first_per_key
-from highground.operators.versions import NEWEST_FIRST, feed_versions, snapshot_versions
+from highground.operators.staging import Scratch, as_lookup
+from highground.operators.versions import feed_versions, snapshot_versions
 from highground.rules import STANDARD, Rules
 from highground.sources import schemas
-from highground.sources.stored import BatchLog, KeyedTable
-from highground.streaming.job import FILES_PER_BATCH, StreamJob
+from highground.sources.stored import BatchLog, KeyedTable, sharing_keys_with
+from highground.streaming.job import StreamJob
 from highground.streaming.repeats import BATCH_TIME, first_sightings, seen_in_one_batch
 
 
 class CurrentPlacesStream(StreamJob):
     """Keeps the table of inhabited places current.
 
-    A node that is no place is stored as a bare deletion with its version. The table then settles
-    every late or repeated edit by itself, and the stream needs no state.
+    A second table holds the highest version of every node, in order of id. A batch looks up only its own nodes
+    there, which settles every late or repeated edit, so the stream needs no state.
     """
 
     input_schema = schemas.ELEMENT_CHANGES
@@ -32,31 +33,46 @@ class CurrentPlacesStream(StreamJob):
     def __init__(self, elements: DataFrame, folder: str, rules: Rules = STANDARD) -> None:
         super().__init__(elements.sparkSession, folder)
         self.rules = rules
-        schema = (
-            "place_id bigint, version bigint, from_snapshot boolean, deleted boolean, "
-            "place struct<name:string,kind:string,people:int,lat:double,lon:double>"
-        )
-        self.places = KeyedTable(
-            self.spark, f"{self.folder}/places", schema, keys=("place_id",), precedence=NEWEST_FIRST
+        place = "place struct<name:string,kind:string,people:int,lat:double,lon:double>"
+        self.places, self.versions = (
+            KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys=("place_id",), clustered_by=order)
+            for name, schema, order in (
+                ("places", f"place_id bigint, version bigint, deleted boolean, {place}", None),
+                ("versions", "place_id bigint, version bigint, is_place boolean", "place_id"),
+            )
         )
-        self.places.upsert("snapshot", self._as_places(snapshot_versions(elements)))
+        nodes = self._as_places(snapshot_versions(elements))
+        self.places.start_from(nodes.where("is_place").select(self.places.columns))
+        self.versions.start_from(nodes.select(self.versions.columns))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self._as_places(feed_versions(rows))
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        return self.places.upsert(batch, first_per_key(rows, ["place_id"], ["version DESC"]))
+        # Versions are stored last, so a batch that stopped half way finds the same winners again.
+        if self.versions.has(batch):
+            return False
+        with Scratch() as scratch:
+            newest = scratch.stage("edits", first_per_key(rows, ["place_id"], ["version DESC"]))
+            known = self.versions.read(narrow=sharing_keys_with(newest, "place_id"))
+            known = known.selectExpr("place_id", "version AS known_version", "is_place AS was_place")
+            winners = newest.join(known, "place_id", "left").where("known_version IS NULL OR version > known_version")
+            winners = scratch.stage("edits", winners)
+            self.places.upsert(batch, winners.where("is_place OR was_place"))
+            return self.versions.upsert(batch, winners)
 
     def result(self) -> DataFrame:
         return self.places.read().select("place_id", "version", "place.*")
 
     def _as_places(self, versions: DataFrame) -> DataFrame:
-        exists = f"NOT deleted AND {LOCATED} AND {is_place(self.rules)}"
+        exists = f"coalesce(NOT deleted AND {LOCATED} AND {is_place(self.rules)}, false)"
         place = f"struct({', '.join(PLACE_COLUMNS + POSITION)})"
-        return (
-            versions.where("type = 'node'")
-            .selectExpr("id AS place_id", "version", "from_snapshot", f"IF({exists}, {place}, NULL) AS place")
-            .selectExpr("*", "place IS NULL AS deleted")
+        return versions.where("type = 'node'").selectExpr(
+            "id AS place_id",
+            "version",
+            f"{exists} AS is_place",
+            f"NOT {exists} AS deleted",
+            f"IF({exists}, {place}, NULL) AS place",
         )
 
 
@@ -106,68 +122,58 @@ class PopulationJumpStream(StreamJob):
 
     Every version is half of two comparisons: the new half against its predecessor and the old half
     against its successor. State is keyed by comparison, so a much-edited node is no hot key, and a
-    comparison is reported in the one batch that completes it.
+    comparison is reported in the one batch that completes it. The snapshot's versions are stored in order
+    of id, and a batch looks up only its own nodes there.
     """
 
     input_schema = schemas.ELEMENT_CHANGES
-    _HALVES = "stack(2, version, true, try_add(version, 1), false) AS (version, is_new)"
 
     def __init__(self, elements: DataFrame, folder: str, factor: int = 5) -> None:
         super().__init__(elements.sparkSession, folder)
         self.factor = factor
-        self.snapshot = (
-            elements.where("type = 'node'")
-            .selectExpr("id AS node_id", "version", f"{TAGGED_PEOPLE} AS people")
-            .selectExpr("node_id", "people", self._HALVES)
-            .groupBy("node_id", "version")
-            .agg(
-                *named(
-                    snapshot_has_new="bool_or(is_new)",
-                    snapshot_has_old="bool_or(NOT is_new)",
-                    snapshot_people="max(people)",
-                )
-            )
-        )
+        schema = "node_id bigint, snapshot_version bigint, snapshot_people int"
+        self.snapshot = BatchLog(self.spark, f"{self.folder}/snapshot", schema, clustered_by="node_id")
+        nodes = elements.where("type = 'node'").selectExpr("id", "version", TAGGED_PEOPLE)
+        self.snapshot.start_from(nodes.toDF(*self.snapshot.columns))
         schema = "node_id bigint, version bigint, edited_at timestamp_ltz, old_people int, new_people int"
         self.alerts = BatchLog(self.spark, f"{self.folder}/alerts", schema)
 
-    def run(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> None:
-        # Partitioned like the stream's state and cached before the first batch, so that none shuffles it.
-        self.snapshot.persist().count()
-        try:
-            super().run(inbox, files_per_batch, every)
-        finally:
-            self.snapshot.unpersist()
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        comparisons = (
+        halves = "stack(2, version, true, try_add(version, 1), false) AS (version, is_new)"
+        return (
             rows.where("type = 'node' AND change_kind != 'delete'")
             .selectExpr("id AS node_id", "version", "edited_at", f"{TAGGED_PEOPLE} AS people", BATCH_TIME)
             .where("people > 0")
-            .selectExpr("node_id", "edited_at", "people", "batch_time", self._HALVES)
+            .selectExpr("node_id", "edited_at", "people", "batch_time", halves)
             .groupBy("node_id", "version")
             .agg(
                 *named(
                     edited_at="max(IF(is_new, edited_at, NULL))",
                     new_people="max(IF(is_new, people, NULL))",
                     feed_people="max(IF(is_new, NULL, people))",
-                    new_came=seen_in_one_batch("is_new"),
-                    old_came=seen_in_one_batch("NOT is_new"),
+                    new_came_now=f"{seen_in_one_batch('is_new')} = current_timestamp()",
+                    old_came_now=f"{seen_in_one_batch('NOT is_new')} = current_timestamp()",
                 )
             )
-        )
-        return (
-            comparisons.join(self.snapshot, ["node_id", "version"], "left")
-            .where("snapshot_has_new IS NOT TRUE")
-            .where("current_timestamp() IN (new_came, IF(snapshot_has_old, NULL, old_came))")
-            .selectExpr("*", "IF(snapshot_has_old, snapshot_people, feed_people) AS old_people")
-            .where("old_people > 0")
-            .where(f"new_people >= {self.factor}L * old_people OR old_people >= {self.factor}L * new_people")
-            .select(*self.alerts.columns)
+            .where("new_people IS NOT NULL AND (new_came_now OR old_came_now)")
         )
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        return self.alerts.add(batch, rows)
+        if self.alerts.has(batch):
+            return False
+        with Scratch() as scratch:
+            comparisons = scratch.stage("comparisons", rows)
+            known = sharing_keys_with(comparisons, "node_id")(self.snapshot.read()).distinct()
+            alerts = (
+                comparisons.join(as_lookup(known), "node_id", "left")
+                .where("NOT snapshot_version <=> version")
+                .selectExpr("*", "try_add(snapshot_version, 1) <=> version AS follows_snapshot")
+                .where("new_came_now OR NOT follows_snapshot")
+                .selectExpr("*", "IF(follows_snapshot, snapshot_people, feed_people) AS old_people")
+                .where("old_people > 0")
+                .where(f"new_people >= {self.factor}L * old_people OR old_people >= {self.factor}L * new_people")
+            )
+            return self.alerts.add(batch, alerts)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

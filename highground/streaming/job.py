@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from highground.functions.rise import require_rise
+from highground.session import with_defaults
+from highground.sources.workspace import count_paths
 
 # No row is ever too late, so no watermark can expire state. It is kept on disk, not on the heap.
 STATE_SETTINGS = {
@@ -19,7 +21,7 @@ STATE_SETTINGS = {
 }
 FILES_PER_BATCH = 1000
 # A file counts however old it is when it shows up.
-_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_ANY_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -47,41 +49,39 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def run(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> None:
+    def run(
+        self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None, only: str | None = None
+    ) -> None:
         """Process the Parquet files under ``inbox`` that are new, and return.
 
-        With ``every``, such as ``"1 minute"``, keep looking for more until the query is stopped.
+        With ``every``, such as ``"1 minute"``, keep looking for more until the query is stopped. With
+        ``only``, take just the files whose paths start like that, and leave the others for a later run.
         """
-        reader = self.spark.readStream.schema(self.input_schema)
-        rows = reader.options(maxFilesPerTrigger=files_per_batch, **_SOURCE_OPTIONS).parquet(inbox)
         writer = (
-            self.transform(rows)
+            self.transform(self._arrivals(inbox, files_per_batch, only))
             .writeStream.foreachBatch(self._sink)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _state_on_disk(self.spark):
+        with with_defaults(self.spark, STATE_SETTINGS):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _arrivals(self, inbox: str, files_per_batch: int, only: str | None) -> DataFrame:
+        # Folders such as type=node hold a column's value, which Spark reads only if it isn't told to recurse.
+        is_partitioned = count_paths(self.spark, f"{inbox}/*=*/*") > 0
+        reader = self.spark.readStream.schema(self.input_schema).options(
+            basePath=inbox, recursiveFileLookup=not is_partitioned, maxFileAge=_ANY_AGE
+        )
+        pattern = inbox if only is None else re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", only) + "*"
+        rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return rows.select(StructType.fromDDL(self.input_schema).names)
+
     def _sink(self, rows: DataFrame, batch_id: int) -> None:
         if not self.store(f"stream-{batch_id}", rows):
             # Stored before a stop, but Spark advances its own state only if the rows are computed.
             rows.write.format("noop").mode("overwrite").save()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open while a query starts; it keeps its own copy."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

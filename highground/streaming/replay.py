@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from highground.functions.sql import utc_date
-from highground.sources.workspace import count_paths, scratch_folder
+from highground.sources.batches import content_name
+from highground.sources.stored import StateMismatch
+from highground.sources.workspace import count_paths, full_path
 from highground.streaming.job import FILES_PER_BATCH, StreamJob
 
 DELIVERIES = 3
@@ -16,21 +21,31 @@ DELIVERIES = 3
 def replay(job: StreamJob, table: str, time: str) -> DataFrame:
     """Send all rows of the Parquet file or folder at ``table`` through a job, unchanged, and return its result.
 
-    A folder of several files is streamed where it lies. A single file can't be, so it is cut into
-    deliveries by the month of ``time``. The job then stops after the first and resumes from its
-    checkpoint for the others, as it does between two scheduled runs.
+    The job takes in the first file and stops. It then resumes from its checkpoint for all the others, as it does
+    between two scheduled runs. Files that the job has seen in an earlier call aren't read again.
     """
-    spark = job.spark
-    files = count_paths(spark, f"{table}/*.parquet")
-    if files >= DELIVERIES:
-        job.run(table, files_per_batch=min(math.ceil(files / DELIVERIES), FILES_PER_BATCH))
-        return job.result()
+    inbox = _as_folder(job, table, time)
+    files = _files_of(job, inbox)
+    if files:
+        job.run(inbox, only=min(files))
+        job.run(inbox, files_per_batch=min(math.ceil(len(files) / DELIVERIES), FILES_PER_BATCH))
+    return job.result()
+
+
+def _files_of(job: StreamJob, table: str) -> list[str]:
+    return [unquote(file) for file in job.spark.read.schema(job.input_schema).parquet(table).inputFiles()]
 
+
+def _as_folder(job: StreamJob, table: str, time: str) -> str:
+    """The folder itself. A stream can't watch a lone file, which is cut once into deliveries by month of ``time``."""
+    spark, table = job.spark, full_path(job.spark, table)
+    if [full_path(spark, file) for file in _files_of(job, table)[:1]] != [table]:
+        return table
     rows = spark.read.schema(job.input_schema).parquet(table)
-    delivery = f"(month({utc_date(time)}) - 1) * {DELIVERIES} DIV 12"
-    with scratch_folder(spark, "replay") as inbox:
-        for run, due in enumerate((range(1), range(1, DELIVERIES))):
-            for number in due:
-                rows.where(f"{delivery} = {number}").write.parquet(f"{inbox}/{run}/{number}")
-            job.run(inbox, files_per_batch=math.ceil(count_paths(spark, f"{inbox}/{run}/*/*.parquet") / len(due)))
-    return job.result()
+    inbox = f"{job.folder}/deliveries/{hashlib.sha256(table.encode()).hexdigest()[:20]}"
+    if not count_paths(spark, f"{inbox}/_SUCCESS"):
+        delivery = F.expr(f"CAST((month({utc_date(time)}) - 1) * {DELIVERIES} DIV 12 AS INT)")
+        rows.repartitionById(DELIVERIES, delivery).write.parquet(inbox, mode="overwrite")
+    elif content_name(rows) != content_name(spark.read.schema(job.input_schema).parquet(inbox)):
+        raise StateMismatch(f"{table} has changed since {job.folder} took it in; deliver new rows as new files")
+    return inbox

@@ -8,12 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from highground.queries.exposure import flooded_places
+from highground.queries.streams import stream_current_places
 from highground.sources.readers import Tables
+from highground.sources.stored import StateMismatch
 from highground.streaming.catalogue import STREAMS
+from highground.streaming.edits import CurrentPlacesStream, PopulationJumpStream
 from highground.streaming.job import STATE_SETTINGS
 from highground.streaming.replay import DELIVERIES, replay
 from tests.catalogue import SQL
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.plans import measured_work
+from tests.worlds import World
 
 
 @pytest.fixture
@@ -74,12 +79,60 @@ def test_nothing_is_lost_or_doubled(tables, after_crash, name, table):
     assert_matches_sql(after_crash(name, table).result(), SQL[f"stream_{name}"], tables.folder)
 
 
-def test_a_table_of_several_files_is_streamed_in_batches_where_it_lies(tables, tmp_path):
-    tables.points.repartition(2 * DELIVERIES).write.parquet(f"{tmp_path}/points")
-    job = STREAMS["cell_lowest_elevation"](tables, 10, f"{tmp_path}/job")
-    result = replay(job, f"{tmp_path}/points", "delivered_at")
-    assert job.cells.has(f"stream-{DELIVERIES - 1}")
-    assert_matches_sql(result, SQL["stream_cell_lowest_elevation"], tables.folder)
+@pytest.mark.parametrize("layout", ["lone file", "flat folder", "partitioned folder"])
+def test_a_table_of_any_layout_stops_resumes_and_is_taken_in_once(tables, tmp_path, monkeypatch, layout):
+    table = tmp_path / "edit feed.parquet"
+    if layout == "lone file":
+        pq.write_table(pq.read_table(tables.path("element_changes")), table)
+    else:
+        folders_by = ["change_kind", "type"] if layout == "partitioned folder" else []
+        tables.changes.repartition(2 * DELIVERIES).write.partitionBy(folders_by).parquet(str(table))
+    job, batches_after_run = STREAMS["population_jumps"](tables, 10, f"{tmp_path}/job"), []
+    run = job.run
+
+    def run_and_count(*arguments, **options):
+        run(*arguments, **options)
+        batches_after_run.append(sum(job.alerts.has(f"stream-{number}") for number in range(9)))
+
+    monkeypatch.setattr(job, "run", run_and_count)
+    for _ in range(2):
+        assert_matches_sql(replay(job, str(table), "published_at"), SQL["stream_population_jumps"], tables.folder)
+    first, resumed, *again = batches_after_run
+    assert first == 1 and resumed >= DELIVERIES and again == [resumed, resumed]
+    assert (tmp_path / "job" / "deliveries").exists() == (layout == "lone file")
+
+
+def test_a_query_carries_on_in_its_output_and_refuses_input_that_has_changed(spark, tmp_path):
+    world, output = World(), str(tmp_path / "state")
+    world.place(1, (0, 0), "First", 0)
+    world.change(2, 1, (0, 0), {"place": "town", "population": "5"})
+    for _ in range(2):
+        assert stream_current_places(spark, world.write(tmp_path), output).count() == 2
+    world.change(2, 2, None, None, "delete")
+    with pytest.raises(StateMismatch, match="has changed"):
+        stream_current_places(spark, world.write(tmp_path), output)
+    world.element(3, None, {})
+    with pytest.raises(StateMismatch, match="another snapshot"):
+        stream_current_places(spark, world.write(tmp_path), output)
+
+
+@pytest.mark.parametrize("job_type", [CurrentPlacesStream, PopulationJumpStream])
+def test_a_small_batch_costs_no_more_against_ten_times_the_map(spark, tmp_path, job_type):
+    world, costs = World(), []
+    for node in range(50):
+        world.change(node, 2, (0, 0), {"place": "town", "population": "900"})
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(world.table("element_changes"), tmp_path / "inbox" / "edits.parquet")
+    for count in (30_000, 300_000):
+        nodes = spark.range(count).selectExpr(
+            "id", "'node' AS type", "map('population', '9') AS tags", "0D AS lat", "0D AS lon", "1L AS version"
+        )
+        job = job_type(nodes, f"{tmp_path}/{count}")
+        with measured_work(spark, tmp_path / f"log-{count}") as work:
+            job.run(f"{tmp_path}/inbox")
+            assert job.result().count() == 50
+        costs.append(work)
+    assert costs[1].rows_read < 30_000 and costs[1].rows_shuffled < 2 * costs[0].rows_shuffled
 
 
 def test_counts_carry_on_across_compactions(tables, tmp_path):
