@@ -12,12 +12,14 @@ from datetime import date
 from highground.functions.rise import MAX_RISE, RiseRefused, parse_rise
 from highground.operators.grids import FLAT
 from highground.operators.sphere_grid import SphereGrid
+from highground.operators.versions import DayRefused
 from highground.plans.evacuation import run_evacuation
 from highground.queries.catalogue import QUERIES
 from highground.rules import DEFAULT_RISE, INTENDED, STANDARD
 from highground.session import build_session
 from highground.sources.readers import Tables
 from highground.sources.schemas import SchemaMismatch
+from highground.sources.stored import StateMismatch
 from highground.streaming.catalogue import STREAMS
 from highground.streaming.job import FILES_PER_BATCH
 
@@ -58,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         options.run(options)
-    except (RiseRefused, SchemaMismatch) as refusal:
+    except (RiseRefused, SchemaMismatch, StateMismatch, DayRefused) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return REFUSED
     return 0
@@ -89,7 +91,7 @@ def _run_plan(options: argparse.Namespace) -> None:
         map_format=options.map_format,
         on_written=lambda path: print(f"wrote {path}"),
     )
-    print(f"total evacuees: {outcome.total_evacuees or 0}")
+    print(f"total evacuees: {'null' if outcome.total_evacuees is None else outcome.total_evacuees}")
 
 
 def _define_query(parser: argparse.ArgumentParser) -> None:

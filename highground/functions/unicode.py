@@ -5,12 +5,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def normalised(text: str, form: str) -> Column:
-    """The text in a Unicode normal form. ASCII is normal already and is not sent to Python."""
+def normalised(text: str, form: str, lower: bool = False) -> Column:
+    """The text in a Unicode normal form. ASCII is normal already and is not sent to Python.
+
+    With ``lower`` it is then put in lower case. Beyond ASCII, Spark's own function would follow the JVM's locale.
+    """
 
     @F.pandas_udf("string")
     def normalise(texts: pd.Series) -> pd.Series:
-        return texts.astype("string").str.normalize(form)
+        normal = texts.astype("string[python]").str.normalize(form)
+        return normal.str.lower() if lower else normal
 
     beyond_ascii = F.expr(f"IF(octet_length({text}) > char_length({text}), {text}, NULL)")
-    return F.coalesce(normalise(beyond_ascii), F.expr(text))
+    return F.coalesce(normalise(beyond_ascii), F.expr(f"lower({text})" if lower else text))

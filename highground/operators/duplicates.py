@@ -21,7 +21,7 @@ def twin_places(places: DataFrame, within: int = 2) -> DataFrame:
     match is a result. The ids of one name and cell travel in packs of bounded size. Where an import
     has stacked up copies, pairs of packs are spread over the cluster before they are unpacked.
     """
-    spelling = F.lower(F.trim(normalised("name", "NFC"))).alias("spelling")
+    spelling = F.trim(normalised("name", "NFC", lower=True)).alias("spelling")
     spelt = stage(FLAT.with_cell(places).select("node_id", "cell", spelling)).where("spelling != ''")
     stacks = spelt.groupBy("spelling", "cell").agg(*named(packs=f"ceil(count(*) / {PACK_SIZE})")).where("packs > 1")
     packs = (

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from highground.functions.sql import named
+from highground.functions.sql import named, utc_date, utc_midnight
 from highground.operators.ranking import first_per_key
 from highground.operators.staging import as_lookup
 
@@ -15,6 +17,10 @@ HISTORY_TAGS = {"name": "name", "kind": "place", "population": "population"}
 VERSIONS_PER_SPAN = 4096
 
 
+class DayRefused(ValueError):
+    """The tables can't tell how the map stood on a day."""
+
+
 def snapshot_versions(elements: DataFrame) -> DataFrame:
     """The snapshot's rows with ``from_snapshot`` and ``deleted``."""
     return elements.selectExpr("*", "true AS from_snapshot", "false AS deleted")
@@ -38,6 +44,17 @@ def edited_nodes(elements: DataFrame, changes: DataFrame, ever: str) -> DataFram
     return first_per_key(node_versions(elements, changes, ever), ["id"], NEWEST_FIRST).where("NOT deleted")
 
 
+def nodes_as_of(elements: DataFrame, changes: DataFrame, day: date, ever: str) -> DataFrame:
+    """Like :func:`edited_nodes`, at the start of a UTC day.
+
+    The snapshot has lost what its edits replaced, so a day that isn't later than all of them is refused.
+    """
+    too_new = elements.where(f"edited_at >= {utc_midnight(day)}")
+    if last := too_new.agg(*named(last=utc_date("max(edited_at)"))).first().last:
+        raise DayRefused(f"the snapshot holds edits up to {last}, so it can't show the map as of {day}")
+    return edited_nodes(elements, changes.where(f"edited_at < {utc_midnight(day)}"), ever)
+
+
 def settlement_history(elements: DataFrame, changes: DataFrame) -> DataFrame:
     """One row for each run of versions in which a settlement kept its name, kind and population.
 

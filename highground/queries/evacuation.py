@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.functions.rise import MAX_RISE, RiseRefused, require_rise
-from highground.functions.sql import utc_midnight
 from highground.operators import allocation
 from highground.operators.arguments import check_arguments
 from highground.operators.elements import IS_HARBOUR, is_place
@@ -18,7 +17,7 @@ from highground.operators.flooding import plan_sites
 from highground.operators.grids import FLAT, Grid
 from highground.operators.refuges import nearest_refuges
 from highground.operators.sphere_grid import SphereGrid
-from highground.operators.versions import edited_nodes
+from highground.operators.versions import nodes_as_of
 from highground.plans import evacuation as job
 from highground.plans.scenarios import SCENARIO_RISES, plan_regions, sweep_rises
 from highground.rules import DEFAULT_RISE, INTENDED
@@ -102,13 +101,13 @@ def evacuation_plan_as_of(
     """The plan on the map as it stood when a UTC day began, so that an earlier plan can be explained or redone.
 
     That map is the snapshot with every edit made before the day, however late the feed published it.
+    A day that isn't later than the snapshot's last edit is refused.
 
     Returns:
         ``place``, ``num_evacuees`` and ``destination``, as written to ``<output>/plan`` in order of place.
     """
     tables = Tables(spark, data_dir)
-    edits = tables.changes.where(f"edited_at < {utc_midnight(day)}")
-    nodes = edited_nodes(tables.elements, edits, ever=f"{is_place()} OR {IS_HARBOUR}")
+    nodes = nodes_as_of(tables.elements, tables.changes, day, ever=f"{is_place()} OR {IS_HARBOUR}")
     return job.write_plan(job.plan_moves(nodes, tables.points, rise), output or new_folder(spark, "evacuation"))
 
 

@@ -12,6 +12,7 @@ from highground.queries.terms_sql import TERMS
 from highground.sources.readers import Tables
 from highground.streaming.catalogue import STREAMS
 from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.worlds import World
 
 
 @pytest.fixture
@@ -40,6 +41,21 @@ def test_plan_writes_both_outputs_and_prints_the_total(run, spark, small_dir, or
     assert_matches_sql(populations, evacuation_sql.DESTINATION_POPULATION_CHANGE, small_dir)
 
 
+def test_plan_prints_null_when_no_population_can_be_read(run, tmp_path, capsys):
+    world = World()
+    world.place(1, (0, 0), "Low", 0, population="many")
+    world.city(2, (1, 0), "High")
+    data = world.write(tmp_path)
+    inputs = ["--map", f"{data}/map_elements.parquet", "--elevation", f"{data}/elevation_points.parquet"]
+    assert run("plan", 10, *inputs, "--map-format", "parquet", "--output", tmp_path / "out") == 0
+    assert "total evacuees: null" in capsys.readouterr().out
+
+
+def test_a_day_before_the_snapshot_is_refused(run, small_dir, capsys):
+    assert run("query", "evacuation_plan_as_of", "--data", small_dir, "--day", "1990-01-01") == cli.REFUSED
+    assert "as of 1990-01-01" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("arguments", [["8849"], ["-1"], [" 5"], ["ten", "--strict"]])
 def test_plan_refuses_a_bad_rise_without_starting_spark(arguments, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", pytest.fail)

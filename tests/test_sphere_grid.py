@@ -9,7 +9,9 @@ import pytest
 
 from highground.functions.icosahedron import OMEGA, Lattice
 from highground.operators.sphere_grid import SphereGrid
+from highground.plans.evacuation import plan_moves
 from highground.queries.evacuation import evacuation_plan, evacuation_plan_spherical_grid
+from highground.rules import Rules
 from tests.compare import assert_same_rows
 from tests.worlds import World, frame, steps
 
@@ -91,3 +93,40 @@ def test_a_plan_on_the_sphere_crosses_the_date_line(spark, tmp_path):
     data_dir = world.write(tmp_path)
     assert_same_rows(evacuation_plan_spherical_grid(spark, data_dir), [("East of the line", 100, "Across")])
     assert {row.destination for row in evacuation_plan(spark, data_dir).collect()} == {"Back west", "Waterworld"}
+
+
+def test_a_plan_over_the_whole_globe_equals_one_made_by_counting_moves(spark):
+    grid, rules, chance = SphereGrid(3), Rules(max_steps=30), random.Random(4)
+    rings, coarse_rings = grid.fine.neighbourhoods(), grid.coarse.neighbourhoods()
+    coarse_cells = list(coarse_rings)
+    coarse_centres = np.array([direction(grid.coarse, *cell) for cell in coarse_cells])
+
+    sites = []
+    for cell in chance.sample(sorted(rings), 1500):
+        angles = np.arccos(np.clip(coarse_centres @ direction(grid.fine, *cell), -1, 1))
+        # Well inside a coarse cell, its centre is the nearest one.
+        if np.sort(angles)[0] < 0.7 * np.sort(angles)[1]:
+            kind = chance.choices(["village", "city", "harbour"], [4, 1, 4])[0]
+            sites.append((len(sites), kind, cell, coarse_cells[angles.argmin()]))
+
+    expected, faces_crossed = [], 0
+    for place, _, cell, coarse in (site for site in sites if site[1] == "village"):
+        moves, frontier = {}, {cell}
+        for count in range(rules.max_steps + 1):
+            moves |= dict.fromkeys(frontier, count)
+            frontier = {other for reached in frontier for other in rings[reached] if other not in moves}
+        reached = [(kind, at not in coarse_rings[coarse], moves[to], n) for n, kind, to, at in sites if to in moves]
+        if cities := [found[1:] for found in reached if found[0] == "city"]:
+            _, to_city, city = min(cities)
+            sails = min((found[2] for found in reached if found[:2] == ("harbour", False)), default=-1) <= to_city
+            expected += [(place, city, 75), (place, None, 25)] if sails else [(place, city, 100)]
+            faces_crossed += sites[city][2][0] != cell[0]
+
+    located = [(n, kind, *degrees(direction(grid.fine, *cell))) for n, kind, cell, _ in sites]
+    nodes = frame(spark, "id bigint, kind string, lat double, lon double", located)
+    tags = "IF(kind = 'harbour', map('harbour', 'yes'), map('name', string(id), 'place', kind, 'population', '100'))"
+    elements = nodes.selectExpr("id", "'node' AS type", "lat", "lon", f"{tags} AS tags")
+    points = nodes.selectExpr("lat", "lon", "IF(kind = 'city', 50, 0) AS elevation")
+    assert faces_crossed > 30
+    plan = plan_moves(elements, points, 10, rules, grid)
+    assert_same_rows(plan.select("place_id", "city_id", "num_evacuees"), expected)
