@@ -27,15 +27,27 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def links_in_reach(origins: np.ndarray, destinations: np.ndarray, reach: int) -> Links:
-    """Link sorted cell keys. The cells in reach that share a ``q`` are one range of keys, found by bisection."""
+    """Link sorted cell keys."""
+    dq, first, found = _ranges_in_reach(origins, destinations, reach)
+    destination = spans(first.ravel(), found.ravel())
+    origin, across = np.divmod(np.repeat(np.arange(found.size), found.ravel()), len(dq))
+    dr = destinations[destination] - origins[origin] - dq[across] * STRIDE
+    return Links(origin, destination, (abs(dq[across]) + abs(dr) + abs(dq[across] + dr)) // 2)
+
+
+def any_in_reach(origins: np.ndarray, destinations: np.ndarray, reach: int) -> np.ndarray:
+    """Which origins would get a link, without making the links."""
+    if not destinations.size:
+        return np.zeros(len(origins), bool)
+    return _ranges_in_reach(origins, destinations, reach)[2].any(axis=1)
+
+
+def _ranges_in_reach(origins: np.ndarray, destinations: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
+    """The cells in reach that share a ``q`` are one range of keys. Give each ``dq``, and its start and length."""
     dq = np.arange(-reach, reach + 1)
     column = origins[:, None] + dq * STRIDE
-    first = np.searchsorted(destinations, column - reach - np.minimum(dq, 0)).ravel()
-    found = np.searchsorted(destinations, column + reach - np.maximum(dq, 0), side="right").ravel() - first
-    destination = spans(first, found)
-    origin, across = np.divmod(np.repeat(np.arange(found.size), found), len(dq))
-    dr = destinations[destination] - column[origin, across]
-    return Links(origin, destination, (abs(dq[across]) + abs(dr) + abs(dq[across] + dr)) // 2)
+    first = np.searchsorted(destinations, column - reach - np.minimum(dq, 0))
+    return dq, first, np.searchsorted(destinations, column + reach - np.maximum(dq, 0), side="right") - first
 
 
 def admit(city: np.ndarray, people: np.ndarray, room: np.ndarray) -> np.ndarray:

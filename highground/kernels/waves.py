@@ -1,11 +1,17 @@
-"""All waves of applications within one basin; the rules are in :mod:`highground.operators.capacity`."""
+"""The waves of applications within one tile; the rules are in :mod:`highground.operators.capacity`."""
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 
-from highground.kernels.matching import admit, links_in_reach, spans
+from highground.kernels.matching import admit, any_in_reach, links_in_reach, spans
+
+# Cells that look for a city together, which bounds the links held at a time.
+CELLS_AT_ONCE = 2048
+NO_CITY = -1
 
 
 class Queues:
@@ -22,6 +28,14 @@ class Queues:
         self.ends = np.cumsum(self.people)
         self.next = (self.ends - self.people)[first]
         self.stop = np.append(self.next[1:], self.ends[-1:])
+        self.home, self.exposed = (parties[name].to_numpy()[first] for name in ("home", "exposed"))
+        # The cells whose state may differ from the true one, because of parties that the tile doesn't see.
+        self.unsure = np.zeros(len(self.cells), bool)
+
+    @property
+    def active(self) -> np.ndarray:
+        """Which cells still have people waiting, or room."""
+        return self.next < self.stop
 
     def party_at(self, person: np.ndarray) -> np.ndarray:
         """The party to which each numbered person belongs."""
@@ -37,27 +51,81 @@ class Queues:
 
 
 def admit_in_waves(parties: pa.Table, reach: int) -> pa.Table:
-    """The ``evacuees`` of each ``place_id`` that each ``city_id`` admits; it is null for those left over."""
+    """Play waves until nobody applies, or until parties beyond the ``exposed`` ones may matter to a ``home`` place.
+
+    Returns:
+        For the home places, the ``evacuees`` of each ``place_id`` that each ``city_id`` admits in each ``wave``;
+        the city is null for those who find none. If the tile had to stop, one more row has its ``sure_waves``.
+    """
     is_city = parties["is_city"].to_numpy()
     places, cities = Queues(parties.filter(~is_city)), Queues(parties.filter(is_city))
-    links = links_in_reach(places.cells, cities.cells, reach)
-    by_id = np.argsort(cities.ids)
-    id_rank = np.argsort(by_id)
-
-    admissions = [np.zeros((3, 0), np.int64)]
-    while links.origin.size:
-        # One number that sorts by distance first and by the city's id second.
-        preference = links.distance * len(by_id) + id_rank[cities.party_at(cities.next[links.destination])]
-        first_link = np.flatnonzero(np.diff(links.origin, prepend=-1))
-        distance, rank = np.divmod(np.minimum.reduceat(preference, first_link), len(by_id))
-        admissions.append(_play_wave(places, cities, links.origin[first_link], by_id[rank], distance))
-        waiting, open_for_more = places.next < places.stop, cities.next < cities.stop
-        links = links.only(waiting[links.origin] & open_for_more[links.destination])
-
-    admitted = pa.table(list(np.hstack(admissions)), ["place_id", "city_id", "evacuees"])
-    left = places.remaining(np.arange(len(places.ids)))
-    left_over = pa.table({"place_id": places.ids, "evacuees": left}).filter(left > 0)
-    return pa.concat_tables([admitted, left_over], promote_options="default")
+    chooser = _Chooser(cities, reach)
+    origin = np.arange(len(places.cells))
+    city, distance = chooser.nearest_open(places.cells)
+
+    outcomes, sure_waves = [np.zeros((4, 0), np.int64)], []
+    for wave in count(1):
+        applies = city != NO_CITY
+        stranded, origin, city, distance = origin[~applies], origin[applies], city[applies], distance[applies]
+        _spread_doubt(places, cities, origin, city, reach)
+        if (places.unsure & places.home).any():
+            sure_waves.append(wave - 1)
+            break
+        settled = np.hstack([_give_up(places, stranded), _play_wave(places, cities, origin, city, distance)])
+        outcomes.append(np.vstack([settled, np.full(settled.shape[1], wave)]))
+        if not (places.active & places.home).any():
+            break
+        waits = places.active[origin]
+        origin, city, distance = origin[waits], city[waits], distance[waits]
+        # Cities only ever close, so a choice stands for as long as its city has room.
+        displaced = cities.remaining(city) == 0
+        city[displaced], distance[displaced] = chooser.nearest_open(places.cells[origin[displaced]])
+
+    place, city, evacuees, wave = np.hstack(outcomes)
+    city_ids = pa.array(cities.ids).take(pa.array(city, mask=city == NO_CITY))
+    rows = pa.table({"place_id": places.ids[place], "city_id": city_ids, "evacuees": evacuees, "wave": wave})
+    limit = pa.table({"sure_waves": pa.array(sure_waves, pa.int64())})
+    return pa.concat_tables([rows.filter(places.home[places.queue_of[place]]), limit], promote_options="default")
+
+
+class _Chooser:
+    def __init__(self, cities: Queues, reach: int) -> None:
+        self.cities, self.reach = cities, reach
+        self.by_id = np.argsort(cities.ids)
+        self.id_rank = np.argsort(self.by_id)
+
+    def nearest_open(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each cell, the nearest city with room, or ``NO_CITY``, and the distance to it."""
+        cities, is_open = self.cities, self.cities.active
+        open_cells, front_rank = cities.cells[is_open], self.id_rank[cities.party_at(cities.next[is_open])]
+        city, distance = np.full(len(cells), NO_CITY), np.zeros(len(cells), np.int64)
+        for start in range(0, len(cells), CELLS_AT_ONCE):
+            links = links_in_reach(cells[start : start + CELLS_AT_ONCE], open_cells, self.reach)
+            first_link = np.flatnonzero(np.diff(links.origin, prepend=-1))
+            # One number that sorts by distance first and by the city's id second.
+            preference = links.distance * len(self.by_id) + front_rank[links.destination]
+            chosen = start + links.origin[first_link]
+            distance[chosen], rank = np.divmod(np.minimum.reduceat(preference, first_link), len(self.by_id))
+            city[chosen] = self.by_id[rank]
+        return city, distance
+
+
+def _spread_doubt(places: Queues, cities: Queues, origin: np.ndarray, city: np.ndarray, reach: int) -> None:
+    """Mark the cells that the coming wave may leave in another state than the true one."""
+    # A place may choose otherwise if it is in doubt about a city, and a city may then have other applicants.
+    for own, others in ((places, cities), (cities, places)):
+        sure = np.flatnonzero(own.active & ~own.unsure)
+        own.unsure[sure] = own.exposed[sure] | any_in_reach(own.cells[sure], others.cells[others.unsure], reach)
+    places.unsure[origin] |= cities.unsure[cities.queue_of[city]]
+
+
+def _give_up(places: Queues, stranded: np.ndarray) -> np.ndarray:
+    """Empty the cells that have no city left in reach; return who stays there, and how many."""
+    front = places.party_at(places.next[stranded])
+    place = spans(front, places.party_at(places.stop[stranded] - 1) - front + 1)
+    left = places.remaining(place)
+    places.advance(place, left)
+    return np.stack([place, np.full(len(place), NO_CITY), left])
 
 
 def _play_wave(
@@ -74,4 +142,4 @@ def _play_wave(
     taken = admit(city, places.remaining(place), cities.remaining(city))
     places.advance(place, taken)
     cities.advance(city, taken)
-    return np.stack([places.ids[place], cities.ids[city], taken])[:, taken > 0]
+    return np.stack([place, city, taken])[:, taken > 0]

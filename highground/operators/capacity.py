@@ -3,33 +3,33 @@
 It goes in waves. Every place with people left applies to the nearest city in reach that has room
 when the wave starts. Each city admits the nearest applicants first, then those with the smallest
 id, until it is full. Admissions are final, and the waves end when nobody applies.
+
+A wave carries news over twice the reach at most. A tile of the grid that also sees a wide margin around it can
+therefore play several waves by itself, and it can tell in which wave the unseen world may first matter to its own
+places. A pass keeps the waves that all tiles are sure of, and the next pass starts from there. Islands take one
+pass. A crowded continent gains at least two waves in each, and more as its places empty.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from highground.functions.rise import is_dry
 from highground.functions.sql import named
 from highground.kernels.waves import admit_in_waves
 from highground.operators.flooding import is_flooded, is_safe_city
-from highground.operators.links import links_within, with_basins
-from highground.operators.ranking import first_per_key, with_running_total
-from highground.operators.staging import as_lookup, shuffle_partitions, stage, stage_and_measure, stage_as_table
-from highground.operators.tiling import group_for_kernel
+from highground.operators.links import with_basins
+from highground.operators.ranking import with_running_total
+from highground.operators.staging import Collector, Scratch, shuffle_partitions, stage
+from highground.operators.tiling import TILE_SIDE, group_for_kernel, in_overlapping_tiles
 
 REACH = 25
-# A basin fits one task while its rows and links together stay below this.
-TASK_ROWS = 8_000_000
+SURE_WAVES = 2
 # With more parties than this in one cell, it pays to thin out the queues first.
 LONG_QUEUE = 2_000
-WAVES_BETWEEN_SPLITS = 2
 
 _PARTY = ("node_id", "cell", "people", "is_city")
 _OUTCOME = "place_id bigint, city_id bigint, evacuees bigint"
-_LEFT_OVER = ("node_id AS place_id", "CAST(NULL AS BIGINT) AS city_id", "people AS evacuees")
 
 
 def relocation_parties(places: DataFrame, rise: int) -> DataFrame:
@@ -43,72 +43,56 @@ def relocation_parties(places: DataFrame, rise: int) -> DataFrame:
 
 
 def relocate_within_capacity(
-    parties: DataFrame, reach: int = REACH, task_rows: int = TASK_ROWS, long_queue: int = LONG_QUEUE
+    parties: DataFrame, reach: int = REACH, tile_side: int = 2 * TILE_SIDE, long_queue: int = LONG_QUEUE
 ) -> DataFrame:
     """The ``evacuees`` of each ``place_id`` admitted by each ``city_id``, which is null for those left over.
 
-    A basin that fits one task plays all its waves there. Larger ones play theirs as joins across
-    the cluster. As cities fill and places empty they fall apart, and the parts are sized again.
-    ``task_rows`` and ``long_queue`` change how the work is cut and not the result.
+    ``tile_side`` and ``long_queue`` change how the work is cut and not the result.
     """
-    fits = f"basin_rows + basin_links <= {task_rows}"
-    sizes = {"queue": "coalesce(max(basin_queue), 0)", "oversized": f"count_if(NOT {fits})"}
-    outcomes = []
-    basins, measured = stage_and_measure(with_basins(stage(parties), reach), **sizes)
-    if measured["queue"] > long_queue:
-        left_over, parties = _thin_out(basins)
-        outcomes.append(left_over)
-        basins, measured = stage_and_measure(with_basins(parties, reach), **sizes)
-
-    while True:
-        small = group_for_kernel(basins.where(fits).select("basin", *_PARTY), "basin")
-        outcomes.append(small.applyInArrow(lambda basin: admit_in_waves(basin, reach), _OUTCOME))
-        if not measured["oversized"]:
-            return reduce(DataFrame.unionByName, outcomes)
-        parties = basins.where(f"NOT {fits}").select(*_PARTY)
-        for _ in range(WAVES_BETWEEN_SPLITS):
-            settled, parties = _play_wave(parties, reach)
-            outcomes.append(settled)
-        basins, measured = stage_and_measure(with_basins(parties, reach), **sizes)
-
-
-def _thin_out(basins: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places whose turn can never come, as left over, and the parties that stay in play.
+    outcomes = Collector(parties.sparkSession, _OUTCOME)
+    with Scratch() as scratch:
+        parties = scratch.stage("parties", parties)
+        if not parties.groupBy("cell").count().where(f"count > {long_queue}").isEmpty():
+            parties = scratch.stage("parties", _with_in_play(parties, reach))
+            hopeless = parties.where("NOT in_play AND NOT is_city")
+            outcomes.add(hopeless.selectExpr("node_id AS place_id", "bigint(NULL) AS city_id", "people AS evacuees"))
+            parties = parties.where("in_play").select(*_PARTY)
+
+        while True:
+            played, found = scratch.stage_and_measure("waves", _play(parties, reach, tile_side), sure="min(sure_waves)")
+            if found["sure"] is None:
+                outcomes.add(played)
+                return outcomes.read()
+            settled = played.where(f"wave <= {found['sure']}")
+            outcomes.add(settled)
+            parties = scratch.stage("parties", _without(parties, settled))
+
+
+def _play(parties: DataFrame, reach: int, tile_side: int) -> DataFrame:
+    tiles = in_overlapping_tiles(parties, "cell", tile_side, margin=(2 * SURE_WAVES + 1) * reach)
+    tiles = tiles.selectExpr(*_PARTY, "tile", "outside = 0 AS home", f"outside > {2 * SURE_WAVES * reach} AS exposed")
+    schema = f"{_OUTCOME}, wave bigint, sure_waves bigint"
+    return group_for_kernel(tiles, "tile").applyInArrow(lambda tile: admit_in_waves(tile, reach), schema)
+
+
+def _without(parties: DataFrame, settled: DataFrame) -> DataFrame:
+    """The parties with the people and the room that they have left."""
+    used = settled.selectExpr("explode(array_compact(array(place_id, city_id))) AS node_id", "-evacuees AS people")
+    return (
+        parties.unionByName(used, allowMissingColumns=True)
+        .groupBy("node_id")
+        .agg(*named(cell="max(cell)", people="sum(people)", is_city="max(is_city)"))
+        .where("people > 0")
+    )
+
+
+def _with_in_play(parties: DataFrame, reach: int) -> DataFrame:
+    """Add ``in_play``, which is false for the parties of a crowded cell whose turn can never come.
 
     The parties of one cell take their turns by id. A place is hopeless if those ahead of it would
     fill the whole basin, and a city is idle if those ahead of it could house the whole basin.
     """
-    queued = with_running_total(_in_id_ranges(basins), ["cell"], ["id_range"], ["node_id"], "people")
-    queued = stage_as_table(queued.selectExpr(*_PARTY, "before < IF(is_city, basin_people, basin_room) AS in_play"))
-    return queued.where("NOT in_play AND NOT is_city").selectExpr(*_LEFT_OVER), queued.where("in_play").select(*_PARTY)
-
-
-def _play_wave(parties: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
-    """One wave across the cluster: the rows that it settles, and the parties that are still in play."""
-    places, cities = parties.where("NOT is_city"), parties.where("is_city")
-    first_open = first_per_key(cities, ["cell"], ["node_id"]).selectExpr(
-        "cell AS to_cell", "node_id AS city_id", "people AS room"
-    )
-    links = stage(links_within(places.selectExpr("cell AS from_cell").distinct(), first_open, reach))
-    choices = first_per_key(links, ["from_cell"], ["distance", "city_id"]).selectExpr(
-        "from_cell AS cell", "city_id", "room", "distance"
-    )
-    applications = _in_id_ranges(places.join(as_lookup(choices), "cell", "left"))
-    queued = with_running_total(applications, ["city_id"], ["distance", "id_range"], ["node_id"], "people")
-    answered = stage(queued.selectExpr("*", "least(people, greatest(room - before, 0)) AS evacuees"))
-
-    stranded = applications.where("city_id IS NULL").selectExpr(*_LEFT_OVER)
-    admitted = answered.where("evacuees > 0").selectExpr("node_id AS place_id", "city_id", "evacuees")
-    arrivals = admitted.groupBy(*named(node_id="city_id")).agg(*named(evacuees="sum(evacuees)"))
-    in_reach = as_lookup(links.selectExpr("to_cell AS cell").distinct())
-    hosts = cities.join(in_reach, "cell", "left_semi").join(arrivals, "node_id", "left")
-    remaining = answered.unionByName(hosts, allowMissingColumns=True).selectExpr(
-        "node_id", "cell", "people - coalesce(evacuees, 0) AS people", "is_city"
-    )
-    return admitted.unionByName(stranded), stage_as_table(remaining.where("people > 0"))
-
-
-def _in_id_ranges(rows: DataFrame) -> DataFrame:
-    """Add ``id_range``, which rises with ``node_id`` and cuts even the longest queue into parts that fit a task."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows), "node_id")
-    return stage(ranged.selectExpr("*", "spark_partition_id() AS id_range"))
+    ranged = with_basins(parties, reach).repartitionByRange(shuffle_partitions(parties), "node_id")
+    ranged = stage(ranged.selectExpr("*", "spark_partition_id() AS id_range"))
+    queued = with_running_total(ranged, ["cell"], ["id_range"], ["node_id"], "people")
+    return queued.selectExpr(*_PARTY, "before < IF(is_city, basin_people, basin_room) AS in_play")

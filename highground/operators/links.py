@@ -33,46 +33,20 @@ def links_within(origins: DataFrame, destinations: DataFrame, reach: int) -> Dat
 def with_basins(parties: DataFrame, reach: int) -> DataFrame:
     """Split rows with ``cell``, ``people`` and ``is_city`` into basins that lie more than ``reach`` steps apart.
 
-    Nobody moves from one basin to another, so each can be settled on its own. They are the connected
-    sets of patches: hexagons whose side spans the reach, so that only adjacent ones are linked.
+    Nobody moves from one basin to another. They are the connected sets of patches: hexagons whose side
+    spans the reach, so that only adjacent ones are linked.
 
     Returns:
-        The rows with their ``basin`` and its totals: ``basin_rows``, the most of them in one cell as
-        ``basin_queue``, ``basin_people`` in its places, ``basin_room`` in its cities, and ``basin_links``,
-        an upper bound on its pairs of cells in reach.
+        The rows with the ``basin_people`` in their basin's places and the ``basin_room`` in its cities.
     """
     q, r = hexgrid.q_of("cell"), hexgrid.r_of("cell")
     patch = hexgrid.cell_of(lat=f"{r} * {double(math.sqrt(3) / 2)}", lon=f"{q} + {r} / 2", size=reach + 1)
     parties = parties.selectExpr("*", f"{patch} AS _patch")
-    patches = (
-        parties.groupBy("_patch", "cell", "is_city")
-        .agg(*named(members="count(*)", people="sum(people)"))
-        .groupBy(*named(cell="_patch"))
-        .agg(
-            *named(
-                members="sum(members)",
-                queue="max(members)",
-                people="sum(IF(is_city, 0, people))",
-                room="sum(IF(is_city, people, 0))",
-                place_cells="count_if(NOT is_city)",
-                city_cells="count_if(is_city)",
-            )
-        )
-    )
+    totals = named(people="sum(IF(is_city, 0, people))", room="sum(IF(is_city, people, 0))")
+    patches = parties.groupBy(*named(cell="_patch")).agg(*totals)
     # The whole grid has about a hundred thousand patches, which bounds the window.
     over = "OVER (PARTITION BY region)"
-    # A cell's links lie within its reach, and within the seven patches around it.
-    link_bounds = (
-        f"sum({one}) {over} * least(7 * max({other}) {over}, {len(hexgrid.disc_offsets(reach))})"
-        for one, other in (("place_cells", "city_cells"), ("city_cells", "place_cells"))
-    )
     basins = connected_regions(patches).selectExpr(
-        "cell AS _patch",
-        "region AS basin",
-        f"sum(members) {over} AS basin_rows",
-        f"max(queue) {over} AS basin_queue",
-        f"sum(people) {over} AS basin_people",
-        f"sum(room) {over} AS basin_room",
-        f"least({', '.join(link_bounds)}) AS basin_links",
+        "cell AS _patch", f"sum(people) {over} AS basin_people", f"sum(room) {over} AS basin_room"
     )
     return parties.join(as_lookup(basins), "_patch").drop("_patch")

@@ -1,12 +1,15 @@
 """The relocation kernels on many generated scenes, without Spark, against slow and exact versions."""
 
+import math
+import random
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from highground.kernels.auction import hold_auction
 from highground.kernels.waves import admit_in_waves
-from highground.operators.capacity import REACH
+from highground.operators.capacity import REACH, SURE_WAVES
 from highground.operators.transport import MOVED_SHARE, OVERBID, REGRET
 from tests.compare import assert_same_rows
 from tests.relocation_by_hand import admitted_by_hand, optimum
@@ -20,16 +23,34 @@ def cells(parity):
     return st.tuples(st.integers(-20, 20).map(lambda q: 2 * q + parity), st.sampled_from([-26, -1, 0, 1, 24]))
 
 
+def waves_of(parties, reach=REACH, home=lambda q: True, margin=0):
+    """What a tile makes of the parties that it sees: those at home, and those up to ``margin`` further east."""
+    rows = [
+        {"node_id": node, "cell": key((q, r)), "people": people, "is_city": q % 2 == 1}
+        | {"home": home(q), "exposed": not home(q + reach - margin)}
+        for node, ((q, r), people) in enumerate(parties)
+        if home(q - margin)
+    ]
+    return admit_in_waves(pa.Table.from_pylist(rows), reach)
+
+
 @settings(deadline=None, derandomize=True, max_examples=200)
 @given(st.lists(st.tuples(cells(0) | cells(1), PEOPLE), min_size=1, max_size=40))
 def test_waves_admit_whom_the_rules_admit(parties):
-    rows = [
-        {"node_id": node, "cell": key(cell), "people": people, "is_city": cell[0] % 2 == 1}
-        for node, (cell, people) in enumerate(parties)
-    ]
-    places = {node: party for node, party in enumerate(parties) if not rows[node]["is_city"]}
-    cities = {node: party for node, party in enumerate(parties) if rows[node]["is_city"]}
-    assert_same_rows(admit_in_waves(pa.Table.from_pylist(rows), REACH), admitted_by_hand(places, cities))
+    places, cities = ({n: party for n, party in enumerate(parties) if party[0][0] % 2 == odd} for odd in (0, 1))
+    assert_same_rows(waves_of(parties).select(["place_id", "city_id", "evacuees"]), admitted_by_hand(places, cities))
+
+
+def test_the_waves_that_a_tile_is_sure_of_are_those_of_the_whole_world():
+    for seed in range(400):
+        chance = random.Random(seed)
+        parties = [((0, 0), 1), *(((chance.randrange(-6, 22), 0), chance.randint(1, 9)) for _ in range(seed % 90))]
+        tile = waves_of(parties, reach=3, home=lambda q: q <= 0, margin=15).to_pylist()
+        sure = min((row["sure_waves"] for row in tile if row["wave"] is None), default=math.inf)
+        world = waves_of(parties, reach=3).to_pylist()
+        expected = [row for row in world if parties[row["place_id"]][0][0] <= 0 and row["wave"] <= sure]
+        assert sure >= SURE_WAVES
+        assert_same_rows((row.values() for row in tile if row["wave"]), (row.values() for row in expected))
 
 
 @settings(deadline=None, derandomize=True, max_examples=60)

@@ -7,13 +7,14 @@ from collections import Counter
 import pytest
 
 from highground.models.hubs import cluster_hubs
-from highground.operators.capacity import TASK_ROWS, relocate_within_capacity
+from highground.operators.capacity import relocate_within_capacity
 from highground.operators.shelters import select_shelters
 from highground.operators.tiling import TILE_SIDE
 from highground.operators.transport import CONVOY_PEOPLE, relocate_with_least_travel
 from highground.queries import relocation
 from highground.queries.terms_sql import TERMS
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.plans import measured_work
 from tests.relocation_by_hand import admitted_by_hand, links_of, optimum, picked_by_hand
 from tests.worlds import frame, key
 
@@ -46,11 +47,17 @@ def as_frame(spark, places, cities):
     return frame(spark, "node_id bigint, cell bigint, people bigint, is_city boolean", rows)
 
 
-@pytest.mark.parametrize(("count", "task_rows"), [(600, TASK_ROWS), (100, 6000)], ids=["in tasks", "as joins"])
-def test_cities_admit_in_waves(spark, count, task_rows):
-    places, cities = random_parties(count, count, 200)
-    found = relocate_within_capacity(as_frame(spark, places, cities), task_rows=task_rows)
+def test_cities_admit_in_waves(spark):
+    places, cities = random_parties(600, 600, 200)
+    assert_same_rows(relocate_within_capacity(as_frame(spark, places, cities)), admitted_by_hand(places, cities))
+
+
+def test_one_long_coast_is_played_in_many_tiles_with_few_jobs(spark, tmp_path):
+    places, cities = random_parties(5, 1500, 1600)
+    with measured_work(spark, tmp_path / "log") as work:
+        found = rows_of(relocate_within_capacity(as_frame(spark, places, cities), tile_side=64))
     assert_same_rows(found, admitted_by_hand(places, cities))
+    assert 10 < work.jobs < 60
 
 
 def test_thinning_out_crowded_cells_changes_no_admission(spark):
