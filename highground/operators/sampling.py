@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from highground.functions.sql import named
 from highground.operators.cell_sets import cell_set, in_cell_set
-from highground.operators.staging import stage_and_measure
+from highground.operators.staging import fits_broadcast, row_bytes, stage, stage_and_measure
 
 # So many buckets for each row drawn; the second scan keeps about one row in as many.
 BUCKETS_PER_DRAW = 32
-# That scan knows the drawn buckets by their low bits only, so its bitmap stays within 32 MiB for any
-# number of groups. The few other rows that get through find no bucket afterwards.
-_FOLDED_BUCKET = f"_bucket & {2**27 - 1}"
+# The first scan counts so many buckets in one row, so that even a small group is reduced before the shuffle.
+BUCKETS_PER_PAGE = 64
+# Drawn buckets that are too many to broadcast are known to the second scan by their low bits, so its bitmap
+# stays within 32 MiB for any number of groups. The few other rows that get through find no bucket afterwards.
+FOLDED_BITS = 27
 
 
 def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> DataFrame:
@@ -21,13 +23,13 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
     A group's rows are lined up by a hash of their values, and the draws fall at even strides from
     a random start. Every row is equally likely, also each of many identical ones. The line is never
     built: one scan counts rows by hash bucket, which shows in which buckets the draws fall, and a
-    second orders the rows of those buckets only.
+    second fetches the rows of those buckets only.
     """
     if size < 1:
         raise ValueError(f"the size of a sample must be positive, not {size}")
-    columns = rows.columns
+    columns, keys = rows.columns, [group, "_bucket"]
     hashed = rows.selectExpr("*", f"xxhash64({seed}, {', '.join(columns)}) AS _hash").selectExpr(
-        "*", f"xxhash64({group}, pmod(_hash, {size * BUCKETS_PER_DRAW})) AS _bucket"
+        "*", f"pmod(_hash, {size * BUCKETS_PER_DRAW}) AS _bucket"
     )
 
     def draws(before: str, count: str) -> str:
@@ -36,25 +38,41 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
         up_to = [f"(({position}) * {wanted} + {start}) DIV group_rows" for position in (before, f"{before} + {count}")]
         return f"CAST({up_to[1]} - {up_to[0]} AS INT)"
 
-    buckets = (
-        hashed.groupBy(group, "_bucket")
-        .agg(*named(_rows="count(*)"))
+    buckets = _bucket_counts(hashed, group).where(f"{draws('_offset', '_rows')} > 0")
+    buckets, measured = stage_and_measure(buckets, size=f"sum({row_bytes(buckets)})")
+    if fits_broadcast(rows, measured["size"]):
+        buckets = buckets.hint("broadcast")
+        fetched = hashed.join(buckets, keys, "left_semi")
+    else:
+        folded = f"xxhash64({group}, _bucket) & {2**FOLDED_BITS - 1}"
+        fetched = in_cell_set(hashed, cell_set(buckets, folded), folded)
+    fetched = stage(fetched.groupBy(*hashed.columns).agg(*named(_copies="count(*)")).join(buckets, keys))
+
+    # Only the rows that share a bucket with others have to be put in line.
+    in_line = f"PARTITION BY _bucket, {group} ORDER BY _hash, {', '.join(columns)}"
+    alone = fetched.where("_copies = _rows").selectExpr("*", "0L AS _before")
+    sharing = fetched.where("_copies < _rows").selectExpr("*", f"sum(_copies) OVER ({in_line}) - _copies AS _before")
+    return (
+        alone.unionByName(sharing)
+        .selectExpr("*", f"{draws('_offset + _before', '_copies')} AS _draws")
+        .selectExpr(*columns, "explode(array_repeat(group_rows, _draws)) AS group_rows")
+    )
+
+
+def _bucket_counts(hashed: DataFrame, group: str) -> DataFrame:
+    """Each ``_bucket`` of a group, with its ``_rows``, those ahead of it as ``_offset``, and all ``group_rows``."""
+    slots = ", ".join(f"sum(IF(_slot = {slot}, 1L, 0L))" for slot in range(BUCKETS_PER_PAGE))
+    return (
+        hashed.selectExpr(group, f"_bucket DIV {BUCKETS_PER_PAGE} AS _page", f"_bucket % {BUCKETS_PER_PAGE} AS _slot")
+        .groupBy(group, "_page")
+        .agg(*named(_counts=f"array({slots})"))
+        .repartition(group)
+        .selectExpr(group, "_page", "posexplode(_counts) AS (_slot, _rows)")
+        .where("_rows > 0")
+        .selectExpr(group, f"_page * {BUCKETS_PER_PAGE} + _slot AS _bucket", "_rows")
         .selectExpr(
             "*",
             f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _bucket) - _rows AS _offset",
             f"sum(_rows) OVER (PARTITION BY {group}) AS group_rows",
         )
-        .where(f"{draws('_offset', '_rows')} > 0")
-    )
-    buckets, measured = stage_and_measure(buckets, buckets="count(*)")
-    drawn = cell_set(buckets, _FOLDED_BUCKET, at_most=measured["buckets"])
-    in_line = f"PARTITION BY _bucket, {group} ORDER BY _hash, {', '.join(columns)}"
-    return (
-        in_cell_set(hashed, drawn, _FOLDED_BUCKET)
-        .groupBy(*hashed.columns)
-        .agg(*named(_copies="count(*)"))
-        .selectExpr("*", f"sum(_copies) OVER ({in_line}) - _copies AS _before")
-        .join(buckets, ["_bucket", group])
-        .selectExpr("*", f"{draws('_offset + _before', '_copies')} AS _draws")
-        .selectExpr(*columns, "explode(array_repeat(group_rows, _draws)) AS group_rows")
     )

@@ -85,6 +85,13 @@ def test_identical_rows_are_drawn_in_proportion_whatever_the_layout(spark):
     assert rows_of(sample_per_group(rows, "tile", 300, seed=1)) != sample
 
 
+def test_a_sample_is_the_same_when_its_buckets_are_too_many_to_broadcast(spark, request):
+    rows = spark.range(20_000).selectExpr("id % 3 AS tile", "id DIV 6 AS value")
+    sample = rows_of(sample_per_group(rows, "tile", 40))
+    request.getfixturevalue("without_broadcasts")
+    assert len(sample) == 120 and rows_of(sample_per_group(rows, "tile", 40)) == sample
+
+
 def test_every_row_of_a_group_is_equally_likely(spark):
     rows = spark.range(50_000).selectExpr("id DIV 10 AS tile", "least(id % 10, 7) AS value")
     drawn = dict(sample_per_group(rows, "tile", 3).groupBy("value").count().collect())
