@@ -44,8 +44,8 @@ def area_extracts(elements: DataFrame, areas: DataFrame) -> DataFrame:
     """
     index, width = area_index(areas), shuffle_partitions(elements)
     nodes, ways = elements.where(f"type = 'node' AND {LOCATED}"), elements.where("type = 'way'")
-    positions = nodes.selectExpr("id AS ref", "lat", "lon").distinct()
-    stops = ways.selectExpr("id", "explode(array_distinct(nds.ref)) AS ref").join(as_lookup(positions), "ref")
+    positions = nodes.selectExpr("id AS ref", "lat", "lon")
+    stops = ways.selectExpr("id", "explode(array_distinct(nds.ref)) AS ref").join(positions, "ref")
     way_areas = within_areas(stops, index).groupBy("id").agg(*named(area_ids="sort_array(collect_set(area_id))"))
 
     whole_nodes = first_per_key(nodes, ["id"], ["version"]).repartitionByRange(

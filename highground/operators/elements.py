@@ -38,6 +38,11 @@ def located_nodes(elements: DataFrame, condition: str = "true", *columns: str) -
     return nodes.selectExpr("id AS node_id", *POSITION, *columns).distinct()
 
 
+def node_positions(elements: DataFrame) -> DataFrame:
+    """``node_id``, ``lat`` and ``lon`` of all located nodes, straight from the scan and so with their repeats."""
+    return elements.where(f"type = 'node' AND {LOCATED}").selectExpr("id AS node_id", *POSITION)
+
+
 def places(elements: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The inhabited places, with ``name``, ``kind`` and ``people``."""
     return located_nodes(elements, is_place(rules), *PLACE_COLUMNS)

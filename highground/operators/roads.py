@@ -1,4 +1,4 @@
-"""Roads that a rise takes out of use."""
+"""The segments of roads, and the roads that a rise takes out of use."""
 
 from __future__ import annotations
 
@@ -7,44 +7,47 @@ from pyspark.sql import DataFrame
 from highground.functions.geodesy import great_circle_km
 from highground.functions.sql import named
 from highground.operators.cell_sets import with_membership
-from highground.operators.elements import located_nodes
+from highground.operators.elements import node_positions
 from highground.operators.flooding import wet_cells
 from highground.operators.grids import FLAT
-from highground.operators.staging import as_lookup
 
 STRETCH_SEGMENTS = 1024
 
 
-def road_flooding(elements: DataFrame, points: DataFrame, rise: int) -> DataFrame:
-    """Segments and kilometres, in all and under water, of each road that has a flooded segment.
+def road_segments(elements: DataFrame, points: DataFrame, rise: int) -> DataFrame:
+    """Each two consecutive located nodes of a road: ``way_id``, its ends ``here`` and ``ahead``, ``km``, ``flooded``.
 
-    A segment joins two consecutive located nodes and is flooded if either is. Nodes are looked up
-    once and paired by a window over stretches of a road, which share their end nodes.
+    A segment is flooded if either end is. Nodes are looked up by one plain join, which Spark can split where many
+    ways share a node, and are paired by a window over stretches of a road that share their end nodes. Of the repeats
+    of a stop only the last is followed by the next stop, so repeated rows drop out there without a pass of their own.
     """
-    nodes = with_membership(FLAT.with_cell(located_nodes(elements)), wet_cells(points, rise), "wet").drop("cell")
-    stretches = f"sequence(floor((position - 1) / {STRETCH_SEGMENTS}), floor(position / {STRETCH_SEGMENTS}))"
-    return (
+    stops = (
         elements.where("type = 'way' AND tags['highway'] IS NOT NULL")
         .selectExpr("id AS way_id", "nds.ref AS refs")
         .distinct()
         .selectExpr("way_id", "posexplode(refs) AS (position, node_id)")
-        .join(as_lookup(nodes), "node_id")
-        .selectExpr("way_id", "struct(position, lat, lon, wet) AS here", f"explode({stretches}) AS stretch")
-        .selectExpr("*", "lead(here) OVER (PARTITION BY way_id, stretch ORDER BY here.position) AS ahead")
+        .join(node_positions(elements), "node_id")
+    )
+    stretches = f"sequence(floor((position - 1) / {STRETCH_SEGMENTS}), floor(position / {STRETCH_SEGMENTS}))"
+    return (
+        with_membership(FLAT.with_cell(stops), wet_cells(points, rise), "wet")
+        .selectExpr("way_id", "struct(position, node_id, cell, lat, lon, wet) AS here", f"explode({stretches}) AS part")
+        .selectExpr("*", "lead(here) OVER (PARTITION BY way_id, part ORDER BY here.position) AS ahead")
         .where("ahead.position = here.position + 1")
         .selectExpr(
-            "way_id",
-            "here.wet OR ahead.wet AS flooded",
+            "* EXCEPT (part)",
             f"{great_circle_km('here.lat', 'here.lon', 'ahead.lat', 'ahead.lon')} AS km",
+            "here.wet OR ahead.wet AS flooded",
         )
-        .groupBy("way_id")
-        .agg(
-            *named(
-                segments="CAST(count(*) AS INT)",
-                flooded_segments="CAST(count_if(flooded) AS INT)",
-                length_km="sum(km)",
-                flooded_km="sum(km) FILTER (WHERE flooded)",
-            )
-        )
-        .where("flooded_segments > 0")
     )
+
+
+def road_flooding(elements: DataFrame, points: DataFrame, rise: int) -> DataFrame:
+    """Segments and kilometres, in all and under water, of each road that has a flooded segment."""
+    totals = named(
+        segments="CAST(count(*) AS INT)",
+        flooded_segments="CAST(count_if(flooded) AS INT)",
+        length_km="sum(km)",
+        flooded_km="sum(km) FILTER (WHERE flooded)",
+    )
+    return road_segments(elements, points, rise).groupBy("way_id").agg(*totals).where("flooded_segments > 0")

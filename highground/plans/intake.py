@@ -2,58 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from highground.functions.sql import named, quoted
+from highground.functions.sql import named
 from highground.operators import elements as map_elements
 from highground.operators.areas import area_extracts
 from highground.operators.flooding import cell_floors
 from highground.operators.grids import FLAT, LOCATED
 from highground.operators.staging import shuffle_partitions
 from highground.operators.terrain import NO_DATA
+from highground.session import with_defaults
 from highground.sources import schemas
 from highground.sources.writers import save_bucketed, write_orc, write_parquet
 
 PLACES_TABLE = "places_by_cell"
 FLOORS_TABLE = "floors_by_cell"
 
-POINT_VERDICT = f"""CASE
-    WHEN NOT ({LOCATED}) THEN 'no_position'
-    WHEN elevation IS NULL THEN 'no_elevation'
-    WHEN elevation = {NO_DATA} THEN 'no_data_marker'
-    ELSE 'ok' END"""
-NODE_VERDICT = f"""CASE
-    WHEN NOT ({LOCATED}) THEN 'no_position'
-    WHEN tags['population'] IS NOT NULL AND {map_elements.TAGGED_PEOPLE} IS NULL THEN 'bad_population'
-    ELSE 'ok' END"""
+# Each verdict with its condition. A row gets the first that applies, or else ``ok``.
+POINT_VERDICTS = {
+    "no_position": f"NOT ({LOCATED})",
+    "no_elevation": "elevation IS NULL",
+    "no_data_marker": f"elevation = {NO_DATA}",
+}
+ELEMENT_VERDICTS = {
+    "not_node": "type != 'node'",
+    "no_position": f"NOT ({LOCATED})",
+    "bad_population": f"tags['population'] IS NOT NULL AND {map_elements.TAGGED_PEOPLE} IS NULL",
+}
+# A task keeps a file open for each verdict, instead of sorting its rows by verdict first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def screen_inputs(elements: DataFrame, points: DataFrame, output: str) -> DataFrame:
-    """Split both inputs into ``<output>/clean/<table>`` and ``<output>/quarantine/<table>``.
+    """Split each input, in one scan, into ``<output>/<table>/screened=clean`` and ``screened=quarantine``.
 
-    Quarantined rows are those that a plan would silently lose or misread; each keeps its columns
-    and gains a ``verdict``. Ways and relations are only counted. Nothing is written unless both
-    inputs have the columns that a plan needs.
+    Quarantined rows are those that a plan would silently lose or misread. Every row keeps its columns, and lies
+    in a subfolder that gives it its ``verdict``. Ways and relations are only counted. Nothing is written unless
+    both inputs have the columns that a plan needs.
 
     Returns:
-        The ``row_count`` of each ``source_table`` and ``verdict``, counted in what was written.
+        The ``row_count`` of each ``source_table`` and ``verdict`` that occurs.
     """
     schemas.require_columns(elements.schema, schemas.JOB_ELEMENT_COLUMNS, "map_elements")
     schemas.require_columns(points.schema, schemas.JOB_POINT_COLUMNS, "elevation_points")
-
-    verdicts = elements.where("type != 'node'").selectExpr("'map_elements' AS source_table", "'not_node' AS verdict")
-    verdicts = verdicts.unionByName(_screen(elements.where("type = 'node'"), NODE_VERDICT, "map_elements", output))
-    verdicts = verdicts.unionByName(_screen(points, POINT_VERDICT, "elevation_points", output))
-    return verdicts.groupBy("source_table", "verdict").agg(*named(row_count="count(*)"))
-
-
-def _screen(rows: DataFrame, verdict: str, table: str, output: str) -> DataFrame:
-    """Write a table's clean and quarantined rows; return ``source_table`` and ``verdict`` of each written row."""
-    checked = rows.selectExpr("*", f"{verdict} AS verdict")
-    clean = write_parquet(checked.where("verdict = 'ok'").drop("verdict"), f"{output}/clean/{table}")
-    held = write_parquet(checked.where("verdict != 'ok'"), f"{output}/quarantine/{table}")
-    source = f"{quoted(table)} AS source_table"
-    return clean.selectExpr(source, "'ok' AS verdict").unionByName(held.selectExpr(source, "verdict"))
+    inputs = {"map_elements": (elements, ELEMENT_VERDICTS), "elevation_points": (points, POINT_VERDICTS)}
+    counts = [
+        (table, verdict, count)
+        for table, (rows, verdicts) in inputs.items()
+        for verdict, count in _screen(rows, verdicts, f"{output}/{table}").items()
+        if count
+    ]
+    return points.sparkSession.createDataFrame(counts, "source_table string, verdict string, row_count bigint")
+
+
+def _screen(rows: DataFrame, verdicts: dict[str, str], folder: str) -> dict[str, int]:
+    """Write a table's rows by verdict, and count the verdicts on the way."""
+    cases = " ".join(f"WHEN {condition} THEN '{verdict}'" for verdict, condition in verdicts.items())
+    counts = Observation()
+    checked = (
+        rows.selectExpr("*", f"CASE {cases} ELSE 'ok' END AS verdict")
+        .observe(counts, *named(**{verdict: f"count_if(verdict = '{verdict}')" for verdict in (*verdicts, "ok")}))
+        .where("verdict != 'not_node'")
+        .selectExpr("*", "IF(verdict = 'ok', 'clean', 'quarantine') AS screened")
+    )
+    with with_defaults(rows.sparkSession, _UNSORTED_WRITE):
+        write_parquet(checked, folder, ["screened", "verdict"])
+    return counts.get
 
 
 def export_extracts(elements: DataFrame, areas: DataFrame, output: str) -> DataFrame:

@@ -86,8 +86,8 @@ def duplicate_place_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check both raw inputs and set aside the rows that a plan would lose or misread.
 
-    Good rows go to ``<output>/clean``. Those without a position, a measured elevation or a readable
-    population go to ``<output>/quarantine``. An input with missing or mistyped columns is refused.
+    Good rows go to ``<output>/<table>/screened=clean``. Those without a position, a measured elevation or a
+    readable population go to ``screened=quarantine``. An input with missing or mistyped columns is refused.
 
     Returns:
         The ``row_count`` of each ``source_table`` and ``verdict``; together they count every input row.

@@ -7,6 +7,7 @@ import pyarrow.orc
 import pytest
 
 from highground.functions.rise import RiseRefused
+from highground.operators.staging import Scratch
 from highground.plans.evacuation import run_evacuation
 from highground.plans.intake import PLACES_TABLE, screen_inputs
 from highground.queries import elevation, elevation_sql, evacuation, exposure, mapping
@@ -14,7 +15,7 @@ from highground.sources.readers import Tables
 from highground.sources.schemas import SchemaMismatch
 from highground.sources.workspace import scratch_folder, shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.plans import executed_plan
+from tests.plans import executed_plan, measured_work
 from tests.worlds import World
 
 
@@ -74,11 +75,15 @@ def test_extracts_keep_whole_elements_and_replace_earlier_ones(spark, settings,
     assert written.exceptAll(given.distinct()).isEmpty()
 
 
-def test_screening_loses_and_alters_no_point(spark, odd_dir, tmp_path):
-    mapping.input_quarantine(spark, odd_dir, str(tmp_path))
-    clean, held = (spark.read.parquet(f"{tmp_path}/{part}/elevation_points") for part in ("clean", "quarantine"))
-    assert_same_rows(clean.unionByName(held.drop("verdict")), Tables(spark, odd_dir).points)
-    nodes = spark.read.parquet(f"{tmp_path}/quarantine/map_elements").select("type", "verdict").distinct()
+def test_screening_loses_and_alters_no_point_and_reads_each_row_once(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    with measured_work(spark, tmp_path / "log") as work:
+        mapping.input_quarantine(spark, odd_dir, str(tmp_path)).collect()
+    assert work.rows_read == tables.points.count() + tables.elements.count()
+    folder = tmp_path / "elevation_points"
+    clean, held = (spark.read.parquet(f"{folder}/screened={part}") for part in ("clean", "quarantine"))
+    assert_same_rows(clean.unionByName(held).drop("verdict"), tables.points)
+    nodes = spark.read.parquet(f"{tmp_path}/map_elements/screened=quarantine").select("type", "verdict").distinct()
     assert_same_rows(nodes, [("node", "no_position"), ("node", "bad_population")])
 
 
@@ -105,6 +110,19 @@ def test_a_scratch_folder_lies_in_the_shared_folder_and_goes_even_after_an_error
     assert not Path(folder).exists()
 
 
+def test_a_loop_keeps_one_scratch_table_at_a_time_and_none_afterwards(spark):
+    def tables():
+        return list(Path(shared_folder(spark)).glob("*/counter-*"))
+
+    with Scratch() as scratch:
+        rows = spark.range(1)
+        for _ in range(3):
+            rows = scratch.stage("counter", rows.selectExpr("id + 1 AS id"))
+            assert len(tables()) == 1
+        assert rows.first().id == 3
+    assert not tables()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,7 +10,7 @@ from highground.operators.elements import places
 from highground.operators.flooding import with_floors
 from highground.operators.grids import FLAT
 from highground.operators.ranking import with_running_total
-from highground.operators.roads import STRETCH_SEGMENTS
+from highground.operators.roads import STRETCH_SEGMENTS, road_segments
 from highground.operators.sphere_grid import SphereGrid
 from highground.operators.staging import BROADCAST_LIMIT_SETTING, as_lookup
 from highground.queries import elevation, elevation_sql, evacuation, exposure, exposure_sql, mapping, mapping_sql
@@ -19,6 +19,12 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.plans import executed_plan
 from tests.worlds import World
 
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def test_the_floor_scan_reads_three_columns_and_shuffles_once(spark, small_dir):
     plan = executed_plan(elevation.cell_lowest_elevation(spark, small_dir))
@@ -62,13 +68,7 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark, settings)
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_cell_with_a_third_of_all_nodes_is_split_when_floors_are_too_many_to_broadcast(spark, settings):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    settings(SKEW_AT_SMALL_SIZES)
     nodes = spark.range(0, 60_000, 1, 8).selectExpr(
         "id AS node_id", "IF(id % 3 = 0, 0D, id / 1000) AS lat", "0.001D AS lon"
     )
@@ -76,6 +76,21 @@ def test_a_cell_with_a_third_of_all_nodes_is_split_when_floors_are_too_many_to_b
     assert "skew=true" in plan
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_roads_join_nodes_straight_from_the_scan_and_split_a_node_that_all_share(spark, settings, empty_dir):
+    settings({**SKEW_AT_SMALL_SIZES, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    elements = spark.range(0, 40_000, 1, 8).selectExpr(
+        "id",
+        "IF(id % 2 = 0, 'node', 'way') AS type",
+        "map('highway', 'path') AS tags",
+        "id / 1000 AS lat",
+        "0D AS lon",
+        "array(struct(0L AS ref), struct(id - 1 AS ref)) AS nds",
+    )
+    plan = executed_plan(road_segments(elements, Tables(spark, empty_dir).points, 10))
+    assert "skew=true" in plan and "ExistingRDD[node_id" not in plan
+
+
 def test_cell_sets_are_exact_on_both_sides_of_zero(spark):
     cells = spark.range(-300, 300).selectExpr("id AS cell")
     members = cells.where("pmod(hash(cell), 3) = 0 OR cell IN (-65, -64, -1, 0, 63, 64)")
