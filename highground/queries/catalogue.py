@@ -16,11 +16,24 @@ from highground.queries import (
     mapping,
     refuges,
     relocation,
+    roads,
     streams,
     upkeep,
 )
 
-MODULES = (evacuation, mapping, elevation, refuges, exposure, connectivity, relocation, upkeep, streams, estimates)
+MODULES = (
+    evacuation,
+    mapping,
+    elevation,
+    refuges,
+    exposure,
+    connectivity,
+    roads,
+    relocation,
+    upkeep,
+    streams,
+    estimates,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

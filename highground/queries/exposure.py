@@ -11,6 +11,7 @@ from highground.functions.rise import is_wet
 from highground.operators import elements, exposure
 from highground.operators.flooding import is_flooded, is_safe_city, place_floors, plan_sites, with_floors
 from highground.operators.grids import FLAT
+from highground.operators.outlines import outline_flooding
 from highground.operators.roads import road_flooding
 from highground.rules import DEFAULT_RISE
 from highground.sources.readers import Tables
@@ -165,3 +166,17 @@ def flooded_roads(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE)
     """
     tables = Tables(spark, data_dir)
     return road_flooding(tables.elements, tables.points, rise)
+
+
+def flooded_outlines(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+    """How much land goes under in the settlements and islands that are mapped as outlines, which a plan skips.
+
+    An outline is a closed way with a place tag and at least four entries. Its located nodes form a polygon in
+    flat degrees, which may cross itself: the even-odd rule decides what is inside.
+
+    Returns:
+        For each ``way_id``: the measured ``land_points`` inside, the ``flooded_points`` among them, and their
+        ``lowest_elevation``.
+    """
+    tables = Tables(spark, data_dir)
+    return outline_flooding(tables.elements, tables.points, rise)

@@ -116,3 +116,22 @@ segments AS (
 SELECT way_id, count(*)::INT AS segments, (count(*) FILTER (wet))::INT AS flooded_segments,
        sum(km) AS length_km, sum(km) FILTER (wet) AS flooded_km
 FROM segments GROUP BY way_id HAVING bool_or(wet)"""
+
+FLOODED_OUTLINES = f"""{TERMS},
+outlines AS (
+    SELECT DISTINCT id AS way_id, nds FROM map_elements
+    WHERE type = 'way' AND tags['place'] IS NOT NULL AND len(nds) >= 4 AND nds[1].ref = nds[-1].ref),
+rings AS (
+    SELECT way_id, list({{x: lon, y: lat}} ORDER BY stop) AS ring, min(lat) AS south, max(lat) AS north
+    FROM (SELECT way_id, unnest(nds).ref AS id, generate_subscripts(nds, 1) AS stop FROM outlines) JOIN nodes USING (id)
+    GROUP BY way_id),
+edges AS (SELECT way_id, south, north, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM rings),
+land AS MATERIALIZED (SELECT row_number() OVER () AS point, lat, lon, elevation FROM points WHERE {LAND}),
+inside AS (
+    SELECT way_id, elevation
+    FROM edges JOIN land ON lon >= least(a.x, b.x) AND lon < greatest(a.x, b.x) AND lat BETWEEN south AND north
+    WHERE lat < a.y + (lon - a.x) / (b.x - a.x) * (b.y - a.y)
+    GROUP BY way_id, point, elevation HAVING count(*) % 2 = 1)
+SELECT way_id, count(elevation) AS land_points, count(*) FILTER (elevation <= 10) AS flooded_points,
+       min(elevation) AS lowest_elevation
+FROM outlines LEFT JOIN inside USING (way_id) GROUP BY way_id"""

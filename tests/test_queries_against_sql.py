@@ -78,6 +78,7 @@ def test_on_empty_tables(answer, empty_dir, name):
         "nearest_high_ground",
         "place_own_elevation",
         "flooded_roads",
+        "stream_current_places",
         "cut_off_places",
         "flood_exposure_by_month",
         "stream_flood_zone_edits",
