@@ -86,7 +86,8 @@ def test_measures_and_distances_of_odd_rows(spark, references):
 def test_junk_goes_and_prose_of_any_length_stays(spark, references):
     chance, words = random.Random(1), words_in(prose(100, 400))
     rare = [word for word in words if word not in COMMON_WORDS["en"]]
-    junk = [" ".join(rare), "!! ".join(words).upper(), "### ".join(words), " ".join(str(chance.random()) for _ in words)]
+    figures = " ".join(str(chance.random()) for _ in words)
+    junk = [" ".join(rare), "!! ".join(words).upper(), "### ".join(words), figures]
     good = [prose(n, 10 + n) for n in range(200)] + [" ".join(rare[:30])]
     documents = with_clashing_columns(documents_of(spark, [*junk, *good, None]), "kept", "original")
     kept = keep_good(documents, references)
