@@ -31,6 +31,11 @@ def with_membership(rows: DataFrame, cells: DataFrame, name: str) -> DataFrame:
     return rows.join(cells, _is_member("cell"), "left").selectExpr(*rows.columns, f"word IS NOT NULL AS {name}")
 
 
+def word_ends(cells: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` cell that each word of the set has room for."""
+    return cells.selectExpr("word * 64 AS first", "word * 64 + 63 AS last")
+
+
 def _word(key: str) -> str:
     return f"shiftright({key}, 6)"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from highground.functions.rise import require_rise
 from highground.functions.sql import named
-from highground.operators.cell_sets import cell_set, in_cell_set
+from highground.operators.cell_sets import cell_set, in_cell_set, word_ends
 from highground.operators.flooding import points_in_cells
 from highground.operators.ranking import first_per_key
 from highground.operators.staging import Scratch
@@ -71,8 +71,8 @@ class StoredElevations:
         if self.cells.has(batch):
             return
         self.readings.upsert(batch, points_in_cells(points.where(IS_MEASURED)))
-        new = self.readings.batch(batch)
-        touched, region = cell_set(new), in_ranges_of(new, "cell")
+        touched = cell_set(self.readings.batch(batch))
+        region = in_ranges_of(word_ends(touched), "cell")
         current = self.readings.read(narrow=lambda readings: in_cell_set(readings.where(region), touched))
         summary = named(lowest_elevation="min(elevation)", positions="count(*)", updated_at="max(delivered_at)")
         self.cells.upsert(batch, current.groupBy("cell").agg(*summary))

@@ -168,17 +168,21 @@ def _since_compaction(commits: Sequence[Commit]) -> Sequence[Commit]:
     return commits[max((at for at, commit in enumerate(commits) if commit.batch == _COMPACTED), default=0) :]
 
 
-def in_ranges_of(rows: DataFrame, column: str) -> str:
-    """A condition on a bigint column that all the rows meet. Unlike a join, it lets a scan skip files and pages."""
-    low, high = rows.agg(*named(low=f"min({column})", high=f"max({column})")).first()
-    if low is None:
+def in_ranges_of(spans: DataFrame, column: str) -> str:
+    """A condition on a bigint column that holds from every row's ``first`` to its ``last`` value.
+
+    Unlike a join, it lets a scan skip files and pages.
+    """
+    ends = named(first="min(first)", last="max(last)")
+    first, last = spans.agg(*ends).first()
+    if first is None:
         return "false"
-    slices = rows.groupBy(*named(slice=f"{column} DIV {(high - low) // MOST_RANGES + 1}L"))
-    ranges = slices.agg(*named(low=f"min({column})", high=f"max({column})")).collect()
-    return " OR ".join(f"({column} >= {low}L AND {column} <= {high}L)" for _, low, high in sorted(ranges))
+    ranges = spans.groupBy(*named(slice=f"first DIV {(last - first) // MOST_RANGES + 1}L")).agg(*ends).collect()
+    return " OR ".join(f"({column} >= {first}L AND {column} <= {last}L)" for _, first, last in sorted(ranges))
 
 
 def sharing_keys_with(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows a table, clustered by ``column``, to the values that a staged batch has there."""
-    in_ranges, keys = in_ranges_of(batch, column), as_lookup(batch.select(column))
+    keys = as_lookup(batch.select(column))
+    in_ranges = in_ranges_of(keys.select(*named(first=column, last=column)), column)
     return lambda rows: rows.where(in_ranges).join(keys, column, "left_semi")

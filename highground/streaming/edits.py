@@ -41,9 +41,10 @@ class CurrentPlacesStream(StreamJob):
                 ("versions", "place_id bigint, version bigint, is_place boolean", "place_id"),
             )
         )
-        nodes = self._as_places(snapshot_versions(elements))
-        self.places.start_from(nodes.where("is_place").select(self.places.columns))
-        self.versions.start_from(nodes.select(self.versions.columns))
+        with Scratch() as scratch:
+            nodes = scratch.stage("nodes", self._as_places(snapshot_versions(elements)))
+            self.places.start_from(nodes.where("is_place").select(self.places.columns))
+            self.versions.start_from(nodes.select(self.versions.columns))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self._as_places(feed_versions(rows))
@@ -134,7 +135,8 @@ class PopulationJumpStream(StreamJob):
         schema = "node_id bigint, snapshot_version bigint, snapshot_people int"
         self.snapshot = BatchLog(self.spark, f"{self.folder}/snapshot", schema, clustered_by="node_id")
         nodes = elements.where("type = 'node'").selectExpr("id", "version", TAGGED_PEOPLE)
-        self.snapshot.start_from(nodes.toDF(*self.snapshot.columns))
+        with Scratch() as scratch:
+            self.snapshot.start_from(scratch.stage("nodes", nodes.toDF(*self.snapshot.columns)))
         schema = "node_id bigint, version bigint, edited_at timestamp_ltz, old_people int, new_people int"
         self.alerts = BatchLog(self.spark, f"{self.folder}/alerts", schema)
 

@@ -83,7 +83,8 @@ def test_a_name_follows_the_rows_and_their_repeats_but_not_their_order(spark):
 
 def test_ranges_cover_their_rows_up_to_the_ends_of_the_type(spark):
     rows = frame(spark, "id bigint", [(-(2**63),), (-5,), (7,), (2**63 - 1,)])
-    assert_same_rows(rows.union(spark.range(8, 99)).where(in_ranges_of(rows, "id")), rows)
+    in_ranges = in_ranges_of(rows.selectExpr("id AS first", "id AS last"), "id")
+    assert_same_rows(rows.union(spark.range(8, 99)).where(in_ranges), rows)
 
 
 def test_an_equally_large_delivery_is_applied_and_an_identical_one_is_not(spark, tmp_path):
@@ -111,7 +112,7 @@ def test_an_equally_large_feed_is_merged_and_another_snapshot_refused(spark, tmp
 
 
 def test_a_small_delivery_costs_no_more_against_ten_times_the_history(spark, tmp_path):
-    def survey(count):
+    def readings(count):
         return spark.range(count, numPartitions=2).selectExpr(
             "id % 100 / 200 AS lat", "id DIV 100 / 200 AS lon", "7 AS elevation", "timestamp(id) AS delivered_at"
         )
@@ -119,9 +120,9 @@ def test_a_small_delivery_costs_no_more_against_ten_times_the_history(spark, tmp
     costs = []
     for count in (50_000, 500_000):
         stored = StoredElevations(spark, f"{tmp_path}/{count}")
-        stored.upsert("history", survey(count))
+        stored.upsert("history", readings(count))
         with measured_work(spark, tmp_path / f"log-{count}") as work:
-            stored.upsert("small", survey(100))
+            stored.upsert("small", readings(100))
         costs.append(work)
     assert costs[1].rows_read < 2 * costs[0].rows_read and costs[1].rows_shuffled < 2 * costs[0].rows_shuffled
 
