@@ -9,7 +9,7 @@ from highground.functions.rise import is_dry
 from highground.functions.sql import named
 from highground.operators.flooding import is_flooded
 from highground.operators.links import links_within
-from highground.operators.staging import stage, stage_and_measure
+from highground.operators.staging import Scratch, stage
 
 
 def select_shelters(places: DataFrame, rise: int, shelters: int = 20, reach: int = 10) -> DataFrame:
@@ -30,30 +30,35 @@ def select_shelters(places: DataFrame, rise: int, shelters: int = 20, reach: int
 
     picks = places.sparkSession.range(0).selectExpr("id AS site_id", "id AS new_places", "id AS new_people")
     weakest = 0
-    while True:
-        gains = cover.selectExpr(
-            "*",
-            "sum(places) OVER (PARTITION BY site_id) AS new_places",
-            "sum(people) OVER (PARTITION BY site_id) AS new_people",
-        )
-        gains, measured = stage_and_measure(gains.where(f"new_people >= {weakest}"), links="count(*)")
-        if not measured["links"]:
-            return _strongest(picks, shelters).selectExpr(
-                "row_number() OVER (ORDER BY new_people DESC, site_id) AS pick", "*"
+    with Scratch() as scratch:
+        while True:
+            gains = cover.selectExpr(
+                "*",
+                "sum(places) OVER (PARTITION BY site_id) AS new_places",
+                "sum(people) OVER (PARTITION BY site_id) AS new_people",
+            ).where(f"new_people >= {weakest}")
+            gains, measured = scratch.stage_and_measure("gains", gains, links="count(*)")
+            if not measured["links"]:
+                return stage(picks).selectExpr("row_number() OVER (ORDER BY new_people DESC, site_id) AS pick", "*")
+            covered = scratch.stage("covered", _won_outright(gains))
+            picks, measured = scratch.stage_and_measure(
+                "picks",
+                _strongest(picks.unionByName(covered.select(*picks.columns).distinct()), shelters),
+                weakest=f"IF(count(*) = {shelters}, min(new_people), 0)",
             )
-        covered = stage(
-            gains.groupBy("from_cell", "places")
-            .agg(*named(best="min(struct(-new_people, site_id, new_places, new_people))"))
-            .select("from_cell", "places", "best.site_id", "best.new_places", "best.new_people")
-            .selectExpr("*", "sum(places) OVER (PARTITION BY site_id) AS won_places")
-            .where("won_places = new_places")
-        )
-        picks, measured = stage_and_measure(
-            _strongest(picks.unionByName(covered.select(*picks.columns).distinct()), shelters),
-            weakest=f"IF(count(*) = {shelters}, min(new_people), 0)",
-        )
-        weakest = measured["weakest"]
-        cover = gains.where(f"new_people >= {weakest}").join(covered, "from_cell", "left_anti").select(*cover.columns)
+            weakest = measured["weakest"]
+            cover = gains.where(f"new_people >= {weakest}").join(covered, "from_cell", "anti").select(*cover.columns)
+
+
+def _won_outright(gains: DataFrame) -> DataFrame:
+    """The cells of those sites that are the strongest for every cell in their reach."""
+    return (
+        gains.groupBy("from_cell", "places")
+        .agg(*named(best="min(struct(-new_people, site_id, new_places, new_people))"))
+        .select("from_cell", "places", "best.site_id", "best.new_places", "best.new_people")
+        .selectExpr("*", "sum(places) OVER (PARTITION BY site_id) AS won_places")
+        .where("won_places = new_places")
+    )
 
 
 def _strongest(picks: DataFrame, count: int) -> DataFrame:
