@@ -155,6 +155,8 @@ def _article(elements: list[Element]) -> set[Element]:
     # An article that starts with its own headline and has more to say needs little from around it.
     is_whole = best.article is not None or (best.has_headline and best.has_prose)
     best = _with_wrappers(best.article or best)
+    if not is_whole and best.parent and best.parent.has_headline and best.parent.names & CONTENT_NAMES:
+        return {best.parent}
     siblings = [element for element in elements if element.parent is best.parent]
     # Only paragraphs that stand together count for a sibling. Comments and teasers each sit in a box of their own.
     strong = {_with_wrappers(element) for element in elements if _score(element, with_passed=False) >= enough}

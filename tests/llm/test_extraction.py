@@ -45,6 +45,8 @@ LAYOUTS = {
     f"<section><div><p>{SECOND}</p></div></section></article>",
     "title in a box": f"<nav>{LINKS}</nav><div><div class=post-header><h1>Flood</h1></div>"
     f"<div class=post-body><p>{FIRST}<p>Short.<p>{SECOND}</div></div>",
+    "one heavy part": f"<div>{CHATTER}</div><div class=entry><h1>Flood</h1><div class=text><p>{FIRST}</p></div>"
+    f"<div>Short.</div><div class=text><p>{SECOND}</p></div></div>",
     "line breaks": f"<div>{LINKS}</div><div>Flood<br>{FIRST}<br><br>Short.<br/>{SECOND}</div>",
     "broken markup": f"<HEAD><title>No</title><script>'</p><p>x'</script><BODY><!-- <p>no --><![odd]><DIV><H1>Flood"
     f"</H1><P><B>{FIRST}<br><P>Sh</B>ort.</span></p></p><p>{SECOND}",
