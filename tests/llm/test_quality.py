@@ -4,6 +4,7 @@ import math
 import random
 import unicodedata
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -15,6 +16,10 @@ from tests.llm.texts import AWKWARD_TEXTS, COMMON_WORDS, documents_of, prose, wi
 from tests.plans import executed_plan
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+CORPUS = {
+    "en": [*map(prose, range(40)), "spam " * 50_000, "$$$ ###"],
+    "de": [prose(n, lang="de") for n in range(20)],
+}
 
 
 def base_by_hand(doc_id, text):
@@ -51,8 +56,7 @@ def distance_by_hand(counts, shares):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    english = documents_of(spark, [*map(prose, range(40)), "spam " * 50_000, "$$$ ###", None])
-    german = documents_of(spark, [prose(n, lang="de") for n in range(20)], "de")
+    english, german = (documents_of(spark, [*texts, None, " "], lang) for lang, texts in CORPUS.items())
     return fit_references(english.union(german).union(documents_of(spark, ["too few"], "fr")))
 
 
@@ -62,7 +66,9 @@ def test_references_hold_each_language_s_common_words_in_spite_of_junk(reference
     for row in found:
         assert len(row.common_words) == 12
         assert {word.lower().rstrip(".") for word in row.common_words} <= set(COMMON_WORDS[row.lang])
-        assert row.word_shares[-1] == pytest.approx(0.7, abs=0.03)
+        texts = list(map(words_in, CORPUS[row.lang]))
+        shares = [fmean(words.count(word) / len(words) for words in texts) for word in row.common_words]
+        assert row.word_shares == pytest.approx([*shares, 1 - sum(shares)], abs=1e-5)
 
 
 def test_measures_and_distances_of_odd_rows(spark, references):
