@@ -1,8 +1,9 @@
 """Merkle trees over paragraphs and sections, in built-in Spark functions only.
 
-A paragraph is a line of the text, and a leaf is its SHA-256. A section ends after a blank line, or after a
-paragraph whose hash says so (one in eight), so an edit changes no section but its own even in a text without blank
-lines. A section's hash covers its leaves, and the root covers the sections. Equal roots mean equal texts.
+A paragraph is a line of the text. A section ends after a blank line, or after a paragraph whose hash says so (one
+in eight), so an edit changes no section but its own even in a text without blank lines. The root's SHA-256 covers
+the sections, and a section's covers its paragraphs. A paragraph's covers its sentences, which are the leaves, so
+that a text of one long paragraph still has branches to compare. Equal roots mean equal texts.
 """
 
 from __future__ import annotations
@@ -13,23 +14,30 @@ from pyspark.sql import functions as F
 from highground.llm.text import WORD, let, total
 
 HASH_CHARS = 64
+# Exactly one space, so the sentences still determine their paragraph.
+SENTENCE_GAP = "' (?<=[.!?] )'"
 
 
 def tree_of(text: str) -> str:
     """An expression for the tree of a whole text. A null text is empty.
 
     It is a struct of the ``root``, the ``sections`` (``hash``, ``first`` paragraph from 0, ``n_paragraphs``) and
-    the ``paragraphs`` (``hash``, ``n_chars``). Each level is hashed under a prefix of its own.
+    the ``paragraphs`` (``hash``, ``n_chars``, and ``sentences`` with the same two). Each level is hashed under a
+    prefix of its own.
     """
+    paragraph = let(
+        f"named_struct('hash', {_parent('paragraph', 'leaves')}, 'n_chars', length(line), 'sentences', leaves)",
+        leaves=f"""transform(split(line, {SENTENCE_GAP}),
+            sentence -> struct(sha2(concat('sentence:', sentence), 256) AS hash, length(sentence) AS n_chars))""",
+    )
     return let(
-        f"named_struct('root', {_parent('document', 'sections')}, 'sections', sections, 'paragraphs', leaves)",
+        f"named_struct('root', {_parent('document', 'sections')}, 'sections', sections, 'paragraphs', paragraphs)",
         lines=f"split(coalesce({text}, ''), '\\n')",
-        leaves="""transform(lines,
-            line -> struct(sha2(concat('paragraph:', line), 256) AS hash, length(line) AS n_chars))""",
+        paragraphs=f"transform(lines, line -> {paragraph})",
         ends=f"""filter(sequence(1, size(lines)),
-            n -> n = size(lines) OR leaves[n - 1].hash < '2' OR NOT lines[n - 1] RLIKE {WORD})""",
+            n -> n = size(lines) OR paragraphs[n - 1].hash < '2' OR NOT lines[n - 1] RLIKE {WORD})""",
         sections=f"""zip_with(slice(array_prepend(ends, 0), 1, size(ends)), ends, (low, high) -> named_struct(
-            'hash', {_parent("section", "slice(leaves, low + 1, high - low)")},
+            'hash', {_parent("section", "slice(paragraphs, low + 1, high - low)")},
             'first', low, 'n_paragraphs', high - low))""",
     )
 
@@ -39,14 +47,14 @@ def _parent(level: str, children: str) -> str:
 
 
 def likeness(tree: str, other_tree: str) -> str:
-    """An expression for how alike two trees are: 1 for equal roots and only then, 0 without a common paragraph.
+    """An expression for how alike two trees are: 1 for equal roots and only then, 0 without a common sentence.
 
-    It is the Jaccard similarity of their distinct paragraphs, each weighed by its length with its line feed.
+    It is the Jaccard similarity of their distinct sentences, each weighed by its length with the gap after it.
     Differing roots count as one more character, which tells apart texts that differ only in order or repeats.
     """
 
     def leaves(of: str) -> str:
-        return f"transform({of}.paragraphs, leaf -> concat(leaf.hash, leaf.n_chars + 1))"
+        return f"transform(flatten({of}.paragraphs.sentences), leaf -> concat(leaf.hash, leaf.n_chars + 1))"
 
     def weight(found: str) -> str:
         return total(f"transform({found}, leaf -> CAST(substring(leaf, {HASH_CHARS + 1}) AS BIGINT))")
@@ -100,14 +108,14 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
             "doc_id",
             "version",
             """inline(transform(tree.sections, (part, number) -> struct(number AS section, part.hash AS hash,
-                part.first AS first, slice(tree.paragraphs, part.first + 1, part.n_paragraphs) AS leaves)))""",
+                part.first AS first, slice(tree.paragraphs, part.first + 1, part.n_paragraphs) AS children)))""",
         )
     )
     paragraphs = (
         _with_edited(sections, "section")
         .where("edited")
-        .selectExpr("doc_id", "version", "section", "first", "posexplode(leaves) AS (place, leaf)")
-        .selectExpr("doc_id", "version", "section", "first + place AS paragraph", "leaf.*")
+        .selectExpr("doc_id", "version", "section", "first", "posexplode(children) AS (place, child)")
+        .selectExpr("doc_id", "version", "section", "first + place AS paragraph", "child.hash", "child.n_chars")
     )
     return _with_edited(paragraphs, "paragraph").drop("hash")
 

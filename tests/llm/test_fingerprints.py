@@ -1,6 +1,7 @@
 """Merkle trees against plain Python, and what their branches say about edits."""
 
 import hashlib
+import re
 
 import pytest
 
@@ -17,15 +18,16 @@ def root_by_hand(text):
 
     sections = [""]
     for line in (text or "").split("\n"):
-        leaf = digest("paragraph", line)
-        sections[-1] += leaf
-        if leaf[0] in "01" or not words_in(line):
+        paragraph = digest("paragraph", "".join(digest("sentence", part) for part in re.split("(?<=[.!?]) ", line)))
+        sections[-1] += paragraph
+        if paragraph[0] in "01" or not words_in(line):
             sections.append("")
-    return digest("document", "".join(digest("section", leaves) for leaves in sections if leaves))
+    return digest("document", "".join(digest("section", hashes) for hashes in sections if hashes))
 
 
 def test_roots_of_odd_rows_without_python_or_a_shuffle(spark):
-    texts = [*AWKWARD_TEXTS, "a\nb", "a\nb\n", "a\n\nb", "b\na", "\n".join(map(str, range(100_000)))]
+    texts = [*AWKWARD_TEXTS, "a\nb", "a\nb\n", "a\n\nb", "b\na", "a. b", "a.  b", "a.\nb", "a. ", "a."]
+    texts += ["\n".join(map(str, range(100_000))), "Again. " * 100_000]
     pairs = [*enumerate(texts), (None, "a\nb"), (None, "a\nb")]
     documents = with_clashing_columns(documents_of(spark, pairs), "tree", "lines", "leaves", "ends", "n", "line")
     roots = with_tree(documents).select("doc_id", "tree.root")
@@ -34,13 +36,14 @@ def test_roots_of_odd_rows_without_python_or_a_shuffle(spark):
     assert not any(node in executed_plan(roots) for node in ("Exchange", "Python", "InArrow"))
 
 
-def test_likeness_is_the_weight_of_the_common_paragraphs(spark):
+def test_likeness_is_the_weight_of_the_common_sentences(spark):
     lines = [f"{n:06d}" for n in range(80_000)]
     cases = [
         ("same\ntext", "same\ntext", 1.0),
         (None, "", 1.0),
         ("one", "other", 0.0),
         ("abc\nde", "abc\nf", 4 / (4 + 3 + 2 + 1)),
+        ("Yes! No. Maybe", "Yes! No.", 9 / (9 + 6 + 1)),
         ("abc\nde", "de\nabc\nabc", 7 / 8),
         ("\n".join(lines[:60_000]), "\n".join(lines[20_000:]), 280_000 / 560_001),
     ]
