@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import hashlib
-import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from highground.functions.sql import utc_date
 from highground.sources.batches import content_name
 from highground.sources.stored import StateMismatch
 from highground.sources.workspace import count_paths, full_path
+from highground.sources.writers import write_parquet
 from highground.streaming.job import FILES_PER_BATCH, StreamJob
 
 DELIVERIES = 3
@@ -28,7 +27,7 @@ def replay(job: StreamJob, table: str, time: str) -> DataFrame:
     files = _files_of(job, inbox)
     if files:
         job.run(inbox, only=min(files))
-        job.run(inbox, files_per_batch=min(math.ceil(len(files) / DELIVERIES), FILES_PER_BATCH))
+        job.run(inbox, files_per_batch=min(max(len(files) // (DELIVERIES - 1), 1), FILES_PER_BATCH))
     return job.result()
 
 
@@ -44,8 +43,8 @@ def _as_folder(job: StreamJob, table: str, time: str) -> str:
     rows = spark.read.schema(job.input_schema).parquet(table)
     inbox = f"{job.folder}/deliveries/{hashlib.sha256(table.encode()).hexdigest()[:20]}"
     if not count_paths(spark, f"{inbox}/_SUCCESS"):
-        delivery = F.expr(f"CAST((month({utc_date(time)}) - 1) * {DELIVERIES} DIV 12 AS INT)")
-        rows.repartitionById(DELIVERIES, delivery).write.parquet(inbox, mode="overwrite")
-    elif content_name(rows) != content_name(spark.read.schema(job.input_schema).parquet(inbox)):
+        delivery = f"(month({utc_date(time)}) - 1) * {DELIVERIES} DIV 12 AS delivery"
+        write_parquet(rows.selectExpr("*", delivery), inbox, ["delivery"])
+    elif content_name(rows) != content_name(spark.read.schema(job.input_schema).parquet(inbox).drop("delivery")):
         raise StateMismatch(f"{table} has changed since {job.folder} took it in; deliver new rows as new files")
     return inbox
