@@ -8,6 +8,9 @@ import numpy as np
 
 from highground.functions.hexgrid import STRIDE
 
+# Cells that look around them together, which bounds the links and ranges held at a time.
+CELLS_AT_ONCE = 2048
+
 
 class Links(NamedTuple):
     """Pairs of a place cell and a city cell, by their positions in two sorted arrays, in order of ``origin``."""
@@ -39,7 +42,8 @@ def any_in_reach(origins: np.ndarray, destinations: np.ndarray, reach: int) -> n
     """Which origins would get a link, without making the links."""
     if not destinations.size:
         return np.zeros(len(origins), bool)
-    return _ranges_in_reach(origins, destinations, reach)[2].any(axis=1)
+    parts = np.array_split(origins, len(origins) // CELLS_AT_ONCE + 1)
+    return np.concatenate([_ranges_in_reach(part, destinations, reach)[2].any(axis=1) for part in parts])
 
 
 def _ranges_in_reach(origins: np.ndarray, destinations: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:

@@ -7,10 +7,8 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from highground.kernels.matching import admit, any_in_reach, links_in_reach, spans
+from highground.kernels.matching import CELLS_AT_ONCE, admit, any_in_reach, links_in_reach, spans
 
-# Cells that look for a city together, which bounds the links held at a time.
-CELLS_AT_ONCE = 2048
 NO_CITY = -1
 
 
