@@ -28,7 +28,7 @@ from highground.operators.staging import Scratch, fits_broadcast, shuffle_partit
 
 Batches = Iterator[pa.RecordBatch]
 
-ROWS_AT_ONCE = 200_000
+ROWS_AT_ONCE = 50_000
 KEPT = "kept_"
 # No word has more ids than bytes, but for the few characters that normalising lengthens.
 ENTRY_BYTES = "48L + 5 * octet_length(word)"

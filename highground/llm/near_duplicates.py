@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.functions.sql import named
-from highground.llm.arrays import in_slices, list_rows, offsets_of
+from highground.llm.arrays import SMALL_BATCH_SETTINGS, in_slices, list_rows, offsets_of
 from highground.llm.components import connected_components
 from highground.llm.shingles import band_keys, shingle_sets, similar_groups, sketch
 from highground.operators.ranking import first_per_key
 from highground.operators.staging import Scratch, as_lookup, shuffle_partitions, stage, stage_as_table
+from highground.session import with_defaults
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -75,7 +76,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
         ``kept``, which is true where that is its own.
     """
     texts = documents.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)")
-    with Scratch() as scratch:
+    with Scratch() as scratch, with_defaults(documents.sparkSession, SMALL_BATCH_SETTINGS):
         signed = scratch.stage("signatures", _signatures(texts, likeness))
         originals, copy_links = _split_off_copies(signed.where("n_shingles > 0 AND doc_id IS NOT NULL"))
         crowds, found = scratch.stage_and_measure(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 
 import numpy as np
@@ -48,6 +49,8 @@ class SharedTokenizer:
 
     def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`encode_texts`, for strings that aren't cut any further."""
+        # A task has one core, and every further thread of the library would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, known = self._shared.value
         coded = pieces.cast(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
