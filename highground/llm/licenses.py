@@ -14,7 +14,7 @@ from highground.operators.ranking import first_per_key
 from highground.operators.staging import as_lookup, stage
 
 # A passage is compared with the templates only if it has one of these words.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|released under"
+CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|released under|redistribut|warrant"
 LICENSE_FILE = quoted(r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|java|go|rs|c|h|cpp|rb)\z)[^/]*)?\z")
 COMMENT = quoted(r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?)++")
 PARAGRAPH_BREAK = quoted(r"\n[ \t\r#/*;%-]*+\n")
@@ -66,14 +66,20 @@ def scan_licenses(
 def best_matches(texts: DataFrame, templates: Sequence[Template], min_cosine: float, cue: str = CUE) -> DataFrame:
     """The ``license`` and ``cosine`` of each ``text_key`` whose ``text`` has a passage near enough to a template.
 
-    The passages are the whole text and each comment block, paragraph and sentence. A passage that many files
-    share, such as a standard header, is scored once.
+    The passages are each comment block, paragraph and sentence that has a cue, and all such paragraphs together.
+    The code or prose around them is never shuffled, and a header that many files share is scored once.
     """
-    parts = (
-        f"concat(array(text), regexp_extract_all(text, {COMMENT}, 0), "
-        f"split(text, {PARAGRAPH_BREAK}), split(text, {SENTENCE_BREAK}))"
+
+    def with_cue(parts: str) -> str:
+        return f"filter({parts}, part -> part RLIKE {quoted(cue)})"
+
+    cued = let(
+        "array_distinct(concat(comments, paragraphs, sentences, array(notice)))",
+        comments=with_cue(f"regexp_extract_all(text, {COMMENT}, 0)"),
+        paragraphs=with_cue(f"split(text, {PARAGRAPH_BREAK})"),
+        notice="array_join(paragraphs, '\\n')",
+        sentences=with_cue(f"split(notice, {SENTENCE_BREAK})"),
     )
-    cued = f"array_distinct(filter({parts}, part -> part RLIKE {quoted(cue)}))"
     passages = texts.selectExpr("text_key", f"explode({cued}) AS passage")
     passages = stage(passages.withColumn("passage_key", F.md5("passage")))
     cosines = template_cosines(passages.select("passage_key", "passage").dropDuplicates(["passage_key"]), templates)
