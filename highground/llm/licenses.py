@@ -14,7 +14,7 @@ from highground.operators.ranking import first_per_key
 from highground.operators.staging import as_lookup, stage
 
 # A passage is compared with the templates only if it has one of these words.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|released under|redistribut|warrant"
+CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|released under|permission|redistribut|warrant"
 LICENSE_FILE = quoted(r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|java|go|rs|c|h|cpp|rb)\z)[^/]*)?\z")
 COMMENT = quoted(r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?)++")
 PARAGRAPH_BREAK = quoted(r"\n[ \t\r#/*;%-]*+\n")
