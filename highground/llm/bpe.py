@@ -25,11 +25,15 @@ from highground.llm.arrays import in_slices, list_rows, offsets_of
 from highground.llm.text import words_of
 from highground.llm.tokenizing import SharedTokenizer
 from highground.operators.staging import Scratch, fits_broadcast, shuffle_partitions, stage_as_table
+from highground.session import with_defaults
 
 Batches = Iterator[pa.RecordBatch]
 
 ROWS_AT_ONCE = 50_000
 KEPT = "kept_"
+# Spark measures an Arrow batch after every row, unless its limit is this one. The limit on rows is enough for
+# single words and pieces, so a job that only encodes or decodes runs much faster with it.
+SMALL_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 # No word has more ids than bytes, but for the few characters that normalising lengthens.
 ENTRY_BYTES = "48L + 5 * octet_length(word)"
 SPACING_PROBE = " One  two,\tthree's\n\n4\r\x0b\x0cé "
@@ -66,7 +70,7 @@ def encode(documents: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("do
     no rows. A tokenizer whose ids depend on the white space between words is refused.
     """
     _require_word_by_word(Tokenizer.from_file(tokenizer_path))
-    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path, remembered=ROWS_AT_ONCE)
 
     def assemble(batches: Batches) -> Batches:
         for words, offsets in _whole_documents(batches):
@@ -121,7 +125,8 @@ def round_trip_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
     )
     decoded = decode(encoded, tokenizer_path, keep=("doc_id", "n_tokens", "ids_sha256"))
-    return decoded.selectExpr("* EXCEPT (text)", "sha2(text, 256) AS decoded_sha256")
+    with with_defaults(documents.sparkSession, SMALL_ROW_SETTINGS):
+        return stage_as_table(decoded.selectExpr("* EXCEPT (text)", "sha2(text, 256) AS decoded_sha256"))
 
 
 def _require_word_by_word(tokenizer: Tokenizer) -> None:

@@ -13,8 +13,6 @@ from tokenizers import Tokenizer
 
 from highground.llm.arrays import binary_rows, bytes_of
 
-# These bound a Python worker's memory of encoded pieces to some 150 MB.
-REMEMBERED_PIECES = 1_000_000
 LONGEST_REMEMBERED = 32
 PIECES_PER_CALL = 4096
 
@@ -23,9 +21,11 @@ class SharedTokenizer:
     """A file of the ``tokenizers`` library, broadcast to the tasks. It never adds, cuts or pads ids.
 
     The string of a special token inside a text gets that token's id, as the library gives it by default.
+    A worker remembers the ids of up to ``remembered`` short pieces, at some 150 bytes each.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, remembered: int = 1_000_000) -> None:
+        self.remembered = remembered
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -56,7 +56,7 @@ class SharedTokenizer:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(known.get, distinct))
         missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(known) + len(missing) > REMEMBERED_PIECES:
+        if len(known) + len(missing) > self.remembered:
             known.clear()
         for start in range(0, len(missing), PIECES_PER_CALL):
             some = missing[start : start + PIECES_PER_CALL]

@@ -58,8 +58,7 @@ def test_an_empty_table_gives_no_rows(spark, word_path):
 
 
 def test_the_sample_corpus_goes_through_two_joins_and_no_shuffle(spark, small_dir, word_path):
-    result = bpe_round_trip(spark, small_dir)
-    pairs = read_documents(spark, small_dir).select("doc_id", "text").collect()
-    assert_same_rows(result, digests_by_hand(word_path, pairs))
-    plan = executed_plan(result)
+    documents = read_documents(spark, small_dir).select("doc_id", "text")
+    assert_same_rows(bpe_round_trip(spark, small_dir), digests_by_hand(word_path, documents.collect()))
+    plan = executed_plan(bpe.decode(bpe.encode(documents, word_path), word_path))
     assert plan.count("BroadcastHashJoin") == 2 and "ShuffleQueryStage" not in plan
