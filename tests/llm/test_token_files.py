@@ -19,7 +19,7 @@ from highground.llm.tokenizing import SharedTokenizer
 from tests.compare import assert_same_rows
 from tests.llm.texts import AWKWARD_TEXTS, documents_of, prose, with_clashing_columns
 
-FRAGMENTS = [*"aZé漢7'.,-@[ \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "'s", "  ", "\n\n", "<|endoftext|>"]
+FRAGMENTS = [*"aZéàí×漢7'.,-@[ \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "'s", "  ", "\n\n", "<|endoftext|>"]
 
 
 def encoded_by_hand(path, pairs, end_id=0):
