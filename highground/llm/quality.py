@@ -20,7 +20,7 @@ from highground.operators.staging import as_lookup
 # Lower-case and caseless letters and white space are two classes, which make up nearly all of a text. Then come
 # capitals, digits, sentence punctuation and marks of emphasis. All other characters form the last class.
 LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-WHITE_SPACE = " \t\n\x0b\x0c\r"
+OTHER_BLANKS = r"\x09-\x0D"
 RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}。、，：；،।""", "!?¡¿！？")
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -76,7 +76,12 @@ def fit_references(documents: DataFrame, common_words: int = 12, min_documents:
     """
     texts = documents.selectExpr("CAST(lang AS STRING)", "CAST(text AS STRING)").where(f"text RLIKE {WORD}")
     # Rounding leaves 1001 values, which bounds the state of an exact median.
-    shares = let("transform(counts, n -> round(n / chars, 3))", counts=_class_counts("text"), chars=total("counts"))
+    shares = let(
+        "transform(counts, n -> round(n / chars, 3))",
+        residue=_residue("text"),
+        counts=_class_counts("text", "residue"),
+        chars=total("counts"),
+    )
     medians = ", ".join(f"median(shares[{index}])" for index in range(len(RARER_CLASSES) + 3))
     classes = as_lookup(
         texts.selectExpr("lang", f"explode(array({shares})) AS shares")
@@ -135,7 +140,7 @@ def assess(documents: DataFrame, references: References | None = None, rules: Qu
             'n_chars', length(body),
             'n_words', CAST(size(words) AS BIGINT),
             'word_chars', CAST(length(body) - classes[1] AS BIGINT),
-            'n_symbols', CAST({_occurrences("body", SYMBOLS)} AS BIGINT),
+            'n_symbols', {_occurrences("residue", SYMBOLS)},
             'n_dup_lines', CAST(size(lines) - size(array_distinct(lines)) AS BIGINT),
             'n_repeat_words', {_repeat_words("words")},
             'class_distance', {distance("classes", f"coalesce(class_shares, {corpus_shares})")},
@@ -143,7 +148,8 @@ def assess(documents: DataFrame, references: References | None = None, rules: Qu
         body="coalesce(CAST(document.text AS STRING), '')",
         words=words_of("body"),
         lines=f"filter(split(body, '\\n'), line -> line RLIKE {WORD})",
-        classes=_class_counts("body"),
+        residue=_residue("body"),
+        classes=_class_counts("body", "residue"),
     )
     # As a generator's output, the measures are taken once however many later expressions and filters read them.
     measured = rows.join(references.languages, "lang", "left").selectExpr("document", f"inline(array({measures}))")
@@ -185,28 +191,34 @@ def _allowance_used(found: str, limit: float, slack: float, length: str, min_len
     return f"coalesce(IF({length} >= {min_length}, try_divide({found} * {found}, {allowed}), NULL), 0)"
 
 
-def _occurrences(text: str, characters: str) -> str:
-    """How often any of some ASCII characters occurs. Replacing works on bytes, and is faster than a pattern."""
-    left = " - ".join(f"octet_length(replace({text}, chr({ord(character)})))" for character in characters)
-    return f"({len(characters)}L * octet_length({text}) - {left})"
+def _residue(text: str) -> str:
+    """The few characters that are neither plain letters nor spaces. Further patterns need only read these."""
+    return f"regexp_replace({text}, {quoted(f'[a-z {LETTERS}]+')}, '')"
+
+
+def _occurrences(residue: str, members: str) -> str:
+    return f"CAST(length(regexp_replace({residue}, {quoted(f'[^{members}]+')}, '')) AS BIGINT)"
 
 
-def _class_counts(text: str) -> str:
-    """Letters, white space, the rarer classes and the rest. The patterns see only what the first two leave."""
-    rarer = ", ".join(f"length(regexp_replace(residue, {quoted(f'[^{members}]+')}, ''))" for members in RARER_CLASSES)
-    letters, rest = f"length({text}) - blanks - length(residue)", f"length(residue) - {total('rarer')}"
+def _class_counts(text: str, residue: str) -> str:
+    """Letters, white space, the rarer classes and the rest."""
+    letters, rest = f"length({text}) - spaces - length({residue})", f"length({residue}) - breaks - {total('rarer')}"
     return let(
-        f"concat(array({letters}, blanks), rarer, array({rest}))",
-        residue=f"regexp_replace({text}, {quoted(f'[{LETTERS}{WHITE_SPACE}]+')}, '')",
-        blanks=_occurrences(text, WHITE_SPACE),
-        rarer=f"CAST(array({rarer}) AS ARRAY<BIGINT>)",
+        f"concat(array({letters}, spaces + breaks), rarer, array({rest}))",
+        spaces=f"octet_length({text}) - octet_length(replace({text}, ' '))",
+        breaks=_occurrences(residue, OTHER_BLANKS),
+        rarer=f"array({', '.join(_occurrences(residue, members) for members in RARER_CLASSES)})",
     )
 
 
 def _word_counts(words: str, common: str) -> str:
     """The uses of each common word, and of all others together."""
-    uses = f"transform({common}, word -> CAST(size({words}) - size(array_remove({words}, word)) AS BIGINT))"
-    return let(f"array_append(uses, size({words}) - {total('uses')})", uses=uses)
+    return let(
+        f"array_append(uses, size({words}) - {total('uses')})",
+        longest=f"array_max(transform({common}, word -> octet_length(word)))",
+        brief=f"filter({words}, word -> octet_length(word) <= longest)",
+        uses=f"transform({common}, word -> CAST(size(brief) - size(array_remove(brief, word)) AS BIGINT))",
+    )
 
 
 def _repeat_words(words: str) -> str:
