@@ -20,14 +20,15 @@ class Runs:
     Attributes:
         kind: The column's type.
         firsts: The least value of each run.
-        before: The weight of all rows ahead of each run.
-        total: The weight of all rows.
+        rows_before, weight_before: The number and the weight of all rows ahead of each run.
+        n_rows: The number of all rows.
     """
 
     kind: DataType
     firsts: list[Any]
-    before: list[int]
-    total: int
+    rows_before: list[int]
+    weight_before: list[int]
+    n_rows: int
 
     @property
     def count(self) -> int:
@@ -46,9 +47,9 @@ class Runs:
         """The least value of a run."""
         return F.get(self._firsts(), number)
 
-    def weight_before(self, number: Column) -> Column:
-        """The weight of all rows ahead of a run."""
-        return F.get(F.lit(self.before).cast("array<bigint>"), number)
+    def start_of(self, number: Column) -> Column:
+        """The place of a run's first row in the whole order, from 0."""
+        return F.get(F.lit(self.rows_before).cast("array<bigint>"), number)
 
     def _firsts(self) -> Column:
         return F.lit(self.firsts).cast(ArrayType(self.kind))
@@ -59,27 +60,24 @@ def cut_into_runs(rows: DataFrame, value: Column, at_most: int, weight: str = "1
 
     Equal values share a run. The cuts are exact, so they don't depend on how the rows are laid out.
     """
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    width = shuffle_partitions(rows)
-    weighed = rows.select(value.alias("value"), *named(weight=weight))
-    weighed = weighed.groupBy("value").agg(*named(weight="sum(weight)"))
+    amounts = named(weight="sum(weight)", n="sum(n)")
+
+    def ahead(window: str, name: str) -> list[str]:
+        return [f"sum({amount}) OVER ({window}) - {amount} AS {amount}_{name}" for amount in ("weight", "n")]
+
+    values = rows.select(value.alias("value"), *named(weight=weight, n="1L")).groupBy("value").agg(*amounts)
     with Scratch() as scratch:
-        ranged = weighed.repartitionByRange("value").withColumn("part", F.spark_partition_id())
-        ranged = scratch.stage("values", ranged)
+        ranged = scratch.stage("values", values.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
         # One row for each partition, which bounds these windows and the broadcast.
-        parts = (
-            ranged.groupBy("part")
-            .agg(*named(weight="sum(weight)"))
-            .selectExpr("part", f"sum(weight) OVER (ORDER BY part {earlier}) AS ahead", "sum(weight) OVER () AS total")
-        )
-        within = f"sum(weight) OVER (PARTITION BY part ORDER BY value {earlier})"
+        parts = ranged.groupBy("part").agg(*amounts)
+        parts = parts.selectExpr("part", *ahead("ORDER BY part", "ahead"), "sum(weight) OVER () AS total")
         cuts = (
-            ranged.join(as_lookup(parts, at_most=24 * width), "part")
-            .selectExpr("value", "total", f"coalesce(ahead, 0) + coalesce({within}, 0) AS before")
-            .groupBy("total", *named(run=f"CAST(before AS DECIMAL(20)) * {at_most} DIV total"))
-            .agg(*named(first="min_by(value, before)", before="min(before)"))
+            ranged.join(as_lookup(parts, at_most=32 * shuffle_partitions(rows)), "part")
+            .selectExpr("*", *ahead("PARTITION BY part ORDER BY value", "within"))
+            .selectExpr("*", "weight_ahead + weight_within AS weight_before", "n_ahead + n_within AS start")
+            .groupBy(*named(run=f"CAST(weight_before AS DECIMAL(20)) * {at_most} DIV total"))
+            .agg(*named(first="min_by(value, start)", start="min(start)", before="min(weight_before)", n="sum(n)"))
             .collect()
         )
-    cuts.sort(key=lambda cut: cut.before)
-    kind = weighed.schema["value"].dataType
-    return Runs(kind, [cut.first for cut in cuts], [cut.before for cut in cuts], cuts[0].total if cuts else 0)
+    firsts, starts, weights, counts = ([cut[at] for cut in sorted(cuts)] for at in ("first", "start", "before", "n"))
+    return Runs(values.schema["value"].dataType, firsts, starts, weights, sum(counts))

@@ -64,7 +64,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 8, output:
     Columns: doc_id, size (UTF-8 bytes plus one), text_crc32, law (what is balanced), shard, slot, grown_shard
     (null, because one more shard would move every cut), curve_index.
     """
-    sharded = assign_shards(read_documents(spark, data_dir), SHARD_DIMENSIONS, shards)
+    sharded = assign_shards(read_documents(spark, data_dir), SHARD_DIMENSIONS, shards, size="n_chars")
     return write_shards(sharded, output or new_folder(spark, "shards")).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",

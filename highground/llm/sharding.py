@@ -38,7 +38,9 @@ def hilbert_index(coordinates: Sequence[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def assign_shards(documents: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
+def assign_shards(
+    documents: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8, size: str = "octet_length(text)"
+) -> DataFrame:
     """Order the rows along the curve, and cut them into ``shards`` runs whose row counts differ by at most one.
 
     Each dimension, of any type that can be ordered, is quantised into ``2 ** bits`` levels by the share of rows
@@ -46,6 +48,9 @@ def assign_shards(documents: DataFrame, dimensions: Sequence[str], shards: int,
     spread over many tasks; then by ``doc_id`` and ``text``. Null ids, null texts and repeated rows all get a slot.
     With fewer rows than shards, some shards stay empty. Other columns pass through, unless named like those below.
 
+    ``size`` estimates a row's bytes, so that tasks get equal work although long texts gather on the curve. It
+    doesn't change the result, and a stored length saves a scan of the texts.
+
     Returns:
         The rows with their ``curve_index``, their ``shard`` and their ``slot`` in it, both from 0.
     """
@@ -60,14 +65,14 @@ def assign_shards(documents: DataFrame, dimensions: Sequence[str], shards: int,
     curve_index = on_curve(*(_level(documents, F.col(name), 1 << bits) for name in dimensions))
     key = F.shiftleft("curve_index", tie_bits) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - tie_bits)
     ordered = documents.withColumn("curve_index", curve_index)
-    runs = cut_into_runs(ordered, key, shuffle_partitions(documents))
+    runs = cut_into_runs(ordered, key, shuffle_partitions(documents), weight=f"least(greatest({size}, 1), {2**31})")
 
     # Until the last two steps, `shard` holds a row's run and `slot` its place in the whole order.
     in_runs = ordered.withColumn("shard", runs.number_of(key)).repartitionById(runs.count, "shard")
     within = F.row_number().over(Window.partitionBy("shard").orderBy(key, "doc_id", "text"))
-    total = max(runs.total, 1)
+    total = max(runs.n_rows, 1)
     return (
-        in_runs.withColumn("slot", runs.weight_before(F.col("shard")) + within - 1)
+        in_runs.withColumn("slot", runs.start_of(F.col("shard")) + within - 1)
         .withColumn("shard", F.expr(f"CAST(slot * {shards} DIV {total}L AS INT)"))
         .withColumn("slot", F.expr(f"slot - (shard * {total}L + {shards - 1}) DIV {shards}"))
     )
@@ -89,6 +94,6 @@ def file_ranges(written: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def _level(documents: DataFrame, value: Column, levels: int) -> Column:
     """The level at the middle of the run of values that holds this one."""
     runs = cut_into_runs(documents, value, levels)
-    ends = [*runs.before[1:], runs.total]
-    middles = [(start + end) * levels // (2 * runs.total) for start, end in zip(runs.before, ends)]
+    ends = [*runs.rows_before[1:], runs.n_rows]
+    middles = [(start + end) * levels // (2 * runs.n_rows) for start, end in zip(runs.rows_before, ends)]
     return F.get(F.lit(middles).cast("array<int>"), runs.number_of(value))

@@ -95,7 +95,7 @@ def write_token_files(
             .repartitionById(runs.count, "file")
             .sortWithinPartitions("doc_id", "n_tokens", "control", "data")
         )
-        blocks = in_order.mapInArrow(lambda batches: _write_file(batches, folder, runs.before), BLOCKS)
+        blocks = in_order.mapInArrow(lambda batches: _write_file(batches, folder, runs.weight_before), BLOCKS)
         blocks.write.parquet(f"{folder}/blocks.parquet", mode="append")
 
 

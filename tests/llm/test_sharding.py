@@ -37,8 +37,10 @@ def test_runs_have_exact_offsets_and_keep_equal_values_together(spark):
     values = [None] * 2 + [5] * 6 + list(range(10, 22))
     rows = frame(spark, "value bigint", [(value,) for value in values])
     runs = cut_into_runs(rows.repartition(3), F.col("value"), 5)
-    assert (runs.firsts, runs.before, runs.total) == ([None, 10, 14, 18], [0, 8, 12, 16], 20)
+    assert (runs.firsts, runs.rows_before, runs.n_rows) == ([None, 10, 14, 18], [0, 8, 12, 16], 20)
     assert dict(rows.groupBy(runs.number_of(F.col("value"))).count().collect()) == {0: 8, 1: 4, 2: 4, 3: 4}
+    runs = cut_into_runs(rows, F.col("value"), 2, weight="IF(value = 21, 19, 1)")
+    assert (runs.firsts, runs.rows_before, runs.weight_before) == ([None, 21], [0, 19], [0, 19])
 
 
 def test_a_filter_on_any_dimension_skips_most_files(spark, settings, tmp_path):
