@@ -11,7 +11,7 @@ from highground.functions.sql import double, named, quoted
 from highground.llm.license_templates import TEMPLATES, Template
 from highground.llm.text import let
 from highground.operators.ranking import first_per_key
-from highground.operators.staging import as_lookup, stage
+from highground.operators.staging import as_lookup, shuffle_partitions, stage
 
 # A passage is compared with the templates only if it has one of these words.
 CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|released under|permission|redistribut|warrant"
@@ -82,7 +82,9 @@ def best_matches(texts: DataFrame, templates: Sequence[Template], min_cosine: fl
     )
     passages = texts.selectExpr("text_key", f"explode({cued}) AS passage")
     passages = stage(passages.withColumn("passage_key", F.md5("passage")))
-    cosines = template_cosines(passages.select("passage_key", "passage").dropDuplicates(["passage_key"]), templates)
+    distinct = passages.select("passage_key", "passage").distinct()
+    # Scoring is far more work than its input suggests, so it is held at the session's full width.
+    cosines = template_cosines(distinct.repartition(shuffle_partitions(distinct), "passage_key"), templates)
     order = ["is_grant DESC", "cosine DESC", "license"]
     best = first_per_key(cosines.where(f"cosine >= {double(min_cosine)}"), ["passage_key"], order)
     matched = passages.select("text_key", "passage_key").join(as_lookup(best), "passage_key")
@@ -100,7 +102,7 @@ def template_cosines(passages: DataFrame, templates: Sequence[Template]) -> Data
     n_licenses = len({template.license for template in templates})
     rarity = f"(1 + ln({double(1 + n_licenses)} / (1 + coalesce(n_using, {n_licenses}))))"
     usage, postings = _template_index(passages.sparkSession, templates, rarity)
-    vectors = _unit_vectors(_term_counts(passages, ["passage_key"]), "passage_key", usage, rarity)
+    vectors = _unit_vectors(_term_counts(passages, ["passage_key"]), ["passage_key"], usage, rarity)
     return (
         vectors.join(postings, "term")
         .groupBy("passage_key", "template", "license", "is_grant")
@@ -113,9 +115,10 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], rarity:
     """How many licences use each term, and the term's weight in each template's unit vector."""
     numbered = [(number, *template) for number, template in enumerate(templates)]
     texts = spark.createDataFrame(numbered, "template int, license string, passage string, is_grant boolean")
-    counts = stage(_term_counts(texts.coalesce(1), ["template", "license", "is_grant"]))
+    keys = ["template", "license", "is_grant"]
+    counts = stage(_term_counts(texts.coalesce(1), keys))
     usage = as_lookup(counts.groupBy("term").agg(*named(n_using="count(DISTINCT license)")))
-    vectors = _unit_vectors(counts, "template", usage, rarity)
+    vectors = _unit_vectors(counts, keys, usage, rarity)
     return usage, as_lookup(vectors.withColumnRenamed("weight", "template_weight"))
 
 
@@ -127,10 +130,14 @@ def _term_counts(passages: DataFrame, keys: list[str]) -> DataFrame:
     return passages.selectExpr(*keys, f"explode({terms}) AS term").groupBy(*keys, "term").count()
 
 
-def _unit_vectors(counts: DataFrame, key: str, usage: DataFrame, rarity: str) -> DataFrame:
-    weighed = counts.join(usage, "term", "left").withColumn("weight", F.expr(f"(1 + ln(count)) * {rarity}"))
-    length = f"sqrt(sum(weight * weight) OVER (PARTITION BY {key}))"
-    return weighed.drop("count", "n_using").withColumn("weight", F.expr(f"weight / {length}"))
+def _unit_vectors(counts: DataFrame, keys: list[str], usage: DataFrame, rarity: str) -> DataFrame:
+    """The ``weight`` of each ``term``. Those that no licence uses only add to the length, as one null term."""
+    return (
+        counts.join(usage, "term", "left")
+        .groupBy(*keys, *named(term="IF(n_using IS NULL, NULL, term)"))
+        .agg(*named(square=f"sum(pow((1 + ln(count)) * {rarity}, 2))"))
+        .selectExpr("* EXCEPT (square)", f"sqrt(square / sum(square) OVER (PARTITION BY {keys[0]})) AS weight")
+    )
 
 
 def _directory_of(path: str) -> str:
