@@ -2,6 +2,7 @@
 
 A checkpoint outlives any executor and keeps the plans of iterative jobs short. Measuring while it
 is written costs no further pass, and no table is marked for broadcast without being measured.
+The hot partitions of a staged join are split in any session that doesn't forbid it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from highground.functions.sql import named
+from highground.session import SKEW_SETTINGS, with_defaults
 from highground.sources.workspace import new_folder, scratch_folder, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.highground.broadcastBytes"
@@ -23,7 +25,8 @@ FIELD_BYTES = 8
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and continue from their checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with with_defaults(rows.sparkSession, SKEW_SETTINGS):
+        return rows.checkpoint()
 
 
 def stage_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -88,7 +91,8 @@ class Collector:
 
 
 def _through_files(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, compression="zstd")
+    with with_defaults(rows.sparkSession, SKEW_SETTINGS):
+        rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

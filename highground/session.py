@@ -7,12 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split a hot join partition even where that costs one more shuffle afterwards.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join partition even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A few megabytes of compressed points are a million rows, so let even small files be split over the cores.
     "spark.sql.files.openCostInBytes": "512k",

@@ -12,7 +12,7 @@ from highground.operators.grids import FLAT
 from highground.operators.ranking import with_running_total
 from highground.operators.roads import STRETCH_SEGMENTS, road_segments
 from highground.operators.sphere_grid import SphereGrid
-from highground.operators.staging import BROADCAST_LIMIT_SETTING, as_lookup
+from highground.operators.staging import BROADCAST_LIMIT_SETTING, as_lookup, stage, stage_as_table
 from highground.queries import elevation, elevation_sql, evacuation, exposure, exposure_sql, mapping, mapping_sql
 from highground.sources.readers import Tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -128,3 +128,16 @@ def crowded_dir(tmp_path_factory):
 )
 def test_hot_groups_are_split_without_changing_the_result(spark, crowded_dir, query, sql):
     assert_matches_sql(query(spark, crowded_dir), sql, crowded_dir)
+
+
+@pytest.mark.parametrize("staging", [stage, stage_as_table])
+def test_staging_splits_a_hot_join_key_in_a_plain_session(spark, settings, without_broadcasts, staging):
+    forced = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    settings({forced: "false", **SKEW_AT_SMALL_SIZES})
+    rows = spark.range(0, 100_000, 1, 16).selectExpr("id", "IF(id % 10 > 0, 0, id) AS key")
+    joined = rows.join(as_lookup(spark.range(1000).toDF("key")), "key")
+    # The aggregate could stay in the join's partitions, which by default keeps Spark from splitting them.
+    by_task = joined.selectExpr("*", "1 AS n", "spark_partition_id() AS task").groupBy("key", "task").sum("n", "id")
+    assert max(row["sum(n)"] for row in staging(by_task.select("*")).collect()) > 90_000
+    spark.conf.unset(forced)
+    assert max(row["sum(n)"] for row in staging(by_task.select("*")).collect()) < 30_000
