@@ -25,14 +25,14 @@ from highground.functions.sql import named
 from highground.llm.arrays import in_slices
 from highground.llm.chat_template import parse, render, unescape
 from highground.llm.tokenizing import SharedTokenizer
-from highground.operators.ranking import first_per_key, top_per_key
+from highground.operators.ranking import first_per_key, top_per_key, with_running_total
 from highground.operators.staging import as_lookup
 
 Batches = Iterator[pa.RecordBatch]
 
 WINDOWS = (
-    "conv_id bigint, segment bigint, window bigint, text string, loss_spans array<struct<start: int, end: int>>, "
-    "n_turns int, n_repeated int, n_tokens bigint, over_budget boolean"
+    "conv_id bigint, segment bigint, window bigint, n_windows bigint, text string, "
+    "loss_spans array<struct<start: int, end: int>>, n_turns int, n_repeated int, n_tokens bigint, over_budget boolean"
 )
 SUMMARIES = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -64,7 +64,7 @@ class Budget:
 
 
 class _Turn(NamedTuple):
-    segment: tuple[int | None, int]
+    segment: tuple[int | None, int | None]
     use: int
     role: str
     parts: tuple[str, str, str]
@@ -80,27 +80,28 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, budget: Budget =
     and text. Other columns are ignored, and an empty table gives no windows.
 
     Returns:
-        ``conv_id``; ``segment`` and ``window``, which order its windows; the formatted ``text``; the half-open
+        ``conv_id``; ``segment`` and ``window``, which order its windows; their number ``n_windows``, or null in a
+        conversation that is long enough to be cut into segments; the formatted ``text``; the half-open
         ``loss_spans`` in its code points; its ``n_turns``, of which the first ``n_repeated`` were in an earlier
         window; ``n_tokens`` and ``over_budget``.
     """
     tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(WINDOWS))
 
-    def cut(batches: Batches) -> Batches:
-        segments = groupby(_rendered(batches, tokenizer), attrgetter("segment"))
-        windows = (
-            (*segment, number, *window)
-            for segment, its_turns in segments
-            for number, window in enumerate(_windows(its_turns, budget))
-        )
-        return _as_batches(windows, schema)
+    def cut(batches: Batches) -> Iterator[tuple]:
+        for (conv_id, segment), its_turns in groupby(_rendered(batches, tokenizer), attrgetter("segment")):
+            windows, n_windows = _windows(its_turns, budget), None
+            if segment is None:
+                windows = list(windows)
+                segment, n_windows = 0, len(windows)
+            yield from ((conv_id, segment, number, n_windows, *window) for number, window in enumerate(windows))
 
     turns = turns.selectExpr(
         "CAST(conv_id AS BIGINT)", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
     placed = _in_segments(turns, budget).repartition("conv_id", "segment")
-    return placed.sortWithinPartitions("conv_id", "segment", "use", *TURN_ORDER).mapInArrow(cut, WINDOWS)
+    in_order = placed.sortWithinPartitions("conv_id", "segment", "use", *TURN_ORDER)
+    return in_order.mapInArrow(lambda batches: _as_batches(cut(batches), schema), WINDOWS)
 
 
 def choose_spans(
@@ -145,37 +146,38 @@ def read_back(windows: DataFrame) -> DataFrame:
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add each turn's ``segment`` by its number, and copy the system turn and the history into later segments."""
-    long = (
-        turns.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(
-            *named(
-                segments=f"ceil(count(*) / {budget.segment_turns})",
-                low="CAST(min(turn) AS DOUBLE)",
-                high="CAST(max(turn) AS DOUBLE)",
-            )
-        )
-        .where("segments > 1")
-    )
-    long = as_lookup(long)
-    segment = F.expr("coalesce(floor((turn - low) / (high - low + 1) * segments), 0)")
-
-    def placed(how: str) -> DataFrame:
-        return turns.join(long, F.expr("conv_id <=> long_id"), how).withColumn("segment", segment)
+    """Add the ``segment`` of each turn of a long conversation, and copy its system turn and history into later ones."""
+    turns = turns.withColumn("stretch", F.expr(f"struct(conv_id, floor(turn / {budget.segment_turns}) AS number)"))
+    segments = as_lookup(_segments_of_long(turns, budget.segment_turns))
 
     def sent(rows: DataFrame, to: str, use: int) -> DataFrame:
         return rows.selectExpr("conv_id", *TURN_ORDER, f"{to} AS segment", f"{use} AS use")
 
-    of_long = placed("inner")
+    of_long = turns.join(segments, "stretch")
     system = first_per_key(of_long, ["conv_id"], TURN_ORDER).where("role = 'system'")
     latest = top_per_key(of_long, ["conv_id", "segment"], [f"{name} DESC" for name in TURN_ORDER], budget.history_turns)
     return (
-        sent(placed("left"), "segment", NEW)
-        .unionByName(sent(system, "explode(sequence(1, segments))", RETAINED))
+        sent(turns.join(segments, "stretch", "left"), "segment", NEW)
+        .unionByName(sent(system, "explode(sequence(1, most_segments))", RETAINED))
         .unionByName(sent(latest.where("role != 'system'"), "segment + 1", HISTORY))
     )
 
 
+def _segments_of_long(turns: DataFrame, size: int) -> DataFrame:
+    """The ``segment`` of each ``stretch`` of turn numbers, in conversations of more than ``size`` turns.
+
+    It follows from the turns ahead of a stretch, so gaps and outliers in the numbers neither crowd a segment nor
+    leave one empty. Tied turns count only up to ``size`` for the same reason.
+    """
+    stretches = turns.groupBy("stretch").count().withColumn("conversation", F.struct("stretch.conv_id"))
+    extent = named(most_segments=f"ceil(sum(count) / {size})", low="min(stretch.number)", high="max(stretch.number)")
+    long = as_lookup(stretches.groupBy("conversation").agg(*extent).where("most_segments > 1"))
+    part = "coalesce(floor((double(stretch.number) - low) / (double(high) - low + 1) * sqrt(most_segments)), 0)"
+    of_long = stretches.join(long, "conversation").withColumn("part", F.expr(part))
+    counted = with_running_total(of_long, ["conversation"], ["part"], ["stretch.number"], f"least(count, {size})")
+    return counted.selectExpr("stretch", f"before DIV {size} AS segment", "most_segments")
+
+
 def _rendered(batches: Batches, tokenizer: SharedTokenizer) -> Iterator[_Turn]:
     for batch in in_slices(batches, "text"):
         rows = batch.to_pydict()
@@ -188,7 +190,7 @@ def _rendered(batches: Batches, tokenizer: SharedTokenizer) -> Iterator[_Turn]:
 def _windows(turns: Iterator[_Turn], budget: Budget) -> Iterator[tuple]:
     """The windows of one segment. It is read in stretches, in case tied turn numbers have made it long."""
     first = next(turns)
-    is_system = first.use == RETAINED or (first.role == "system" and first.segment[1] == 0)
+    is_system = first.use == RETAINED or (first.role == "system" and not first.segment[1])
     system, turns = ([first], turns) if is_system else ([], chain([first], turns))
     room = budget.tokens - sum(turn.n_tokens for turn in system)
     system_is_new = is_system and first.use == NEW

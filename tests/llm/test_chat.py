@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from highground.llm.chat import Budget, choose_spans, format_conversations, read_back
 from highground.llm.chat_template import CONTROL, CONTROL_STRINGS, escape, parse, render, unescape
+from highground.operators.staging import stage
 from tests.compare import assert_same_rows
 from tests.llm.texts import AWKWARD_TEXTS, prose, with_clashing_columns
 from tests.worlds import frame
@@ -74,5 +75,17 @@ def test_odd_rows_are_read_back_unchanged(spark, byte_path):
     assert_same_rows(windows.where("over_budget").select("conv_id", "n_turns"), [(5, 1)])
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_gaps_and_outliers_in_turn_numbers_leave_segments_small(spark, byte_path, without_broadcasts, conv_id):
+    numbers = [None, *range(100), *range(10**6, 10**6 + 100), 2**62]
+    rows = [(conv_id, number, ("user", "assistant")[n % 2], f"Turn {n}.") for n, number in enumerate(numbers)]
+    windows = stage(format_conversations(frame(spark, TURNS, rows), byte_path, Budget(segment_turns=16)))
+    assert_same_rows(read_back(windows).drop("formatted_chars", "n_windows"), digests_by_hand(rows))
+    in_order = windows.orderBy("segment").collect()
+    assert [window.segment for window in in_order] == list(range(len(in_order)))
+    assert max(window.n_turns - window.n_repeated for window in in_order) < 2 * 16
+    assert all(window.n_repeated for window in in_order[1:])
+
+
 def test_an_empty_table_gives_no_windows(spark, byte_path):
     assert read_back(format_conversations(frame(spark, TURNS, []), byte_path)).isEmpty()
