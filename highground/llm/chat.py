@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from highground.functions.sql import named
 from highground.llm.arrays import in_slices
@@ -127,22 +127,41 @@ def choose_spans(
 def read_back(windows: DataFrame) -> DataFrame:
     """Digests of what the windows of each conversation hold, to check that nothing was lost, doubled or changed.
 
-    A digest has to read its input in order, so a conversation streams through one task, a window at a time.
+    A conversation whose windows all lie together is digested there. Only the windows of the others are shuffled.
+    A digest has to read its input in order, so each of those streams through one task, a window at a time. If a
+    whole conversation is there twice, it may give two rows.
 
     Returns:
         ``conv_id``; ``n_turns`` and ``turns_sha256``, over role, line feed, text and line feed of each turn;
         ``loss_chars`` and ``loss_sha256`` of all unescaped text under the loss mask; ``formatted_chars`` and
         ``n_windows``.
     """
-    schema = to_arrow_schema(StructType.fromDDL(SUMMARIES))
-
-    def summarise(batches: Batches) -> Batches:
+    needed = windows.select("conv_id", "segment", "window", "n_windows", "text", "loss_spans", "n_repeated")
+    summaries = StructType.fromDDL(SUMMARIES)
+    either = StructType([StructField(field.name, field.dataType) for field in needed.schema]).add("summary", summaries)
+    summary_schema, either_schema = to_arrow_schema(summaries), to_arrow_schema(either)
+
+    def summarise_whole(batches: Batches) -> Batches:
+        for batch in in_slices(batches, "text"):
+            rows = []
+            for conv_id, run in groupby(batch.to_pylist(), itemgetter("conv_id")):
+                run = list(run)
+                if all((row["window"], row["n_windows"]) == (at, len(run)) for at, row in enumerate(run)):
+                    run = [{"conv_id": conv_id, "summary": (conv_id, *_summary(run))}]
+                rows += run
+            yield pa.RecordBatch.from_pylist(rows, either_schema)
+
+    def summarise_rest(batches: Batches) -> Iterator[tuple]:
         rows = chain.from_iterable(batch.to_pylist() for batch in in_slices(batches, "text"))
-        return _as_batches(((key, *_summary(own)) for key, own in groupby(rows, itemgetter("conv_id"))), schema)
-
-    needed = windows.select("conv_id", "segment", "window", "text", "loss_spans", "n_repeated")
-    in_order = needed.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
-    return in_order.mapInArrow(summarise, SUMMARIES)
+        for (conv_id, summary), run in groupby(rows, itemgetter("conv_id", "summary")):
+            if summary:
+                yield from (tuple(summary.values()) for _ in run)
+            else:
+                yield conv_id, *_summary(run)
+
+    reduced = needed.mapInArrow(summarise_whole, either)
+    in_order = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
+    return in_order.mapInArrow(lambda batches: _as_batches(summarise_rest(batches), summary_schema), summaries)
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:

@@ -13,6 +13,7 @@ from highground.llm.chat_template import CONTROL, CONTROL_STRINGS, escape, parse
 from highground.operators.staging import stage
 from tests.compare import assert_same_rows
 from tests.llm.texts import AWKWARD_TEXTS, prose, with_clashing_columns
+from tests.plans import measured_work
 from tests.worlds import frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -87,5 +88,17 @@ def test_gaps_and_outliers_in_turn_numbers_leave_segments_small(spark, byte_path
     assert all(window.n_repeated for window in in_order[1:])
 
 
+def test_only_conversations_whose_windows_lie_apart_are_shuffled_to_be_read_back(spark, byte_path, tmp_path):
+    rows = [(conv_id, n, ("user", "assistant")[n % 2], prose(n, 20)) for conv_id in range(10) for n in range(40)]
+    windows = stage(format_conversations(frame(spark, TURNS, rows), byte_path, Budget(tokens=200)))
+    with measured_work(spark, tmp_path / "events") as work:
+        in_place = read_back(windows).collect()
+    assert work.rows_shuffled == 10 and sum(row.n_windows for row in in_place) == windows.count() > 100
+    assert sorted(row[:5] for row in in_place) == sorted(digests_by_hand(rows))
+    assert_same_rows(read_back(windows.repartition(5)), in_place)
+    for damaged in (windows.where("window != 3"), windows.where("window < 3"), windows.union(windows).coalesce(1)):
+        assert sorted(read_back(damaged).collect()) != sorted(in_place)
+
+
 def test_an_empty_table_gives_no_windows(spark, byte_path):
     assert read_back(format_conversations(frame(spark, TURNS, []), byte_path)).isEmpty()
