@@ -15,20 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highground.llm.page_tree import PARAGRAPH_TAGS, Block, Element, parse_page
+from highground.llm.page_tree import PARAGRAPH_TAGS, Block, Element, names_surroundings, parse_page
 
-# Tags, and words in a class, id or role, that mark what surrounds an article.
+# Tags that mark what surrounds an article.
 SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
-SURROUNDING_NAMES = frozenset(
-    "ad adbox ads adsbygoogle adslot alert alertdialog aside complementary contentinfo dialog discussion disqus gdpr "
-    "masthead modal pager pagination replies reply respond share sharing signup toolbar".split()
-)
-# These also count inside a longer word, such as "cookiebar" or "topnav".
-SURROUNDING_STEMS = re.compile(
-    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|menu|^nav(?!y|al)|nav$|newsletter|notice|popup|"
-    "promo|related|sidebar|social|sponsor|subscribe(?!r)"
-)
-# Words that do so only outside an article, and words that mark the article itself.
+# Names that do so only outside an article, and names that mark the article itself.
 FRAME_NAMES = frozenset("foot head header side topbar widget".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 PROSE_TAGS = PARAGRAPH_TAGS | {"blockquote", "dl", "figure", "ol", "ul"}
@@ -98,7 +89,8 @@ def _surroundings(elements: list[Element]) -> Iterator[Element]:
 
 def _has_surrounding_tag(element: Element) -> bool:
     if element.tag == "header":
-        return not (element.article and element.has_heading)
+        heads_prose = element.parent.has_own_prose and element.parent.parent
+        return not (element.has_heading and (element.article or element.parent.tag == "main" or heads_prose))
     if element.tag == "article":
         # An article inside the one with the headline is a comment on it.
         return bool(element.parent.article and element.parent.article.has_title and not element.has_title)
@@ -107,7 +99,7 @@ def _has_surrounding_tag(element: Element) -> bool:
 
 def _has_surrounding_name(element: Element) -> bool:
     is_frame = element.names & FRAME_NAMES and not element.article and not element.names & CONTENT_NAMES
-    return bool(is_frame or element.names & SURROUNDING_NAMES) or any(map(SURROUNDING_STEMS.search, element.names))
+    return bool(is_frame) or names_surroundings(element.names)
 
 
 def _with_descendants(elements: list[Element], chosen: set[Element]) -> set[Element]:
@@ -120,9 +112,11 @@ def _with_descendants(elements: list[Element], chosen: set[Element]) -> set[Elem
 def _pass_points(block: Block) -> None:
     length = len(block.text)
     points = min(length / 25, 1) + len(COMMAS.findall(block.text)) + length / 100
-    container = block.owner.parent if block.owner.tag in PARAGRAPH_TAGS else block.owner
+    container = block.owner.parent if _is_paragraph(block) else block.owner
+    while container.tag in ("header", "hgroup"):
+        container = container.parent
     container.own_points += points
-    container.has_headline |= block.owner.tag == "h1"
+    container.headline_chars += length if block.owner.tag == "h1" else 0
     for share in ANCESTOR_SHARES:
         container = container.parent
         if container is None:
@@ -130,8 +124,17 @@ def _pass_points(block: Block) -> None:
         container.passed_points += share * points
 
 
+def _is_paragraph(block: Block) -> bool:
+    """Whether a block's element is just a paragraph, as a plain box is under a headline that has no others."""
+    owner, parent = block.owner, block.owner.parent
+    if owner.tag == "div" and owner.chars == len(block.text):
+        return bool(parent.headline_chars and parent.parent and not parent.has_prose)
+    return owner.tag in PARAGRAPH_TAGS
+
+
 def _score(element: Element, with_passed: bool = True) -> float:
-    points = element.own_points * (HEADLINE_FACTOR if element.has_headline else 1) + with_passed * element.passed_points
+    points = element.own_points * (HEADLINE_FACTOR if element.headline_chars else 1)
+    points += with_passed * element.passed_points
     if element.article and element.article.has_title:
         points *= TITLED_ARTICLE_FACTOR
     elif element.article or element.tag == "main" or element.names & CONTENT_NAMES:
@@ -153,9 +156,13 @@ def _article(elements: list[Element]) -> set[Element]:
     if not enough:
         return set()
     # An article that starts with its own headline and has more to say needs little from around it.
-    is_whole = best.article is not None or (best.has_headline and best.has_prose)
+    says_more = best.has_prose or best.chars > 2 * best.headline_chars
+    is_whole = best.article is not None or (best.headline_chars and says_more)
     best = _with_wrappers(best.article or best)
-    if not is_whole and best.parent and best.parent.has_headline and best.parent.names & CONTENT_NAMES:
+    if best.has_main or not best.parent:
+        return {best}
+    is_under_headline = not is_whole and best.parent.headline_chars and best.parent.parent
+    if is_under_headline and (best.parent.names & CONTENT_NAMES or best.parent.tag == "main"):
         return {best.parent}
     siblings = [element for element in elements if element.parent is best.parent]
     # Only paragraphs that stand together count for a sibling. Comments and teasers each sit in a box of their own.
@@ -168,11 +175,14 @@ def _article(elements: list[Element]) -> set[Element]:
             return not best.has_title
         is_alike = sibling.tag == best.tag and sibling.names == best.names
         is_part = best.names & CONTENT_NAMES or (best.tag == "section" and not is_whole)
-        if is_alike and is_part and best.tag != "article":
+        if is_alike and (is_part or (is_under_headline and sibling.has_prose)) and best.tag != "article":
             return True
         if is_whole:
             return is_alike and sibling in strong
-        return sibling in strong or sibling.tag in PROSE_TAGS
+        # Loose text beside an article that is set in paragraphs is a notice.
+        return (sibling in strong and sibling.has_prose >= best.has_prose) or sibling.tag in PROSE_TAGS
 
     place = siblings.index(best)
-    return {best} | {sibling for at, sibling in enumerate(siblings) if continues(sibling, at < place)}
+    kept = [at for at, sibling in enumerate(siblings) if at == place or continues(sibling, at < place)]
+    tables = (sibling for sibling in siblings[kept[0] : kept[-1]] if sibling.tag == "table")
+    return {*(siblings[at] for at in kept), *(table for table in tables if table.link_density < 0.5)}

@@ -18,6 +18,7 @@ BLOCK_TAGS = PARAGRAPH_TAGS | frozenset(
 UNREAD_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+LABEL_TAGS = frozenset("a ins label small span".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, since their end tags may be left out.
 ENDED_BY = {
@@ -29,6 +30,18 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# Words in a class, id or role that mark what surrounds an article.
+ADVERT_NAMES = frozenset("ad adbox ads adsbygoogle adslot advert advertisement".split())
+SURROUNDING_NAMES = ADVERT_NAMES | frozenset(
+    "alert alertdialog aside complementary contentinfo dialog discussion disqus gdpr masthead modal pager pagination "
+    "replies reply respond share sharing signup toolbar".split()
+)
+# These also count inside a longer word, such as "cookiebar" or "topnav".
+SURROUNDING_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|menu|^nav(?!y|al)|nav$|newsletter|notice|popup|"
+    "promo|related|sidebar|social|sponsor|subscribe(?!r)"
+)
+
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" and "tag-cookies" don't say what the element is.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -43,8 +56,8 @@ class Element:
         names: The words of its class, id and role, in lower case.
         article: The nearest ``article`` element at or above it.
         has_main, has_title, has_heading: Whether it is or holds a ``main``, an ``h1``, any heading.
-        has_headline: Whether an ``h1`` is among its own paragraphs.
-        has_prose: Whether it holds a paragraph that is not mostly links.
+        headline_chars: The length of the ``h1`` among its own paragraphs, if there is one.
+        has_prose, has_own_prose: Whether a paragraph that is not mostly links lies below it, and directly in it.
         links, chars, link_chars: The links, characters and characters in links below it.
         own_points, passed_points: What its own paragraphs have earned, and what deeper ones have passed up.
     """
@@ -56,8 +69,9 @@ class Element:
     has_main: bool = False
     has_title: bool = False
     has_heading: bool = False
-    has_headline: bool = False
+    headline_chars: int = 0
     has_prose: bool = False
+    has_own_prose: bool = False
     links: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -91,9 +105,15 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
         parent.has_title |= element.has_title
         parent.has_heading |= element.has_heading
         parent.has_prose |= element.has_prose
+        parent.has_own_prose |= element.has_prose and element.tag == "p"
     return parser.elements, parser.blocks
 
 
+def names_surroundings(names: frozenset[str]) -> bool:
+    """Whether any of an element's names marks it as a menu, an advert, a comment or the like."""
+    return bool(names & SURROUNDING_NAMES) or any(map(SURROUNDING_STEMS.search, names))
+
+
 class _Open(NamedTuple):
     tag: str
     owner: Element
@@ -122,6 +142,10 @@ class _PageParser(HTMLParser):
         attributes = dict(attrs)
         _, owner, is_hidden = self._stack[-1]
         is_hidden = is_hidden or tag in UNREAD_TAGS or _hides(attributes)
+        if tag in LABEL_TAGS and not is_hidden and (names := _names(attributes)):
+            # In a sentence or in code, a name such as "comment" only says how to show the words.
+            in_prose = owner.tag in PARAGRAPH_TAGS or self._open["code"]
+            is_hidden = bool(names & ADVERT_NAMES) if in_prose else names_surroundings(names)
         if tag in BLOCK_TAGS and not is_hidden:
             self.end_block()
             owner = _element(tag, attributes, owner)
@@ -189,8 +213,11 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     element = Element(tag, parent, has_title=tag == "h1", has_heading=tag in HEADING_TAGS)
     element.has_main = tag == "main" or attributes.get("role") == "main"
     element.article = element if tag == "article" else parent.article
-    if attributes:
-        described = DESCRIBING_CLASS.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-        # A heading's id is usually made from its words.
-        element.names = frozenset() if element.has_heading else frozenset(map(str.lower, NAME_WORD.findall(described)))
+    # A heading's id is usually made from its words.
+    element.names = frozenset() if element.has_heading else _names(attributes)
     return element
+
+
+def _names(attributes: dict[str, str | None]) -> frozenset[str]:
+    given = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    return frozenset(map(str.lower, NAME_WORD.findall(DESCRIBING_CLASS.sub("", given))) if given else ())

@@ -50,6 +50,16 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div>Flood<br>{FIRST}<br><br>Short.<br/>{SECOND}</div>",
     "broken markup": f"<HEAD><title>No</title><script>'</p><p>x'</script><BODY><!-- <p>no --><![odd]><DIV><H1>Flood"
     f"</H1><P><B>{FIRST}<br><P>Sh</B>ort.</span></p></p><p>{SECOND}",
+    "inline adverts": f"<article><h1>Flood</h1><p>{FIRST}<span class=ad>Buy</span></p><ins class=adsbygoogle>Buy</ins>"
+    f"<p><span class=comment>Short.</span></p><p>{SECOND}</p><a class=share-link href=/s>Share</a></article>",
+    "header without an article": f"<div><header><h1>Site</h1></header><div><header><h1>Flood</h1></header>"
+    f"<p>{FIRST}<p>Short.<p>{SECOND}</div></div>",
+    "paragraphs as boxes": f"<div class=x>{FIRST}</div><div><h1>Flood</h1><div>{FIRST}</div><div>Short.</div>"
+    f"<div>{SECOND}</div></div><div class=x>{SECOND}</div>",
+    "unnamed parts": f"<div><h1>Flood</h1><div><p>{FIRST}</div><div><p>Short.</div><div><p>{SECOND}</div></div>",
+    "loose notices": f"<div>{SECOND}</div><div>{STORY.replace('h1', 'h2')}</div><div>{FIRST}</div>",
+    "prose outside main": f"<div>{CHATTER}</div><main>{STORY.replace('h1', 'h2')}</main><p>Made in 2024</p>",
+    "table between parts": f"<div><h1>Flood</h1><ul><li>{FIRST}</ul><table><tr><td>Short.</table><ul><li>{SECOND}</ul>",
     "deep": "<div>" * 20_000 + STORY,
 }
 
