@@ -37,7 +37,7 @@ def tree_of(text: str) -> str:
         ends=f"""filter(sequence(1, size(lines)),
             n -> n = size(lines) OR paragraphs[n - 1].hash < '2' OR NOT lines[n - 1] RLIKE {WORD})""",
         sections=f"""zip_with(slice(array_prepend(ends, 0), 1, size(ends)), ends, (low, high) -> named_struct(
-            'hash', {_parent("section", "slice(paragraphs, low + 1, high - low)")},
+            'hash', {_parent("section", _run_of("paragraphs", "low", "high"))},
             'first', low, 'n_paragraphs', high - low))""",
     )
 
@@ -46,6 +46,11 @@ def _parent(level: str, children: str) -> str:
     return f"sha2(concat('{level}:', array_join({children}.hash, '')), 256)"
 
 
+def _run_of(nodes: str, start: str, end: str) -> str:
+    """A run of at least one node. Inside a lambda, ``slice`` would copy the whole array for every run."""
+    return f"transform(sequence({start}, {end} - 1), place -> {nodes}[place])"
+
+
 def likeness(tree: str, other_tree: str) -> str:
     """An expression for how alike two trees are: 1 for equal roots and only then, 0 without a common sentence.
 
@@ -101,14 +106,15 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     old = old.selectExpr("doc_id", "'old' AS version", "tree")
     new = new.selectExpr("doc_id", "'new' AS version", "tree")
     roots = old.unionByName(new).selectExpr("*", "tree.root AS hash")
+    children = _run_of("tree.paragraphs", "part.first", "part.first + part.n_paragraphs")
     sections = (
         _with_edited(roots.dropDuplicates(["doc_id", "version", "hash"]), "hash")
         .where("edited")
         .selectExpr(
             "doc_id",
             "version",
-            """inline(transform(tree.sections, (part, number) -> struct(number AS section, part.hash AS hash,
-                part.first AS first, slice(tree.paragraphs, part.first + 1, part.n_paragraphs) AS children)))""",
+            f"""inline(transform(tree.sections, (part, number) -> struct(number AS section, part.hash AS hash,
+                part.first AS first, {children} AS children)))""",
         )
     )
     paragraphs = (

@@ -36,6 +36,12 @@ def test_roots_of_odd_rows_without_python_or_a_shuffle(spark):
     assert not any(node in executed_plan(roots) for node in ("Exchange", "Python", "InArrow"))
 
 
+def test_an_edit_is_found_among_very_many_sections(spark):
+    old, new = (with_tree(documents_of(spark, ["\n" * 100_000 + last])) for last in ("old", "new"))
+    edits = locate_edits(old, new).select("version", "section", "edited")
+    assert_same_rows(edits, [("old", 100_000, True), ("new", 100_000, True)])
+
+
 def test_likeness_is_the_weight_of_the_common_sentences(spark):
     lines = [f"{n:06d}" for n in range(80_000)]
     cases = [
