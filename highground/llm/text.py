@@ -22,10 +22,11 @@ def let(result: str, /, **values: str) -> str:
     """``result`` with each named value computed once. A value may use those named before it.
 
     Plain columns don't promise that: the optimiser may move one into a lambda, which then computes it
-    again for every element.
+    again for every element. Folding an empty array hands the value straight to the last lambda, and unlike
+    ``transform`` makes no deep copy of what that returns.
     """
     for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        result = f"aggregate(array(), {value}, (same, never) -> same, {name} -> {result})"
     return result
 
 
