@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highground.functions.sql import double, named, quoted
+from highground.functions.sql import quoted
+from highground.llm.arrays import SMALL_BATCH_SETTINGS, in_slices
+from highground.llm.license_matching import Matcher
 from highground.llm.license_templates import TEMPLATES, Template
-from highground.llm.text import let
 from highground.operators.ranking import first_per_key
-from highground.operators.staging import as_lookup, shuffle_partitions, stage
+from highground.operators.staging import as_lookup, stage
+from highground.session import with_defaults
 
-# A passage is compared with the templates only if it has one of these words.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|released under|permission|redistribut|warrant"
 LICENSE_FILE = quoted(r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|java|go|rs|c|h|cpp|rb)\z)[^/]*)?\z")
-COMMENT = quoted(r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?)++")
-PARAGRAPH_BREAK = quoted(r"\n[ \t\r#/*;%-]*+\n")
-SENTENCE_BREAK = quoted(r"\n|(?<=[.!?])[ \t]++(?=\p{Lu})")
-TOKEN = quoted(r"\p{L}++|[0-9]++(?:\.[0-9]++)?")
 
 
-def scan_licenses(
-    files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_cosine: float = 0.6, cue: str = CUE
-) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_cosine: float = 0.6) -> DataFrame:
     """Replace the ``text`` of rows with ``repo``, ``path`` and ``text`` by the licence that applies to them.
 
     A file's own best match holds, wherever in the text it stands. A file without one takes the licence of the
@@ -47,8 +42,9 @@ def scan_licenses(
         f"coalesce(path RLIKE {LICENSE_FILE}, false) AS is_license_file",
         f"named_struct('repo', repo, 'path', {_directory_of('path')}) AS directory",
     )
-    matches = best_matches(rows.where(F.col("text").rlike(cue)), templates, min_cosine, cue)
-    rows = stage(rows.drop("text").join(as_lookup(matches), "text_key", "left").drop("text_key"))
+    with with_defaults(files.sparkSession, SMALL_BATCH_SETTINGS):
+        matches = as_lookup(best_matches(rows, templates, min_cosine))
+    rows = stage(rows.drop("text").join(matches, "text_key", "left").drop("text_key"))
     states_own = "(is_license_file OR license IS NOT NULL)"
     verdicts = rows.join(as_lookup(_inherited(rows)), "directory", "left").selectExpr(
         "file",
@@ -63,81 +59,43 @@ def scan_licenses(
     return verdicts.select(*(F.col("file")[name].alias(name) for name in passed), *added)
 
 
-def best_matches(texts: DataFrame, templates: Sequence[Template], min_cosine: float, cue: str = CUE) -> DataFrame:
+def best_matches(texts: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each ``text_key`` whose ``text`` has a passage near enough to a template.
 
-    The passages are each comment block, paragraph and sentence that has a cue, and all such paragraphs together.
-    The code or prose around them is never shuffled, and a header that many files share is scored once.
+    Every text goes through a :class:`Matcher` in the task that reads it, so only the verdicts are shuffled.
     """
 
-    def with_cue(parts: str) -> str:
-        return f"filter({parts}, part -> part RLIKE {quoted(cue)})"
+    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(templates, min_cosine)
+        for batch in in_slices(batches, "text"):
+            found = [
+                {"text_key": key, "license": best[0].license, "cosine": best[1]}
+                for key, text in zip(*batch.to_pydict().values())
+                if (best := matcher.best_match(text or ""))
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
 
-    cued = let(
-        "array_distinct(concat(comments, paragraphs, sentences, array(notice)))",
-        comments=with_cue(f"regexp_extract_all(text, {COMMENT}, 0)"),
-        paragraphs=with_cue(f"split(text, {PARAGRAPH_BREAK})"),
-        notice="array_join(paragraphs, '\\n')",
-        sentences=with_cue(f"split(notice, {SENTENCE_BREAK})"),
-    )
-    passages = texts.selectExpr("text_key", f"explode({cued}) AS passage")
-    passages = stage(passages.withColumn("passage_key", F.md5("passage")))
-    distinct = passages.select("passage_key", "passage").distinct()
-    # Scoring is far more work than its input suggests, so it is held at the session's full width.
-    cosines = template_cosines(distinct.repartition(shuffle_partitions(distinct), "passage_key"), templates)
-    order = ["is_grant DESC", "cosine DESC", "license"]
-    best = first_per_key(cosines.where(f"cosine >= {double(min_cosine)}"), ["passage_key"], order)
-    matched = passages.select("text_key", "passage_key").join(as_lookup(best), "passage_key")
-    return first_per_key(matched, ["text_key"], order).select("text_key", "license", "cosine")
+    schema = "text_key string, license string, cosine double"
+    return texts.select("text_key", "text").mapInArrow(match, schema).distinct()
 
 
 def template_cosines(passages: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """The TF-IDF ``cosine`` of each distinct ``passage_key`` and ``passage`` to each template that shares a term.
-
-    Terms are lower-case words and pairs of neighbouring words. A term weighs ``1 + ln(count)`` times
-    ``1 + ln((1 + licences) / (1 + licences that use it))``. A term that no licence uses tells them apart no more
-    than one that all use, and weighs as little. Only the templates set these weights, so a file's verdict doesn't
-    depend on the files that are scanned with it.
-    """
-    n_licenses = len({template.license for template in templates})
-    rarity = f"(1 + ln({double(1 + n_licenses)} / (1 + coalesce(n_using, {n_licenses}))))"
-    usage, postings = _template_index(passages.sparkSession, templates, rarity)
-    vectors = _unit_vectors(_term_counts(passages, ["passage_key"]), ["passage_key"], usage, rarity)
-    return (
-        vectors.join(postings, "term")
-        .groupBy("passage_key", "template", "license", "is_grant")
-        .agg(*named(cosine="round(sum(weight * template_weight), 9)"))
-        .drop("template")
-    )
-
-
-def _template_index(spark: SparkSession, templates: Sequence[Template], rarity: str) -> tuple[DataFrame, DataFrame]:
-    """How many licences use each term, and the term's weight in each template's unit vector."""
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    texts = spark.createDataFrame(numbered, "template int, license string, passage string, is_grant boolean")
-    keys = ["template", "license", "is_grant"]
-    counts = stage(_term_counts(texts.coalesce(1), keys))
-    usage = as_lookup(counts.groupBy("term").agg(*named(n_using="count(DISTINCT license)")))
-    vectors = _unit_vectors(counts, keys, usage, rarity)
-    return usage, as_lookup(vectors.withColumnRenamed("weight", "template_weight"))
-
-
-def _term_counts(passages: DataFrame, keys: list[str]) -> DataFrame:
-    terms = let(
-        "concat(tokens, transform(slice(tokens, 2, size(tokens)), (token, i) -> concat(tokens[i], ' ', token)))",
-        tokens=f"transform(regexp_extract_all(passage, {TOKEN}, 0), token -> lower(token))",
-    )
-    return passages.selectExpr(*keys, f"explode({terms}) AS term").groupBy(*keys, "term").count()
-
-
-def _unit_vectors(counts: DataFrame, keys: list[str], usage: DataFrame, rarity: str) -> DataFrame:
-    """The ``weight`` of each ``term``. Those that no licence uses only add to the length, as one null term."""
-    return (
-        counts.join(usage, "term", "left")
-        .groupBy(*keys, *named(term="IF(n_using IS NULL, NULL, term)"))
-        .agg(*named(square=f"sum(pow((1 + ln(count)) * {rarity}, 2))"))
-        .selectExpr("* EXCEPT (square)", f"sqrt(square / sum(square) OVER (PARTITION BY {keys[0]})) AS weight")
-    )
+    """The TF-IDF ``cosine`` of each distinct ``passage_key`` and ``passage`` to each template that shares a term."""
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(templates, min_cosine=0)
+        for batch in in_slices(batches, "passage"):
+            found = [
+                {"passage_key": key, "license": template.license, "is_grant": template.is_grant, "cosine": cosine}
+                for key, passage in zip(*batch.to_pydict().values())
+                for template, cosine in matcher.cosines(passage or "")
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    schema = "passage_key string, license string, is_grant boolean, cosine double"
+    return passages.select("passage_key", "passage").mapInArrow(score, schema)
 
 
 def _directory_of(path: str) -> str:

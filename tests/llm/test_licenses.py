@@ -4,10 +4,12 @@ import math
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from highground.llm import license_templates as texts
+from highground.llm.license_matching import Matcher
 from highground.llm.licenses import scan_licenses, template_cosines
 from tests.compare import assert_same_rows
 from tests.llm.texts import prose, with_clashing_columns
@@ -16,6 +18,12 @@ from tests.worlds import frame
 FILES = "repo string, path string, text string"
 HOLDER = "Copyright (c) 2021 Example Works. All rights reserved.\n\n"
 CODE = "\ndef main():\n    return 1\n"
+BARE_NOTICES = {
+    "Available under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+    "Published under the AGPL v3.": "AGPL-3.0",
+    "Distributed under the GPL v3.": "GPL-3.0",
+}
 
 
 def comment(text, mark="# "):
@@ -97,5 +105,44 @@ def test_a_file_takes_the_nearest_licence_file_of_its_own_repository(spark):
     assert_same_rows(found, [(*case[:2], *case[3:], "extra") for case in cases])
 
 
+def test_notices_without_legal_words_hold_against_a_laxer_licence_above(spark):
+    dedication = Path(__file__).with_name("CC0-1.0.txt").read_text(encoding="utf-8")
+    cases = [
+        ("LICENSE", texts.MIT, "MIT", "license_file"),
+        ("data/LICENSE", dedication, "CC0-1.0", "license_file"),
+        ("data/x.py", CODE, "CC0-1.0", "inherited"),
+        ("art/COPYING", "CC BY-SA 4.0", "CC-BY-SA-4.0", "license_file"),
+    ]
+    for n, (notice, name) in enumerate(BARE_NOTICES.items()):
+        cases.append((f"{n}.py", comment(notice) + CODE, name, "header"))
+        cases.append((f"{n}.txt", f"{prose(n)}\n{notice}", name, "header"))
+    found = scan_licenses(frame(spark, FILES, [("r", *case[:2]) for case in cases]))
+    assert_same_rows(found.select("path", "license", "origin"), [(case[0], *case[2:]) for case in cases])
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.6, 0.9, 1.0])
+def test_skipping_templates_out_of_reach_loses_no_match(min_cosine):
+    bounded, exhaustive = Matcher(texts.TEMPLATES, min_cosine), Matcher(texts.TEMPLATES, 0)
+    for text in [*BARE_NOTICES, prose(1), *(each.text for each in texts.TEMPLATES)]:
+        for passage in bounded.passages(text) | {text[: len(text) // 2], text[len(text) // 2 :]}:
+            expected = [match for match in exhaustive.cosines(passage) if match[1] >= min_cosine]
+            assert list(bounded.cosines(passage)) == expected
+
+
+def test_ordinary_words_do_not_pass_for_abbreviations():
+    matcher = Matcher(texts.TEMPLATES, 0.6)
+    for text in ("Mit oder ohne Milch? Mit.", "MIT ODER OHNE MILCH? MIT!", "By nd."):
+        assert matcher.best_match(text) is None
+    for text in ("MIT", comment("MIT") + CODE, "the mit license", "EXAMPLE WORKS\nMIT LICENSE"):
+        assert matcher.best_match(text)[0].license == "MIT"
+    assert matcher.best_match("cc-by-nd")[0].license == "CC-BY-ND-4.0"
+
+
+def test_a_licence_of_several_paragraphs_is_found_whole_amid_prose():
+    text = "\n\n".join([prose(1, 5000), texts.BSD_3_CLAUSE, prose(2, 5000)])
+    template, cosine = Matcher(texts.TEMPLATES, 0.6).best_match(text)
+    assert (template.license, cosine) == ("BSD-3-Clause", 1)
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert scan_licenses(frame(spark, FILES, [])).isEmpty()
