@@ -8,6 +8,9 @@ A wave carries news over twice the reach at most. A tile of the grid that also s
 therefore play several waves by itself, and it can tell in which wave the unseen world may first matter to its own
 places. A pass keeps the waves that all tiles are sure of, and the next pass starts from there. Islands take one
 pass. A crowded continent gains at least two waves in each, and more as its places empty.
+
+A tile bounds cells and not parties. While one has more parties than a task may hold, the tiles get only the front of
+each cell's queue, and the wave that reaches beyond a front is played by joins, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -18,15 +21,17 @@ from highground.functions.rise import is_dry
 from highground.functions.sql import named
 from highground.kernels.waves import admit_in_waves
 from highground.operators.flooding import is_flooded, is_safe_city
-from highground.operators.links import with_basins
-from highground.operators.ranking import with_running_total
-from highground.operators.staging import Collector, Scratch, shuffle_partitions, stage
+from highground.operators.links import links_within, with_basins
+from highground.operators.ranking import first_per_key, with_running_total
+from highground.operators.staging import Collector, Scratch, as_lookup, shuffle_partitions, stage
 from highground.operators.tiling import TILE_SIDE, group_for_kernel, in_overlapping_tiles
 
 REACH = 25
 SURE_WAVES = 2
 # With more parties than this in one cell, it pays to thin out the queues first.
 LONG_QUEUE = 2_000
+# The most rows that one tile may bring to a task, its margin included.
+TASK_ROWS = 1_000_000
 
 _PARTY = ("node_id", "cell", "people", "is_city")
 _OUTCOME = "place_id bigint, city_id bigint, evacuees bigint"
@@ -43,38 +48,110 @@ def relocation_parties(places: DataFrame, rise: int) -> DataFrame:
 
 
 def relocate_within_capacity(
-    parties: DataFrame, reach: int = REACH, tile_side: int = 2 * TILE_SIDE, long_queue: int = LONG_QUEUE
+    parties: DataFrame,
+    reach: int = REACH,
+    tile_side: int = 2 * TILE_SIDE,
+    long_queue: int = LONG_QUEUE,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """The ``evacuees`` of each ``place_id`` admitted by each ``city_id``, which is null for those left over.
 
-    ``tile_side`` and ``long_queue`` change how the work is cut and not the result.
+    ``tile_side``, ``long_queue`` and ``task_rows`` change how the work is cut and not the result.
     """
     outcomes = Collector(parties.sparkSession, _OUTCOME)
     with Scratch() as scratch:
-        parties = scratch.stage("parties", parties)
+        parties, size = scratch.stage_and_measure("parties", parties, rows="count(*)")
         if not parties.groupBy("cell").count().where(f"count > {long_queue}").isEmpty():
             parties = scratch.stage("parties", _with_in_play(parties, reach))
             hopeless = parties.where("NOT in_play AND NOT is_city")
             outcomes.add(hopeless.selectExpr("node_id AS place_id", "bigint(NULL) AS city_id", "people AS evacuees"))
             parties = parties.where("in_play").select(*_PARTY)
 
+        def settle(parties: DataFrame, settled: DataFrame) -> DataFrame:
+            outcomes.add(settled)
+            return scratch.stage("parties", _without(parties, settled))
+
+        while size["rows"] > task_rows and (front := _front_length(parties, reach, tile_side, task_rows)) is not None:
+            if front:
+                parties = settle(parties, _play_fronts(parties, front, reach, tile_side, scratch))
+            parties = settle(parties, _play_one_wave(parties, reach, scratch))
+            if parties.where("NOT is_city").isEmpty():
+                return outcomes.read()
+
         while True:
             played, found = scratch.stage_and_measure("waves", _play(parties, reach, tile_side), sure="min(sure_waves)")
             if found["sure"] is None:
                 outcomes.add(played)
                 return outcomes.read()
-            settled = played.where(f"wave <= {found['sure']}")
-            outcomes.add(settled)
-            parties = scratch.stage("parties", _without(parties, settled))
+            parties = settle(parties, played.where(f"wave <= {found['sure']}"))
+
+
+def _in_tiles(rows: DataFrame, reach: int, tile_side: int) -> DataFrame:
+    return in_overlapping_tiles(rows, "cell", tile_side, margin=(2 * SURE_WAVES + 1) * reach)
 
 
 def _play(parties: DataFrame, reach: int, tile_side: int) -> DataFrame:
-    tiles = in_overlapping_tiles(parties, "cell", tile_side, margin=(2 * SURE_WAVES + 1) * reach)
+    tiles = _in_tiles(parties, reach, tile_side)
     tiles = tiles.selectExpr(*_PARTY, "tile", "outside = 0 AS home", f"outside > {2 * SURE_WAVES * reach} AS exposed")
     schema = f"{_OUTCOME}, wave bigint, sure_waves bigint"
     return group_for_kernel(tiles, "tile").applyInArrow(lambda tile: admit_in_waves(tile, reach), schema)
 
 
+def _front_length(parties: DataFrame, reach: int, tile_side: int, task_rows: int) -> int | None:
+    """How many rows each cell may give, so that no tile has more than ``task_rows``. ``None`` if all parties fit."""
+    lengths = [task_rows >> halvings for halvings in range(task_rows.bit_length())]
+    loads = ["sum(count)", *(f"sum(least(count, {length}))" for length in lengths)]
+    tiles = _in_tiles(parties.groupBy("cell").count(), reach, tile_side).groupBy("tile")
+    tiles = tiles.agg(*named(**{f"load_{number}": load for number, load in enumerate(loads)}))
+    whole, *shortened = tiles.drop("tile").groupBy().max().first()
+    if (whole or 0) <= task_rows:
+        return None
+    return next((length for length, rows in zip(lengths, shortened) if rows <= task_rows), 0)
+
+
+def _play_fronts(parties: DataFrame, length: int, reach: int, tile_side: int, scratch: Scratch) -> DataFrame:
+    """The outcome of the waves that tiles can play with ``length`` rows for each cell, which may be none.
+
+    The last row of a longer queue is a lump of all its remaining parties. They take their turns after the others,
+    so the waves are the true ones until a lump first admits or is admitted. Its parties are left for later passes.
+    """
+    ranged = scratch.stage("ranged", _in_id_ranges(parties))
+    queued = with_running_total(ranged, ["cell"], ["id_range"], ["node_id"], "1")
+    fronts = queued.groupBy("cell", "is_city", *named(turn=f"least(before, {length - 1})"))
+    fronts = fronts.agg(*named(node_id="min(node_id)", people="sum(people)", is_lump="count(*) > 1"))
+    fronts = scratch.stage("fronts", fronts.drop("turn"))
+    played, found = scratch.stage_and_measure("waves", _play(fronts, reach, tile_side), sure="min(sure_waves)")
+
+    lumps = as_lookup(fronts.where("is_lump").select("node_id"))
+    moved = played.where("city_id IS NOT NULL").selectExpr("wave", "explode(array(place_id, city_id)) AS node_id")
+    (before_lumps,) = moved.join(lumps, "node_id").selectExpr("min(wave) - 1").first()
+    for last_wave in {found["sure"], before_lumps} - {None}:
+        played = played.where(f"wave <= {last_wave}")
+    return played.join(lumps.toDF("place_id"), "place_id", "left_anti")
+
+
+def _play_one_wave(parties: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
+    """The outcome of the next wave. Each cell chooses once, and a city's applicants are summed by ranges of ids."""
+    places = scratch.stage("ranged", _in_id_ranges(parties.where("NOT is_city")))
+    cities = parties.where("is_city").groupBy(*named(to_cell="cell"))
+    cities = cities.agg(*named(city_id="min(node_id)", room="min_by(people, node_id)"))
+    links = links_within(places.selectExpr("cell AS from_cell").distinct(), cities, reach)
+    choices = first_per_key(links, ["from_cell"], ["distance", "city_id"]).withColumnRenamed("from_cell", "cell")
+    places = places.join(as_lookup(choices.drop("to_cell")), "cell", "left")
+
+    applicants, stranded = places.where("city_id IS NOT NULL"), places.where("city_id IS NULL")
+    queued = with_running_total(applicants, ["city_id"], ["distance", "id_range"], ["node_id"], "people")
+    admitted = queued.where("before < room").selectExpr("node_id", "city_id", "least(people, room - before) AS people")
+    settled = admitted.unionByName(stranded.select(*admitted.columns))
+    return scratch.stage("waves", settled.toDF("place_id", "city_id", "evacuees"))
+
+
+def _in_id_ranges(parties: DataFrame) -> DataFrame:
+    """Add ``id_range``, which grows with the id and cuts the parties into shares of about equal size."""
+    ranged = parties.repartitionByRange(shuffle_partitions(parties), "node_id")
+    return ranged.selectExpr("*", "spark_partition_id() AS id_range")
+
+
 def _without(parties: DataFrame, settled: DataFrame) -> DataFrame:
     """The parties with the people and the room that they have left."""
     used = settled.selectExpr("explode(array_compact(array(place_id, city_id))) AS node_id", "-evacuees AS people")
@@ -92,7 +169,6 @@ def _with_in_play(parties: DataFrame, reach: int) -> DataFrame:
     The parties of one cell take their turns by id. A place is hopeless if those ahead of it would
     fill the whole basin, and a city is idle if those ahead of it could house the whole basin.
     """
-    ranged = with_basins(parties, reach).repartitionByRange(shuffle_partitions(parties), "node_id")
-    ranged = stage(ranged.selectExpr("*", "spark_partition_id() AS id_range"))
+    ranged = stage(_in_id_ranges(with_basins(parties, reach)))
     queued = with_running_total(ranged, ["cell"], ["id_range"], ["node_id"], "people")
     return queued.selectExpr(*_PARTY, "before < IF(is_city, basin_people, basin_room) AS in_play")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from highground.kernels.waves import admit_in_waves
 from highground.models.hubs import cluster_hubs
 from highground.operators.capacity import relocate_within_capacity
 from highground.operators.shelters import select_shelters
@@ -70,6 +71,43 @@ def test_thinning_out_crowded_cells_changes_no_admission(spark):
     assert_same_rows(found, admitted_by_hand(places, cities))
 
 
+def forbid_larger_tiles(monkeypatch, rows):
+    def checked(tile, reach):
+        if len(tile) > rows:
+            raise ValueError(f"a task was given a tile of {len(tile)} rows")
+        return admit_in_waves(tile, reach)
+
+    monkeypatch.setattr("highground.operators.capacity.admit_in_waves", checked)
+
+
+def test_a_hot_cell_gives_the_same_rows_without_going_whole_to_one_task(spark, monkeypatch):
+    places, cities = random_parties(9, 40, 100)
+    places |= {node: ((0, 0), 1 + node % 50) for node in range(1, 900)}
+    cities |= {node: ((3, 0), 20) for node in range(1000, 1080)} | {2000: ((21, 0), 100_000)}
+    parties = as_frame(spark, places, cities)
+    in_one_task = rows_of(relocate_within_capacity(parties))
+    forbid_larger_tiles(monkeypatch, 200)
+    found = rows_of(relocate_within_capacity(parties, long_queue=100, task_rows=200))
+    assert_same_rows(found, in_one_task)
+    assert_same_rows(found, admitted_by_hand(places, cities))
+
+
+def test_crowds_that_are_stranded_or_idle_stay_out_of_the_tiles(spark, monkeypatch):
+    places = {node: ((0, 0), 5) for node in range(100)} | {100: ((3000, 0), 12)}
+    cities = {node: ((3001, 0), 10) for node in range(200, 300)} | {300: ((1, 0), 12)}
+    forbid_larger_tiles(monkeypatch, 20)
+    found = relocate_within_capacity(as_frame(spark, places, cities), task_rows=20)
+    assert_same_rows(found, admitted_by_hand(places, cities))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_joins_play_all_waves_if_no_tile_fits_a_task(spark, monkeypatch):
+    places, cities = random_parties(11, 16, 60)
+    forbid_larger_tiles(monkeypatch, 0)
+    found = relocate_within_capacity(as_frame(spark, places, cities), task_rows=0)
+    assert_same_rows(found, admitted_by_hand(places, cities))
+
+
 def test_waves_on_odd_rows(spark, odd_dir):
     assert_same_rows(relocation.capacity_limited_relocation(spark, odd_dir), admitted_by_hand(*parties_of(odd_dir)))
 
