@@ -10,7 +10,7 @@ from highground.functions.sql import double, named
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.flooding import points_in_cells
 from highground.operators.nearest import nearest
-from highground.operators.staging import FIELD_BYTES, as_lookup, fits_broadcast, stage, stage_and_measure
+from highground.operators.staging import FIELD_BYTES, as_lookup, fits_broadcast, stage, stage_and_measure, tasks_for
 from highground.operators.terrain import IS_MEASURED
 
 # Degrees. No more than a cell's side, so the search stays within a cell and its neighbours.
@@ -19,6 +19,11 @@ SEARCH_RADIUS = 0.01
 DIRECT_POSITIONS = 8
 
 _SURROUNDING_CELLS = f"explode({hexgrid.disc('cell')}) AS cell"
+_PROBE_BYTES = 3 * FIELD_BYTES
+# Distance, in steps of 2 ** -96 degrees, and then elevation as one number. Spark keeps the minimum of a number as
+# rows pass, but sorts all of them for that of a struct.
+_SAMPLE_RANK = f"CAST(distance * {double(2**96)} AS DECIMAL(27)) * {2**32} + (elevation + {2**31}L)"
+_NEAREST_ELEVATION = f"CAST(min({_SAMPLE_RANK}) % {2**32} - {2**31} AS INT)"
 
 
 def with_own_elevation(places: DataFrame, points: DataFrame) -> DataFrame:
@@ -33,26 +38,34 @@ def with_own_elevation(places: DataFrame, points: DataFrame) -> DataFrame:
     positions = places.select("cell", "lat", "lon").distinct()
     crowding = positions.groupBy("cell").agg(*named(crowded=f"count(*) > {DIRECT_POSITIONS}")).where("crowded")
     positions = positions.join(as_lookup(crowding), "cell", "left")
-    probe_bytes = f"count_if(crowded IS NULL) * {len(hexgrid.disc_offsets(1))} * 3 * {FIELD_BYTES}"
-    positions, measured = stage_and_measure(positions, crowded="count(crowded)", size=probe_bytes)
+    probes = f"count_if(crowded IS NULL) * {len(hexgrid.disc_offsets(1))}"
+    positions, measured = stage_and_measure(positions, crowded="count(crowded)", probes=probes)
 
-    heights = _direct_heights(positions.where("crowded IS NULL"), points, measured["size"])
-    if measured["crowded"]:
-        heights = heights.unionByName(_indexed_heights(positions.where("crowded"), points))
-    return places.join(as_lookup(heights.withColumnRenamed("elevation", "own_elevation")), ["lat", "lon"], "left")
+    with tasks_for(places.sparkSession, measured["probes"]):
+        heights = _direct_heights(positions.where("crowded IS NULL"), points, measured["probes"] * _PROBE_BYTES)
+        if measured["crowded"]:
+            heights = heights.unionByName(_indexed_heights(positions.where("crowded"), points))
+        heights = as_lookup(heights.withColumnRenamed("elevation", "own_elevation"))
+    return places.join(heights, ["lat", "lon"], "left")
 
 
 def _direct_heights(positions: DataFrame, points: DataFrame, probe_bytes: int) -> DataFrame:
     probes = positions.selectExpr("lat AS place_lat", "lon AS place_lon", _SURROUNDING_CELLS)
-    if not fits_broadcast(probes, probe_bytes):
-        # The join will shuffle, so points far from any place are dropped first.
-        points = in_cell_set(points, cell_set(probes))
+    if fits_broadcast(probes, probe_bytes):
+        probes = probes.hint("broadcast")
+    else:
+        # The join will shuffle, so points far from any place are dropped first, if the scan can do that.
+        near = cell_set(probes)
+        if fits_broadcast(near, near.count() * len(near.columns) * FIELD_BYTES):
+            points = in_cell_set(points, near)
+        # A task then holds only its share of the probes, where a merge join would sort its points.
+        probes = probes.hint("shuffle_hash")
     return (
-        points.join(as_lookup(probes, at_most=probe_bytes), "cell")
+        points.join(probes, "cell")
         .selectExpr("place_lat", "place_lon", "elevation", f"{FLAT_DEGREES.distance_to('place_')} AS distance")
         .where(f"distance <= {double(SEARCH_RADIUS)}")
         .groupBy(*named(lat="place_lat", lon="place_lon"))
-        .agg(*named(elevation="min(struct(distance, elevation)).elevation"))
+        .agg(*named(elevation=_NEAREST_ELEVATION))
     )
 
 

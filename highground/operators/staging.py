@@ -7,7 +7,9 @@ The hot partitions of a staged join are split in any session that doesn't forbid
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, ExitStack
+import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +22,12 @@ from highground.sources.workspace import new_folder, scratch_folder, shared_fold
 BROADCAST_LIMIT_SETTING = "spark.highground.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 FIELD_BYTES = 8
+TASK_ROWS_SETTING = "spark.highground.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+# A point takes about 4 bytes in a file and 100 in a shuffle's buffer.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -142,4 +150,22 @@ def as_lookup(rows: DataFrame, at_most: int | None = None) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's shuffle width, for stages whose work is much larger than their input."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_SHUFFLE_WIDTH))
+
+
+@contextmanager
+def tasks_for(spark: SparkSession, rows: int | None) -> Iterator[None]:
+    """Give what is staged in a ``with`` block enough tasks to hold so many ``rows`` in memory between them.
+
+    Shuffles get wider if the session's are too narrow. Scans get small splits, unless the session names a size.
+    """
+    needed = math.ceil((rows or 0) / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    own_width, settings = spark.conf.get(_SHUFFLE_WIDTH, None), dict(_SMALL_SPLITS)
+    with ExitStack() as restore:
+        if needed > int(spark.conf.get(_SHUFFLE_WIDTH)):
+            settings[_SHUFFLE_WIDTH] = str(needed)
+            if own_width is not None:
+                restore.callback(spark.conf.set, _SHUFFLE_WIDTH, own_width)
+                spark.conf.set(_SHUFFLE_WIDTH, needed)
+        with with_defaults(spark, settings):
+            yield

@@ -16,6 +16,8 @@ class Work:
     jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    most_task_bytes: int = 0
+    most_task_rows: int = 0
 
 
 @contextmanager
@@ -41,6 +43,8 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         if metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.most_task_bytes = max(work.most_task_bytes, metrics["Peak Execution Memory"])
+            work.most_task_rows = max(work.most_task_rows, metrics["Shuffle Read Metrics"]["Total Records Read"])
 
 
 def executed_plan(result: DataFrame) -> str:
