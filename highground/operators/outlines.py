@@ -1,8 +1,8 @@
 """Land points inside the ways that outline settlements and islands, by the even-odd rule.
 
-Each outline is laid on a grid of squares that suits its size, and each of its squares lists the edges that a ray
-to the east from there can cross. A point looks up its square on every grid in use, so it is tested against a few
-edges of the outlines around it, and is counted where it is read.
+Each outline is laid on a grid of squares that suits its size and detail. A square lists the edges that touch it, and
+knows whether a ray to the east crosses an odd number of the others. A point looks up its square on every grid in
+use, so it is tested against a few edges near a border and none inland, and is counted where it is read.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from highground.operators.grids import LOCATED
 from highground.operators.staging import broadcast_if_small, row_bytes, stage, stage_and_measure
 from highground.operators.terrain import IS_LAND
 
-# Grids have 4 ** level squares to a degree. An outline takes the finest on which it spans at most so many.
+# Grids have 4 ** level squares to a degree. An outline takes the finest on which it spans at most so many,
 MOST_SQUARES = 8
+# or on which it and the boxes of its edges together cover about so many for each edge.
+SQUARES_PER_EDGE = 4
 FINEST_LEVEL = 4
 # A square with more edges than this lists them in several rows.
 PACK_EDGES = 256
@@ -33,13 +35,14 @@ def outline_flooding(elements: DataFrame, points: DataFrame, rise: int, pack_edg
     scales = f"CAST(array({', '.join(f'{scale!r}D' for scale in found['scales'])}) AS ARRAY<DOUBLE>)"
     crossing = "edge.lon + (lat - edge.lat) * (edge.next_lon - edge.lon) / (edge.next_lat - edge.lat)"
     is_crossed = f"IF((edge.lat > lat) = (edge.next_lat > lat), false, lon < {crossing})"
+    is_odd = f"aggregate(edges, odd_beyond, (odd, edge) -> odd != ({is_crossed} != (lat < edge.exit_lat)))"
     # A point's crossings are odd if they are odd for an odd number of packs. With one pack, its position is moot.
     by_pack = (
         points.where(f"{LOCATED} AND {IS_LAND}")
         .selectExpr("lat", "lon", "elevation", f"explode({scales}) AS scale")
         .selectExpr("*", "floor(lat * scale) AS row", "floor(lon * scale) AS col")
         .join(broadcast_if_small(squares, found["size"]), ["scale", "row", "col"])
-        .selectExpr("* EXCEPT (edges)", f"aggregate(edges, false, (odd, edge) -> odd != {is_crossed}) AS odd")
+        .selectExpr("* EXCEPT (edges)", f"{is_odd} AS odd")
         .groupBy("way_id", "pack", "odd", *named(at_lat="IF(packs > 1, lat, NULL)", at_lon="IF(packs > 1, lon, NULL)"))
         .agg(*named(land="count(*)", flooded=f"count_if({is_wet(rise, 'elevation')})", lowest="min(elevation)"))
     )
@@ -56,10 +59,13 @@ def outline_flooding(elements: DataFrame, points: DataFrame, rise: int, pack_edg
 
 
 def _edges(outlines: DataFrame, elements: DataFrame) -> DataFrame:
-    """Each outline's edges between its located nodes, with the ``scale`` of its grid. No ray crosses a level edge."""
+    """Each outline's edges between its located nodes, with the ``scale`` of its grid."""
     stops = outlines.selectExpr("way_id", "posexplode(refs) AS (position, node_id)")
     along, whole = "OVER (PARTITION BY way_id ORDER BY position)", "OVER (PARTITION BY way_id)"
     extent = f"greatest(max(lat) {whole} - min(lat) {whole}, max(lon) {whole} - min(lon) {whole})"
+    boxes = f"sum(pow(greatest(abs(next_lat - lat), abs(next_lon - lon)), 2)) {whole}"
+    by_size = f"try_divide({MOST_SQUARES}, {extent})"
+    by_detail = f"sqrt(try_divide({SQUARES_PER_EDGE} * count(*) {whole}, pow({extent}, 2) + {boxes}))"
     return (
         stops.join(node_positions(elements), "node_id")
         .selectExpr(
@@ -67,27 +73,60 @@ def _edges(outlines: DataFrame, elements: DataFrame) -> DataFrame:
             "lat",
             "lon",
             *(f"coalesce(lead({axis}) {along}, first({axis}) {along}) AS next_{axis}" for axis in ("lat", "lon")),
-            f"pow(4, least(floor(log(4, try_divide({MOST_SQUARES}, {extent}))), {FINEST_LEVEL})) AS scale",
         )
-        .where("lat != next_lat")
+        .where("lat != next_lat OR lon != next_lon")
+        .selectExpr("*", f"pow(4, least(floor(log(4, greatest({by_size}, {by_detail}))), {FINEST_LEVEL})) AS scale")
     )
 
 
 def _squares(edges: DataFrame, pack_edges: int) -> DataFrame:
-    """The squares of each ``row`` from its westmost edge on, with the ``edges`` that reach as far east."""
-    in_rows = edges.selectExpr(
-        "way_id",
-        "scale",
-        "struct(lat, lon, next_lat, next_lon) AS edge",
+    """The squares that an outline's ``edges`` touch, and those without any that lie inside it.
+
+    ``odd_beyond`` tells whether an odd number of the edges wholly east of a square cross the top of its ``row``.
+    A closed outline crosses that line an even number of times, so the others can be counted instead.
+    """
+    in_row = "PARTITION BY way_id, row"
+    return (
+        _border_squares(edges, pack_edges)
+        .selectExpr(
+            "*",
+            f"count(*) OVER ({in_row} ORDER BY border RANGE CURRENT ROW) AS packs",
+            f"sum(through_top) OVER ({in_row} ORDER BY border) % 2 = 1 AS odd",
+            f"lead(border) OVER ({in_row} ORDER BY border, pack DESC) AS next_border",
+        )
+        .selectExpr("*", "explode(sequence(border, IF(odd, greatest(next_border - 1, border), border))) AS col")
+        .selectExpr(
+            "way_id",
+            "scale",
+            "row",
+            "col",
+            "pack",
+            "IF(col = border, packs, 1) AS packs",
+            "IF(col = border, edges, array()) AS edges",
+            "odd AND pack = 0 AS odd_beyond",
+        )
+    )
+
+
+def _border_squares(edges: DataFrame, pack_edges: int) -> DataFrame:
+    """The ``edges`` whose boxes touch column ``border`` of a ``row``, and how many start there and pass its top.
+
+    Further east, a chain of edges is crossed by a ray as often as by the row's top, give or take pairs, unless it
+    ends between the two. It can only end at one of the square's own edges, which has that latitude as ``exit_lat``.
+    """
+    touching = edges.selectExpr(
+        "*",
         "floor(least(lon, next_lon) * scale) AS west",
         "floor(greatest(lon, next_lon) * scale) AS east",
+        "floor(greatest(lat, next_lat) * scale) AS north",
+        "IF(lon > next_lon, lat, next_lat) AS east_lat",
         "explode(sequence(floor(lat * scale), floor(next_lat * scale))) AS row",
-    ).selectExpr("*", "min(west) OVER (PARTITION BY way_id, row) AS westmost")
-    in_square = "PARTITION BY way_id, row, col"
+    ).selectExpr("*", "explode(sequence(west, east)) AS border")
+    exit_lat = "IF(east > border AND floor(east_lat * scale) = row, east_lat, double('-inf'))"
+    in_square = "PARTITION BY way_id, row, border"
     return (
-        in_rows.selectExpr("*", "explode(sequence(westmost, east)) AS col")
+        touching.selectExpr("*", f"struct(lat, lon, next_lat, next_lon, {exit_lat} AS exit_lat) AS edge")
         .selectExpr("*", f"(row_number() OVER ({in_square} ORDER BY edge) - 1) DIV {pack_edges} AS pack")
-        .groupBy("way_id", "scale", "row", "col", "pack")
-        .agg(*named(edges="collect_list(edge)"))
-        .selectExpr("*", f"count(*) OVER ({in_square}) AS packs")
+        .groupBy("way_id", "scale", "row", "border", "pack")
+        .agg(*named(edges="collect_list(edge)", through_top="count_if(border = west AND row < north)"))
     )

@@ -1,6 +1,7 @@
 """Routes and traffic against a search from each city in turn, and outlines against rays in another direction."""
 
 import heapq
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from highground.queries.roads import road_evacuation_traffic, road_route_to_safe
 from highground.queries.terms_sql import TERMS, kilometres, steps
 from highground.sources.readers import Tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.plans import join_output_rows
 from tests.worlds import World
 
 ROAD, ISLAND = {"highway": "track"}, {"place": "island"}
@@ -145,3 +147,19 @@ def test_tangled_outlines_of_every_size(spark, tmp_path, pack_edges):
     tables = Tables(spark, world.write(tmp_path))
     found = outline_flooding(tables.elements, tables.points, 10, pack_edges)
     assert_matches_sql(found, FLOODED_OUTLINES, tables.folder)
+
+
+def test_a_point_meets_few_edges_however_detailed_the_coast(spark, tmp_path):
+    chance, world, corners, points = random.Random(8), World(), 2000, 3000
+    for node in range(corners):
+        angle = 2 * math.pi * node / corners
+        radius = 80 + 15 * math.sin(9 * angle)
+        # Whole rows of the grid make many of the edges level.
+        world.element(node, (radius * math.cos(angle), round(radius * math.sin(angle))), {})
+    world.element(1, None, ISLAND, "way", [*range(corners), 0])
+    for _ in range(points):
+        world.point((chance.uniform(-100, 100), chance.uniform(-100, 100)), chance.randint(0, 20))
+    tables = Tables(spark, world.write(tmp_path))
+    edge_by_edge = outline_flooding(tables.elements, tables.points, 10, pack_edges=1)
+    assert_matches_sql(edge_by_edge, FLOODED_OUTLINES, tables.folder)
+    assert join_output_rows(edge_by_edge) < 3 * points
