@@ -11,7 +11,7 @@ from highground.functions.sql import named
 from highground.operators.cell_sets import cell_set, in_cell_set, word_ends
 from highground.operators.flooding import points_in_cells
 from highground.operators.ranking import first_per_key
-from highground.operators.staging import Scratch
+from highground.operators.staging import Scratch, tasks_for
 from highground.operators.terrain import IS_MEASURED
 from highground.operators.versions import NEWEST_FIRST, feed_versions, snapshot_versions
 from highground.sources import schemas
@@ -55,7 +55,8 @@ class StoredElevations:
             spark,
             f"{path}/readings",
             "cell bigint, lat double, lon double, elevation int, delivered_at timestamp_ltz",
-            keys=("lat", "lon"),
+            # The cell follows from the position. With it first, a merge finds the stored rows nearly in order.
+            keys=("cell", "lat", "lon"),
             precedence=("delivered_at DESC", "elevation"),
             clustered_by="cell",
         )
@@ -70,12 +71,16 @@ class StoredElevations:
         """Take in a batch of points. After a stop between the two tables, giving it again completes it."""
         if self.cells.has(batch):
             return
-        self.readings.upsert(batch, points_in_cells(points.where(IS_MEASURED)))
+        with tasks_for(points.sparkSession, points.count()):
+            self.readings.upsert(batch, points_in_cells(points.where(IS_MEASURED)))
+            self.cells.upsert(batch, self._cells_touched_by(batch))
+
+    def _cells_touched_by(self, batch: str) -> DataFrame:
         touched = cell_set(self.readings.batch(batch))
         region = in_ranges_of(word_ends(touched), "cell")
         current = self.readings.read(narrow=lambda readings: in_cell_set(readings.where(region), touched))
         summary = named(lowest_elevation="min(elevation)", positions="count(*)", updated_at="max(delivered_at)")
-        self.cells.upsert(batch, current.groupBy("cell").agg(*summary))
+        return current.groupBy("cell").agg(*summary)
 
     def read(self) -> DataFrame:
         """Each ``cell`` with its ``lowest_elevation``, number of ``positions`` and ``updated_at``."""

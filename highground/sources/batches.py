@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import MapType
 
 from highground.functions.sql import named, utc_date
+from highground.session import with_defaults
 from highground.sources.workspace import scratch_folder
 
 # Row hashes are summed in parts of this many bits, so that no sum overflows below four trillion rows.
 PART_BITS = 21
 _SUMS = {f"part_{n}": f"sum(shiftright(row_hash, {n * PART_BITS}) & {2**PART_BITS - 1})" for n in range(3)}
+# A task that keeps a file open for each quarter needn't sort its rows first. Beyond so many it still does.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def content_name(rows: DataFrame) -> str:
@@ -31,7 +34,8 @@ def quarterly_batches(rows: DataFrame, time: str) -> Iterator[list[tuple[str, Da
     spark, day = rows.sparkSession, utc_date(time)
     dated = rows.selectExpr("*", f"concat(year({day}), '-Q', quarter({day})) AS quarter")
     with scratch_folder(spark, "quarters") as folder:
-        dated.write.partitionBy("quarter").parquet(f"{folder}/rows")
+        with with_defaults(spark, _OPEN_FILES):
+            dated.write.partitionBy("quarter").parquet(f"{folder}/rows")
         split = spark.read.schema(dated.schema).parquet(f"{folder}/rows")
         sums = split.selectExpr("quarter", _row_hash(rows)).groupBy("quarter").agg(*named(rows="count(*)", **_SUMS))
         yield [

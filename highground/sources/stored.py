@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,14 +172,29 @@ def _since_compaction(commits: Sequence[Commit]) -> Sequence[Commit]:
 def in_ranges_of(spans: DataFrame, column: str) -> str:
     """A condition on a bigint column that holds from every row's ``first`` to its ``last`` value.
 
-    Unlike a join, it lets a scan skip files and pages.
+    Unlike a join, it lets a scan skip files and pages. Every row that is read pays for it, so a gap counts only
+    if it is wider than the ranges beside it together.
     """
     ends = named(first="min(first)", last="max(last)")
     first, last = spans.agg(*ends).first()
     if first is None:
         return "false"
     ranges = spans.groupBy(*named(slice=f"first DIV {(last - first) // MOST_RANGES + 1}L")).agg(*ends).collect()
-    return " OR ".join(f"({column} >= {first}L AND {column} <= {last}L)" for _, first, last in sorted(ranges))
+    gaps, reached = [], first
+    for below, above in pairwise(sorted(ranges)):
+        reached = max(reached, below.last)
+        if above.first - reached - 1 > (below.last - below.first) + (above.last - above.first):
+            gaps.append((reached, above.first))
+    return f"{column} >= {first}L AND {column} <= {last}L AND {_outside(gaps, column)}"
+
+
+def _outside(gaps: Sequence[tuple[int, int]], column: str) -> str:
+    """Whether a value lies between the ends of none of the ordered gaps, as a binary search."""
+    if not gaps:
+        return "true"
+    middle = len(gaps) // 2
+    (below, above), lower, upper = gaps[middle], _outside(gaps[:middle], column), _outside(gaps[middle + 1 :], column)
+    return f"({column} <= {below}L AND {lower} OR {column} >= {above}L AND {upper})"
 
 
 def sharing_keys_with(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:

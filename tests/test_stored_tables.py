@@ -1,5 +1,7 @@
 """Stored tables under repeated, reordered and interrupted batches."""
 
+import re
+
 import pytest
 
 from highground.functions import hexgrid
@@ -87,6 +89,21 @@ def test_ranges_cover_their_rows_up_to_the_ends_of_the_type(spark):
     assert_same_rows(rows.union(spark.range(8, 99)).where(in_ranges), rows)
 
 
+def test_the_ranges_of_a_worldwide_batch_are_small_enough_for_the_jvm_to_compile(spark, settings, capsys):
+    """HotSpot only interprets methods of more than 8000 bytes, which slows the scan many times over."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    spans = spark.range(1000).selectExpr("id * 100 AS first", "id * 100 + 63 AS last")
+    spark.range(100_000).selectExpr("nullif(id, 5) AS cell").where(in_ranges_of(spans, "cell")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_ranges_keep_wide_gaps_and_cover_spans_that_overlap(spark):
+    spans = [(0, 350), *((first, first + 2) for first in range(100, 2000, 100))]
+    in_ranges = in_ranges_of(frame(spark, "first bigint, last bigint", spans), "id")
+    covered = {(value,) for first, last in spans for value in range(first, last + 1)}
+    assert_same_rows(spark.range(-50, 2050).where(in_ranges), covered)
+
+
 def test_an_equally_large_delivery_is_applied_and_an_identical_one_is_not(spark, tmp_path):
     def deliver(day, elevation):
         world = World()
