Shuffle only the outlines' own nodes in flooded_outlines

Symptom: flooded_outlines shuffled the position of every node of the map, so its shuffle followed the whole map and not the outlines.
Evidence: On 0.07 GB the node scan wrote 863,100 rows, 19.9 of the query's 20.8 MB, to find the positions of 18,890 outline entries.
Fix: Drop the other nodes in the scan, against a bitmap of a fixed number of slots that takes at most 16 MiB for any map; the exact join stays behind it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1423 -> 821 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 137 -> 57 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 26953 -> 15830 s, shuffle 36.31 -> 19.56 GB, spill 23.87 -> 4.20 GB, read 4.02 -> 4.02 GB, longest task 612 -> 329 s, peak JVM execution memory of a task 940 -> 739 MB; with hot keys, at 1 GB of input CPU 866 -> 1129 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 64 -> 79 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from highground.functions.rise import is_wet
 from highground.functions.sql import named
+from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.elements import node_positions
 from highground.operators.grids import LOCATED
 from highground.operators.staging import broadcast_if_small, row_bytes, stage, stage_and_measure
@@ -23,6 +24,8 @@ SQUARES_PER_EDGE = 4
 FINEST_LEVEL = 4
 # A square with more edges than this lists them in several rows.
 PACK_EDGES = 256
+# Node ids share this many bits of a bitmap, which so takes at most 16 MiB however large the map is.
+NODE_SLOTS = 2**26
 
 
 def outline_flooding(elements: DataFrame, points: DataFrame, rise: int, pack_edges: int = PACK_EDGES) -> DataFrame:
@@ -61,13 +64,16 @@ def outline_flooding(elements: DataFrame, points: DataFrame, rise: int, pack_edg
 def _edges(outlines: DataFrame, elements: DataFrame) -> DataFrame:
     """Each outline's edges between its located nodes, with the ``scale`` of its grid."""
     stops = outlines.selectExpr("way_id", "posexplode(refs) AS (position, node_id)")
+    # Most nodes are on no outline, and are dropped in the scan. The join drops those that only share a slot with one.
+    slot = f"pmod(node_id, {NODE_SLOTS})"
+    nodes = in_cell_set(node_positions(elements), cell_set(stops, slot, at_most=NODE_SLOTS // 64), slot)
     along, whole = "OVER (PARTITION BY way_id ORDER BY position)", "OVER (PARTITION BY way_id)"
     extent = f"greatest(max(lat) {whole} - min(lat) {whole}, max(lon) {whole} - min(lon) {whole})"
     boxes = f"sum(pow(greatest(abs(next_lat - lat), abs(next_lon - lon)), 2)) {whole}"
     by_size = f"try_divide({MOST_SQUARES}, {extent})"
     by_detail = f"sqrt(try_divide({SQUARES_PER_EDGE} * count(*) {whole}, pow({extent}, 2) + {boxes}))"
     return (
-        stops.join(node_positions(elements), "node_id")
+        stops.join(nodes, "node_id")
         .selectExpr(
             "way_id",
             "lat",

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from highground.operators.outlines import PACK_EDGES, outline_flooding
+from highground.operators.outlines import NODE_SLOTS, PACK_EDGES, outline_flooding
 from highground.operators.routing import Pieces, evacuation_traffic, routes_to_safety
 from highground.queries.exposure import flooded_outlines
 from highground.queries.exposure_sql import FLOODED_OUTLINES
@@ -15,7 +15,7 @@ from highground.queries.roads import road_evacuation_traffic, road_route_to_safe
 from highground.queries.terms_sql import TERMS, kilometres, steps
 from highground.sources.readers import Tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.plans import join_output_rows
+from tests.plans import join_output_rows, measured_work
 from tests.worlds import World
 
 ROAD, ISLAND = {"highway": "track"}, {"place": "island"}
@@ -163,3 +163,20 @@ def test_a_point_meets_few_edges_however_detailed_the_coast(spark, tmp_path):
     edge_by_edge = outline_flooding(tables.elements, tables.points, 10, pack_edges=1)
     assert_matches_sql(edge_by_edge, FLOODED_OUTLINES, tables.folder)
     assert join_output_rows(edge_by_edge) < 3 * points
+
+
+def test_nodes_on_no_outline_are_not_shuffled_whatever_their_ids(spark, tmp_path):
+    world, others = World(), 3000
+    corners = {-(2**63): (0, 0), -1: (10, 0), 0: (10, 10), 2**63 - 1: (0, 10), 7: None}
+    for _ in range(2):
+        for node, corner in corners.items():
+            world.element(node, corner, {})
+        world.element(1, None, ISLAND, "way", [*corners, None, 8, -(2**63)])
+    for node in (NODE_SLOTS, NODE_SLOTS + 7, NODE_SLOTS + 8, *range(100, 100 + others)):
+        world.element(node, (-50, 5), {})
+    for at, elevation in (((1, 5), 3), ((5, 5), 30), ((-5, 5), 0)):
+        world.point(at, elevation)
+    data_dir = world.write(tmp_path)
+    with measured_work(spark, tmp_path / "log") as work:
+        assert_same_rows(flooded_outlines(spark, data_dir), [(1, 2, 1, 3)])
+    assert work.rows_shuffled < others / 10
