Keep a point's grid lookup cheap as outlines grow in flooded_outlines

Symptom: Each elevation point cost flooded_outlines more CPU once the map had larger outlines and outlines of more sizes.
Evidence: The scan of the points took 10 of 12.5 CPU s on 0.07 GB; it probed a three-column key once for each grid in use, and grids a factor of four apart left large outlines with crowded squares.
Fix: Space the grids by a factor of two and name a square by small integers that Spark looks up as one number; where squares are too many to broadcast, move a point only for the grids that have a square close by.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1423 -> 821 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 137 -> 57 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 26953 -> 15830 s, shuffle 36.31 -> 19.56 GB, spill 23.87 -> 4.20 GB, read 4.02 -> 4.02 GB, longest task 612 -> 329 s, peak JVM execution memory of a task 940 -> 739 MB; with hot keys, at 1 GB of input CPU 866 -> 1129 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 64 -> 79 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -9,19 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from highground.functions.hexgrid import cell_key
 from highground.functions.rise import is_wet
-from highground.functions.sql import named
+from highground.functions.sql import double, named
 from highground.operators.cell_sets import cell_set, in_cell_set
 from highground.operators.elements import node_positions
 from highground.operators.grids import LOCATED
-from highground.operators.staging import broadcast_if_small, row_bytes, stage, stage_and_measure
+from highground.operators.staging import broadcast_if_small, fits_broadcast, row_bytes, stage, stage_and_measure
 from highground.operators.terrain import IS_LAND
 
-# Grids have 4 ** level squares to a degree. An outline takes the finest on which it spans at most so many,
+# Grids have 2 ** level squares to a degree. An outline takes the finest on which it spans at most so many,
 MOST_SQUARES = 8
 # or on which it and the boxes of its edges together cover about so many for each edge.
 SQUARES_PER_EDGE = 4
-FINEST_LEVEL = 4
+FINEST_LEVEL = 8
+# Where each grid has squares is marked no finer than this, which takes about 23 MB for all grids on the whole globe.
+PATCH_LEVEL = 4
 # A square with more edges than this lists them in several rows.
 PACK_EDGES = 256
 # Node ids share this many bits of a bitmap, which so takes at most 16 MiB however large the map is.
@@ -33,18 +36,13 @@ def outline_flooding(elements: DataFrame, points: DataFrame, rise: int, pack_edg
     ways = elements.where("type = 'way' AND tags['place'] IS NOT NULL").selectExpr("id AS way_id", "nds.ref AS refs")
     outlines = stage(ways.where("size(refs) >= 4 AND get(refs, 0) = try_element_at(refs, -1)").distinct())
     squares = _squares(_edges(outlines, elements), pack_edges)
-    squares, found = stage_and_measure(squares, size=f"sum({row_bytes(squares)})", scales="collect_set(scale)")
 
-    scales = f"CAST(array({', '.join(f'{scale!r}D' for scale in found['scales'])}) AS ARRAY<DOUBLE>)"
     crossing = "edge.lon + (lat - edge.lat) * (edge.next_lon - edge.lon) / (edge.next_lat - edge.lat)"
     is_crossed = f"IF((edge.lat > lat) = (edge.next_lat > lat), false, lon < {crossing})"
     is_odd = f"aggregate(edges, odd_beyond, (odd, edge) -> odd != ({is_crossed} != (lat < edge.exit_lat)))"
     # A point's crossings are odd if they are odd for an odd number of packs. With one pack, its position is moot.
     by_pack = (
-        points.where(f"{LOCATED} AND {IS_LAND}")
-        .selectExpr("lat", "lon", "elevation", f"explode({scales}) AS scale")
-        .selectExpr("*", "floor(lat * scale) AS row", "floor(lon * scale) AS col")
-        .join(broadcast_if_small(squares, found["size"]), ["scale", "row", "col"])
+        _in_squares(points.where(f"{LOCATED} AND {IS_LAND}").select("lat", "lon", "elevation"), squares)
         .selectExpr("* EXCEPT (edges)", f"{is_odd} AS odd")
         .groupBy("way_id", "pack", "odd", *named(at_lat="IF(packs > 1, lat, NULL)", at_lon="IF(packs > 1, lon, NULL)"))
         .agg(*named(land="count(*)", flooded=f"count_if({is_wet(rise, 'elevation')})", lowest="min(elevation)"))
@@ -61,8 +59,28 @@ def outline_flooding(elements: DataFrame, points: DataFrame, rise: int, pack_edg
     return inside.unionByName(outlines.select("way_id"), allowMissingColumns=True).groupBy("way_id").agg(*totals)
 
 
+def _in_squares(points: DataFrame, squares: DataFrame) -> DataFrame:
+    """Each point with the squares that hold it, on any grid."""
+    squares = squares.selectExpr("* EXCEPT (level, row, col)", *_square_key("row", "col"))
+    squares, found = stage_and_measure(squares, size=f"sum({row_bytes(squares)})", levels="collect_set(level)")
+    grids = ", ".join(f"({level}, {double(2**level)})" for level in found["levels"])
+    probes = points.selectExpr("*", f"inline(CAST(array({grids}) AS ARRAY<STRUCT<level: INT, scale: DOUBLE>>))")
+    probes = probes.selectExpr(*points.columns, *_square_key("floor(lat * scale)", "floor(lon * scale)"))
+    if not fits_broadcast(squares, found["size"]):
+        # The points have to move, but only for the grids that have a square close by.
+        row, col = (f"shiftright({axis}, greatest(level - {PATCH_LEVEL}, 0))" for axis in ("row", "col"))
+        patch = cell_key(cell_key("level", row), col)
+        probes = in_cell_set(probes, cell_set(squares, patch), patch)
+    return probes.join(broadcast_if_small(squares, found["size"]), ["level", "row", "col"])
+
+
+def _square_key(row: str, col: str) -> tuple[str, str, str]:
+    """Select items that name a square. They fit in eight bytes, so Spark looks them up as one number."""
+    return "CAST(level AS TINYINT) AS level", f"try_cast({row} AS SMALLINT) AS row", f"try_cast({col} AS INT) AS col"
+
+
 def _edges(outlines: DataFrame, elements: DataFrame) -> DataFrame:
-    """Each outline's edges between its located nodes, with the ``scale`` of its grid."""
+    """Each outline's edges between its located nodes, with the ``level`` and ``scale`` of its grid."""
     stops = outlines.selectExpr("way_id", "posexplode(refs) AS (position, node_id)")
     # Most nodes are on no outline, and are dropped in the scan. The join drops those that only share a slot with one.
     slot = f"pmod(node_id, {NODE_SLOTS})"
@@ -81,7 +99,8 @@ def _edges(outlines: DataFrame, elements: DataFrame) -> DataFrame:
             *(f"coalesce(lead({axis}) {along}, first({axis}) {along}) AS next_{axis}" for axis in ("lat", "lon")),
         )
         .where("lat != next_lat OR lon != next_lon")
-        .selectExpr("*", f"pow(4, least(floor(log(4, greatest({by_size}, {by_detail}))), {FINEST_LEVEL})) AS scale")
+        .selectExpr("*", f"least(floor(log2(greatest({by_size}, {by_detail}))), {FINEST_LEVEL}) AS level")
+        .selectExpr("*", "pow(2, level) AS scale")
     )
 
 
@@ -103,7 +122,7 @@ def _squares(edges: DataFrame, pack_edges: int) -> DataFrame:
         .selectExpr("*", "explode(sequence(border, IF(odd, greatest(next_border - 1, border), border))) AS col")
         .selectExpr(
             "way_id",
-            "scale",
+            "level",
             "row",
             "col",
             "pack",
@@ -133,6 +152,6 @@ def _border_squares(edges: DataFrame, pack_edges: int) -> DataFrame:
     return (
         touching.selectExpr("*", f"struct(lat, lon, next_lat, next_lon, {exit_lat} AS exit_lat) AS edge")
         .selectExpr("*", f"(row_number() OVER ({in_square} ORDER BY edge) - 1) DIV {pack_edges} AS pack")
-        .groupBy("way_id", "scale", "row", "border", "pack")
+        .groupBy("way_id", "level", "row", "border", "pack")
         .agg(*named(edges="collect_list(edge)", through_top="count_if(border = west AND row < north)"))
     )

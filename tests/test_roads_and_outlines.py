@@ -9,6 +9,7 @@ import pytest
 
 from highground.operators.outlines import NODE_SLOTS, PACK_EDGES, outline_flooding
 from highground.operators.routing import Pieces, evacuation_traffic, routes_to_safety
+from highground.operators.staging import BROADCAST_LIMIT_SETTING
 from highground.queries.exposure import flooded_outlines
 from highground.queries.exposure_sql import FLOODED_OUTLINES
 from highground.queries.roads import road_evacuation_traffic, road_route_to_safety
@@ -180,3 +181,36 @@ def test_nodes_on_no_outline_are_not_shuffled_whatever_their_ids(spark, tmp_path
     with measured_work(spark, tmp_path / "log") as work:
         assert_same_rows(flooded_outlines(spark, data_dir), [(1, 2, 1, 3)])
     assert work.rows_shuffled < others / 10
+
+
+@pytest.mark.parametrize("radius", [21, 42])
+def test_a_point_meets_as_few_edges_on_an_island_twice_as_wide(spark, tmp_path, radius):
+    chance, world, corners, points = random.Random(9), World(), 200, 1000
+    for node in range(corners):
+        angle = 2 * math.pi * node / corners
+        world.element(node, (radius * math.cos(angle), radius * math.sin(angle)), {})
+    world.element(1, None, ISLAND, "way", [*range(corners), 0])
+    for _ in range(points):
+        world.point((chance.uniform(-radius, radius), chance.uniform(-radius, radius)), 5)
+    tables = Tables(spark, world.write(tmp_path))
+    assert join_output_rows(outline_flooding(tables.elements, tables.points, 10, pack_edges=1)) < 2.5 * points
+
+
+def test_a_point_moves_only_for_grids_with_a_square_close_by(spark, settings, tmp_path):
+    # Too little for the squares, and enough to mark where they lie.
+    settings({BROADCAST_LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance, world, points = random.Random(10), World(), 500
+    islands = [(6720, 5450, 0.5), (-6710, -5450, 3), (0, 0, 20), (3000, -2000, 90), (-4000, 2000, 500)]
+    for way, (q, r, size) in enumerate(islands):
+        nodes = range(4 * way, 4 * way + 4)
+        for node, (east, north) in zip(nodes, [(-1, -1), (1, -1), (1, 1), (-1, 1)]):
+            world.element(node, (q + east * size, r + north * size), {})
+        world.element(way, None, ISLAND, "way", [*nodes, nodes[0]])
+        for _ in range(points):
+            world.point((q + chance.uniform(-size, size), r + chance.uniform(-size, size)), way)
+    for off_the_map in (None, (0, 1e9), (1e300, 0)):
+        world.point(off_the_map, -5)
+    data_dir = world.write(tmp_path)
+    with measured_work(spark, tmp_path / "log") as work:
+        assert_same_rows(flooded_outlines(spark, data_dir), [(way, points, points, way) for way in range(len(islands))])
+    assert work.rows_shuffled < 2 * points * len(islands)
