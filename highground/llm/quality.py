Find common words without shuffling the vocabulary in document_quality

Symptom: document_quality shuffled 0.82 times its input only to learn the twelve most common words of each language.
Evidence: On 0.51 GB the word count wrote 17,352,627 rows, 416 of the query's 417 MB, of which 2,448 rows went on to the ranking.
Fix: Count short words exactly and long words by hash bucket, then count word by word only the buckets that reach the twelfth short word; a bucket bounds its words, so the references are the same, and only a language with such a bucket is split into words again.
Effect: at 0.6 GB of input CPU 1470 -> 1488 s, shuffle 0.34 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.41 GB, longest task 67 -> 48 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 12374 -> 6093 s, shuffle 2.39 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 167 -> 61 s, peak JVM execution memory of a task 235 -> 67 MB; with hot keys, at 0.6 GB of input CPU 915 -> 367 s, shuffle 0.15 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.71 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 84 -> 101 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from highground.functions.sql import double, named, quoted
 from highground.llm.text import WORD, let, total, words_of
 from highground.operators.ranking import top_per_key
-from highground.operators.staging import as_lookup
+from highground.operators.staging import as_lookup, stage
 
 # Lower-case and caseless letters and white space are two classes, which make up nearly all of a text. Then come
 # capitals, digits, sentence punctuation and marks of emphasis. All other characters form the last class.
@@ -24,6 +24,8 @@ OTHER_BLANKS = r"\x09-\x0D"
 RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}。、，：；،।""", "!?¡¿！？")
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+# Most common words have no more characters than this, and most of a vocabulary has more. No result depends on it.
+SHORT_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -84,25 +86,20 @@ def fit_references(documents: DataFrame, common_words: int = 12, min_documents:
     )
     medians = ", ".join(f"median(shares[{index}])" for index in range(len(RARER_CLASSES) + 3))
     classes = as_lookup(
-        texts.selectExpr("lang", f"explode(array({shares})) AS shares")
+        texts.selectExpr("lang", "octet_length(text) AS bytes", f"explode(array({shares})) AS shares")
         .rollup("lang")
-        .agg(*named(class_shares=f"array({medians})", n_documents="count(*)", is_corpus="grouping(lang) = 1"))
+        .agg(
+            *named(
+                class_shares=f"array({medians})",
+                n_documents="count(*)",
+                mean_bytes="ceil(avg(bytes))",
+                is_corpus="grouping(lang) = 1",
+            )
+        )
         .where(f"n_documents >= {min_documents}")
     )
 
-    # A text's distinct words come first, so one pass finds both the documents that have a word and its share of them.
-    listed = let(
-        "struct(size(once) AS n_distinct, size(words) AS n_words, concat(once, words) AS words)",
-        words=words_of("text"),
-        once="array_distinct(words)",
-    )
-    counts = (
-        texts.where("lang IS NOT NULL")
-        .selectExpr("lang", f"inline(array({listed}))")
-        .selectExpr("lang", "n_distinct", "n_words", "posexplode(words) AS (place, word)")
-        .groupBy("lang", "word")
-        .agg(*named(documents="count_if(place < n_distinct)", share="sum(IF(place < n_distinct, 0, 1 / n_words))"))
-    )
+    counts = _leading_words(texts.join(classes.select("lang", "mean_bytes"), "lang"), common_words)
     languages = (
         top_per_key(counts, ["lang"], ["documents DESC", "word"], common_words)
         .join(classes, "lang")
@@ -185,6 +182,55 @@ def distance(histogram: str, other: str) -> str:
     )
 
 
+def _leading_words(texts: DataFrame, k: int) -> DataFrame:
+    """The exact ``documents`` and ``share`` of every word that may be among the ``k`` most common of its ``lang``.
+
+    Long words are first counted by bucket, so that the vocabulary isn't shuffled. No word has more documents than its
+    bucket. Only buckets that reach the ``k``-th short word are therefore counted again, word by word.
+    """
+    is_short = f"length(word) <= {SHORT_WORD}"
+    totals = named(documents="count_if(is_distinct)", share="sum(IF(is_distinct, 0, 1 / n_words))")
+    pooled = stage(
+        _word_uses(texts)
+        .where(f"is_distinct OR {is_short}")
+        .groupBy("lang", "bucket", *named(word=f"IF({is_short}, word, '')"))
+        .agg(*totals)
+    )
+    short, buckets = pooled.where("word != ''"), pooled.where("word = ''")
+    kth = top_per_key(short, ["lang"], ["documents DESC"], k).where(f"rank = {k}")
+    contested = as_lookup(
+        buckets.join(kth.selectExpr("lang", "documents AS needed"), "lang", "left")
+        .where("documents >= coalesce(needed, 0)")
+        .select("lang", "bucket")
+    )
+    if contested.isEmpty():
+        return short
+    return short.unionByName(
+        _word_uses(texts.join(contested, "lang", "left_semi"))
+        .where(f"NOT {is_short}")
+        .join(contested, ["lang", "bucket"], "left_semi")
+        .groupBy("lang", "bucket", "word")
+        .agg(*totals)
+    )
+
+
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """A row for each distinct ``word`` of a text and one for each use, so one pass finds both documents and shares.
+
+    A language has a ``bucket`` for each of its ``mean_bytes``, so texts fill few of them however long they tend to be.
+    """
+    listed = let(
+        "struct(size(once) AS n_distinct, size(words) AS n_words, concat(once, words) AS words)",
+        words=words_of("text"),
+        once="array_distinct(words)",
+    )
+    return (
+        texts.selectExpr("lang", "mean_bytes", f"inline(array({listed}))")
+        .selectExpr("* EXCEPT (words)", "posexplode(words) AS (place, word)")
+        .selectExpr("*", "place < n_distinct AS is_distinct", "pmod(hash(word), mean_bytes) AS bucket")
+    )
+
+
 def _allowance_used(found: str, limit: float, slack: float, length: str, min_length: int) -> str:
     """A squared distance as a share of what a text of this length may have; 0 if it isn't tested."""
     allowed = f"({double(limit**2)} + try_divide({double(slack)}, {length}))"

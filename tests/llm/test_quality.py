@@ -4,16 +4,18 @@ import math
 import random
 import unicodedata
 from collections import Counter
+from functools import reduce
 from statistics import fmean
 
 import pytest
+from pyspark.sql import DataFrame
 
 from highground.llm.corpus import read_documents
 from highground.llm.quality import assess, fit_references, keep_good
 from highground.llm.queries import document_quality
 from tests.compare import assert_same_rows
 from tests.llm.texts import AWKWARD_TEXTS, COMMON_WORDS, documents_of, prose, with_clashing_columns, words_in
-from tests.plans import executed_plan
+from tests.plans import executed_plan, measured_work
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 CORPUS = {
@@ -71,6 +73,39 @@ def test_references_hold_each_language_s_common_words_in_spite_of_junk(reference
         assert row.word_shares == pytest.approx([*shares, 1 - sum(shares)], abs=1e-5)
 
 
+def test_rare_words_are_not_shuffled_nor_texts_read_again_to_find_the_common_ones(spark, tmp_path):
+    n_texts, rare = 200, 50
+    texts = [" ".join([*COMMON_WORDS["en"], *(f"rare{n}-{m}" for m in range(rare))]) for n in range(n_texts)]
+    documents_of(spark, texts).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    with measured_work(spark, tmp_path / "log") as work:
+        found = fit_references(read_documents(spark, str(tmp_path)))
+    assert found.languages.first().common_words == sorted(COMMON_WORDS["en"])
+    assert work.rows_shuffled < n_texts * rare / 5 and work.rows_read < 3 * n_texts
+
+
+@pytest.mark.parametrize("k", [1, 3, 12])
+def test_common_words_are_exact_for_long_words_ties_and_odd_rows(spark, k):
+    corpus = {
+        "tied": ["z y x aardvark zebras"] * 10,
+        "long only": [f"kuitenkin esimerkiksi sana{n % 3} harvinainen{n}" for n in range(12)],
+        "one word": ["a"] * 10,
+        "mixed": [prose(n, 60) + " Überschrift" * (n % 7) for n in range(30)],
+        "": AWKWARD_TEXTS * 2,
+    }
+    ignored = {None: [prose(1)] * 10, "few": ["too few"] * 9}
+    tables = [
+        documents_of(spark, [(1, text) for text in [*texts, None]], lang) for lang, texts in (corpus | ignored).items()
+    ]
+    found = fit_references(reduce(DataFrame.union, tables).coalesce(4), common_words=k).languages.collect()
+    assert sorted(row.lang for row in found) == sorted(corpus)
+    for row in found:
+        texts = list(filter(None, map(words_in, corpus[row.lang])))
+        having = Counter(word for words in texts for word in set(words))
+        assert row.common_words == sorted(having, key=lambda word: (-having[word], word))[:k]
+        shares = [fmean(words.count(word) / len(words) for words in texts) for word in row.common_words]
+        assert row.word_shares == pytest.approx([*shares, 1 - sum(shares)], abs=1e-5)
+
+
 def test_measures_and_distances_of_odd_rows(spark, references):
     unique = [f"w{n}" for n in range(40)]
     texts = [*AWKWARD_TEXTS, "a " * 6, "a\n \n \na\na \r\na", prose(1, 200_000), prose(2) + "\n" + prose(2)]
