Search for harbours once for all rises in evacuation_scenario_sweep

Symptom: evacuation_scenario_sweep looked for each place's nearest harbour again at every rise, although no rise changes it.
Evidence: On 0.07 GB the searches wrote 503,578 rows and 24.0 MB, and the index of refuges, with every harbour eight times, 4.5 MB, out of 66.0 MB.
Fix: Index and search the harbours at the highest rise only, and hand a place's answer to each rise at which it floods.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 524 s, shuffle 2.27 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 321 -> 359 MB; at 6 GB of input CPU 4398 -> 2549 s, shuffle 20.13 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 575 -> 508 MB; with hot keys, at 1 GB of input CPU 902 -> 755 s, shuffle 2.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 337 -> 360 MB.

@@ -32,6 +32,7 @@ def nearest_refuges(
     rules: Rules = STANDARD,
     grid: Grid = FLAT,
     by: Sequence[str] = (),
+    swept: Sequence[int] = (),
 ) -> DataFrame:
     """The nearest refuge of each kind for every flooded place.
 
@@ -40,6 +41,9 @@ def nearest_refuges(
     for each coarse cell beforehand, so all the searches are one join. Sites that differ in the
     ``by`` columns belong to separate runs.
 
+    If the runs repeat the same sites for each value of a ``rise`` column, list those values in ``swept``.
+    Harbours never go under, so they are then searched at the highest rise only, which answers for the others.
+
     Returns:
         For each flooded place and ``refuge`` kind: ``place_id``, ``name``, ``people``, ``fallback``,
         and ``refuge_id``, ``refuge_name``, ``refuge_population`` and ``distance``, null without one.
@@ -60,8 +64,20 @@ def nearest_refuges(
         flooded = flooded.join(_neighbourhoods(cities, rules, by), [*by, "coarse"], "left")
         fallback = "refuge = 'city' AND served IS NOT TRUE"
     searches = flooded.selectExpr("*", f"explode(array({', '.join(map(quoted, kinds))})) AS refuge").selectExpr(
-        *by, "cell", "coarse", "nearby", "refuge", "node_id AS place_id", "name", "people", f"{fallback} AS anywhere"
+        *by,
+        "cell",
+        "coarse",
+        "nearby",
+        "refuge",
+        "node_id AS place_id",
+        "name",
+        "people",
+        "cell_floor",
+        f"{fallback} AS anywhere",
     )
+    if swept:
+        searched = f"refuge = 'city' OR {rise} = {max(swept)}"
+        searches, refuges = searches.where(searched), refuges.where(searched)
     found = nearest(
         grid.as_sources(searches).drop("cell"),
         grid.as_targets(refuges, rules.max_steps).drop("cell"),
@@ -72,6 +88,9 @@ def nearest_refuges(
         zones=NEIGHBOURHOOD,
         within=rules.max_steps,
     )
+    if swept:
+        answered = f"explode(IF(refuge = 'city', array({rise}), array({', '.join(map(str, swept))}))) AS {rise}"
+        found = found.selectExpr(f"* EXCEPT ({rise})", answered).where(is_wet(rise))
     place = ("place_id", "name", "people", "anywhere AS fallback")
     return found.selectExpr(*by, "refuge", *place, "refuge_id", "refuge_name", "refuge_population", "distance")
 

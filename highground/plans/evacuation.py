@@ -32,10 +32,18 @@ class Outcome(NamedTuple):
 
 
 def moves_of(
-    sites: DataFrame, rise: Rise, rules: Rules = STANDARD, grid: Grid = FLAT, by: Sequence[str] = ()
+    sites: DataFrame,
+    rise: Rise,
+    rules: Rules = STANDARD,
+    grid: Grid = FLAT,
+    by: Sequence[str] = (),
+    swept: Sequence[int] = (),
 ) -> DataFrame:
-    """Who leaves which place for where, with a separate plan for each value of the ``by`` columns."""
-    refuges = nearest_refuges(sites, rise, rules=rules, grid=grid, by=by)
+    """Who leaves which place for where, with a separate plan for each value of the ``by`` columns.
+
+    Plans of the same sites at the ``swept`` rises share their search for harbours; see :func:`nearest_refuges`.
+    """
+    refuges = nearest_refuges(sites, rise, rules=rules, grid=grid, by=by, swept=swept)
     return allocate(departures(refuges, rules, by), rules, by)
 
 

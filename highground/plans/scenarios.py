@@ -27,7 +27,7 @@ def sweep_rises(
         raise ValueError("a sweep needs at least one rise")
     listed = ", ".join(map(str, rises))
     scenarios = plan_sites(elements, points, max(rises), rules).selectExpr("*", f"explode(array({listed})) AS rise")
-    plans = moves_of(scenarios, "rise", rules, by=["rise"]).select(*PLAN_COLUMNS, "rise")
+    plans = moves_of(scenarios, "rise", rules, by=["rise"], swept=rises).select(*PLAN_COLUMNS, "rise")
     plans, measured = stage_and_measure(plans, rises="collect_set(rise)")
 
     writer = plans.orderBy("rise", "place", "destination").write.option("partitionOverwriteMode", "dynamic")
