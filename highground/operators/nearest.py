Keep a place's searches in one task in evacuation_scenario_sweep

Symptom: The nearest-neighbour join scattered the searches of one place by rise and kind of refuge, so its city and harbour answers were shuffled apart again to be merged by name.
Evidence: On 0.07 GB the shuffle into the search wrote 17.1 MB and the one by name 433,899 rows and 21.5 MB, out of 56.9 MB.
Fix: Spread the sources by their key alone, so a place's near-equal rows compress together and its two answers are combined before the second shuffle; a common name is still spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 524 s, shuffle 2.27 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 321 -> 359 MB; at 6 GB of input CPU 4398 -> 2549 s, shuffle 20.13 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 575 -> 508 MB; with hot keys, at 1 GB of input CPU 902 -> 755 s, shuffle 2.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 337 -> 360 MB.

@@ -64,7 +64,7 @@ def nearest(
         sources: rows with the space's axes, the ``by`` and zone columns, and any others.
         targets: likewise; their other columns must be named differently from the sources'.
         space: the axes and how distance is measured.
-        key: the columns that, with ``by``, tell the sources apart.
+        key: the columns that, with ``by``, tell the sources apart. They alone spread the sources over tasks.
         ties: sort items over the targets' other columns that settle equal distances.
         by: columns in which source and target must agree; null agrees with nothing.
         zones: which targets a source may take. Its columns and inputs must not be null.
@@ -90,7 +90,7 @@ def nearest(
     search = _Search(space, levels, by, zones, ties, payload, reach, k, tolerance)
     leaves = targets.selectExpr("*", *space.blocks("_to_", levels[-1].width, "_parent_"))
     if levels[-1].fullest <= LEAF_TARGETS:
-        return search.run(sources, [*key, *by], broadcast_if_small(leaves, levels[-1].target_bytes))
+        return search.run(sources, key, broadcast_if_small(leaves, levels[-1].target_bytes))
 
     # Rows are stacked on the same positions. Only the first k targets of a stack can ever be an
     # answer, and the sources of a stack can share one search.
@@ -120,14 +120,16 @@ class _Search:
     k: int
     tolerance: float
 
-    def run(self, sources: DataFrame, identity: Sequence[str], leaves: DataFrame) -> DataFrame:
-        """Walk sources that differ in ``identity`` down to the ``leaves``: targets filed under the lowest blocks."""
+    def run(self, sources: DataFrame, key: Sequence[str], leaves: DataFrame) -> DataFrame:
+        """Walk sources that differ in ``key`` or ``by`` to the ``leaves``: targets filed under the lowest blocks."""
+        identity = [*key, *(column for column in self.by if column not in key)]
         top, *lower = self.levels
         box_in_bound = f"{self.space.distance_to_box()} <= _bound"
         in_held_zone = [f"_held_{column} = _to_{column}" for column in self.zones.columns]
 
         # Broadcast joins keep this partitioning, and then no window further down has to shuffle.
-        walk = self._with_first_bound(sources).repartition(shuffle_partitions(sources), *identity)
+        # The searches of one key stay together, so they compress well and can be combined before a later shuffle.
+        walk = self._with_first_bound(sources).repartition(shuffle_partitions(sources), *key)
         walk = walk.selectExpr("*", *self.space.blocks("", top.width * BRANCHING, "_held_"))
         walk = self._join_children(walk, self._under_all_in_reach(top), self.zones.visible, box_in_bound)
         walk = self._keep_promising(walk, identity, sources.columns)

@@ -50,4 +50,4 @@ def test_the_rises_of_a_sweep_share_their_shuffled_rows(spark, tmp_path):
     data_dir, moves = world.write(tmp_path), places * len(SCENARIO_RISES)
     with measured_work(spark, tmp_path / "log") as work:
         assert evacuation_scenario_sweep(spark, data_dir).count() == moves
-    assert work.rows_shuffled < 4.6 * moves
+    assert work.rows_shuffled < 3.7 * moves
