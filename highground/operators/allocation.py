Shuffle a name once for all rises in evacuation_scenario_sweep

Symptom: To merge namesakes, evacuation_scenario_sweep shuffled each name and its mostly unchanged journey once for every rise.
Evidence: On 0.07 GB that was the largest shuffle left, with 229,223 rows and 17.1 of 43.5 MB.
Fix: Pivot the rises of a sweep of up to sixteen, so the partial aggregate sends one row for a name, and stack them again afterwards; a common name is still reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 524 s, shuffle 2.27 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 321 -> 359 MB; at 6 GB of input CPU 4398 -> 2549 s, shuffle 20.13 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 575 -> 508 MB; with hot keys, at 1 GB of input CPU 902 -> 755 s, shuffle 2.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 337 -> 360 MB.

@@ -13,13 +13,18 @@ from highground.operators.staging import stage
 from highground.rules import STANDARD, Rules
 
 NO_HARBOUR = -1
+# Every row is tested against each pivoted rise, so a longer sweep keeps a row for each rise instead.
+MOST_PIVOTED_RISES = 16
 
 
-def departures(refuges: DataFrame, rules: Rules = STANDARD, by: Sequence[str] = ()) -> DataFrame:
+def departures(
+    refuges: DataFrame, rules: Rules = STANDARD, by: Sequence[str] = (), swept: Sequence[int] = ()
+) -> DataFrame:
     """One row for each place that the plan moves, with its city and the way to its harbour.
 
     Where namesakes merge, the one nearest to its city stands for all, with the shortest harbour
     distance of any of them. One aggregate does both, so a common name is reduced before the shuffle.
+    If the last ``by`` column holds the ``swept`` rises, a name is shuffled as one row for all of them.
 
     Returns:
         ``place_id``, ``place``, ``people``, ``city_id``, ``city_name``, ``city_population``,
@@ -27,23 +32,25 @@ def departures(refuges: DataFrame, rules: Rules = STANDARD, by: Sequence[str] =
         rules count that as near, and null if they don't.
     """
     if rules.merge_namesakes:
-        groups = refuges.where("name IS NOT NULL").groupBy(*by, "name")
+        planned, key = refuges.where("name IS NOT NULL"), "name"
     else:
-        groups = refuges.groupBy(*by, "place_id")
+        planned, key = refuges, "place_id"
     journey = """struct(
         distance AS city_distance, place_id, name AS place, people,
         refuge_id AS city_id, refuge_name AS city_name, refuge_population AS city_population)"""
     to_harbour = f"coalesce(distance, {NO_HARBOUR})" if rules.missing_harbour_is_near else "distance"
-    return (
-        groups.agg(
-            *named(
-                journey=f"min({journey}) FILTER (WHERE refuge = 'city' AND distance IS NOT NULL)",
-                harbour_distance=f"min({to_harbour}) FILTER (WHERE refuge = 'harbour')",
-            )
-        )
-        .where("journey IS NOT NULL")
-        .selectExpr(*by, "journey.*", "harbour_distance")
+    shortest = named(
+        journey=f"min({journey}) FILTER (WHERE refuge = 'city' AND distance IS NOT NULL)",
+        harbour_distance=f"min({to_harbour}) FILTER (WHERE refuge = 'harbour')",
     )
+    if 1 < len(swept) <= MOST_PIVOTED_RISES:
+        *others, rise = by
+        side_by_side = planned.groupBy(*others, key).pivot(rise, list(swept)).agg(*shortest)
+        each = ", ".join(f"{value}, `{value}_journey`, `{value}_harbour_distance`" for value in swept)
+        found = side_by_side.selectExpr(*others, f"stack({len(swept)}, {each}) AS ({rise}, journey, harbour_distance)")
+    else:
+        found = planned.groupBy(*by, key).agg(*shortest)
+    return found.where("journey IS NOT NULL").selectExpr(*by, "journey.*", "harbour_distance")
 
 
 def allocate(leaving: DataFrame, rules: Rules = STANDARD, by: Sequence[str] = ()) -> DataFrame:

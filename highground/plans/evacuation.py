@@ -41,10 +41,10 @@ def moves_of(
 ) -> DataFrame:
     """Who leaves which place for where, with a separate plan for each value of the ``by`` columns.
 
-    Plans of the same sites at the ``swept`` rises share their search for harbours; see :func:`nearest_refuges`.
+    Plans of the same sites at the ``swept`` rises share work; see :func:`nearest_refuges` and :func:`departures`.
     """
     refuges = nearest_refuges(sites, rise, rules=rules, grid=grid, by=by, swept=swept)
-    return allocate(departures(refuges, rules, by), rules, by)
+    return allocate(departures(refuges, rules, by, swept), rules, by)
 
 
 def plan_moves(

@@ -2,6 +2,7 @@
 
 import pytest
 
+from highground.operators.allocation import MOST_PIVOTED_RISES
 from highground.operators.flooding import plan_sites
 from highground.plans.evacuation import PLAN_COLUMNS, moves_of
 from highground.plans.scenarios import SCENARIO_RISES, sweep_rises
@@ -41,6 +42,15 @@ def test_a_sweep_over_odd_rows_equals_its_plans_one_by_one(spark, coast, tmp_pat
     assert_same_rows(found, [(rise, *row) for rise, rows in plans.items() for row in rows])
 
 
+@pytest.mark.parametrize("count", [1, MOST_PIVOTED_RISES, MOST_PIVOTED_RISES + 1])
+def test_a_sweep_of_any_length_gives_each_rise_its_plan(coast, tmp_path, count):
+    rises = range(6, 6 + count)
+    overland = [("Twin", 30, None), ("", None, None), ("Low", 750, None)]
+    at_sea = [("Twin", 10, "Waterworld"), ("", None, "Waterworld"), ("Low", 250, "Waterworld")]
+    found = sweep_rises(coast.elements, coast.points, str(tmp_path), rises)
+    assert_same_rows(found, [(rise, *row) for rise in rises for row in overland + at_sea])
+
+
 def test_the_rises_of_a_sweep_share_their_shuffled_rows(spark, tmp_path):
     world, places = World(), 400
     for place in range(places):
@@ -50,4 +60,4 @@ def test_the_rises_of_a_sweep_share_their_shuffled_rows(spark, tmp_path):
     data_dir, moves = world.write(tmp_path), places * len(SCENARIO_RISES)
     with measured_work(spark, tmp_path / "log") as work:
         assert evacuation_scenario_sweep(spark, data_dir).count() == moves
-    assert work.rows_shuffled < 3.7 * moves
+    assert work.rows_shuffled < 2.9 * moves
