@@ -166,7 +166,8 @@ def test_a_point_meets_few_edges_however_detailed_the_coast(spark, tmp_path):
     assert join_output_rows(edge_by_edge) < 3 * points
 
 
-def test_nodes_on_no_outline_are_not_shuffled_whatever_their_ids(spark, tmp_path):
+def test_nodes_on_no_outline_are_not_shuffled_whatever_their_ids(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     world, others = World(), 3000
     corners = {-(2**63): (0, 0), -1: (10, 0), 0: (10, 10), 2**63 - 1: (0, 10), 7: None}
     for _ in range(2):
