Narrow the broadcast squares of flooded_outlines

Symptom: With the closer grids, a task that scans points in flooded_outlines held more memory on a large map.
Evidence: Such a task holds the broadcast squares, and each carried three key columns, a count of packs and, inland, an empty list.
Fix: Join on one key column, mark a square with a single pack in its pack number, and leave the edges of inland squares null.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1423 -> 821 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 137 -> 57 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 26953 -> 15830 s, shuffle 36.31 -> 19.56 GB, spill 23.87 -> 4.20 GB, read 4.02 -> 4.02 GB, longest task 612 -> 329 s, peak JVM execution memory of a task 940 -> 739 MB; with hot keys, at 1 GB of input CPU 866 -> 1129 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 64 -> 79 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -43,8 +43,8 @@ def outline_flooding(elements: DataFrame, points: DataFrame, rise: int, pack_edg
     # A point's crossings are odd if they are odd for an odd number of packs. With one pack, its position is moot.
     by_pack = (
         _in_squares(points.where(f"{LOCATED} AND {IS_LAND}").select("lat", "lon", "elevation"), squares)
-        .selectExpr("* EXCEPT (edges)", f"{is_odd} AS odd")
-        .groupBy("way_id", "pack", "odd", *named(at_lat="IF(packs > 1, lat, NULL)", at_lon="IF(packs > 1, lon, NULL)"))
+        .selectExpr("* EXCEPT (edges)", f"coalesce({is_odd}, odd_beyond) AS odd")
+        .groupBy("way_id", "pack", "odd", *named(at_lat="IF(pack >= 0, lat, NULL)", at_lon="IF(pack >= 0, lon, NULL)"))
         .agg(*named(land="count(*)", flooded=f"count_if({is_wet(rise, 'elevation')})", lowest="min(elevation)"))
     )
     of_odd_pack = {name: f"max(IF(odd, {name}, NULL))" for name in ("land", "flooded", "lowest")}
@@ -71,11 +71,12 @@ def _in_squares(points: DataFrame, squares: DataFrame) -> DataFrame:
         row, col = (f"shiftright({axis}, greatest(level - {PATCH_LEVEL}, 0))" for axis in ("row", "col"))
         patch = cell_key(cell_key("level", row), col)
         probes = in_cell_set(probes, cell_set(squares, patch), patch)
-    return probes.join(broadcast_if_small(squares, found["size"]), ["level", "row", "col"])
+    keyed = ("* EXCEPT (level, row, col)", f"{cell_key('col', 'row')} * 256 + level AS square")
+    return probes.selectExpr(*keyed).join(broadcast_if_small(squares.selectExpr(*keyed), found["size"]), "square")
 
 
 def _square_key(row: str, col: str) -> tuple[str, str, str]:
-    """Select items that name a square. They fit in eight bytes, so Spark looks them up as one number."""
+    """Select items that name a square. Their types are narrow enough to make one bigint, which is quick to look up."""
     return "CAST(level AS TINYINT) AS level", f"try_cast({row} AS SMALLINT) AS row", f"try_cast({col} AS INT) AS col"
 
 
@@ -109,6 +110,7 @@ def _squares(edges: DataFrame, pack_edges: int) -> DataFrame:
 
     ``odd_beyond`` tells whether an odd number of the edges wholly east of a square cross the top of its ``row``.
     A closed outline crosses that line an even number of times, so the others can be counted instead.
+    To keep the rows narrow, ``edges`` is null inland, and ``pack`` is -1 unless the square has several.
     """
     in_row = "PARTITION BY way_id, row"
     return (
@@ -125,10 +127,9 @@ def _squares(edges: DataFrame, pack_edges: int) -> DataFrame:
             "level",
             "row",
             "col",
-            "pack",
-            "IF(col = border, packs, 1) AS packs",
-            "IF(col = border, edges, array()) AS edges",
             "odd AND pack = 0 AS odd_beyond",
+            "IF(col = border AND packs > 1, pack, -1) AS pack",
+            "IF(col = border, edges, NULL) AS edges",
         )
     )
 
